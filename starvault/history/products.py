@@ -72,7 +72,7 @@ def list_prices_at_load(vault: Snapshot) -> DataFrame:
     )
 
 
-def compact_satellite(warehouse: Warehouse, satellite: Table) -> DataFrame:
+def compact_satellite(warehouse: Warehouse, satellite: Table = SAT_PRODUCT) -> DataFrame:
     """Replace a satellite by one in which equal versions with touching periods are one row.
 
     Returns the new rows, each with the number of ``merged_rows`` it stands for. Readers keep
@@ -102,4 +102,4 @@ def sale_list_price_at_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def satellite_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shrink the product satellite, in which loads close and reinsert or repeat equal versions."""
-    return compact_satellite(sandbox(spark, data_dir), SAT_PRODUCT)
+    return compact_satellite(sandbox(spark, data_dir))

@@ -51,8 +51,8 @@ def refresh_customer_spend(warehouse: Warehouse) -> None:
             unseen = [date for name, dates in loaded.items() for date in dates[seen[name] :]]
             if unseen:
                 stored = change.read(CUSTOMER_SPEND)
-                change.replace(CUSTOMER_SPEND_CHANGES, _changes_since(change, stored, min(unseen)))
-                changes = change.read(CUSTOMER_SPEND_CHANGES)
+                differences = _changes_since(change, stored, min(unseen))
+                changes = change.replace(CUSTOMER_SPEND_CHANGES, differences)
                 change.replace(CUSTOMER_SPEND, apply_changes(stored, changes))
         change.properties[CUSTOMER_SPEND.name] = {name: len(dates) for name, dates in loaded.items()}
 

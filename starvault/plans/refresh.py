@@ -6,14 +6,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from starvault.marts.publish import publish_marts
-from starvault.schemas import VAULT_TABLES
 from starvault.sources.exports import Delivery, find_deliveries, read_exports
 from starvault.sources.warehouse import Warehouse
-from starvault.staging.batches import unfinished
 from starvault.staging.keys import store_keyed_sales
 from starvault.staging.lines import judge_lines
 from starvault.staging.load import stage_lines
-from starvault.vault.load import merge_batches
+from starvault.vault.load import merge_batches, pending_batches
 
 log = logging.getLogger(__name__)
 
@@ -28,23 +26,28 @@ def refresh_warehouse(
     run again only publishes the views and returns false.
     """
     warehouse = Warehouse(spark, warehouse_root)
-    loaded = _load_delivery(warehouse, Delivery(load_time, input_folder))
+    is_new = bool(pending_batches(warehouse.snapshot(), [load_time]))
+    if is_new:
+        with read_exports(spark, [Delivery(load_time, input_folder)]) as lines:
+            load_run(warehouse, lines, load_time)
     publish_marts(warehouse)
-    return loaded
+    log.info("run %s %s", load_time, "is loaded" if is_new else "was finished before")
+    return is_new
 
 
 def catch_up(spark: SparkSession, landing: str, warehouse_root: str) -> list[datetime]:
-    """Do the run of every ``batch=<stamp>`` folder under ``landing`` that is not finished yet.
+    """Do the run of each ``batch=<stamp>`` folder under ``landing``, oldest first.
 
-    Each run commits as in :func:`refresh_warehouse`; the views are published after the last.
+    Returns the load times of the runs that were not finished before.
     """
-    warehouse = Warehouse(spark, warehouse_root)
-    with warehouse.transaction() as change:
-        change.create_if_absent(*VAULT_TABLES)
     deliveries = find_deliveries(spark, landing)
-    loaded = [each.load_date for each in deliveries if _load_delivery(warehouse, each)]
-    publish_marts(warehouse)
-    return loaded
+    state = Warehouse(spark, warehouse_root).snapshot()
+    pending = pending_batches(state, [delivery.load_date for delivery in deliveries])
+    # The newest run is started in any case, as a failure may have cut it short of publishing.
+    for delivery in deliveries:
+        if delivery.load_date in pending or delivery == deliveries[-1]:
+            refresh_warehouse(spark, delivery.folder, warehouse_root, delivery.load_date)
+    return pending
 
 
 def load_run(warehouse: Warehouse, lines: DataFrame, load_time: datetime) -> None:
@@ -52,14 +55,3 @@ def load_run(warehouse: Warehouse, lines: DataFrame, load_time: datetime) -> Non
     with warehouse.transaction() as change:
         staged = stage_lines(change, judge_lines(lines))
         merge_batches(change, store_keyed_sales(change, staged), [load_time])
-
-
-def _load_delivery(warehouse: Warehouse, delivery: Delivery) -> bool:
-    state = warehouse.snapshot()
-    if not any(unfinished(state, table, [delivery.load_date]) for table in VAULT_TABLES):
-        log.info("run %s was finished before", delivery.load_date)
-        return False
-    with read_exports(warehouse.spark, [delivery]) as lines:
-        load_run(warehouse, lines, delivery.load_date)
-    log.info("run %s loaded from %s", delivery.load_date, delivery.folder)
-    return True

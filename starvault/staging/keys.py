@@ -37,8 +37,7 @@ def keyed_sales(tables: Snapshot) -> DataFrame:
 
 def store_keyed_sales(change: Transaction, staged: DataFrame) -> DataFrame:
     """Replace the keyed staging table and return its stored rows."""
-    change.replace(KEYED_SALES, with_keys(staged))
-    return change.read(KEYED_SALES)
+    return change.replace(KEYED_SALES, with_keys(staged))
 
 
 def hash_sale_keys(spark: SparkSession, data_dir: str) -> DataFrame:

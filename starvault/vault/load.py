@@ -30,7 +30,7 @@ from starvault.schemas import (
     Table,
 )
 from starvault.session import run_together
-from starvault.sources.warehouse import Transaction, Warehouse, sandbox
+from starvault.sources.warehouse import Snapshot, Transaction, Warehouse, sandbox
 from starvault.staging.batches import batch_dates, mark_finished, only_batches, unfinished
 from starvault.staging.keys import keyed_sales
 from starvault.vault.versions import versions_of, with_unreadable_amounts
@@ -55,8 +55,8 @@ def load_vault(
     offered = batch_dates(keyed) if load_dates is None else load_dates
     with warehouse.transaction() as change:
         change.create_if_absent(*tables)
-        pending = sorted({date for table in tables for date in unfinished(change, table, offered)})
 
+    pending = pending_batches(warehouse.snapshot(), offered, tables)
     for start in range(0, len(pending), MAX_BATCHES):
         with warehouse.transaction() as change:
             merge_batches(change, keyed, pending[start : start + MAX_BATCHES], tables)
@@ -64,6 +64,13 @@ def load_vault(
     return pending
 
 
+def pending_batches(
+    state: Snapshot, load_dates: Sequence[datetime], tables: Sequence[Table] = VAULT_TABLES
+) -> list[datetime]:
+    """Those of ``load_dates`` that one of the tables still needs, oldest first."""
+    return sorted({date for table in tables for date in unfinished(state, table, load_dates)})
+
+
 def merge_batches(
     change: Transaction,
     keyed: DataFrame,
