@@ -5,9 +5,15 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 
 
+def statements(*pairs):
+    """Run a test for each pair of a ``query`` function and the ``statement`` of its result."""
+    return pytest.mark.parametrize("query, statement", pairs, ids=[query.__name__ for query, _ in pairs])
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run ``sql`` with a view for each ``<table>.parquet`` file or folder of ``data_dir``."""
     with duckdb.connect() as connection:

@@ -84,3 +84,10 @@ def load(vault: dict[Table, list[dict]], staged: Sequence[dict]) -> None:
                     hub.append({name: row[name] for name in columns})
             sent = [version for row in batch if (version := _version(entity, row))]
             close_and_insert(vault.setdefault(entity.satellite, []), sent, entity.key, entity.close_on)
+
+
+def vault_of(staged: Sequence[dict]) -> dict[Table, list[dict]]:
+    """The eight tables after loading ``staged`` into an empty vault."""
+    vault: dict[Table, list[dict]] = {}
+    load(vault, staged)
+    return vault
