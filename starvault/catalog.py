@@ -90,6 +90,7 @@ JOBS = _by_name(
 STREAMS = {
     job.name: job
     for job in (
+        loads.STAGE_CSV,
         loads.STAGE_FILES,
         loads.VAULT_LOAD,
         loads.TRANSACTION_FEED,

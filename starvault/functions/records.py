@@ -30,8 +30,18 @@ NULL_TOKENS = (
     "-1.#QNAN",
 )
 
-# A quoted or a bare field. Possessive quantifiers keep the match linear and off the stack.
-_FIELD = r'(?>"[^"]*+(?:""[^"]*+)*+"|[^",\r\n]*+)'
+# Options that make Spark's CSV writer quote a field exactly where RFC 4180 needs it. It would also
+# quote a first field that starts with the comment character, so that is one that is quoted anyway.
+RFC_4180 = {
+    "escape": '"',
+    "lineSep": "\n",
+    "comment": ",",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+
+# A quoted or a bare field. Atomic groups keep the match linear and off the stack.
+_FIELD = r'(?>"(?>[^"]*)(?>""[^"]*)*+"|[^",\r\n]*)'
 
 
 def split_record(column: str) -> Column:
@@ -63,10 +73,4 @@ def field_value(fields: str, position: int) -> Column:
 
 def join_record(*columns: str) -> Column:
     """Text columns as one record: null is an empty field, and quotes appear only where needed."""
-    fields = (
-        rf"""IF({column} = '' OR {column} RLIKE r'[",\r\n]',
-                '"' || replace({column}, '"', '""') || '"',
-                coalesce({column}, ''))"""
-        for column in columns
-    )
-    return F.expr(f"concat_ws(',', {', '.join(fields)})")
+    return F.to_csv(F.struct(*columns), RFC_4180)

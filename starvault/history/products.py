@@ -9,7 +9,7 @@ from starvault.schemas import HUB_PRODUCT, LINK_TRANSACTION, SAT_PRODUCT, Table
 from starvault.sources.scratch import materialize
 from starvault.sources.warehouse import Snapshot, Warehouse, open_tables, sandbox
 from starvault.vault.current import current_products, current_sales
-from starvault.vault.load import store_satellite
+from starvault.vault.layout import store_satellite
 
 
 def price_history(hub: DataFrame, satellite: DataFrame) -> DataFrame:

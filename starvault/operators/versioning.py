@@ -6,79 +6,90 @@ The rule for a single batch has two steps:
 2. Insert every distinct row of the batch whose ``key`` and ``hash_diff`` no active row has.
 
 Applied literally, a backlog would read and rewrite the satellite once per batch. But step 1
-depends on the batches alone, so the batch that would close a version is known in advance. Every
-sending of a version thus has a *span*, from its batch to the one that would close it, and step
-2 comes down to dropping the spans that start inside an earlier span of the same version.
+depends on the batches alone, so for any row it is known in advance which later batches it would
+*survive*. Step 2 then comes down to skipping the batches that an equal row survives.
 
-Batches are numbered from 1. Stored active rows count as sent in batch 0, and a span that
-nothing closes ends after the last batch.
+Batches are numbered from 1, and a set of batches is an integer with bit ``b`` set for batch
+``b``. Stored active rows count as sent in batch 0.
 """
 
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starvault.functions.values import instant_sql
 from starvault.operators.joins import lookup, stack
 
-# Each batch of a pass takes one bit of a mask and two aggregates per key.
+# Each batch of a pass takes one bit of an integer and three aggregates per key.
 MAX_BATCHES = 16
 
 
+def collapse_batches(rows: DataFrame, load_dates: Sequence[datetime]) -> DataFrame:
+    """The distinct rows of the batches ``load_dates``; other rows are ignored.
+
+    ``load_date`` gives way to ``sent_in``, the set of batches that hold the row. Exports repeat
+    most of their rows, so this is the first thing to do with them, even before hashing.
+    """
+    calendar = _calendar(load_dates)
+    return (
+        rows.where(f"array_contains({calendar}, load_date)")
+        .groupBy(*(column for column in rows.columns if column != "load_date"))
+        .agg(F.expr(f"bit_or(shiftleft(1, int(array_position({calendar}, load_date)))) AS sent_in"))
+    )
+
+
 def merge_versions(
-    stored: DataFrame, incoming: DataFrame, load_dates: Sequence[datetime], key: str, close_on: str
+    stored: DataFrame, versions: DataFrame, load_dates: Sequence[datetime], key: str, close_on: str
 ) -> DataFrame:
-    """The satellite ``stored`` after the batches ``load_dates`` of ``incoming``, oldest first.
+    """The satellite ``stored`` after the batches ``load_dates``, applied oldest first.
 
-    ``incoming`` has the satellite's columns except ``is_actived`` and ``end_date``; its rows of
-    other load dates are ignored. A null ``close_on`` value closes nothing. All stored rows are
-    returned, repeats included.
+    ``versions`` has the satellite's key, details and ``hash_diff``, and the ``sent_in`` of
+    :func:`collapse_batches`. It is read several times, so it should be a stored table. A null
+    ``close_on`` value closes nothing. All stored rows are returned, repeats included.
     """
-    batches = len(load_dates)
-    if not 0 < batches <= MAX_BATCHES:
-        raise ValueError(f"a pass takes 1 to {MAX_BATCHES} batches, got {batches}")
-    instants = ", ".join(map(instant_sql, sorted(load_dates)))
-    calendar = f"array({instants})"
-
-    # Exports repeat most of their rows, so they shrink to one row per version right away.
-    batch_bit = f"shiftleft(1, int(array_position({calendar}, load_date)))"
-    versions = (
-        incoming.where(f"load_date IN ({instants})")
-        .groupBy(*(column for column in incoming.columns if column != "load_date"))
-        .agg(F.expr(f"bit_or({batch_bit}) AS sent_in"))
-    )
+    calendar, batches = _calendar(load_dates), len(load_dates)
     timeline = _timeline(versions, close_on, batches)
     active = stored.where("is_actived")
 
-    closed_at = f"try_element_at({calendar}, {_closing_batch('0', batches)})"
-    carried = lookup(active, timeline, [close_on]).withColumns(
+    def with_closers(rows: DataFrame) -> DataFrame:
+        # An imagined batch after the last one closes everything, so that every row has a closer.
+        differing = (f"IF(timeline[{n}] <> hash_diff, {2 << n}, 0)" for n in range(batches))
+        closers = F.expr(" + ".join([*differing, str(2 << batches)]))
+        return lookup(rows, timeline, [close_on]).withColumn("closers", closers)
+
+    def closed_at(opened: str) -> str:
+        return f"try_element_at({calendar}, {opened} + bit_count({_survived(opened)}) + 1)"
+
+    carried = with_closers(active).withColumns(
         {
-            "is_actived": F.expr(f"{closed_at} IS NULL"),
-            "end_date": F.expr(f"coalesce({closed_at}, end_date)"),
+            "is_actived": F.expr(f"{closed_at('0')} IS NULL"),
+            "end_date": F.expr(f"coalesce({closed_at('0')}, end_date)"),
         }
     )
-
     sent_again = (
-        lookup(active, versions.where("sent_in > 0"), [key, "hash_diff"], "left_semi")
+        lookup(active, versions, [key, "hash_diff"], "left_semi")
         .select(*dict.fromkeys([key, close_on, "hash_diff"]))
         .distinct()
         .withColumn("sent_in", F.lit(1))
     )
-    contenders = lookup(stack([versions, sent_again]), timeline, [close_on])
-    inserted = (
-        _surviving_spans(contenders, key, batches)
-        .where("opened > 0")
-        .selectExpr(
-            "*",
-            f"closed > {batches} AS is_actived",
-            f"element_at({calendar}, opened) AS load_date",
-            f"try_element_at({calendar}, closed) AS end_date",
-        )
+    inserted = _openings(with_closers(stack([versions, sent_again])), key, batches).selectExpr(
+        "*",
+        f"{closed_at('opened')} IS NULL AS is_actived",
+        f"element_at({calendar}, opened) AS load_date",
+        f"{closed_at('opened')} AS end_date",
+    )
+    columns = stored.columns
+    return stack(
+        [stored.where("is_actived IS NOT TRUE"), carried.select(columns), inserted.select(columns).distinct()]
     )
-    parts = [stored.where("is_actived IS NOT TRUE"), carried, inserted]
-    return stack(part.select(*stored.columns) for part in parts)
+
+
+def _calendar(load_dates: Sequence[datetime]) -> str:
+    if not 0 < len(load_dates) <= MAX_BATCHES:
+        raise ValueError(f"a pass takes 1 to {MAX_BATCHES} batches, got {len(load_dates)}")
+    return f"array({', '.join(map(instant_sql, sorted(load_dates)))})"
 
 
 def _timeline(versions: DataFrame, close_on: str, batches: int) -> DataFrame:
@@ -92,38 +103,36 @@ def _timeline(versions: DataFrame, close_on: str, batches: int) -> DataFrame:
         return f"IF(min({sent}) < max({sent}), 'several', min({sent}))"
 
     hashes = ", ".join(sole_hash(batch) for batch in range(1, batches + 1))
-    return versions.groupBy(close_on).agg(
-        F.expr(f"IF({close_on} IS NULL, NULL, array({hashes})) AS timeline")
-    )
+    return versions.dropna(subset=[close_on]).groupBy(close_on).agg(F.expr(f"array({hashes}) AS timeline"))
 
 
-def _closing_batch(opened: str, batches: int) -> str:
-    """SQL for the first batch after ``opened`` that sends another hash than the row's own."""
-    cases = " ".join(
-        f"WHEN {opened} < {batch} AND timeline[{batch - 1}] <> hash_diff THEN {batch}"
-        for batch in range(1, batches + 1)
-    )
-    return f"CASE {cases} ELSE {batches + 1} END"
+def _survived(opened: str) -> str:
+    """SQL for the set of batches after ``opened`` and before the row's next closer."""
+    later = f"shiftleft(-2, {opened})"
+    later_closers = f"(closers & {later})"
+    before_the_first = f"(({later_closers} - 1) & ~{later_closers})"
+    return f"({later} & {before_the_first})"
 
 
-def _surviving_spans(contenders: DataFrame, key: str, batches: int) -> DataFrame:
-    """One row per span (``opened``, ``closed``) that does not start inside a surviving one.
+def _openings(contenders: DataFrame, key: str, batches: int) -> DataFrame:
+    """Each row once per batch (``opened``) that sends it and that no equal row survives.
 
     Rows block each other when they share ``key`` and ``hash_diff``, even under different
     ``close_on`` values. Copies are gone by now, so such a group is the spellings of one version.
+    A blocked row was never inserted and blocks nothing itself, so the batches are folded in order.
     """
-    spans = f"""
-        transform(filter(sequence(0, {batches}), batch -> bit_get(sent_in, batch) = 1),
-                  batch -> struct(batch AS opened, {_closing_batch("batch", batches)} AS closed))
-    """
-    survivors = """
-        aggregate(sort_array(flatten(rivals)), CAST(array() AS array<struct<opened int, closed int>>),
-                  (kept, span) -> IF(
-                      exists(kept, held -> held.opened < span.opened AND span.opened < held.closed),
-                      kept, array_append(kept, span)))
+    equals = Window.partitionBy(key, "hash_diff")
+    survivals = (
+        F.expr(f"bit_or(IF(bit_get(sent_in, {batch}) = 1, {_survived(str(batch))}, 0))").over(equals)
+        for batch in range(batches)
+    )
+    blocked = f"""
+        aggregate(sequence(0, {batches - 1}), 0,
+                  (so_far, batch) -> IF(bit_get(so_far, batch) = 1, so_far, so_far | survivals[batch]))
     """
     return (
-        contenders.withColumn("spans", F.expr(spans))
-        .withColumn("rivals", F.expr(f"collect_list(spans) OVER (PARTITION BY {key}, hash_diff)"))
-        .selectExpr("*", f"inline(array_intersect(spans, {survivors}))")
+        contenders.withColumn("survivals", F.array(*survivals))
+        .withColumn("opened_in", F.expr(f"sent_in & ~{blocked}"))
+        .withColumn("opened", F.explode(F.lit(list(range(1, batches + 1)))))
+        .where("bit_get(opened_in, opened) = 1")
     )

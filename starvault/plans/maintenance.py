@@ -4,29 +4,42 @@ from collections.abc import Sequence
 
 from starvault.schemas import ENTITIES, Table
 from starvault.sources import files
-from starvault.sources.warehouse import Warehouse
-from starvault.vault.load import store_satellite
+from starvault.sources.warehouse import Transaction, Warehouse
+from starvault.vault.layout import store_satellite
 
 MAX_FOLDERS = 32
+SMALL_FOLDER_BYTES = 16 * 2**30
 
 
 def consolidate(
-    warehouse: Warehouse, tables: Sequence[Table], max_folders: int = MAX_FOLDERS
+    warehouse: Warehouse,
+    tables: Sequence[Table],
+    max_folders: int = MAX_FOLDERS,
+    small_bytes: int = SMALL_FOLDER_BYTES,
 ) -> list[Table]:
-    """Rewrite each table that appends have spread over too many folders, and return those.
+    """Gather the small folders of each table that has too many of them, and return those tables.
 
-    The rows stay the same; they are only gathered into files of an even size.
+    The rows stay the same. Large folders are left alone, so the work follows what recent loads
+    appended and not the size of the table.
     """
-    folders = warehouse.snapshot().folders
-    scattered = [table for table in tables if len(folders.get(table.name, [])) > max_folders]
-    for table in scattered:
+    state, gathered = warehouse.snapshot(), []
+    for table in filter(state.has, tables):
         with warehouse.transaction() as change:
-            rows = change.read(table).hint("rebalance")
-            if any(table == entity.satellite for entity in ENTITIES):
-                store_satellite(change, table, rows)
-            else:
-                change.replace(table, rows)
-    return scattered
+            folders = change.folders[table.name]
+            small = [folder for folder in folders if files.size(change.spark, folder) < small_bytes]
+            if len(small) > max_folders:
+                _gather(change, table, small)
+                gathered.append(table)
+    return gathered
+
+
+def _gather(change: Transaction, table: Table, folders: Sequence[str]) -> None:
+    others = [folder for folder in change.folders[table.name] if folder not in folders]
+    rows = change.read_folders(table, folders).hint("rebalance")
+    if any(table == entity.satellite for entity in ENTITIES):
+        store_satellite(change, table, rows, others)
+    else:
+        change.assign(table, [*others, change.write(table, rows)])
 
 
 def unused_folders(warehouse: Warehouse) -> list[str]:

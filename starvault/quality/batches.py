@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from starvault.functions.text import digest, normalised
 from starvault.functions.values import total
 from starvault.operators.joins import stack
-from starvault.schemas import ENTITIES, PARENTS, SALE_COLUMNS, STAGED_SALES
+from starvault.schemas import ENTITIES, PARENTS, SALE_COLUMNS, STAGED_SALES, Entity
 from starvault.sources.warehouse import open_tables
 from starvault.staging.keys import KEY_COLUMNS, keyed_sales
 from starvault.staging.measures import with_typed_measures
-from starvault.vault.versions import versions_of
+from starvault.vault.versions import source_columns, versions_of
 
 
 def column_profile(staged: DataFrame) -> DataFrame:
@@ -65,18 +65,22 @@ def amount_checks(keyed: DataFrame) -> DataFrame:
     )
 
 
-def version_conflicts(keyed: DataFrame) -> DataFrame:
+def version_conflicts(staged: DataFrame) -> DataFrame:
     """The keys that one batch sends with more than one ``hash_diff``."""
-    versions = stack(
-        versions_of(entity, keyed).selectExpr(
-            f"'{entity.name}' AS entity", "load_date", f"{entity.close_on} AS match_key", "hash_diff"
+
+    def sent(entity: Entity) -> DataFrame:
+        # A batch holds a parent many times and a transaction about once, so only parents shrink.
+        spellings = staged.groupBy("load_date", *source_columns(entity)).count()
+        counted = spellings if entity in PARENTS else staged.withColumn("count", F.lit(1))
+        return versions_of(entity, counted).selectExpr(
+            f"'{entity.name}' AS entity", "load_date", f"{entity.close_on} AS match_key", "hash_diff", "count"
         )
-        for entity in ENTITIES
-    )
+
     return (
-        versions.where("match_key IS NOT NULL")
+        stack(map(sent, ENTITIES))
+        .where("match_key IS NOT NULL")
         .groupBy("entity", "load_date", "match_key")
-        .agg(F.expr("count(DISTINCT hash_diff) AS version_count"), F.expr("count(*) AS row_count"))
+        .agg(F.expr("count(DISTINCT hash_diff) AS version_count"), F.expr("sum(count) AS row_count"))
         .where("version_count > 1")
     )
 
@@ -113,7 +117,7 @@ def sale_amount_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batch_version_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys sent in several versions at once, which leaves them several active satellite rows."""
-    return version_conflicts(keyed_sales(open_tables(spark, data_dir)))
+    return version_conflicts(open_tables(spark, data_dir).read(STAGED_SALES))
 
 
 def hash_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:

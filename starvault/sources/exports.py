@@ -1,7 +1,7 @@
 """Reading delivered CSV exports as numbered lines."""
 
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 from datetime import datetime
 from functools import reduce
@@ -16,6 +16,8 @@ from starvault.sources.scratch import materialize
 
 BATCH_FOLDER = "batch"
 
+_SPLIT = ["load_date", "file_path", "file_block_start"]
+
 
 @dataclass(frozen=True, order=True)
 class Delivery:
@@ -44,46 +46,67 @@ def find_deliveries(spark: SparkSession, landing: str) -> list[Delivery]:
     )
 
 
+def read_exports(spark: SparkSession, deliveries: Sequence[Delivery]) -> AbstractContextManager[DataFrame]:
+    """The :func:`numbered_lines` of one or more deliveries of UTF-8 files, for a ``with`` block."""
+
+    def scan(delivery: Delivery) -> DataFrame:
+        folder = files.qualified(spark, delivery.folder)
+        text = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
+        return _located(text, instant(delivery.load_date), _depth(folder))
+
+    return numbered_lines(reduce(DataFrame.unionByName, map(scan, deliveries)))
+
+
+def follow_exports(spark: SparkSession, landing: str) -> DataFrame:
+    """A stream of the text in ``<landing>/batch=<stamp>/<file>``, for :func:`numbered_lines`.
+
+    Here an export has to be a single file that appears whole, as it does when it is renamed.
+    """
+    folder = files.qualified(spark, landing)
+    text = spark.readStream.text(f"{folder}/{BATCH_FOLDER}=*", lineSep="\n", recursiveFileLookup=True)
+    stamp = F.regexp_extract("_metadata.file_path", f"/{BATCH_FOLDER}=([^/]+)/[^/]+$", 1)
+    load_date = F.to_timestamp_ntz(stamp, F.lit("yyyyMMdd'T'HHmmss[.SSSSSS]"))
+    return _located(text, load_date, _depth(folder) + 1)
+
+
 @contextmanager
-def read_exports(spark: SparkSession, deliveries: Sequence[Delivery]) -> Iterator[DataFrame]:
-    """The lines of one or more deliveries of UTF-8 files, in the ``export_lines`` schema.
+def numbered_lines(text: DataFrame) -> Iterator[DataFrame]:
+    """Scanned text as rows of ``export_lines``, each with its file's name and its place in it.
 
     Large files are read in parallel splits. A line's number is its position in its split plus
     the lines of the splits before, which takes two looks at the text; it stays cached inside
-    the ``with`` block so that both see the same splits.
+    the ``with`` block so that both see the same splits. A lost executor's share is read again.
     """
-    text = reduce(DataFrame.unionByName, (_scan(spark, each) for each in deliveries)).persist()
+    text = text.withColumn("position", F.monotonically_increasing_id()).persist()
     try:
-        yield _numbered(text)
+        # With one stored row per split, Spark sees that it can broadcast these and leave the text put.
+        lines = text.join(materialize(_split_ends(text)), _SPLIT)
+        yield EXPORT_LINES.conform(lines.selectExpr("*", "last_no - (last_position - position) AS line_no"))
     finally:
         text.unpersist()
 
 
-def _scan(spark: SparkSession, delivery: Delivery) -> DataFrame:
-    folder = files.qualified(spark, delivery.folder)
-    depth = len([segment for segment in folder.split("/") if segment])
-    return spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).select(
-        instant(delivery.load_date).alias("load_date"),
-        F.lit(depth).alias("folder_depth"),
+def _depth(folder: str) -> int:
+    return len([segment for segment in folder.split("/") if segment])
+
+
+def _located(text: DataFrame, load_date: Column, folder_depth: int) -> DataFrame:
+    return text.select(
+        load_date.alias("load_date"),
+        F.lit(folder_depth).alias("folder_depth"),
         "_metadata.file_path",
         "_metadata.file_block_start",
-        F.monotonically_increasing_id().alias("position"),
         F.col("value").alias("line_text"),
     )
 
 
-def _numbered(text: DataFrame) -> DataFrame:
-    split = ["load_date", "file_path", "file_block_start"]
+def _split_ends(text: DataFrame) -> DataFrame:
+    """Per split, its export's ``file_name`` and the position and the number of its last line."""
     entry = "split(file_path, '/+')[folder_depth]"
     so_far = Window.partitionBy("load_date", "file_name").orderBy("file_path", "file_block_start")
-    offsets = (
-        text.groupBy(*split, "folder_depth")
+    return (
+        text.groupBy(*_SPLIT, "folder_depth")
         .agg(F.expr("count(*) AS lines"), F.expr("max(position) AS last_position"))
         .withColumn("file_name", F.expr(f"url_decode(replace({entry}, '+', '%2B'))"))
-        .select(*split, "file_name", "last_position", F.sum("lines").over(so_far).alias("last_no"))
-    )
-    # With one stored row per split, Spark sees that it can broadcast these and leave the text put.
-    lines = text.join(materialize(offsets), split)
-    return EXPORT_LINES.conform(
-        lines.withColumn("line_no", F.expr("last_no - (last_position - position)"))
+        .select(*_SPLIT, "file_name", "last_position", F.sum("lines").over(so_far).alias("last_no"))
     )

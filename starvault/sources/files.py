@@ -19,9 +19,10 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
-def exists(spark: SparkSession, path: str) -> bool:
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all files below a folder."""
     file_system, location = _resolve(spark, path)
-    return file_system.exists(location)
+    return file_system.getContentSummary(location).getLength()
 
 
 def names_in(spark: SparkSession, folder: str) -> list[str]:

@@ -2,8 +2,8 @@
 
 A table is a list of Parquet folders that are written once and never modified. A numbered JSON
 manifest in ``_commits`` names the folders of every table, and holds small properties such as
-how far each job has come. Jobs write new folders and publish a new manifest last, so a reader always sees a complete state
-and a failed job leaves nothing behind but unlisted folders.
+how far each job has come. Jobs write new folders and publish a new manifest last, so a reader
+always sees a complete state and a failed job leaves nothing behind but unlisted folders.
 """
 
 import json
@@ -94,19 +94,17 @@ class Transaction(Snapshot):
         table.conform(rows).write.parquet(folder)
         return folder
 
-    def write_parts(self, table: Table, rows: DataFrame, part: Column) -> dict[str, list[str]]:
+    def write_parts(self, table: Table, rows: DataFrame, part: Column) -> list[str]:
         """Write rows in one pass to a folder per value of ``part``; empty parts are left out."""
         folder = self.new_folder(table)
         rows.withColumn("part", part).write.partitionBy("part").parquet(folder)
-        return {
-            name.removeprefix("part="): [f"{folder}/{name}"]
-            for name in files.names_in(self.spark, folder)
-            if name.startswith("part=")
-        }
-
-    def part_folders(self, table: Table, part: str) -> list[str]:
-        """Those of the table's folders that :meth:`write_parts` wrote for ``part``."""
-        return [folder for folder in self.folders[table.name] if folder.endswith(f"/part={part}")]
+        return [path for name in files.names_in(self.spark, folder) if part_of(path := f"{folder}/{name}")]
+
+
+def part_of(folder: str) -> str | None:
+    """The value for which :meth:`Transaction.write_parts` wrote this folder, if it did."""
+    name = folder.rpartition("/")[2]
+    return name.removeprefix("part=") if name.startswith("part=") else None
 
 
 class Warehouse:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starvault.functions.records import join_record
+from starvault.functions.records import RFC_4180, join_record
 from starvault.functions.values import cents
 from starvault.schemas import SALE_COLUMNS, STAGED_SALES, Table
 from starvault.sources.exports import BATCH_FOLDER, batch_stamp
@@ -14,18 +14,6 @@ CSV_EXPORT = Table(
     ("load_date timestamp_ntz", *(f"{name} string" for name in SALE_COLUMNS)),
 )
 
-# Makes Spark's writer produce exactly the records of join_record. It would also quote a first
-# field that starts with the comment character, so that is set to one that is quoted anyway.
-_RFC_4180 = {
-    "header": True,
-    "encoding": "UTF-8",
-    "lineSep": "\n",
-    "escape": '"',
-    "comment": ",",
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
-
 
 def csv_records(staged: DataFrame) -> DataFrame:
     """The ``line_text`` that :func:`export_staging` writes for each row, with its ``load_date``."""
@@ -42,7 +30,7 @@ def export_staging(warehouse: Warehouse) -> str:
         folder = change.new_folder(CSV_EXPORT)
         text = _as_text(change.read(STAGED_SALES))
         batches = text.withColumn(BATCH_FOLDER, batch_stamp("load_date")).drop("load_date")
-        batches.write.partitionBy(BATCH_FOLDER).options(**_RFC_4180).csv(folder)
+        batches.write.partitionBy(BATCH_FOLDER).options(**RFC_4180).csv(folder, header=True, encoding="UTF-8")
         change.properties[CSV_EXPORT.name] = folder
     return folder
 

@@ -1,10 +1,10 @@
 """The business keys (``bk_``) and hash keys (``hk_``) that identify things in the vault."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starvault.functions.text import digest, normalised
-from starvault.schemas import AMOUNT_COLUMNS, KEYED_SALES, STAGED_SALES
+from starvault.schemas import AMOUNT_COLUMNS, ENTITIES, KEYED_SALES, STAGED_SALES, Entity
 from starvault.sources.warehouse import Snapshot, Transaction, sandbox
 
 # What each hash key covers. The first column alone makes the business key, so a rename or an
@@ -17,16 +17,18 @@ KEY_COLUMNS = {
 }
 
 
-def with_keys(staged: DataFrame) -> DataFrame:
-    """Staged sales with their eight keys, which ignore case and outer spaces.
+def keys_of(entity: Entity) -> dict[str, Column]:
+    """The entity's two keys by column name. Both ignore case and outer spaces.
 
-    A business key is null for a null id; a hash key is never null.
+    The business key is null for a null id; the hash key is never null.
     """
-    keys = {}
-    for entity, columns in KEY_COLUMNS.items():
-        parts = [normalised(column) for column in columns]
-        keys[f"bk_{entity}"] = F.md5(parts[0])
-        keys[f"hk_{entity}"] = digest(*parts)
+    parts = [normalised(column) for column in KEY_COLUMNS[entity.name]]
+    return {entity.business_key: F.md5(parts[0]), entity.key: digest(*parts)}
+
+
+def with_keys(staged: DataFrame) -> DataFrame:
+    """Staged sales with their eight keys."""
+    keys = {name: key for entity in ENTITIES for name, key in keys_of(entity).items()}
     return KEYED_SALES.conform(staged.withColumns(keys))
 
 

@@ -10,7 +10,7 @@ from starvault.functions.values import total
 from starvault.operators.joins import lookup
 from starvault.schemas import EXPORT_LINES, REJECTED_LINES, SALE_COLUMNS, STAGED_SALES, Table
 from starvault.sources.exports import Delivery, read_exports
-from starvault.sources.warehouse import Transaction, Warehouse, open_tables, sandbox
+from starvault.sources.warehouse import Transaction, Warehouse, open_tables, part_of, sandbox
 from starvault.staging.batches import batch_dates, mark_finished, only_batches, unfinished
 from starvault.staging.lines import (
     ACCEPTED,
@@ -51,7 +51,7 @@ def stage_lines(change: Transaction, judged: DataFrame, keep_earlier: bool = Fal
         *(f"IF({ACCEPTED}, {name}, NULL) AS {name}" for name in SALE_COLUMNS),
     )
     destination = F.expr("IF(line_text IS NULL, reason, 'rejected')")
-    parts = change.write_parts(STAGED_SALES, routed, destination)
+    parts = {part_of(folder): [folder] for folder in change.write_parts(STAGED_SALES, routed, destination)}
     store = change.attach if keep_earlier else change.assign
     store(STAGED_SALES, parts.get("accepted", []))
     change.attach(REJECTED_LINES, parts.get("rejected", []))

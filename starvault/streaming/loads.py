@@ -1,13 +1,15 @@
 """The staging and vault loads as streams, in place of a schedule."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starvault.operators.first_seen import first_seen
 from starvault.operators.joins import stack
-from starvault.operators.versioning import MAX_BATCHES
 from starvault.schemas import (
     EXPORT_LINES,
+    KEYED_SALES,
     LINK_TRANSACTION,
     REJECTED_LINES,
     STAGED_SALES,
@@ -16,11 +18,13 @@ from starvault.schemas import (
 )
 from starvault.sources.warehouse import Snapshot, Transaction
 from starvault.staging.batches import batch_dates
-from starvault.staging.keys import KEY_COLUMNS, store_keyed_sales, with_keys
+from starvault.staging.keys import KEY_COLUMNS, with_keys
 from starvault.staging.lines import judge_lines
 from starvault.staging.load import stage_lines
-from starvault.streaming.runner import StreamJob
-from starvault.vault.load import merge_batches
+from starvault.streaming.runner import CsvStreamJob, StreamJob
+from starvault.vault.load import in_passes, merge_batches, pending_batches
+
+log = logging.getLogger(__name__)
 
 NEW_TRANSACTIONS = Table(
     "feed",
@@ -33,29 +37,42 @@ NEW_TRANSACTIONS = Table(
 )
 
 
-def _stage(change: Transaction, lines: DataFrame) -> None:
-    stage_lines(change, judge_lines(lines), keep_earlier=True)
+def _stage(change: Transaction, judged: DataFrame) -> None:
+    stage_lines(change, judged, keep_earlier=True)
 
 
-def _load_vault(change: Transaction, staged: DataFrame) -> None:
+def _load_vault(change: Transaction, arrived: DataFrame) -> None:
     """Batches must arrive whole and oldest first; those arriving together stay separate loads."""
-    keyed = store_keyed_sales(change, staged)
+    keyed = change.replace(KEYED_SALES, arrived)
     load_dates = batch_dates(keyed)
-    for start in range(0, len(load_dates), MAX_BATCHES):
-        merge_batches(change, keyed, load_dates[start : start + MAX_BATCHES])
+    pending = pending_batches(change, load_dates)
+    for load_date in sorted(set(load_dates) - set(pending)):
+        log.warning("batch %s was finished before; the rows that came again are not loaded", load_date)
+    for dates in in_passes(pending):
+        merge_batches(change, keyed, dates)
+
+
+def _transaction_versions(staged: DataFrame) -> DataFrame:
+    return NEW_TRANSACTIONS.conform(with_keys(staged))
 
 
-def _feed_unseen(change: Transaction, staged: DataFrame) -> None:
+def _feed_unseen(change: Transaction, arrived: DataFrame) -> None:
     """Append each transaction version that neither the link nor the feed has yet."""
     known = stack([change.read(LINK_TRANSACTION), change.read(NEW_TRANSACTIONS)])
-    arrived = NEW_TRANSACTIONS.conform(with_keys(staged))
     change.append(NEW_TRANSACTIONS, first_seen(arrived, known, "hk_transaction"))
 
 
-STAGE_FILES = StreamJob("stage_files", EXPORT_LINES, [STAGED_SALES, REJECTED_LINES], _stage)
-VAULT_LOAD = StreamJob("vault_load", STAGED_SALES, VAULT_TABLES, _load_vault)
+_STAGING_TABLES = [STAGED_SALES, REJECTED_LINES]
+
+STAGE_FILES = StreamJob("stage_files", EXPORT_LINES, _STAGING_TABLES, judge_lines, _stage)
+STAGE_CSV = CsvStreamJob("stage_csv", EXPORT_LINES, _STAGING_TABLES, judge_lines, _stage)
+VAULT_LOAD = StreamJob("vault_load", STAGED_SALES, VAULT_TABLES, with_keys, _load_vault)
 TRANSACTION_FEED = StreamJob(
-    "new_transactions", STAGED_SALES, [LINK_TRANSACTION, NEW_TRANSACTIONS], _feed_unseen
+    "new_transactions",
+    STAGED_SALES,
+    [LINK_TRANSACTION, NEW_TRANSACTIONS],
+    _transaction_versions,
+    _feed_unseen,
 )
 
 

@@ -7,37 +7,42 @@ and is updated by joins that Spark can balance under hot keys.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from starvault.schemas import Table
+from starvault.sources.exports import follow_exports, numbered_lines
 from starvault.sources.warehouse import Transaction, Warehouse
 
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A job that applies each arrival of ``source`` rows to its ``outputs`` in one commit."""
+    """A job that applies each arrival of ``source`` rows to its ``outputs`` in one commit.
+
+    ``prepare`` is the row-by-row part of the job. It belongs to the streaming plan, where Spark
+    can prune the columns it reads; ``apply`` gets its result one micro-batch at a time.
+    """
 
     name: str
     source: Table
     outputs: Sequence[Table]
+    prepare: Callable[[DataFrame], DataFrame]
     apply: Callable[[Transaction, DataFrame], None]
 
     def start(self, warehouse: Warehouse, landing: str, every: str | None = None) -> StreamingQuery:
-        """Follow the Parquet files under ``landing``, resuming where the last start stopped.
+        """Follow the files under ``landing``, resuming where the last start stopped.
 
         With an interval such as ``"30 minutes"`` the stream keeps running; without one it ends
         once it has processed what is there.
         """
         with warehouse.transaction() as change:
             change.create_if_absent(*self.outputs)
-        arrivals = warehouse.spark.readStream.schema(self.source.schema).parquet(
-            landing, recursiveFileLookup=True
-        )
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
-            arrivals.writeStream.foreachBatch(lambda rows, epoch: self.commit(warehouse, rows, epoch))
+            self._follow(warehouse.spark, landing)
+            .writeStream.foreachBatch(partial(self.commit, warehouse))
             .option("checkpointLocation", f"{warehouse.root}/_streams/{self.name}")
             .trigger(**trigger)
             .start()
@@ -58,5 +63,26 @@ class StreamJob:
                     f" is at {committed}; restore them from the same backup"
                 )
             if epoch > committed:
-                self.apply(change, rows)
+                self._process(change, rows)
                 change.properties[marker] = epoch
+
+    def _follow(self, spark: SparkSession, landing: str) -> DataFrame:
+        reader = spark.readStream.schema(self.source.schema)
+        return self.prepare(reader.parquet(landing, recursiveFileLookup=True))
+
+    def _process(self, change: Transaction, rows: DataFrame) -> None:
+        self.apply(change, rows)
+
+
+class CsvStreamJob(StreamJob):
+    """A job on export lines whose landing folder holds the CSV files themselves, not Parquet.
+
+    Lines can only be numbered once a micro-batch is complete, so ``prepare`` waits until then.
+    """
+
+    def _follow(self, spark: SparkSession, landing: str) -> DataFrame:
+        return follow_exports(spark, landing)
+
+    def _process(self, change: Transaction, rows: DataFrame) -> None:
+        with numbered_lines(rows) as lines:
+            self.apply(change, self.prepare(lines))

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starvault.functions.values import amount, has_unreadable_amount, total
-from starvault.operators.joins import stack
 from starvault.schemas import STAGED_SALES, Table
+from starvault.sources.scratch import materialize
 from starvault.sources.warehouse import Transaction
 from starvault.staging.keys import with_keys
 from starvault.streaming.runner import StreamJob
+from starvault.streaming.totals import add_increments
 
 # Of a transaction's rows the greatest claim wins, field by field with nulls lowest.
 _CLAIM = "struct<load_date:timestamp_ntz,amount:decimal(18,2),hk_customer:string>"
@@ -25,42 +26,47 @@ WINNING_CLAIMS = Table(
 )
 
 
-def _apply_claims(change: Transaction, staged: DataFrame) -> None:
-    """Log every change of a transaction's winning row, and move its amount accordingly.
-
-    The winner is a maximum, so the log only ever grows and arrival order does not matter.
-    """
-    claims = (
+def _claims(staged: DataFrame) -> DataFrame:
+    return (
         with_keys(staged)
         .where(F.isnotnull("transaction_id") & ~has_unreadable_amount("total_amount"))
         .withColumn("amount", amount("total_amount"))
-        .selectExpr("bk_transaction", "struct(load_date, amount, hk_customer) AS arrived")
+        .selectExpr("bk_transaction", "struct(load_date, amount, hk_customer) AS claim")
     )
-    standing = change.read(WINNING_CLAIMS).selectExpr("bk_transaction", "winner AS standing")
-    overturned = change.append(
-        WINNING_CLAIMS,
-        stack([claims, standing])
+
+
+def _apply_claims(change: Transaction, claims: DataFrame) -> None:
+    """Log every change of a transaction's winning row, and move its amount accordingly.
+
+    The winner is a maximum, so the log only ever grows and arrival order does not matter.
+    """
+    arrived = materialize(claims.groupBy("bk_transaction").agg(F.expr("max(claim) AS winner")))
+    standing = (
+        change.read(WINNING_CLAIMS)
+        .join(arrived, "bk_transaction", "left_semi")
         .groupBy("bk_transaction")
-        .agg(F.expr("max(arrived) AS winner"), F.expr("max(standing) AS beaten"))
-        .where("beaten IS NULL OR winner > beaten"),
+        .agg(F.expr("max(winner) AS beaten"))
     )
+    contested = arrived.join(standing, "bk_transaction", "left")
+    overturned = change.append(WINNING_CLAIMS, contested.where("beaten IS NULL OR winner > beaten"))
 
     movements = overturned.selectExpr(
         """stack(2, winner.hk_customer, 1, winner.amount, beaten.hk_customer, -1, -beaten.amount)
            AS (hk_customer, transaction_count, total_spent)"""
-    ).where("hk_customer IS NOT NULL")
-    merged = (
-        stack([change.read(LIVE_CUSTOMER_SPEND), movements])
-        .groupBy("hk_customer")
-        .agg(
+    )
+    add_increments(
+        change,
+        LIVE_CUSTOMER_SPEND,
+        movements.where("hk_customer IS NOT NULL"),
+        keys=["hk_customer"],
+        combine=[
             F.expr("sum(transaction_count) AS transaction_count"),
             total("total_spent").alias("total_spent"),
-        )
-        .where("transaction_count > 0")
+        ],
+        deleted="transaction_count = 0",
     )
-    change.replace(LIVE_CUSTOMER_SPEND, merged)
 
 
 CUSTOMER_SPEND = StreamJob(
-    "customer_spend", STAGED_SALES, [LIVE_CUSTOMER_SPEND, WINNING_CLAIMS], _apply_claims
+    "customer_spend", STAGED_SALES, [LIVE_CUSTOMER_SPEND, WINNING_CLAIMS], _claims, _apply_claims
 )

@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starvault.functions.values import day
-from starvault.operators.joins import stack
+from starvault.operators.joins import lookup, stack
 from starvault.schemas import STAGED_SALES, Table
 from starvault.session import run_together
+from starvault.sources.scratch import materialize
 from starvault.sources.warehouse import Transaction
 from starvault.staging.keys import with_keys
 from starvault.streaming.runner import StreamJob
+from starvault.streaming.totals import add_increments
 
 _STORE_DAY = ("hk_store string", "sale_day date")
 
@@ -28,56 +30,65 @@ STORE_DAILY_CUSTOMERS = Table(
 COUNTED_MEMBERS = Table(
     "state", "store_day_members", (*_STORE_DAY, "is_customer boolean", "member string")
 )
-UNDATED_ROWS = Table("quarantine", "undated_rows", STAGED_SALES.fields)
+UNDATED_ROWS = Table(
+    "quarantine",
+    "undated_rows",
+    (
+        "transaction_id string",
+        "hk_customer string",
+        "hk_store string",
+        "transaction_date string",
+        "load_date timestamp_ntz",
+    ),
+)
 
+_KEY = ["hk_store", "sale_day"]
 
-def _count_arrivals(change: Transaction, staged: DataFrame) -> None:
-    """Remember each customer and transaction of a store day once, and add only the new ones.
 
-    Rows without a readable date go to ``undated_rows``.
-    """
-    sale_day = day("transaction_date")
-    dated = with_keys(staged).withColumn("sale_day", sale_day).where("sale_day IS NOT NULL")
-    members = dated.selectExpr(
-        "hk_store",
-        "sale_day",
-        "stack(2, true, hk_customer, false, bk_transaction) AS (is_customer, member)",
-    )
-    unseen = (
-        members.where("member IS NOT NULL")
-        .distinct()
-        .join(change.read(COUNTED_MEMBERS), COUNTED_MEMBERS.columns, "left_anti")
-    )
-    undated = staged.where(sale_day.isNull()).hint("rebalance")
-    added, _ = run_together(
-        change.spark,
-        [partial(change.append, COUNTED_MEMBERS, unseen), partial(change.append, UNDATED_ROWS, undated)],
-    )
+def _visits(staged: DataFrame) -> DataFrame:
+    sale_day = day("transaction_date").alias("sale_day")
+    return with_keys(staged).select(*UNDATED_ROWS.columns, "bk_transaction", sale_day)
 
-    increments = [
-        added.selectExpr(
-            "hk_store",
-            "sale_day",
-            "int(is_customer) AS customer_count",
-            "int(NOT is_customer) AS transaction_count",
-        ),
-        dated.selectExpr("hk_store", "sale_day", "load_date AS last_load_date"),
+
+def _count_visits(change: Transaction, visits: DataFrame) -> None:
+    """Count the dated rows; those without a readable date go to ``undated_rows``."""
+    undated = visits.where("sale_day IS NULL").hint("rebalance")
+    actions = [
+        partial(_count_members, change, visits.where("sale_day IS NOT NULL")),
+        partial(change.append, UNDATED_ROWS, undated),
     ]
-    merged = (
-        stack([change.read(STORE_DAILY_CUSTOMERS), *increments])
-        .groupBy("hk_store", "sale_day")
-        .agg(
-            F.expr("sum(customer_count) AS customer_count"),
-            F.expr("sum(transaction_count) AS transaction_count"),
-            F.expr("max(last_load_date) AS last_load_date"),
-        )
+    run_together(change.spark, actions)
+
+
+def _count_members(change: Transaction, dated: DataFrame) -> None:
+    """Remember each customer and transaction of a store day once, and add only the new ones."""
+    both = "stack(2, true, hk_customer, false, bk_transaction) AS (is_customer, member)"
+    arrived = materialize(
+        dated.selectExpr(*_KEY, both, "load_date")
+        .where("member IS NOT NULL")
+        .groupBy(COUNTED_MEMBERS.columns)
+        .agg(F.expr("max(load_date) AS last_load_date"))
     )
-    change.replace(STORE_DAILY_CUSTOMERS, merged)
+    # An arrival touches few store days, which keeps most of the stored members out of the shuffle.
+    days = arrived.groupBy(_KEY).agg(F.expr("max(last_load_date) AS last_load_date"))
+    counted = lookup(change.read(COUNTED_MEMBERS), days, _KEY, "left_semi")
+    added = change.append(COUNTED_MEMBERS, arrived.join(counted, COUNTED_MEMBERS.columns, "left_anti"))
+
+    counts = added.selectExpr(
+        *_KEY, "int(is_customer) AS customer_count", "int(NOT is_customer) AS transaction_count"
+    )
+    combine = [
+        F.expr("sum(customer_count) AS customer_count"),
+        F.expr("sum(transaction_count) AS transaction_count"),
+        F.expr("max(last_load_date) AS last_load_date"),
+    ]
+    add_increments(change, STORE_DAILY_CUSTOMERS, stack([counts, days]), _KEY, combine)
 
 
 STORE_DAYS = StreamJob(
     "store_daily_customers",
     STAGED_SALES,
     [STORE_DAILY_CUSTOMERS, COUNTED_MEMBERS, UNDATED_ROWS],
-    _count_arrivals,
+    _visits,
+    _count_visits,
 )

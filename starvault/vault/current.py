@@ -1,27 +1,68 @@
 """The vault's present state, in the shapes that reports and models start from."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starvault.functions.values import day
-from starvault.schemas import LINK_TRANSACTION, SAT_PRODUCT, SAT_TRANSACTION
-from starvault.sources.warehouse import Snapshot
+from starvault.schemas import LINK_TRANSACTION, SAT_PRODUCT, SAT_TRANSACTION, Table
+from starvault.sources.warehouse import Snapshot, Warehouse, sandbox
+
+SALE_BRIDGE = Table(
+    "vault",
+    "bridge_sale",
+    (
+        "hk_transaction string",
+        "bk_transaction string",
+        "hk_customer string",
+        "hk_product string",
+        "hk_store string",
+        "transaction_id string",
+        "quantity string",
+        "price decimal(18,2)",
+        "transaction_date string",
+        "total_amount decimal(18,2)",
+        "cost decimal(18,2)",
+        "profit decimal(18,2)",
+        "sale_day date",
+        "sale_month date",
+        "loaded_at timestamp_ntz",
+    ),
+)
 
 
 def current_sales(vault: Snapshot) -> DataFrame:
     """Every active version of a transaction, repeats included, with its three parent keys.
 
     ``sale_day`` and ``sale_month`` are null if the date is unreadable. ``loaded_at`` is when the
-    link first saw the transaction.
+    link first saw the transaction. The rows come from the bridge table if that is up to date.
     """
-    measures = (
-        vault.read(SAT_TRANSACTION)
-        .where("is_actived")
-        .drop("is_actived", "load_date", "end_date", "hash_diff")
-        .withColumn("sale_day", day("transaction_date"))
-    )
+    if _has_fresh_bridge(vault):
+        return vault.read(SALE_BRIDGE)
+    measures = vault.read(SAT_TRANSACTION).where("is_actived").withColumn("sale_day", day("transaction_date"))
     link = vault.read(LINK_TRANSACTION).withColumnRenamed("load_date", "loaded_at")
-    return measures.join(link, "hk_transaction").withColumn("sale_month", F.trunc("sale_day", "MM"))
+    sales = measures.join(link, "hk_transaction").withColumn("sale_month", F.trunc("sale_day", "MM"))
+    return SALE_BRIDGE.conform(sales)
+
+
+def store_sale_bridge(warehouse: Warehouse) -> None:
+    """Store the current sales as the table ``bridge_sale``, unless it is up to date.
+
+    Joining the link to its satellite is the largest shuffle of most reports. After this job
+    they all skip it, until the next load changes one of the two tables.
+    """
+    with warehouse.transaction() as change:
+        if not _has_fresh_bridge(change):
+            change.replace(SALE_BRIDGE, current_sales(change))
+            change.properties[SALE_BRIDGE.name] = _bridged_folders(change)
+
+
+def _bridged_folders(vault: Snapshot) -> list[list[str] | None]:
+    return [vault.folders.get(table.name) for table in (LINK_TRANSACTION, SAT_TRANSACTION)]
+
+
+def _has_fresh_bridge(vault: Snapshot) -> bool:
+    """Folders are never modified, so the same folders hold the same rows."""
+    return vault.properties.get(SALE_BRIDGE.name) == _bridged_folders(vault)
 
 
 def dated_sales(vault: Snapshot) -> DataFrame:
@@ -45,3 +86,10 @@ def current_products(vault: Snapshot) -> DataFrame:
             F.expr("max(price) AS current_price"),
         )
     )
+
+
+def sale_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the bridge table: every current sale with its keys, measures and calendar columns."""
+    warehouse = sandbox(spark, data_dir)
+    store_sale_bridge(warehouse)
+    return current_sales(warehouse.snapshot())

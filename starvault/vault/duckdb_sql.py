@@ -117,7 +117,7 @@ VAULT_ROWS = " UNION ALL BY NAME ".join(
 
 CURRENT_SALES = f"""
     SELECT *, date_trunc('month', sale_day)::DATE AS sale_month
-    FROM (SELECT version.*, hk_customer, hk_product, hk_store, link.load_date AS loaded_at,
+    FROM (SELECT version.*, bk_transaction, hk_customer, hk_product, hk_store, link.load_date AS loaded_at,
                  {day("transaction_date")} AS sale_day,
                  (SELECT min(category) FROM hub_product_sat_detail product
                   WHERE product.is_actived AND product.hk_product = link.hk_product) AS category
@@ -125,3 +125,8 @@ CURRENT_SALES = f"""
           WHERE is_actived)
 """
 DATED_SALES = f"SELECT * FROM ({CURRENT_SALES}) WHERE sale_day IS NOT NULL"
+BRIDGED_SALES = f"""
+    SELECT hk_transaction, bk_transaction, hk_customer, hk_product, hk_store, transaction_id, quantity,
+           price, transaction_date, total_amount, cost, profit, sale_day, sale_month, loaded_at
+    FROM ({CURRENT_SALES})
+"""

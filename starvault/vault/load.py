@@ -1,7 +1,7 @@
 """Merging keyed batches into the stored vault.
 
-Hubs and the link only grow, so a load appends their new rows. A satellite keeps its closed rows
-in folders of their own, which no later load reads or writes again.
+Hubs and the link only grow, so a load appends their new rows. Of a satellite it rewrites only
+the partitions that the batches can change; see :mod:`starvault.vault.layout`.
 """
 
 import logging
@@ -13,13 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starvault.operators.first_seen import first_seen
-from starvault.operators.versioning import MAX_BATCHES, merge_versions
+from starvault.operators.versioning import MAX_BATCHES, collapse_batches, merge_versions
 from starvault.schemas import (
     ENTITIES,
     HUB_CUSTOMER,
     HUB_PRODUCT,
     HUB_STORE,
     LINK_TRANSACTION,
+    PARENTS,
     SAT_CUSTOMER,
     SAT_PRODUCT,
     SAT_STORE,
@@ -30,10 +31,12 @@ from starvault.schemas import (
     Table,
 )
 from starvault.session import run_together
+from starvault.sources.scratch import materialize
 from starvault.sources.warehouse import Snapshot, Transaction, Warehouse, sandbox
 from starvault.staging.batches import batch_dates, mark_finished, only_batches, unfinished
-from starvault.staging.keys import keyed_sales
-from starvault.vault.versions import versions_of, with_unreadable_amounts
+from starvault.staging.keys import KEY_COLUMNS, keyed_sales, keys_of
+from starvault.vault.layout import settled_folders, store_satellite
+from starvault.vault.versions import source_columns, versions_of, with_unreadable_amounts
 
 log = logging.getLogger(__name__)
 
@@ -57,9 +60,9 @@ def load_vault(
         change.create_if_absent(*tables)
 
     pending = pending_batches(warehouse.snapshot(), offered, tables)
-    for start in range(0, len(pending), MAX_BATCHES):
+    for dates in in_passes(pending):
         with warehouse.transaction() as change:
-            merge_batches(change, keyed, pending[start : start + MAX_BATCHES], tables)
+            merge_batches(change, keyed, dates, tables)
     log.info("loaded %d of %d batches; the others were finished before", len(pending), len(offered))
     return pending
 
@@ -71,6 +74,11 @@ def pending_batches(
     return sorted({date for table in tables for date in unfinished(state, table, load_dates)})
 
 
+def in_passes(load_dates: Sequence[datetime]) -> list[Sequence[datetime]]:
+    """Consecutive groups of as many batches as one :func:`merge_batches` can take."""
+    return [load_dates[start : start + MAX_BATCHES] for start in range(0, len(load_dates), MAX_BATCHES)]
+
+
 def merge_batches(
     change: Transaction,
     keyed: DataFrame,
@@ -97,6 +105,10 @@ def merge_batches(
 
 
 def _add_unseen_keys(change: Transaction, entity: Entity, batches: DataFrame) -> None:
+    if entity in PARENTS:
+        # A customer, product or store is in many sales but has few spellings; only those are hashed.
+        spellings = batches.groupBy(*KEY_COLUMNS[entity.name]).agg(F.expr("min(load_date) AS load_date"))
+        batches = spellings.withColumns(keys_of(entity))
     hub = entity.hub
     change.append(hub, first_seen(hub.conform(batches), change.read(hub), entity.key))
 
@@ -105,25 +117,13 @@ def _add_versions(
     change: Transaction, entity: Entity, batches: DataFrame, load_dates: Sequence[datetime]
 ) -> None:
     satellite = entity.satellite
-    history = change.part_folders(satellite, "closed")
-    current = [folder for folder in change.folders[satellite.name] if folder not in history]
-    merged = merge_versions(
-        change.read_folders(satellite, current),
-        versions_of(entity, batches),
-        load_dates,
-        entity.key,
-        entity.close_on,
-    )
-    store_satellite(change, satellite, merged, history)
-
-
-def store_satellite(
-    change: Transaction, satellite: Table, rows: DataFrame, history: Sequence[str] = ()
-) -> None:
-    """Let the satellite consist of ``rows`` and the untouched folders of closed ``history``."""
-    state = F.expr("IF(is_actived, 'active', 'closed')")
-    parts = change.write_parts(satellite, satellite.conform(rows), state)
-    change.assign(satellite, [*history, *parts.get("closed", []), *parts.get("active", [])])
+    sent = collapse_batches(batches.select(*source_columns(entity), "load_date"), load_dates)
+    versions = materialize(versions_of(entity, sent))
+    settled = settled_folders(change, entity, versions)
+    unsettled = [folder for folder in change.folders[satellite.name] if folder not in settled]
+    stored = change.read_folders(satellite, unsettled)
+    merged = merge_versions(stored, versions, load_dates, entity.key, entity.close_on)
+    store_satellite(change, satellite, merged, settled)
 
 
 def _loaded(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:

@@ -1,7 +1,7 @@
-"""What a keyed sale says about its customer, product, store and transaction.
+"""What a staged sale says about its customer, product, store and transaction.
 
-A version is a satellite row before it has a period: the key, the details, the batch's
-``load_date`` and the ``hash_diff`` by which loads tell a change from a repeat.
+A version is a satellite row before it has a period: the key, the details and the ``hash_diff``
+by which loads tell a change from a repeat.
 """
 
 from pyspark.sql import DataFrame
@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from starvault.functions.text import digest, normalised
 from starvault.functions.values import amount, cents, has_unreadable_amount, shortest_text
-from starvault.schemas import AMOUNT_COLUMNS, CUSTOMER, PRODUCT, STORE, TRANSACTION, Entity
+from starvault.schemas import AMOUNT_COLUMNS, CUSTOMER, PRODUCT, SALE_COLUMNS, STORE, TRANSACTION, Entity
+from starvault.staging.keys import keys_of
 
 
 def _customer(keyed: DataFrame) -> DataFrame:
@@ -48,10 +49,18 @@ def _transaction(keyed: DataFrame) -> DataFrame:
 _DETAILS = {CUSTOMER: _customer, PRODUCT: _product, STORE: _store, TRANSACTION: _transaction}
 
 
-def versions_of(entity: Entity, keyed: DataFrame) -> DataFrame:
-    """One version of ``entity`` per keyed sale; none of a transaction with unreadable amounts."""
-    columns = [name for name in entity.satellite.columns if name not in ("is_actived", "end_date")]
-    return _DETAILS[entity](keyed).select(*columns)
+def source_columns(entity: Entity) -> list[str]:
+    """The staged columns that a version of ``entity`` is made from."""
+    return [name for name in SALE_COLUMNS if name in (entity.id_column, *entity.satellite.columns)]
+
+
+def versions_of(entity: Entity, sales: DataFrame) -> DataFrame:
+    """Give rows with the :func:`source_columns` their hash key, typed details and ``hash_diff``.
+
+    Other columns pass through. A transaction with unreadable amounts has no version. Hashing is
+    the costly part of a load, so callers reduce the sales to distinct values first.
+    """
+    return _DETAILS[entity](sales.withColumn(entity.key, keys_of(entity)[entity.key]))
 
 
 def with_unreadable_amounts(keyed: DataFrame) -> DataFrame:

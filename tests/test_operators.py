@@ -16,7 +16,7 @@ from starvault.operators.first_seen import first_seen
 from starvault.operators.joins import lookup, upsert
 from starvault.operators.periods import merge_periods, overlapping_groups
 from starvault.operators.ranking import running_totals
-from starvault.operators.versioning import MAX_BATCHES, merge_versions
+from starvault.operators.versioning import MAX_BATCHES, collapse_batches, merge_versions
 from starvault.schemas import Table
 from tests.compare import assert_same, sorted_rows
 from tests.plain_vault import close_and_insert
@@ -90,9 +90,8 @@ def test_one_pass_over_a_backlog_equals_a_load_per_batch(spark, close_on, batche
     stored += [dict(row) for row in stored[:20]]
     sent = {run(2 + number): [version(run(2 + number)) for _ in range(90)] for number in range(batches)}
     incoming = frame(spark, VERSIONS, [row for rows in sent.values() for row in rows] + [version(run(30))])
-    merged = merge_versions(
-        frame(spark, VERSIONS, stored), incoming.drop("is_actived", "end_date"), list(sent), "key", close_on
-    )
+    versions = collapse_batches(incoming.drop("is_actived", "end_date"), list(sent))
+    merged = merge_versions(frame(spark, VERSIONS, stored), versions, list(sent), "key", close_on)
 
     for rows in sent.values():
         close_and_insert(stored, rows, "key", close_on)

@@ -1,4 +1,7 @@
-"""Streams end in the same state however rows are split over arrivals, and after stops."""
+"""Streams end in the same state however rows are split over arrivals, and after stops.
+
+Broken lines are made up for the tests.
+"""
 
 import random
 from pathlib import Path
@@ -9,7 +12,7 @@ from pyspark.errors import StreamingQueryException
 
 from starvault.marts.views import FACT_PRODUCT_COST_PROFIT
 from starvault.plans.duckdb_sql import LOADED_VAULT_ROWS
-from starvault.schemas import EXPORT_LINES, LINK_TRANSACTION, STAGED_SALES
+from starvault.schemas import EXPORT_LINES, LINK_TRANSACTION, REJECTED_LINES, STAGED_SALES
 from starvault.sources.warehouse import Warehouse, sandbox
 from starvault.streaming import duckdb_sql as sql
 from starvault.streaming import loads, spend, store_days
@@ -17,7 +20,7 @@ from starvault.vault.changes import vault_rows
 from tests import plain_vault
 from tests.compare import assert_same, run_sql, sorted_rows
 from tests.odd_tables import odd_tables
-from tests.rows import run, sale, to_arrow
+from tests.rows import record, run, sale, to_arrow, write_csv
 
 TABLES = odd_tables(seed=1)
 
@@ -45,6 +48,25 @@ def test_lines_are_staged_or_quarantined_once(warehouse, odd_dir, tmp_path):
     assert_same(loads.line_tally(state), run_sql(sql.LINE_TALLY, odd_dir))
 
 
+def test_csv_files_are_staged_as_they_arrive(warehouse, tmp_path):
+    landing = tmp_path / "in"
+    write_csv(landing / "batch=20250309T023000" / "north 1.csv", record(), "cut", record(transaction_id="T2"))
+    loads.STAGE_CSV.catch_up(warehouse, str(landing))
+    write_csv(landing / "batch=20250309T023000" / "south.csv", record(transaction_id="T3"))
+    write_csv(landing / "batch=20250310T023000" / "south.csv", "", record(transaction_id="T4"))
+    write_csv(landing / "batch=20250310T023000" / "_still_uploading.csv", record())
+    loads.STAGE_CSV.catch_up(warehouse, str(landing))
+
+    staged = warehouse.read(STAGED_SALES).select("transaction_id", "file_name", "line_no", "load_date")
+    assert sorted_rows(staged) == [
+        ("T1", "north 1.csv", 2, run(9)),
+        ("T2", "north 1.csv", 4, run(9)),
+        ("T3", "south.csv", 2, run(9)),
+        ("T4", "south.csv", 3, run(10)),
+    ]
+    assert sorted_rows(warehouse.read(REJECTED_LINES)) == [("north 1.csv", 3, run(9), "bad_shape", "cut\r")]
+
+
 def test_batches_that_arrive_together_are_separate_loads(spark, odd_dir, tmp_path):
     first = [row for row in TABLES[STAGED_SALES] if row["load_date"] == run(7)]
     rest = [row for row in TABLES[STAGED_SALES] if row["load_date"] > run(7)]

@@ -1,7 +1,7 @@
 """The load rules of hubs, link and satellites, and the runs built on them."""
 
 from collections import Counter
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 import pytest
 
@@ -20,8 +20,8 @@ from starvault.schemas import (
 from starvault.sources.warehouse import Transaction, sandbox
 from starvault.staging.batches import LateBatch, batch_dates
 from starvault.staging.keys import keyed_sales, with_keys
+from starvault.vault import current, load
 from starvault.vault import duckdb_sql as sql
-from starvault.vault import load
 from tests import plain_vault
 from tests.compare import assert_same, run_sql, sorted_rows, statements
 from tests.odd_tables import odd_tables
@@ -46,6 +46,7 @@ def history(warehouse, satellite, detail: str) -> Counter:
     (load.load_sat_product, sql.LOADED_PRODUCT_SATELLITE),
     (load.load_sat_store, sql.LOADED_STORE_SATELLITE),
     (load.load_sat_transaction, sql.LOADED_TRANSACTION_SATELLITE),
+    (current.sale_bridge, sql.BRIDGED_SALES),
     (vault_runs.vault_first_load, runs_sql.BACKFILLED_TRANSACTIONS),
     (vault_runs.vault_incremental_load, runs_sql.LOAD_LOG),
     (vault_runs.vault_load_restart, runs_sql.LOADED_VAULT_ROWS),
@@ -155,3 +156,41 @@ def test_closed_history_is_never_rewritten(warehouse):
     closed = {path for path in warehouse.read(SAT_CUSTOMER).inputFiles() if "part=closed" in path}
     load_sales(warehouse, [sale(email="z", load_date=run(3))], SAT_CUSTOMER)
     assert closed and closed < set(warehouse.read(SAT_CUSTOMER).inputFiles())
+
+
+def test_a_load_rewrites_only_the_quarters_it_mentions(warehouse):
+    def active_files(quarter: str) -> set[str]:
+        return {path for path in warehouse.read(SAT_TRANSACTION).inputFiles() if f"active-{quarter}" in path}
+
+    spring, summer, autumn = (datetime(2024, month, 1) for month in (4, 7, 10))
+    stored = [
+        sale(transaction_id="left alone", load_date=spring),
+        sale(transaction_id="amended", load_date=summer),
+        sale(transaction_id=None, load_date=autumn),
+    ]
+    load_sales(warehouse, stored, SAT_TRANSACTION)
+    of_spring = active_files("2024Q2")
+
+    again = [sale(transaction_id="amended", total_amount="35.00"), sale(transaction_id=None)]
+    load_sales(warehouse, again, SAT_TRANSACTION)
+    assert of_spring and active_files("2024Q2") == of_spring and not active_files("2024Q3")
+    expected = plain_vault.vault_of(stored + again)[SAT_TRANSACTION]
+    assert_same(warehouse.read(SAT_TRANSACTION), to_arrow(SAT_TRANSACTION, expected))
+
+
+def test_staged_rows_that_give_the_same_version_are_inserted_once(warehouse):
+    load_sales(warehouse, [sale(price=1.001), sale(price=1.002, product_id=" p1")], SAT_PRODUCT)
+    assert history(warehouse, SAT_PRODUCT, "price") == Counter([(1, run(1), None)])
+
+
+def test_the_bridge_stands_in_for_the_join_only_while_it_is_up_to_date(warehouse):
+    def totals_and_source():
+        sales = current.current_sales(warehouse.snapshot())
+        bridged = all(current.SALE_BRIDGE.name in path for path in sales.inputFiles())
+        return sorted_rows(sales.select("total_amount")), "bridge" if bridged else "join"
+
+    load_sales(warehouse, [sale()], LINK_TRANSACTION, SAT_TRANSACTION)
+    current.store_sale_bridge(warehouse)
+    assert totals_and_source() == ([(40,)], "bridge")
+    load_sales(warehouse, [sale(total_amount="35", load_date=run(2))], LINK_TRANSACTION, SAT_TRANSACTION)
+    assert totals_and_source() == ([(35,)], "join")
