@@ -1,6 +1,7 @@
 """What the business reports return, in plain DuckDB SQL; the tests compare the two."""
 
-from starvault.functions.duckdb_sql import total
+from starvault.functions.duckdb_sql import quantity, total
+from starvault.history.duckdb_sql import PRICE_HISTORY
 from starvault.vault.duckdb_sql import CURRENT_SALES, DATED_SALES
 
 MONTHLY_GROWTH = f"""
@@ -127,3 +128,39 @@ FREQUENT_BUNDLES = f"""
            count(*) AS basket_count, count(*) / n AS support
     FROM bundles WHERE len(items) > 0 GROUP BY items, n
 """
+
+_SALES_WITH_UNITS = f"SELECT *, {quantity('quantity')} AS units FROM ({DATED_SALES})"
+
+MATCHED_RETURNS = f"""
+    WITH sales AS ({_SALES_WITH_UNITS})
+    SELECT back.transaction_id, hk_customer, hk_product, hk_store, back.sale_day AS return_day,
+           -back.units AS returned_units, -total_amount AS refund, bought.transaction_id AS purchase_id,
+           bought.sale_day AS purchase_day, bought.units AS bought_units,
+           CASE WHEN bought.units IS NULL THEN 'no_purchase'
+                WHEN bought.units < -back.units THEN 'more_than_bought' ELSE 'matched' END AS finding
+    FROM sales back LEFT JOIN LATERAL (
+        SELECT transaction_id, sale_day, units FROM sales
+        WHERE sales.hk_customer = back.hk_customer AND sales.hk_product = back.hk_product
+          AND sales.sale_day <= back.sale_day AND sales.units > 0
+        ORDER BY sale_day DESC, units DESC, transaction_id DESC NULLS LAST LIMIT 1) bought ON true
+    WHERE back.units < 0
+"""
+
+PRICE_EFFECTS = f"""
+    WITH sales AS ({_SALES_WITH_UNITS}), compared AS (
+        SELECT change.hk_product, valid_from AS changed_at, previous_price, change.price,
+               coalesce(sum(units) FILTER (sale_day < valid_from::DATE), 0)::BIGINT AS units_before,
+               coalesce(sum(units) FILTER (sale_day >= valid_from::DATE), 0)::BIGINT AS units_after,
+               {total("if(sale_day < valid_from::DATE, total_amount, 0)")} AS revenue_before,
+               {total("if(sale_day >= valid_from::DATE, total_amount, 0)")} AS revenue_after
+        FROM ({PRICE_HISTORY}) change LEFT JOIN sales
+          ON sales.hk_product = change.hk_product AND sale_day - valid_from::DATE BETWEEN -28 AND 27
+        WHERE previous_price IS NOT NULL
+          AND valid_from::DATE - 28 >= (SELECT min(sale_day) FROM sales)
+          AND valid_from::DATE + 27 <= (SELECT max(sale_day) FROM sales)
+        GROUP BY ALL
+    )
+    SELECT *, ((units_after - units_before) / nullif(units_after + units_before, 0))
+              / ((price - previous_price)::DOUBLE / nullif(price + previous_price, 0)::DOUBLE) AS elasticity
+    FROM compared
+"""

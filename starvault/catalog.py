@@ -1,7 +1,7 @@
 """Everything that the command line can run or query by name."""
 
 from starvault import schemas
-from starvault.analytics import baskets, customers, products, sketches, stores
+from starvault.analytics import baskets, customers, pricing, products, returns, sketches, stores
 from starvault.history import customers as customer_history
 from starvault.history import products as product_history
 from starvault.history import transactions as transaction_history
@@ -9,9 +9,10 @@ from starvault.marts import customer_spend
 from starvault.marts import queries as marts
 from starvault.models import anomalies, costs, forecast, recommendations, returning, segments
 from starvault.plans import vault_runs
-from starvault.quality import batches, heavy_keys, identity, integrity, reconciliation
+from starvault.quality import batches, completeness, hashes, heavy_keys, identity, integrity, reconciliation
 from starvault.staging import export, load, measures
 from starvault.streaming import loads, spend, store_days
+from starvault.vault import current
 
 
 def _by_name(*functions):
@@ -44,6 +45,9 @@ REPORTS = _by_name(
     reconciliation.stale_link_parents,
     reconciliation.stage_vault_reconciliation,
     integrity.vault_integrity_audit,
+    hashes.vault_hash_mismatches,
+    completeness.vanished_sales,
+    completeness.sale_reporting_lag,
     identity.renamed_entities,
     identity.customer_current_record,
     identity.customer_identity_clusters,
@@ -56,6 +60,8 @@ REPORTS = _by_name(
     products.profit_rollup,
     products.top_products_per_store,
     products.product_abc_classes,
+    pricing.price_change_impact,
+    returns.matched_returns,
     stores.store_monthly_growth,
     stores.store_rolling_customers,
     stores.store_new_returning_customers,
@@ -68,6 +74,7 @@ REPORTS = _by_name(
     segments.customer_segments,
     returning.customer_return_model,
     forecast.store_revenue_forecast,
+    forecast.forecast_accuracy,
     costs.missing_cost_estimates,
     recommendations.product_recommendations,
     recommendations.recommendation_accuracy,
@@ -76,6 +83,7 @@ REPORTS = _by_name(
 
 # Functions of a warehouse that store their results in it.
 JOBS = _by_name(
+    current.store_sale_bridge,
     customer_spend.refresh_customer_spend,
     marts.report_misdated_sales,
     export.export_staging,
@@ -103,6 +111,7 @@ TABLES = (
     schemas.STAGED_SALES,
     schemas.KEYED_SALES,
     *schemas.VAULT_TABLES,
+    current.SALE_BRIDGE,
     schemas.REJECTED_LINES,
     schemas.UNREADABLE_AMOUNTS,
     load.REFUSED_FILES,

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starvault import catalog
 from starvault.marts.publish import publish_marts, publish_tables
 from starvault.plans import maintenance
-from starvault.plans.refresh import catch_up, refresh_warehouse
+from starvault.plans.refresh import refresh_warehouse
 from starvault.schemas import VAULT_TABLES
 from starvault.session import build_session
 from starvault.sources.exports import Delivery, read_exports
@@ -22,14 +22,14 @@ from starvault.staging.load import file_verdicts, refresh_strictly, stage_lines,
 from starvault.vault.load import load_vault
 
 
-def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
+def _refresh(spark: SparkSession, args: argparse.Namespace) -> list[datetime]:
     """Load a folder of CSV exports into staging and the vault, and publish the marts."""
-    refresh_warehouse(spark, args.input, args.warehouse, args.load_time)
+    return refresh_warehouse(spark, args.input, args.warehouse, args.load_time)
 
 
 def _catch_up(spark: SparkSession, args: argparse.Namespace) -> list[datetime]:
     """Do the refresh for every batch=<stamp> folder that is not loaded yet."""
-    return catch_up(spark, args.landing, args.warehouse)
+    return refresh_warehouse(spark, args.landing, args.warehouse)
 
 
 def _validate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -77,7 +77,7 @@ def _job(spark: SparkSession, args: argparse.Namespace) -> object:
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Follow a landing folder of Parquet files, resuming where the stream last stopped."""
+    """Follow a landing folder, resuming where the stream last stopped."""
     warehouse = Warehouse(spark, args.warehouse)
     catalog.STREAMS[args.name].start(warehouse, args.landing, args.every).awaitTermination()
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starvault.functions.values import total
 from starvault.sources.scratch import materialize
 from starvault.sources.warehouse import open_tables
 from starvault.vault.current import dated_sales
@@ -62,6 +63,35 @@ def revenue_forecast(sales: DataFrame, horizon_days: int = HORIZON_DAYS) -> Data
     )
 
 
+def backtest(sales: DataFrame, horizon_days: int = HORIZON_DAYS) -> DataFrame:
+    """Per store, the mean absolute error of a forecast made without the last ``horizon_days``.
+
+    ``flat_error`` is that of expecting the store's mean daily revenue on every day. A store
+    whose ``forecast_error`` is no smaller gains nothing from trend and weekdays.
+    """
+    daily = materialize(sales.groupBy("hk_store", "sale_day").agg(total("total_amount").alias("total_amount")))
+    past = daily.where(F.datediff(daily.agg(F.max("sale_day")).scalar(), "sale_day") >= horizon_days)
+    actual = daily.selectExpr("hk_store", "sale_day AS forecast_day", "double(total_amount) AS actual")
+    past_revenue = past.groupBy("hk_store").agg(F.expr("double(sum(total_amount)) AS past_revenue"))
+    return (
+        revenue_forecast(past, horizon_days)
+        .join(actual, ["hk_store", "forecast_day"], "left")
+        .fillna({"actual": 0})
+        .join(past_revenue, "hk_store")
+        .groupBy("hk_store")
+        .agg(
+            F.expr("avg(actual) AS mean_revenue"),
+            F.expr("avg(abs(forecast_revenue - actual)) AS forecast_error"),
+            F.expr("avg(abs(past_revenue / history_days - actual)) AS flat_error"),
+        )
+    )
+
+
 def store_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast each store's daily revenue for the next 14 days."""
     return revenue_forecast(dated_sales(open_tables(spark, data_dir)))
+
+
+def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far off each store's revenue forecast would have been over the last 14 days."""
+    return backtest(dated_sales(open_tables(spark, data_dir)))

@@ -1,57 +1,67 @@
 """The whole warehouse job: CSV exports to staging, hash keys, vault and marts."""
 
 import logging
+from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starvault.marts.publish import publish_marts
+from starvault.schemas import KEYED_SALES, VAULT_TABLES
 from starvault.sources.exports import Delivery, find_deliveries, read_exports
 from starvault.sources.warehouse import Warehouse
 from starvault.staging.keys import store_keyed_sales
 from starvault.staging.lines import judge_lines
 from starvault.staging.load import stage_lines
-from starvault.vault.load import merge_batches, pending_batches
+from starvault.vault.load import in_passes, merge_batches, pending_batches
 
 log = logging.getLogger(__name__)
 
 
 def refresh_warehouse(
-    spark: SparkSession, input_folder: str, warehouse_root: str, load_time: datetime
-) -> bool:
-    """Load one folder of CSV exports as the run ``load_time``, then publish the mart views.
+    spark: SparkSession, input_folder: str, warehouse_root: str, load_time: datetime | None = None
+) -> list[datetime]:
+    """Load CSV exports into the warehouse and publish the mart views.
 
-    Staging, quarantine, keyed staging and the eight vault tables change in a single commit. If
-    a step fails, its error is raised and readers keep the previous state. Starting a finished
-    run again only publishes the views and returns false.
+    With a ``load_time``, the exports in ``input_folder`` are one run. Without one, each folder
+    ``batch=<stamp>`` under it is the run of that time. Returns the runs that were not finished
+    before; starting finished runs again only publishes the views.
     """
-    warehouse = Warehouse(spark, warehouse_root)
-    is_new = bool(pending_batches(warehouse.snapshot(), [load_time]))
-    if is_new:
-        with read_exports(spark, [Delivery(load_time, input_folder)]) as lines:
-            load_run(warehouse, lines, load_time)
-    publish_marts(warehouse)
-    log.info("run %s %s", load_time, "is loaded" if is_new else "was finished before")
-    return is_new
+    deliveries = [Delivery(load_time, input_folder)] if load_time else find_deliveries(spark, input_folder)
+    if not deliveries:
+        raise FileNotFoundError(f"no batch=<stamp> folder under {input_folder}, and no load time given")
 
+    def lines_of(run: datetime) -> AbstractContextManager[DataFrame]:
+        return read_exports(spark, [each for each in deliveries if each.load_date == run])
 
-def catch_up(spark: SparkSession, landing: str, warehouse_root: str) -> list[datetime]:
-    """Do the run of each ``batch=<stamp>`` folder under ``landing``, oldest first.
+    return load_runs(Warehouse(spark, warehouse_root), [each.load_date for each in deliveries], lines_of)
 
-    Returns the load times of the runs that were not finished before.
-    """
-    deliveries = find_deliveries(spark, landing)
-    state = Warehouse(spark, warehouse_root).snapshot()
-    pending = pending_batches(state, [delivery.load_date for delivery in deliveries])
-    # The newest run is started in any case, as a failure may have cut it short of publishing.
-    for delivery in deliveries:
-        if delivery.load_date in pending or delivery == deliveries[-1]:
-            refresh_warehouse(spark, delivery.folder, warehouse_root, delivery.load_date)
-    return pending
 
+def load_runs(
+    warehouse: Warehouse,
+    load_times: Sequence[datetime],
+    lines_of: Callable[[datetime], AbstractContextManager[DataFrame]],
+) -> list[datetime]:
+    """Stage, key and merge the export lines of each unfinished run, oldest first, then publish.
 
-def load_run(warehouse: Warehouse, lines: DataFrame, load_time: datetime) -> None:
-    """Stage, key and merge the export lines of one run in a single commit."""
+    Every run replaces both staging tables and is a batch of its own, but the runs of a backlog
+    share one pass over the vault. Staging, quarantine and the eight vault tables change in a
+    single commit: if a step fails, its error is raised and readers keep the previous state.
+    """
     with warehouse.transaction() as change:
-        staged = stage_lines(change, judge_lines(lines))
-        merge_batches(change, store_keyed_sales(change, staged), [load_time])
+        change.create_if_absent(*VAULT_TABLES)
+
+    pending = pending_batches(warehouse.snapshot(), load_times)
+    for runs in in_passes(pending):
+        with warehouse.transaction() as change:
+            keyed_folders = []
+            for run in runs:
+                with lines_of(run) as lines:
+                    staged = stage_lines(change, judge_lines(lines))
+                store_keyed_sales(change, staged)
+                keyed_folders += change.folders[KEYED_SALES.name]
+            merge_batches(change, change.read_folders(KEYED_SALES, keyed_folders), runs)
+        log.info("loaded the runs %s", ", ".join(map(str, runs)))
+    publish_marts(warehouse)
+    return pending

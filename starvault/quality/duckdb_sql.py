@@ -2,8 +2,8 @@
 
 from starvault.functions.duckdb_sql import amount, cents, normalised, quantity, total
 from starvault.schemas import ENTITIES, PARENTS, SALE_COLUMNS, Entity
-from starvault.staging.duckdb_sql import SALES_WITH_KEYS
-from starvault.vault.duckdb_sql import VERSIONS
+from starvault.staging.duckdb_sql import SALES_WITH_KEYS, keyed
+from starvault.vault.duckdb_sql import DATED_SALES, VERSIONS
 
 _union = " UNION ALL BY NAME ".join
 
@@ -177,3 +177,49 @@ IDENTITY_CLUSTERS = f"""
     )
     SELECT hk_customer, min(member) AS cluster_key, count(*) AS cluster_size FROM reach GROUP BY ALL
 """
+
+ARRIVAL_LAGS = f"""
+    SELECT hk_store, sale_month, count(*) AS sale_count, avg(lag) AS mean_lag_days,
+           max(lag)::INTEGER AS max_lag_days, count(*) FILTER (lag <= 16) / count(*) AS share_within_16d,
+           count(*) FILTER (lag <= 31) / count(*) AS share_within_31d,
+           count(*) FILTER (lag <= 92) / count(*) AS share_within_92d
+    FROM (SELECT *, coalesce((SELECT min(link.load_date) FROM link_transaction link
+                              WHERE link.bk_transaction = sale.bk_transaction), loaded_at)::DATE
+                    - sale_day AS lag
+          FROM ({DATED_SALES}) sale)
+    GROUP BY ALL
+"""
+
+VANISHED_SALES = f"""
+    WITH checked AS (
+        SELECT *, EXISTS (SELECT 1 FROM ({SALES_WITH_KEYS}) staged
+                          WHERE staged.bk_transaction = sale.bk_transaction
+                            AND staged.load_date = (SELECT max(load_date) FROM etl_sale_data)) AS repeated
+        FROM ({DATED_SALES}) sale WHERE bk_transaction IS NOT NULL
+    )
+    SELECT transaction_id, hk_transaction, hk_store, sale_day, total_amount,
+           avg(repeated::INTEGER) OVER (PARTITION BY sale_day) AS repeated_share
+    FROM checked QUALIFY repeated_share > 0.5 AND NOT repeated
+"""
+
+
+def _hash_mismatches(entity: Entity) -> str:
+    """Stage the stored rows again; their ``load_date`` carries the stored hashes through."""
+    ids = f"JOIN (SELECT {entity.key}, {entity.id_column} FROM {entity.hub.name}) USING ({entity.key})"
+    staged_again = f"""(
+        SELECT * EXCLUDE (load_date) FROM etl_sale_data WHERE false
+        UNION ALL BY NAME
+        SELECT * EXCLUDE ({entity.key}, load_date),
+               struct_pack(opened := load_date, key := {entity.key}, diff := hash_diff) AS load_date
+        FROM {entity.satellite.name} {ids if entity in PARENTS else ""} WHERE is_actived)"""
+    return f"""(
+        WITH keyed AS ({keyed(staged_again)})
+        SELECT '{entity.name}' AS entity, again.load_date.opened AS load_date,
+               again.load_date.key AS stored_key, {entity.key} AS expected_key,
+               again.load_date.diff AS stored_hash_diff, hash_diff AS expected_hash_diff,
+               if(stored_key = expected_key, 'new_version', 'new_key') AS effect
+        FROM ({VERSIONS[entity]}) again
+        WHERE stored_key <> expected_key OR stored_hash_diff <> expected_hash_diff)"""
+
+
+HASH_MISMATCHES = _union(map(_hash_mismatches, ENTITIES))

@@ -8,23 +8,21 @@ every export, and their active rows stay together.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starvault.operators.joins import lookup, stack
+from starvault.operators.joins import lookup
 from starvault.schemas import SAT_TRANSACTION, Entity, Table
 from starvault.sources.warehouse import Snapshot, Transaction, part_of
 
 _CLOSED = "closed"
-_QUARTER_LOADED = "year(load_date) || 'Q' || quarter(load_date)"
 
 
 def store_satellite(
     change: Transaction, satellite: Table, rows: DataFrame, settled: Sequence[str] = ()
 ) -> None:
     """Let the satellite consist of ``rows`` and its untouched ``settled`` folders."""
-    active = f"'active-' || {_QUARTER_LOADED}" if satellite == SAT_TRANSACTION else "'active'"
-    part = F.expr(f"IF(is_actived, {active}, '{_CLOSED}')")
+    part = F.when(F.col("is_actived"), _active_part(satellite)).otherwise(_CLOSED)
     written = change.write_parts(satellite, satellite.conform(rows), part)
     change.assign(satellite, [*settled, *written])
 
@@ -34,20 +32,23 @@ def settled_folders(vault: Snapshot, entity: Entity, versions: DataFrame) -> lis
 
     Folders adopted from elsewhere are never settled, so that the first load partitions them.
     """
-    folders = vault.folders[entity.satellite.name]
-    closed = [folder for folder in folders if part_of(folder) == _CLOSED]
-    active = [folder for folder in folders if part_of(folder) not in (_CLOSED, None)]
+    satellite = entity.satellite
+    closed = [folder for folder in vault.folders[satellite.name] if part_of(folder) == _CLOSED]
+    active = [folder for folder in vault.folders[satellite.name] if part_of(folder) not in (_CLOSED, None)]
     if len(active) < 2:
         return closed
 
-    stored = stack(
-        vault.read_folders(entity.satellite, [folder]).withColumn("folder_no", F.lit(number))
-        for number, folder in enumerate(active)
-    )
+    stored = _with_mentions(vault.read_folders(satellite, active), entity)
     sent = _with_mentions(versions, entity).select("mention").distinct()
-    mentioned = lookup(_with_mentions(stored, entity), sent, ["mention"], "left_semi")
-    touched = {row.folder_no for row in mentioned.select("folder_no").distinct().collect()}
-    return closed + [folder for number, folder in enumerate(active) if number not in touched]
+    parts = lookup(stored, sent, ["mention"], "left_semi").select(_active_part(satellite)).distinct()
+    touched = {part for (part,) in parts.collect()}
+    return closed + [folder for folder in active if part_of(folder) not in touched]
+
+
+def _active_part(satellite: Table) -> Column:
+    if satellite == SAT_TRANSACTION:
+        return F.expr("'active-' || year(load_date) || 'Q' || quarter(load_date)")
+    return F.lit("active")
 
 
 def _with_mentions(rows: DataFrame, entity: Entity) -> DataFrame:

@@ -6,17 +6,20 @@ from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from decimal import Decimal
 
-from starvault.analytics import baskets, customers, products, sketches, stores
+from starvault.analytics import baskets, customers, pricing, products, returns, sketches, stores
 from starvault.analytics import duckdb_sql as sql
 from starvault.vault.duckdb_sql import CURRENT_SALES, DATED_SALES
 from tests.compare import assert_same, run_sql, sorted_rows, statements
-from tests.rows import tuples
+from tests.plain_vault import vault_of
+from tests.rows import run, sale, tuples, write_tables
 
 
 @statements(
     (products.profit_rollup, sql.PROFIT_ROLLUP),
     (products.top_products_per_store, sql.TOP_PRODUCTS),
     (products.product_abc_classes, sql.ABC_CLASSES),
+    (pricing.price_change_impact, sql.PRICE_EFFECTS),
+    (returns.matched_returns, sql.MATCHED_RETURNS),
     (stores.store_monthly_growth, sql.MONTHLY_GROWTH),
     (stores.store_rolling_customers, sql.ROLLING_CUSTOMERS),
     (stores.store_new_returning_customers, sql.NEW_AND_RETURNING),
@@ -36,6 +39,29 @@ def test_a_class_ends_exactly_at_its_share(spark):
     assert [row.abc_class for row in classes.orderBy("revenue_rank").collect()] == list("AABCCC")
 
 
+def test_a_return_meets_the_latest_purchase_until_its_day(spark, tmp_path):
+    movements = {"too early": (1, -1), "old": (2, 9), "new": (5, 2), "same day": (5, -2), "too many": (6, -3)}
+    sales = [
+        sale(transaction_id=name, transaction_date=f"1/{day}/2025", quantity=str(units))
+        for name, (day, units) in movements.items()
+    ]
+    matched = returns.matched_returns(spark, write_tables(tmp_path, vault_of(sales)))
+    assert sorted_rows(matched.select("transaction_id", "purchase_id", "finding")) == [
+        ("same day", "new", "matched"),
+        ("too early", None, "no_purchase"),
+        ("too many", "new", "more_than_bought"),
+    ]
+
+
+def test_a_price_change_is_judged_on_exactly_four_weeks_to_each_side(spark, tmp_path):
+    units = {"2/1/2025": 100, "2/2/2025": 4, "3/1/2025": 2, "3/2/2025": 1, "3/29/2025": 1, "3/30/2025": 100}
+    sales = [sale(transaction_id=day, transaction_date=day, quantity=str(n)) for day, n in units.items()]
+    sales += [sale(price=60.0, load_date=run(2)), sale(price=10.0, load_date=run(4))]
+    effects = pricing.price_change_impact(spark, write_tables(tmp_path, vault_of(sales)))
+    measured = effects.select("changed_at", "units_before", "units_after", "elasticity")
+    assert sorted_rows(measured) == [(run(2), 6, 2, -1.0)]
+
+
 def test_equal_values_get_equal_scores(spark):
     rows = [(f"c{n}", n, 1, Decimal(n // 5)) for n in range(10)]
     schema = "hk_customer string, recency_days int, frequency bigint, spend decimal(38,2)"

@@ -3,6 +3,7 @@
 import random
 from collections import Counter, defaultdict
 from datetime import date, timedelta
+from decimal import Decimal
 
 import numpy as np
 import pytest
@@ -53,6 +54,23 @@ def test_the_forecast_is_the_least_squares_fit_of_the_daily_series(spark, data_d
         assert (value, history_days) == pytest.approx(wanted, rel=1e-7, abs=1e-7 * scale[store])
 
 
+def test_a_steady_weekly_pattern_is_forecast_without_error_and_a_break_is_not(spark):
+    def revenue(store: str, day: int) -> Decimal:
+        return Decimal(10 * (day % 7) + day + (500 if store == "break" and day >= 56 else 0))
+
+    days = [(store, day) for store in ("steady", "break") for day in range(70)]
+    rows = [(store, date(2025, 1, 1) + timedelta(day), revenue(store, day)) for store, day in days]
+    rows += [("steady", date(2025, 1, 5), None), ("too young", date(2025, 2, 20), Decimal(5))]
+    sales = tuples(spark, "hk_store string, sale_day date, total_amount decimal(18,2)", rows)
+    errors = {row.hk_store: row for row in forecast.backtest(sales).collect()}
+    assert {store: row.forecast_error for store, row in errors.items()} == pytest.approx(
+        {"steady": 0, "break": 500}, abs=1e-6
+    )
+    mean = sum(revenue("steady", day) for day in range(56)) / 56
+    flat_error = sum(abs(revenue("steady", day) - mean) for day in range(56, 70)) / 14
+    assert errors["steady"].flat_error == pytest.approx(float(flat_error))
+
+
 def newton_fit(features: np.ndarray, labels: np.ndarray) -> np.ndarray:
     """The intercept and weights of the penalised logistic regression."""
     inputs = np.column_stack([np.ones(len(labels)), features])
@@ -149,6 +167,7 @@ def test_equal_customers_share_a_segment(spark, tmp_path):
     [
         segments.customer_segments,
         returning.customer_return_model,
+        forecast.forecast_accuracy,
         recommendations.product_recommendations,
         anomalies.sale_anomaly_scores,
     ],

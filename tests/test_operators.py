@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from starvault.operators.as_of import join_as_of
 from starvault.operators.clustering import fit_centres, nearest_centre
 from starvault.operators.components import connected_components
 from starvault.operators.cooccurrence import frequent_pairs, frequent_sets
@@ -60,6 +61,20 @@ def test_upsert_replaces_deletes_and_can_be_repeated(spark):
     assert_same(upsert(once, changes, ["key"], deleted="gone"), once)
 
 
+def test_each_event_gets_the_latest_row_of_its_key_until_then(spark):
+    rng = random.Random(0)
+    events, history = (
+        [(rng.choice(["hot", "hot", "cold", None]), rng.randrange(30), n) for n in range(size)]
+        for size in (80, 25)
+    )
+    schema = "key string, day int, n int"
+    joined = join_as_of(tuples(spark, schema, events), tuples(spark, schema, history), ["key"], "day", "latest")
+    assert {row.n: row.latest for row in joined.collect()} == {
+        n: max((row[1:] for row in history if row[0] == key and row[1] <= day), default=None)
+        for key, day, n in events
+    }
+
+
 def test_first_seen_prefers_the_earliest_batch_and_then_the_smallest_row(spark):
     schema = "key string, id string, load_date timestamp_ntz"
     incoming = [("old", "x", run(1)), ("a", "z", run(1)), ("a", "b", run(2)), ("b", "b", run(2))]

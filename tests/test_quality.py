@@ -3,10 +3,10 @@
 import random
 from collections import Counter
 
-from starvault.quality import batches, identity, integrity, reconciliation
+from starvault.quality import batches, completeness, hashes, identity, integrity, reconciliation
 from starvault.quality import duckdb_sql as sql
 from starvault.quality.heavy_keys import approx_heavy_keys, heavy_keys
-from starvault.schemas import PARENTS, STAGED_SALES
+from starvault.schemas import PARENTS, SAT_STORE, STAGED_SALES
 from starvault.staging.keys import with_keys
 from tests.compare import assert_same, run_sql, sorted_rows, statements
 from tests.plain_vault import vault_of
@@ -22,6 +22,9 @@ from tests.rows import frame, run, sale, write_tables
     (reconciliation.stale_link_parents, sql.STALE_PARENTS),
     (reconciliation.stage_vault_reconciliation, sql.RECONCILIATION),
     (integrity.vault_integrity_audit, sql.INTEGRITY_VIOLATIONS),
+    (hashes.vault_hash_mismatches, sql.HASH_MISMATCHES),
+    (completeness.vanished_sales, sql.VANISHED_SALES),
+    (completeness.sale_reporting_lag, sql.ARRIVAL_LAGS),
     (identity.renamed_entities, sql.RENAMES),
     (identity.customer_current_record, sql.CURRENT_CUSTOMER_RECORDS),
     (identity.customer_identity_clusters, sql.IDENTITY_CLUSTERS),
@@ -54,6 +57,28 @@ def test_a_cleanly_loaded_vault_passes_all_checks(spark, tmp_path):
     assert [check.violations for check in checks] == [0] * 31
 
 
+def test_edited_rows_and_amounts_hashed_in_another_spelling_do_not_match_their_hashes(spark, tmp_path):
+    vault = vault_of([sale(), sale(transaction_id="T2", total_amount="40")])
+    vault[SAT_STORE][0]["location"] = "edited by hand"
+    found = hashes.vault_hash_mismatches(spark, write_tables(tmp_path, vault)).select("entity", "effect")
+    assert sorted_rows(found) == [("store", "new_version"), ("transaction", "new_key")]
+
+
+def test_a_sale_has_vanished_only_if_the_newest_export_covers_its_day(spark, tmp_path):
+    days = {"old": "1/2/2025", "recent": "2/2/2025"}
+    stored = [sale(transaction_id=f"{age} {n}", transaction_date=days[age]) for age in days for n in range(3)]
+    repeated = [sale(transaction_id=name, load_date=run(3)) for name in ("old 0", "recent 0", " RECENT 1")]
+    staged = [*repeated, sale(transaction_id="recent 2", load_date=run(2))]
+    folder = write_tables(tmp_path, {**vault_of(stored), STAGED_SALES: staged})
+    assert sorted_rows(completeness.vanished_sales(spark, folder).select("transaction_id")) == [("recent 2",)]
+
+
+def test_an_amendment_does_not_make_a_sale_late(spark, tmp_path):
+    first = sale(transaction_date="2/27/2025")
+    folder = write_tables(tmp_path, vault_of([first, {**first, "cost": "1.00", "load_date": run(30)}]))
+    assert sorted_rows(completeness.sale_reporting_lag(spark, folder).select("max_lag_days")) == [(2,)]
+
+
 def test_contacts_chain_customers_together_unless_they_are_placeholders(spark, tmp_path):
     chain = [sale(customer_id=f"C{n}", email=f"{n // 2}@post.example", phone=(n + 1) // 2) for n in range(9)]
     crowd = [sale(customer_id=f"W{n}", email=" None@shop.example", phone=None) for n in range(11)]

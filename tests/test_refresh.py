@@ -28,9 +28,10 @@ def test_delivered_files_reach_the_customer_mart(spark, sample_dir, tmp_path):
             file.write(f"{line['line_text']}\n".encode())
 
     warehouse = sandbox(spark, sample_dir)
-    assert refresh.catch_up(spark, str(tmp_path), warehouse.root) == sorted({line["load_date"] for line in lines})
+    runs = sorted({line["load_date"] for line in lines})
+    assert refresh.refresh_warehouse(spark, str(tmp_path), warehouse.root) == runs
     assert_same(spark.table("mart.fact_customer_view"), run_sql(CUSTOMER_SPEND_AFTER_EXPORTS, sample_dir))
-    assert refresh.catch_up(spark, str(tmp_path), warehouse.root) == []
+    assert refresh.refresh_warehouse(spark, str(tmp_path), warehouse.root) == []
 
 
 def test_a_failed_run_keeps_the_last_state_and_a_retry_loads_once(spark, warehouse, tmp_path, monkeypatch):
