@@ -31,7 +31,7 @@ def report_misdated_sales(warehouse: Warehouse) -> int:
         change.replace(MISDATED_SALES, misdated)
     count = change.read(MISDATED_SALES).count()
     if count:
-        folder = change.folders[MISDATED_SALES.name][0]
+        folder = change.newest_folder(MISDATED_SALES)
         log.warning("%d sales have an unreadable date; they are listed in %s", count, folder)
     return count
 

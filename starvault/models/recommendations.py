@@ -49,12 +49,14 @@ def recommend(purchases: DataFrame, members: DataFrame, offers: int = OFFERS) ->
 
     ``score`` is the chance that a purchase in the customer's group is of that product.
     """
-    purchases = lookup(purchases, members, ["hk_customer"], "inner")
+    sizes = purchases.groupBy("hk_customer").agg(F.expr("count(*) AS products_owned"))
+    purchases = lookup(purchases, members.join(sizes, "hk_customer"), ["hk_customer"], "inner")
     ranking = materialize(_rank_catalogue(purchases))
     owned = lookup(purchases, ranking, ["taste_group", "hk_product"], "inner")
 
-    # A customer's best free places all lie right at the top or just behind a place they own.
-    taken = stack([owned, members.withColumn("place", F.lit(0))])
+    # The offers of a customer with n products lie within the first n + offers places, each right
+    # at the top or just behind a place they own.
+    taken = stack([owned.where(f"place <= products_owned + {offers}"), members.withColumn("place", F.lit(0))])
     best_first = Window.partitionBy("hk_customer").orderBy("place")
     free = (
         taken.selectExpr("*", f"explode(sequence(0, {offers})) AS behind")

@@ -16,7 +16,7 @@ Batches are numbered from 1, and a set of batches is an integer with bit ``b`` s
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starvault.functions.values import instant_sql
@@ -121,18 +121,17 @@ def _openings(contenders: DataFrame, key: str, batches: int) -> DataFrame:
     ``close_on`` values. Copies are gone by now, so such a group is the spellings of one version.
     A blocked row was never inserted and blocks nothing itself, so the batches are folded in order.
     """
-    equals = Window.partitionBy(key, "hash_diff")
-    survivals = (
-        F.expr(f"bit_or(IF(bit_get(sent_in, {batch}) = 1, {_survived(str(batch))}, 0))").over(equals)
-        for batch in range(batches)
-    )
+
+    def of_equals(batch: int) -> str:
+        own = f"IF(bit_get(sent_in, {batch}) = 1, {_survived(str(batch))}, 0)"
+        return f"struct({batch} AS batch, bit_or({own}) OVER (PARTITION BY {key}, hash_diff) AS survived)"
+
     blocked = f"""
-        aggregate(sequence(0, {batches - 1}), 0,
-                  (so_far, batch) -> IF(bit_get(so_far, batch) = 1, so_far, so_far | survivals[batch]))
+        aggregate(array({", ".join(map(of_equals, range(batches)))}), 0,
+                  (so_far, sent) -> IF(bit_get(so_far, sent.batch) = 1, so_far, so_far | sent.survived))
     """
     return (
-        contenders.withColumn("survivals", F.array(*survivals))
-        .withColumn("opened_in", F.expr(f"sent_in & ~{blocked}"))
-        .withColumn("opened", F.explode(F.lit(list(range(1, batches + 1)))))
+        contenders.withColumn("opened_in", F.expr(f"coalesce(sent_in & ~{blocked}, 0)"))
+        .withColumn("opened", F.expr(f"explode(sequence(1, {batches}))"))
         .where("bit_get(opened_in, opened) = 1")
     )

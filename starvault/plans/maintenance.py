@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from starvault.schemas import ENTITIES, Table
 from starvault.sources import files
 from starvault.sources.warehouse import Transaction, Warehouse
+from starvault.staging.export import current_export
 from starvault.vault.layout import store_satellite
 
 MAX_FOLDERS = 32
@@ -45,16 +46,11 @@ def _gather(change: Transaction, table: Table, folders: Sequence[str]) -> None:
 def unused_folders(warehouse: Warehouse) -> list[str]:
     """The data folders under the warehouse's root that its latest state does not need.
 
-    They hold superseded versions and the writes of failed jobs. The library never deletes them.
-    It is safe to do so while no job is running and after the views have been published again.
+    They hold superseded versions and the writes of failed jobs; folders that the warehouse did not
+    name itself are never listed. The library deletes nothing. It is safe to delete these while no
+    job is running and after the views have been published again.
     """
     state = warehouse.snapshot()
     needed = {path.partition("/part=")[0] for paths in state.folders.values() for path in paths}
-    needed.update(value for value in state.properties.values() if isinstance(value, str))
-
-    def below(folder: str) -> list[str]:
-        names = files.names_in(warehouse.spark, folder)
-        return [f"{folder}/{name}" for name in names if not name.startswith(("_", "."))]
-
-    tables = [table for layer in below(warehouse.root) for table in below(layer)]
-    return [folder for table in tables for folder in below(table) if folder not in needed]
+    needed.add(current_export(state))
+    return [folder for folder in warehouse.written_folders() if folder not in needed]

@@ -33,11 +33,20 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
+def matches(spark: SparkSession, pattern: str) -> list[str]:
+    """The sorted paths that match a glob pattern."""
+    return [entry.getPath().toString() for entry in _glob(spark, pattern)]
+
+
 def last_match(spark: SparkSession, pattern: str) -> str | None:
-    """The path that sorts last among those matching a glob pattern."""
+    """The last of :func:`matches`, without fetching the others."""
+    entries = _glob(spark, pattern)
+    return entries[-1].getPath().toString() if entries else None
+
+
+def _glob(spark: SparkSession, pattern: str):
     file_system, location = _resolve(spark, pattern)
-    matches = file_system.globStatus(location)
-    return matches[-1].getPath().toString() if matches else None
+    return file_system.globStatus(location) or []
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -48,6 +48,10 @@ class Snapshot:
             raise MissingTable(f"no table {table.name} among {sorted(self.folders)}")
         return self.read_folders(table, self.folders[table.name])
 
+    def newest_folder(self, table: Table) -> str:
+        """Where the table's latest write lies, to point people to it."""
+        return self.folders[table.name][-1]
+
     def read_folders(self, table: Table, folders: Sequence[str]) -> DataFrame:
         """Read some folders with the table's declared schema."""
         if folders:
@@ -124,6 +128,10 @@ class Warehouse:
     def read(self, table: Table) -> DataFrame:
         return self.snapshot().read(table)
 
+    def written_folders(self) -> list[str]:
+        """Every folder that a transaction has written here, whether or not it is still in use."""
+        return files.matches(self.spark, f"{self.root}/*/*/{'[0-9a-f]' * 32}")
+
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
         """Commit everything the block changed, or nothing if it raises."""

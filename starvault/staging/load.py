@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from starvault.functions.values import total
 from starvault.operators.joins import lookup
 from starvault.schemas import EXPORT_LINES, REJECTED_LINES, SALE_COLUMNS, STAGED_SALES, Table
-from starvault.sources.exports import Delivery, read_exports
+from starvault.sources.exports import Delivery, batch_stamp, read_exports
 from starvault.sources.warehouse import Transaction, Warehouse, open_tables, part_of, sandbox
 from starvault.staging.batches import batch_dates, mark_finished, only_batches, unfinished
 from starvault.staging.lines import (
@@ -56,7 +57,7 @@ def stage_lines(change: Transaction, judged: DataFrame, keep_earlier: bool = Fal
     store(STAGED_SALES, parts.get("accepted", []))
     change.attach(REJECTED_LINES, parts.get("rejected", []))
     if "rejected" in parts:
-        log.warning("some lines were rejected; see table %s", REJECTED_LINES.name)
+        log.warning("some lines were rejected; they are listed in %s", change.newest_folder(REJECTED_LINES))
     return change.read(STAGED_SALES)
 
 
@@ -72,10 +73,14 @@ def stage_short_files(change: Transaction, lines: DataFrame) -> None:
     stage_lines(change, judge_lines(short, SHORT_LAYOUT))
 
 
-def file_verdicts(judged: DataFrame) -> DataFrame:
-    """Per file: how its lines fared, their control total, and whether a strict load takes it."""
+def file_verdicts(judged: DataFrame, each_run: bool = False) -> DataFrame:
+    """Per file: how its lines fared, their control total, and whether a strict load takes it.
+
+    With ``each_run``, a name that comes again in another run is another file.
+    """
     accepted_amount = f"IF({ACCEPTED}, CAST(total_amount AS decimal(18,2)), NULL)"
-    return judged.groupBy("file_name").agg(
+    file = ["file_name", F.expr("load_date AS run")] if each_run else ["file_name"]
+    return judged.groupBy(file).agg(
         F.expr("max(load_date) AS load_date"),
         F.expr(f"count_if({SKIPPED}) AS skipped_lines"),
         F.expr(f"count_if({ACCEPTED}) AS accepted_lines"),
@@ -90,23 +95,30 @@ def refresh_strictly(warehouse: Warehouse, lines: DataFrame) -> None:
     """Replace the staging table once per unfinished run in ``lines``, taking files whole or not.
 
     A file with any rejected line is refused and reported in ``refused_files``. A run that would
-    leave the table empty keeps the previous content.
+    leave the table empty keeps the previous content. However many runs there are, one pass over
+    the lines judges their files and a second one loads them.
     """
     with warehouse.transaction() as change:
         change.create_if_absent(STAGED_SALES, REFUSED_FILES)
-
-    for load_date in unfinished(warehouse.snapshot(), STAGED_SALES, batch_dates(lines)):
-        run = only_batches(lines, [load_date])
-        with warehouse.transaction() as change:
-            change.append(REFUSED_FILES, file_verdicts(judge_lines(run)).where("NOT loadable"))
-            refused = only_batches(change.read(REFUSED_FILES), [load_date]).select("file_name")
-            taken = judge_lines(lookup(run, refused, ["file_name"], "left_anti")).where(ACCEPTED)
-            content = [change.write(STAGED_SALES, taken)]
-            if change.read_folders(STAGED_SALES, content).isEmpty():
-                log.warning("run %s loaded no row; staging keeps its content", load_date)
+        runs = unfinished(change, STAGED_SALES, batch_dates(lines))
+        contents = _load_whole_files(change, only_batches(lines, runs)) if runs else {}
+        for run in runs:
+            if run in contents:
+                change.assign(STAGED_SALES, [contents[run]])
             else:
-                change.assign(STAGED_SALES, content)
-            mark_finished(change, STAGED_SALES, [load_date])
+                log.warning("run %s loaded no row; staging keeps its content", run)
+        mark_finished(change, STAGED_SALES, runs)
+
+
+def _load_whole_files(change: Transaction, lines: DataFrame) -> dict[datetime, str]:
+    """Report the refused files, and write the other files' sales to one folder per run."""
+    verdicts = file_verdicts(judge_lines(lines), each_run=True)
+    refused = change.append(REFUSED_FILES, verdicts.where("NOT loadable"))
+    if count := refused.count():
+        log.warning("%d files were refused; they are listed in %s", count, change.newest_folder(REFUSED_FILES))
+    taken = judge_lines(lookup(lines, refused, ["file_name", "load_date"], "left_anti")).where(ACCEPTED)
+    folders = change.write_parts(STAGED_SALES, STAGED_SALES.conform(taken), batch_stamp("load_date"))
+    return {datetime.fromisoformat(part_of(folder)): folder for folder in folders}
 
 
 def stage_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,9 @@
 """Comparing a job's result with a plain DuckDB statement over the same tables."""
 
 import math
+import re
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -48,8 +51,15 @@ def _types(table: pa.Table) -> list[pa.DataType]:
     return [pa.list_(kind.value_type) if pa.types.is_list(kind) else kind for kind in table.schema.types]
 
 
+def plan_of(result: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
 def assert_same(result: DataFrame, expected: pa.Table | DataFrame) -> None:
-    """Equal column names, column types and rows, in any row order."""
+    """Equal column names, column types and rows, in any row order, from a plan that scales."""
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(result))
     actual = result.toArrow()
     if isinstance(expected, DataFrame):
         expected = expected.toArrow()

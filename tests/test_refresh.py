@@ -1,4 +1,7 @@
-"""The whole job from CSV files to the published marts, in code and on the command line."""
+"""The whole job from CSV files to the published marts, in code and on the command line.
+
+Broken lines and failures are made up for the tests.
+"""
 
 from pathlib import Path
 
@@ -8,8 +11,8 @@ import pytest
 from starvault import catalog, cli
 from starvault.plans import maintenance, refresh
 from starvault.plans.duckdb_sql import CUSTOMER_SPEND_AFTER_EXPORTS
-from starvault.schemas import EXPORT_LINES, KEYED_SALES, REJECTED_LINES, STAGED_SALES
-from starvault.sources.warehouse import sandbox
+from starvault.schemas import EXPORT_LINES, KEYED_SALES, REJECTED_LINES, STAGED_SALES, VAULT_TABLES
+from starvault.sources.warehouse import Warehouse, sandbox
 from starvault.vault.changes import vault_rows
 from tests.compare import assert_same, run_sql, sorted_rows
 from tests.rows import record, run, write_csv
@@ -55,6 +58,22 @@ def test_a_failed_run_keeps_the_last_state_and_a_retry_loads_once(spark, warehou
         assert sorted_rows(warehouse.read(table).select("load_date")) == [(run(2),)]
 
 
+def test_a_backlog_ends_like_its_runs_one_by_one(spark, warehouse, tmp_path):
+    one_by_one = Warehouse(spark, str(tmp_path / "one by one"))
+    for number, email in ((1, "x"), (2, "y")):
+        path = tmp_path / "landing" / f"batch={run(number):%Y%m%dT%H%M%S}" / "a.csv"
+        folder = write_csv(path, record(email=email), record(total_amount=number), "cut")
+        refresh.refresh_warehouse(spark, folder, one_by_one.root, run(number))
+    refresh.refresh_warehouse(spark, str(tmp_path / "landing"), warehouse.root)
+    for table in (STAGED_SALES, KEYED_SALES, REJECTED_LINES, *VAULT_TABLES):
+        assert_same(warehouse.read(table), one_by_one.read(table))
+
+
+def test_a_folder_that_names_no_run_needs_a_load_time(spark, warehouse, tmp_path):
+    with pytest.raises(FileNotFoundError, match="no load time"):
+        refresh.refresh_warehouse(spark, write_csv(tmp_path / "in" / "a.csv", record()), warehouse.root)
+
+
 def test_a_run_without_accepted_lines_leaves_the_vault_alone(spark, warehouse, tmp_path):
     refresh.refresh_warehouse(spark, write_csv(tmp_path / "1" / "a.csv", record()), warehouse.root, run(1))
     before = warehouse.snapshot()
@@ -69,11 +88,14 @@ def test_housekeeping_keeps_every_row_and_lists_only_what_is_not_needed(spark, w
     before = warehouse.snapshot()
     assert maintenance.consolidate(warehouse, catalog.TABLES, max_folders=2)
     assert_same(vault_rows(warehouse.snapshot()), vault_rows(before))
+    assert not maintenance.consolidate(warehouse, catalog.TABLES, max_folders=0, small_bytes=1)
 
+    write_csv(tmp_path / "warehouse" / "kept" / "by" / "hand.csv")
     state = warehouse.snapshot()
     needed = [path for table in catalog.TABLES if state.has(table) for path in state.read(table).inputFiles()]
     unused = [Path(folder.removeprefix("file:")) for folder in maintenance.unused_folders(warehouse)]
     assert unused and not any(folder.name in path for folder in unused for path in needed)
+    assert "hand.csv" not in [folder.name for folder in unused]
 
 
 def test_a_day_on_the_command_line(spark, tmp_path, capsys):
