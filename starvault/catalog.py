@@ -55,7 +55,6 @@ REPORTS = _by_name(
     product_history.sale_list_price_at_load,
     customer_history.customer_contact_changes,
     transaction_history.transaction_amendments,
-    transaction_history.fact_transaction_as_of,
     transaction_history.revenue_restatements,
     products.profit_rollup,
     products.top_products_per_store,
@@ -123,6 +122,7 @@ TABLES = (
     anomalies.PRODUCT_NORMS,
     anomalies.STORE_SHIFTS,
     loads.NEW_TRANSACTIONS,
+    loads.OVERTAKEN_ROWS,
     *store_days.STORE_DAYS.outputs,
     *spend.CUSTOMER_SPEND.outputs,
 )

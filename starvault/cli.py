@@ -8,6 +8,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from starvault import catalog
+from starvault.history.transactions import transactions_as_of
 from starvault.marts.publish import publish_marts, publish_tables
 from starvault.plans import maintenance
 from starvault.plans.refresh import refresh_warehouse
@@ -67,8 +68,12 @@ def _adopt(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Compute a mart, report or model without changing the tables it reads."""
-    options = {"as_of": args.as_of} if args.as_of else {}
-    return catalog.REPORTS[args.name](spark, args.tables, **options)
+    return catalog.REPORTS[args.name](spark, args.tables)
+
+
+def _as_of(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Reproduce the transaction fact as it stood at a past time."""
+    return transactions_as_of(open_tables(spark, args.tables), args.time)
 
 
 def _job(spark: SparkSession, args: argparse.Namespace) -> object:
@@ -82,12 +87,17 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     catalog.STREAMS[args.name].start(warehouse, args.landing, args.every).awaitTermination()
 
 
-def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Run a statement over the warehouse, as in: SELECT * FROM mart.fact_customer_view."""
+def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Point the catalog's views of all stored tables and marts at the latest state."""
     warehouse = Warehouse(spark, args.warehouse)
     publish_tables(warehouse, catalog.TABLES)
     if all(map(warehouse.snapshot().has, VAULT_TABLES)):
         publish_marts(warehouse)
+
+
+def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Run a statement over the warehouse, as in: SELECT * FROM mart.fact_customer_view."""
+    _publish(spark, args)
     return spark.sql(args.statement)
 
 
@@ -132,13 +142,13 @@ def _parser() -> argparse.ArgumentParser:
     )
     command("load", _load, "--warehouse")
     command("adopt", _adopt, "--tables", "--warehouse")
-    report = command("report", _report, "--tables", "--output")
-    report.add_argument("name", choices=catalog.REPORTS)
-    report.add_argument("--as-of", type=datetime.fromisoformat, help="for fact_transaction_as_of")
+    command("report", _report, "--tables", "--output").add_argument("name", choices=catalog.REPORTS)
+    command("as-of", _as_of, "--tables", "--output").add_argument("time", type=datetime.fromisoformat)
     command("job", _job, "--warehouse", "--output").add_argument("name", choices=catalog.JOBS)
     stream = command("stream", _stream, "--landing", "--warehouse")
     stream.add_argument("name", choices=catalog.STREAMS)
     stream.add_argument("--every", help='keep running at this interval, such as "30 minutes"')
+    command("publish", _publish, "--warehouse")
     command("sql", _sql, "--warehouse", "--output").add_argument("statement")
     command("tidy", _tidy, "--warehouse")
     return parser

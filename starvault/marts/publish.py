@@ -34,8 +34,8 @@ def publish_tables(warehouse: Warehouse, tables: Sequence[Table], prefix: str =
     stored = [table for table in tables if state.has(table)]
     sources = _register(warehouse, state, stored, f"{prefix}table_sources")
     for layer in sorted({table.layer for table in stored}):
-        names = [table.name for table in stored if table.layer == layer]
-        _replace_views(warehouse, prefix + layer, {name: sources[name] for name in names})
+        views = {each.sql_name or each.name: sources[each.name] for each in stored if each.layer == layer}
+        _replace_views(warehouse, prefix + layer, views)
     _unregister_others(state, stored, f"{prefix}table_sources")
 
 

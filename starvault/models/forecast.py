@@ -69,7 +69,8 @@ def backtest(sales: DataFrame, horizon_days: int = HORIZON_DAYS) -> DataFrame:
     ``flat_error`` is that of expecting the store's mean daily revenue on every day. A store
     whose ``forecast_error`` is no smaller gains nothing from trend and weekdays.
     """
-    daily = materialize(sales.groupBy("hk_store", "sale_day").agg(total("total_amount").alias("total_amount")))
+    revenue = total("total_amount").alias("total_amount")
+    daily = materialize(sales.groupBy("hk_store", "sale_day").agg(revenue))
     past = daily.where(F.datediff(daily.agg(F.max("sale_day")).scalar(), "sale_day") >= horizon_days)
     actual = daily.selectExpr("hk_store", "sale_day AS forecast_day", "double(total_amount) AS actual")
     past_revenue = past.groupBy("hk_store").agg(F.expr("double(sum(total_amount)) AS past_revenue"))

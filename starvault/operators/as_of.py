@@ -17,9 +17,10 @@ def join_as_of(events: DataFrame, history: DataFrame, keys: Sequence[str], on: s
     """
     moment = [*keys, on]
     row = F.struct(on, *(column for column in history.columns if column not in moment))
-    asked_for = lookup(history, events.select(*keys).distinct(), keys, "left_semi")
+    relevant = lookup(history, events.select(*keys).distinct(), keys, "left_semi")
+    questions = events.select(*moment, F.lit(True).alias("asked"))
     answers = (
-        stack([asked_for.select(*moment, row.alias(name)), events.select(*moment, F.lit(True).alias("asked"))])
+        stack([relevant.select(*moment, row.alias(name)), questions])
         .groupBy(*moment)
         .agg(F.max(name).alias(name), F.bool_or("asked").alias("asked"))
         .withColumn(name, F.max(name).over(Window.partitionBy(*keys).orderBy(on)))

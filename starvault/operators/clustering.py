@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starvault.session import run_together
+from starvault.sources.scratch import materialize
 
 Centre = tuple[float, ...]
 
@@ -23,7 +24,7 @@ def fit_centres(
     Equal points are merged into one weighted point first. With ``k`` or fewer different points
     each is its own centre; otherwise a fit that leaves a centre unused is tried again.
     """
-    points = rows.groupBy(point.alias("point")).agg(F.expr("double(count(*)) AS weight"))
+    points = materialize(rows.groupBy(point.alias("point")).agg(F.expr("double(count(*)) AS weight")))
     points = points.withColumn("features", array_to_vector(F.col("point"))).persist()
     try:
         few = points.select("point").take(k + 1)

@@ -18,7 +18,8 @@ def hash_mismatches(vault: Snapshot, entity: Entity) -> DataFrame:
     """The active satellite rows whose hash key or ``hash_diff`` is not that of their own values.
 
     ``effect`` is what the same values would cause in a load: a ``new_key`` or only a
-    ``new_version``. A parent's id lies in its hub, so rows without a hub row are not checked.
+    ``new_version``. A parent's id lies in its hub, so rows without a hub row are not checked, and
+    of two (id, name) pairs that collide in one key, the one whose id the hub lacks is reported.
     """
     rows = vault.read(entity.satellite).where("is_actived")
     if entity in PARENTS:

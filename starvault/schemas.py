@@ -7,11 +7,16 @@ from pyspark.sql import DataFrame
 
 @dataclass(frozen=True)
 class Table:
-    """A named table of one warehouse layer. Each field is written as ``"name type"``."""
+    """A table of one warehouse layer. Each field is written as ``"name type"``.
+
+    ``name`` is unique among all layers. In SQL the table is ``<layer>.<name>``, or
+    ``<layer>.<sql_name>`` if that is given.
+    """
 
     layer: str
     name: str
     fields: tuple[str, ...]
+    sql_name: str | None = None
 
     @property
     def schema(self) -> str:
@@ -63,9 +68,9 @@ _LOAD_DATE = "load_date timestamp_ntz"
 _LINE_ORIGIN = ("file_name string", "line_no bigint", _LOAD_DATE)
 
 EXPORT_LINES = Table("landing", "export_lines", (*_LINE_ORIGIN, "line_text string"))
-STAGED_SALES = Table("staging", "etl_sale_data", (*_LINE_ORIGIN, *SALE_FIELDS))
+STAGED_SALES = Table("stg", "etl_sale_data", (*_LINE_ORIGIN, *SALE_FIELDS))
 KEYED_SALES = Table(
-    "staging",
+    "stg0",
     "keyed_sale_data",
     (
         "bk_customer string",
@@ -95,6 +100,7 @@ KEYED_SALES = Table(
         "profit string",
         _LOAD_DATE,
     ),
+    sql_name=STAGED_SALES.name,
 )
 
 REJECTED_LINES = Table(

@@ -15,6 +15,7 @@ DEFAULT_SETTINGS = {
     # Adaptive execution is what splits hot join keys and broadcasts the sides it measured as small.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # One load generates a few hundred classes. With the default of 100, each load compiles them anew.
     "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.ui.enabled": "false",

@@ -115,7 +115,7 @@ def _load_whole_files(change: Transaction, lines: DataFrame) -> dict[datetime, s
     verdicts = file_verdicts(judge_lines(lines), each_run=True)
     refused = change.append(REFUSED_FILES, verdicts.where("NOT loadable"))
     if count := refused.count():
-        log.warning("%d files were refused; they are listed in %s", count, change.newest_folder(REFUSED_FILES))
+        log.warning("%d files were refused; see %s", count, change.newest_folder(REFUSED_FILES))
     taken = judge_lines(lookup(lines, refused, ["file_name", "load_date"], "left_anti")).where(ACCEPTED)
     folders = change.write_parts(STAGED_SALES, STAGED_SALES.conform(taken), batch_stamp("load_date"))
     return {datetime.fromisoformat(part_of(folder)): folder for folder in folders}

@@ -17,12 +17,12 @@ from starvault.schemas import (
     Table,
 )
 from starvault.sources.warehouse import Snapshot, Transaction
-from starvault.staging.batches import batch_dates
+from starvault.staging.batches import batch_dates, finished, only_batches
 from starvault.staging.keys import KEY_COLUMNS, with_keys
 from starvault.staging.lines import judge_lines
 from starvault.staging.load import stage_lines
 from starvault.streaming.runner import CsvStreamJob, StreamJob
-from starvault.vault.load import in_passes, merge_batches, pending_batches
+from starvault.vault.load import in_passes, merge_batches
 
 log = logging.getLogger(__name__)
 
@@ -35,6 +35,7 @@ NEW_TRANSACTIONS = Table(
         "load_date timestamp_ntz",
     ),
 )
+OVERTAKEN_ROWS = Table("quarantine", "overtaken_rows", KEYED_SALES.fields)
 
 
 def _stage(change: Transaction, judged: DataFrame) -> None:
@@ -42,13 +43,19 @@ def _stage(change: Transaction, judged: DataFrame) -> None:
 
 
 def _load_vault(change: Transaction, arrived: DataFrame) -> None:
-    """Batches must arrive whole and oldest first; those arriving together stay separate loads."""
+    """Batches must arrive whole and oldest first; those arriving together stay separate loads.
+
+    Rows that come after their own or a newer batch was finished go to ``overtaken_rows``. Loading
+    them would rewrite history, and failing would block the stream on their file for good.
+    """
     keyed = change.replace(KEYED_SALES, arrived)
     load_dates = batch_dates(keyed)
-    pending = pending_batches(change, load_dates)
-    for load_date in sorted(set(load_dates) - set(pending)):
-        log.warning("batch %s was finished before; the rows that came again are not loaded", load_date)
-    for dates in in_passes(pending):
+    reached = max((date for table in VAULT_TABLES for date in finished(change, table)), default=None)
+    overtaken = [date for date in load_dates if reached and date <= reached]
+    if overtaken:
+        change.append(OVERTAKEN_ROWS, only_batches(keyed, overtaken))
+        log.warning("rows of past batches were set aside in %s", change.newest_folder(OVERTAKEN_ROWS))
+    for dates in in_passes(load_dates[len(overtaken) :]):
         merge_batches(change, keyed, dates)
 
 

@@ -71,7 +71,8 @@ def test_equal_values_get_equal_scores(spark):
 
 def test_customer_estimates_are_close_at_every_grain(spark, data_dir):
     exact = run_sql(
-        f"""SELECT hk_store, date_trunc('month', sale_day)::DATE AS month, count(*), count(DISTINCT hk_customer)
+        f"""SELECT hk_store, date_trunc('month', sale_day)::DATE AS month,
+                   count(*), count(DISTINCT hk_customer)
             FROM ({DATED_SALES}) GROUP BY CUBE (hk_store, month) HAVING count(*) > 0""",
         data_dir,
     )

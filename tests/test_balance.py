@@ -87,6 +87,6 @@ def test_sales_meet_their_hot_parents_in_many_tasks(cramped, hot_dir, mart):
 
 def test_a_report_reads_only_its_columns_and_the_active_rows(spark, sample_dir):
     plan = plan_of(store_monthly_growth(spark, sample_dir))
-    read = {name for schema in re.findall(r"ReadSchema: (.*)", plan) for name in re.findall(r"(\w+):", schema)}
+    read = set(re.findall(r"(\w+):", " ".join(re.findall(r"ReadSchema: (.*)", plan))))
     assert read == {"hk_transaction", "hk_store", "transaction_date", "total_amount", "is_actived"}
     assert "EqualTo(is_actived,true)" in plan

@@ -79,7 +79,8 @@ def newton_fit(features: np.ndarray, labels: np.ndarray) -> np.ndarray:
     for _ in range(50):
         chance = 1 / (1 + np.exp(-inputs @ weights))
         gradient = inputs.T @ (chance - labels) / len(labels) + ridge @ weights
-        weights -= np.linalg.solve((inputs.T * chance * (1 - chance)) @ inputs / len(labels) + ridge, gradient)
+        curvature = (inputs.T * chance * (1 - chance)) @ inputs / len(labels) + ridge
+        weights -= np.linalg.solve(curvature, gradient)
     return weights
 
 
@@ -103,7 +104,8 @@ def test_return_probabilities_are_those_of_the_penalised_fit(spark, sample_dir):
     assert [row[0] for row in rows] == sorted(visits)
     for customer, *measured, probability in rows:
         assert tuple(measured) == measures(visits[customer], today)
-        assert probability == pytest.approx(1 / (1 + np.exp(-intercept - np.log1p(measured) @ weights)), abs=1e-6)
+        log_odds = intercept + np.log1p(measured) @ weights
+        assert probability == pytest.approx(1 / (1 + np.exp(-log_odds)), abs=1e-6)
 
     stored = returning.ReturnModel.load(Warehouse(spark, warehouse.root).snapshot())
     assert_same(stored.score(scored.drop("return_probability")), scored)
@@ -222,7 +224,8 @@ def test_planted_anomalies_are_flagged_and_a_stores_habit_is_not(spark, tmp_path
         total = 20 * units * (1 - discount - (0.3 if store == 1 else 0))
         cost = total * (1 - margin + rng.uniform(-0.03, 0.03))
         amounts = {"total_amount": f"{total:.2f}", "cost": f"{cost:.2f}", "profit": f"{total - cost:.2f}"}
-        return sale(transaction_id=name, store_id=f"S{store}", product_id=f"P{product}", quantity=f"{units}", **amounts)
+        ids = {"transaction_id": name, "store_id": f"S{store}", "product_id": f"P{product}"}
+        return sale(**ids, quantity=f"{units}", **amounts)
 
     sales = [sold(f"T{n}", store=n % 5, product=n % 3) for n in range(450)]
     sales += [sold("bulk", units=60), sold("giveaway", discount=0.8), sold("loss", margin=-0.5)]

@@ -50,12 +50,14 @@ def uncoalesced(spark):
 def test_lookup_matches_null_keys(spark):
     rows = tuples(spark, "key string, n int", [("a", 1), (None, 2), ("b", 3)])
     table = tuples(spark, "key string, label string", [("a", "A"), (None, "none")])
-    assert set(sorted_rows(lookup(rows, table, ["key"]))) == {("a", 1, "A"), (None, 2, "none"), ("b", 3, None)}
+    labelled = lookup(rows, table, ["key"])
+    assert set(sorted_rows(labelled)) == {("a", 1, "A"), (None, 2, "none"), ("b", 3, None)}
 
 
 def test_upsert_replaces_deletes_and_can_be_repeated(spark):
     stored = tuples(spark, "key string, n int", [("a", 1), (None, 2), ("b", 3)])
-    changes = tuples(spark, "key string, n int, gone boolean", [(None, 5, False), ("b", 3, True), ("c", 6, False)])
+    rows = [(None, 5, False), ("b", 3, True), ("c", 6, False)]
+    changes = tuples(spark, "key string, n int, gone boolean", rows)
     once = upsert(stored, changes, ["key"], deleted="gone")
     assert set(sorted_rows(once)) == {("a", 1), (None, 5), ("c", 6)}
     assert_same(upsert(once, changes, ["key"], deleted="gone"), once)
@@ -67,8 +69,8 @@ def test_each_event_gets_the_latest_row_of_its_key_until_then(spark):
         [(rng.choice(["hot", "hot", "cold", None]), rng.randrange(30), n) for n in range(size)]
         for size in (80, 25)
     )
-    schema = "key string, day int, n int"
-    joined = join_as_of(tuples(spark, schema, events), tuples(spark, schema, history), ["key"], "day", "latest")
+    sides = [tuples(spark, "key string, day int, n int", rows) for rows in (events, history)]
+    joined = join_as_of(*sides, ["key"], "day", "latest")
     assert {row.n: row.latest for row in joined.collect()} == {
         n: max((row[1:] for row in history if row[0] == key and row[1] <= day), default=None)
         for key, day, n in events
@@ -140,7 +142,8 @@ def test_touching_and_empty_periods_do_not_overlap(spark):
         *(("copies", run(1), run(2)), ("copies", run(1), run(2))),
         *(("inside", run(1), None), ("inside", run(5), run(6))),
     ]
-    assert sorted_rows(overlapping_groups(tuples(spark, PERIODS, periods), ["key"])) == [("copies",), ("inside",)]
+    overlapping = overlapping_groups(tuples(spark, PERIODS, periods), ["key"])
+    assert sorted_rows(overlapping) == [("copies",), ("inside",)]
 
 
 def test_running_totals_continue_across_ranges(spark, uncoalesced):

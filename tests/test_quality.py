@@ -89,7 +89,9 @@ def test_contacts_chain_customers_together_unless_they_are_placeholders(spark, t
 def assert_heavy_ids(estimates, ids: dict[str, list]) -> None:
     found = {(row.entity, row.entity_id): row.estimated_rows for row in estimates.collect()}
     rows = len(ids["customer"])
-    true = Counter((entity, id_.strip(" ").lower()) for entity in ids for id_ in ids[entity] if id_ is not None)
+    true = Counter(
+        (entity, id_.strip(" ").lower()) for entity in ids for id_ in ids[entity] if id_ is not None
+    )
     assert {key for key, count in true.items() if count >= 0.01 * rows} <= set(found)
     assert all(true[key] >= 0.009 * rows and abs(n - true[key]) <= 0.001 * rows for key, n in found.items())
 

@@ -115,3 +115,8 @@ def test_a_day_on_the_command_line(spark, tmp_path, capsys):
     statement = "SELECT total_spent, reason FROM mart.customer_spend, quarantine.rejected_lines"
     cli.main(["sql", statement, *root])
     assert "|80.00      |bad_shape|" in capsys.readouterr().out
+    for view in ("stg.etl_sale_data", "stg0.etl_sale_data", "vault.link_transaction"):
+        assert spark.table(view).count() == 2
+
+    cli.main(["as-of", "2025-03-01T02:30", "--tables", root[1]])
+    assert "T2" in capsys.readouterr().out

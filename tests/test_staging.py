@@ -41,9 +41,10 @@ def test_one_pass_fills_both_staging_and_quarantine(spark, data_dir):
 
 
 def test_a_line_gets_the_first_reason_that_applies(spark):
+    tolerable = record(customer_name="é" * 100, quantity="two", transaction_date="soon", cost="N/A")
     outcomes = {
         record(): "accepted",
-        record(customer_name="é" * 100, quantity="two", transaction_date="soon", cost="N/A") + "\r": "accepted",
+        tolerable + "\r": "accepted",
         "\r": "skipped",
         record() + ",": "bad_shape",
         record(customer_name='"Ada', phone="x"): "bad_shape",
@@ -134,7 +135,10 @@ def test_exported_files_hold_exactly_the_returned_records(spark, odd_dir):
 
 
 def test_an_export_can_be_staged_again(spark, warehouse):
-    sales = [sale(customer_name=' Ada "A" Quill, Jr '), sale(transaction_id="#2", email=None, load_date=run(9))]
+    sales = [
+        sale(customer_name=' Ada "A" Quill, Jr '),
+        sale(transaction_id="#2", email=None, load_date=run(9)),
+    ]
     staged = frame(spark, STAGED_SALES, sales)
     with warehouse.transaction() as change:
         change.replace(STAGED_SALES, staged)

@@ -75,6 +75,13 @@ def test_batches_that_arrive_together_are_separate_loads(spark, odd_dir, tmp_pat
     assert_same(FACT_PRODUCT_COST_PROFIT.read(vault), run_sql(sql.LOADED_COST_AND_PROFIT, odd_dir))
 
 
+def test_rows_of_past_batches_are_set_aside_and_the_stream_goes_on(warehouse, tmp_path):
+    later = [sale(transaction_id=f"later {n}", load_date=run(n)) for n in (1, 2, 3)]
+    vault = stream(loads.VAULT_LOAD, warehouse, tmp_path / "in", [[sale(load_date=run(2))], later])
+    assert sorted_rows(vault.read(LINK_TRANSACTION).select("load_date")) == [(run(2),), (run(3),)]
+    assert sorted_rows(vault.read(loads.OVERTAKEN_ROWS).select("load_date")) == [(run(1),), (run(2),)]
+
+
 def test_the_feed_sends_one_staged_row_of_each_unseen_key(spark, odd_dir, tmp_path):
     arrivals = scattered(TABLES[STAGED_SALES])
     state = stream(loads.TRANSACTION_FEED, sandbox(spark, odd_dir), tmp_path / "in", arrivals)
@@ -102,7 +109,8 @@ def test_spend_does_not_depend_on_the_order_of_arrival(warehouse, odd_dir, tmp_p
 def test_a_customer_whose_only_sale_is_reassigned_disappears(warehouse, tmp_path):
     moved = sale(customer_id="C2", total_amount="35", load_date=run(2))
     state = stream(spend.CUSTOMER_SPEND, warehouse, tmp_path / "in", [[sale()], [moved], [sale()]])
-    assert sorted_rows(state.read(spend.LIVE_CUSTOMER_SPEND)) == [(plain_vault.with_keys(moved)["hk_customer"], 1, 35)]
+    new_owner = plain_vault.with_keys(moved)["hk_customer"]
+    assert sorted_rows(state.read(spend.LIVE_CUSTOMER_SPEND)) == [(new_owner, 1, 35)]
 
 
 @pytest.mark.parametrize("committed", [False, True])
