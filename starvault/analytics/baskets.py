@@ -6,8 +6,7 @@ from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starvault.operators.cooccurrence import frequent_items, frequent_pairs, frequent_sets
-from starvault.operators.joins import lookup
+from starvault.operators.cooccurrence import frequent_pairs, frequent_sets
 from starvault.sources.scratch import materialize
 from starvault.sources.warehouse import open_tables
 from starvault.vault.current import dated_sales
@@ -32,12 +31,7 @@ class Baskets:
 
 def pair_affinity(baskets: Baskets, min_baskets: int = MIN_BASKETS) -> DataFrame:
     """Product pairs sharing ``min_baskets``; ``lift`` is how much more often than by chance."""
-    pairs = frequent_pairs(baskets.members, min_baskets)
-    products = frequent_items(baskets.members, min_baskets)
-    for side in ("a", "b"):
-        of_side = products.selectExpr(f"item AS item_{side}", f"baskets AS baskets_{side}")
-        pairs = lookup(pairs, of_side, [f"item_{side}"], "inner")
-    return pairs.selectExpr(
+    return frequent_pairs(baskets.members, min_baskets).selectExpr(
         "item_a AS product_a",
         "item_b AS product_b",
         "pair_baskets",

@@ -26,8 +26,9 @@ def frequent_pairs(
     tile_items: int = TILE_ITEMS,
     giant_items: int = GIANT_BASKET_ITEMS,
 ) -> DataFrame:
-    """Pairs ``item_a`` < ``item_b`` that share at least ``min_baskets``, with ``pair_baskets``.
+    """Pairs ``item_a`` < ``item_b`` that share at least ``min_baskets``.
 
+    ``pair_baskets`` counts the baskets with both, ``baskets_a`` and ``baskets_b`` those with each.
     Three things keep large baskets from exploding, and none of them changes the result:
 
     * Items in too few baskets cannot be part of a pair and are dropped first.
@@ -36,7 +37,24 @@ def frequent_pairs(
       found elsewhere are looked up in them afterwards.
     * What remains of a basket is paired in tiles of about ``tile_items``, spread over tasks.
     """
-    members = lookup(members, frequent_items(members, min_baskets), ["item"], "left_semi")
+    # Pairs far outnumber items, so they are counted under integer codes instead of long keys.
+    code = F.monotonically_increasing_id()
+    items = materialize(frequent_items(members, min_baskets).withColumn("code", code))
+    coded = lookup(members, items, ["item"], "inner").selectExpr("basket", "code AS item")
+    pairs = _count_pairs(coded, min_baskets, tile_items, giant_items)
+    for side in ("a", "b"):
+        decoded = items.selectExpr(f"code AS item_{side}", f"struct(item, baskets) AS {side}")
+        pairs = lookup(pairs, decoded, [f"item_{side}"], "inner")
+    return pairs.selectExpr(
+        "least(a, b).item AS item_a",
+        "greatest(a, b).item AS item_b",
+        "pair_baskets",
+        "least(a, b).baskets AS baskets_a",
+        "greatest(a, b).baskets AS baskets_b",
+    )
+
+
+def _count_pairs(members: DataFrame, min_baskets: int, tile_items: int, giant_items: int) -> DataFrame:
     sizes = members.groupBy("basket").agg(F.expr("count(*) AS size")).where("size > 1")
     members = materialize(lookup(members, sizes, ["basket"], "inner"))
 

@@ -43,6 +43,7 @@ def stage_lines(change: Transaction, judged: DataFrame, keep_earlier: bool = Fal
     Both come from one pass over the lines, without a shuffle. With ``keep_earlier`` the accepted
     lines are added to the staging table instead of replacing its content. Returns the table.
     """
+    # The written rows have the columns of both tables; each table reads only its own.
     routed = judged.where("line_no <> 1").selectExpr(
         "file_name",
         "line_no",

@@ -187,7 +187,9 @@ def test_pair_counts_are_exact_whatever_is_tiled_or_set_aside(spark, min_baskets
     baskets = random_baskets(large=5)
     counts = Counter(pair for items in baskets for pair in combinations(sorted(items), 2))
     pairs = frequent_pairs(members_of(spark, baskets), min_baskets, tile_items=4, giant_items=giant_items)
-    assert sorted(sorted_rows(pairs)) == sorted((*pair, n) for pair, n in counts.items() if n >= min_baskets)
+    alone = Counter(item for items in baskets for item in items)
+    expected = [(a, b, n, alone[a], alone[b]) for (a, b), n in counts.items() if n >= min_baskets]
+    assert sorted(sorted_rows(pairs)) == sorted(expected)
 
 
 def test_frequent_sets_of_every_size_are_found(spark):
@@ -201,7 +203,7 @@ def test_one_giant_basket_of_frequent_items_is_counted_exactly(spark):
     items = list(range(3000))
     baskets = [items, *([item] for item in items * 2), [7, 2900], [7, 2900]]
     members = members_of(spark, baskets)
-    assert sorted_rows(frequent_pairs(members, 3)) == [(7, 2900, 3)]
+    assert sorted_rows(frequent_pairs(members, 3)) == [(7, 2900, 3, 5, 5)]
     found = frequent_sets(members, 3)
     assert found.count() == len(items) + 1
     assert sorted_rows(found.where("size(items) > 1")) == [([7, 2900], 3)]
