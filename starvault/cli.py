@@ -16,7 +16,8 @@ from starvault.schemas import VAULT_TABLES
 from starvault.session import build_session
 from starvault.sources.exports import Delivery, read_exports
 from starvault.sources.scratch import materialize
-from starvault.sources.warehouse import Warehouse, open_tables
+from starvault.sources.warehouse import ConcurrentChange, MissingTable, Warehouse, open_tables
+from starvault.staging.batches import LateBatch
 from starvault.staging.keys import keyed_sales
 from starvault.staging.lines import judge_lines
 from starvault.staging.load import file_verdicts, refresh_strictly, stage_lines, stage_short_files
@@ -160,7 +161,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("starvault").setLevel(logging.INFO)
     spark = build_session(dict(setting.split("=", 1) for setting in args.conf))
 
-    result = args.run(spark, args)
+    try:
+        result = args.run(spark, args)
+    except (FileNotFoundError, MissingTable, LateBatch, ConcurrentChange) as problem:
+        raise SystemExit(f"starvault: {problem}") from problem
+
     if isinstance(result, DataFrame) and args.output:
         result.write.parquet(args.output)
     elif isinstance(result, DataFrame):

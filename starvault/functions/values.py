@@ -69,7 +69,7 @@ def cents(column: str, digits: int = 18) -> Column:
 
 def shortest_text(money: Column) -> Column:
     """A two-decimal value as text without trailing decimal zeros: ``40``, ``25.9``."""
-    return F.rtrim(F.rtrim(money.cast("string"), F.lit("0")), F.lit("."))
+    return F.regexp_replace(money.cast("string"), r"\.?0+$", "")
 
 
 def total(money: str) -> Column:

@@ -44,10 +44,10 @@ def refresh_customer_spend(warehouse: Warehouse) -> None:
     with warehouse.transaction() as change:
         loaded = {table.name: finished(change, table) for table in FACT_CUSTOMER.sources}
         change.assign(CUSTOMER_SPEND_CHANGES, [])
-        if not change.has(CUSTOMER_SPEND):
+        seen = change.properties.get(CUSTOMER_SPEND.name)
+        if seen is None:
             change.replace(CUSTOMER_SPEND, FACT_CUSTOMER.read(change))
         else:
-            seen = change.properties[CUSTOMER_SPEND.name]
             unseen = [date for name, dates in loaded.items() for date in dates[seen[name] :]]
             if unseen:
                 stored = change.read(CUSTOMER_SPEND)

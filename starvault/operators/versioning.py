@@ -130,6 +130,7 @@ def _openings(contenders: DataFrame, key: str, batches: int) -> DataFrame:
         aggregate(array({", ".join(map(of_equals, range(batches)))}), 0,
                   (so_far, sent) -> IF(bit_get(so_far, sent.batch) = 1, so_far, so_far | sent.survived))
     """
+    # The result is never null; saying so keeps Spark from repeating the fold in a null check.
     return (
         contenders.withColumn("opened_in", F.expr(f"coalesce(sent_in & ~{blocked}, 0)"))
         .withColumn("opened", F.expr(f"explode(sequence(1, {batches}))"))

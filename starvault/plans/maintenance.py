@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from starvault.schemas import ENTITIES, Table
 from starvault.sources import files
 from starvault.sources.warehouse import Transaction, Warehouse
-from starvault.staging.export import current_export
 from starvault.vault.layout import store_satellite
 
 MAX_FOLDERS = 32
@@ -21,13 +20,15 @@ def consolidate(
     """Gather the small folders of each table that has too many of them, and return those tables.
 
     The rows stay the same. Large folders are left alone, so the work follows what recent loads
-    appended and not the size of the table.
+    appended and not the size of the table. The refresh and the streams call this after each load.
     """
-    state, gathered = warehouse.snapshot(), []
-    for table in filter(state.has, tables):
+    folders, gathered = warehouse.snapshot().folders, []
+    for table in tables:
+        if len(folders.get(table.name, [])) <= max_folders:
+            continue
         with warehouse.transaction() as change:
-            folders = change.folders[table.name]
-            small = [folder for folder in folders if files.size(change.spark, folder) < small_bytes]
+            sizes = {folder: files.size(change.spark, folder) for folder in change.folders[table.name]}
+            small = [folder for folder, size in sizes.items() if size < small_bytes]
             if len(small) > max_folders:
                 _gather(change, table, small)
                 gathered.append(table)
@@ -50,7 +51,5 @@ def unused_folders(warehouse: Warehouse) -> list[str]:
     name itself are never listed. The library deletes nothing. It is safe to delete these while no
     job is running and after the views have been published again.
     """
-    state = warehouse.snapshot()
-    needed = {path.partition("/part=")[0] for paths in state.folders.values() for path in paths}
-    needed.add(current_export(state))
+    needed = set().union(*warehouse.snapshot().folders.values())
     return [folder for folder in warehouse.written_folders() if folder not in needed]

@@ -8,7 +8,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from starvault.marts.publish import publish_marts
-from starvault.schemas import KEYED_SALES, VAULT_TABLES
+from starvault.plans.maintenance import consolidate
+from starvault.schemas import KEYED_SALES, REJECTED_LINES, UNREADABLE_AMOUNTS, VAULT_TABLES
 from starvault.sources.exports import Delivery, find_deliveries, read_exports
 from starvault.sources.warehouse import Warehouse
 from starvault.staging.keys import store_keyed_sales
@@ -63,5 +64,6 @@ def load_runs(
                 keyed_folders += change.folders[KEYED_SALES.name]
             merge_batches(change, change.read_folders(KEYED_SALES, keyed_folders), runs)
         log.info("loaded the runs %s", ", ".join(map(str, runs)))
+    consolidate(warehouse, [*VAULT_TABLES, REJECTED_LINES, UNREADABLE_AMOUNTS])
     publish_marts(warehouse)
     return pending

@@ -41,6 +41,7 @@ def stale_parents(keyed: DataFrame, link: DataFrame) -> DataFrame:
 
     ``also_confirmed`` tells whether that batch still sends the linked key as well.
     """
+    # The three parents travel as one array, and only the few rows that differ are split by entity.
     keys = [entity.key for entity in PARENTS]
     parents = f"array({', '.join(keys)})"
     sightings = (
@@ -51,6 +52,7 @@ def stale_parents(keyed: DataFrame, link: DataFrame) -> DataFrame:
     linked = link.selectExpr("hk_transaction", f"{parents} AS linked")
     compared = lookup(sightings, linked, ["hk_transaction"], "inner")
 
+    # A linked key is confirmed if the last batch that sent it is the transaction's last batch.
     confirmed = ", ".join(
         f"max(IF(staged[{index}] = linked[{index}], load_date, NULL)) <=> max(load_date)"
         for index in range(len(PARENTS))

@@ -21,6 +21,8 @@ from starvault.sources import files
 from starvault.sources.scratch import new_folder
 
 _COMMIT_LOCK = threading.Lock()
+# Manifests name the warehouse's own folders relative to its root, so that it can be copied or moved.
+_OWN_ROOT = "."
 
 
 class MissingTable(LookupError):
@@ -123,14 +125,19 @@ class Warehouse:
         manifest = files.last_match(self.spark, f"{self.root}/_commits/*.json")
         if manifest is None:
             return Snapshot(self.spark)
-        return Snapshot(self.spark, **json.loads(files.read_text(self.spark, manifest)))
+        state = Snapshot(self.spark, **json.loads(files.read_text(self.spark, manifest)))
+        state.folders = _moved(state.folders, _OWN_ROOT, self.root)
+        return state
 
     def read(self, table: Table) -> DataFrame:
         return self.snapshot().read(table)
 
     def written_folders(self) -> list[str]:
-        """Every folder that a transaction has written here, whether or not it is still in use."""
-        return files.matches(self.spark, f"{self.root}/*/*/{'[0-9a-f]' * 32}")
+        """Every folder that a transaction has written here, each part on its own, in use or not."""
+        writes = f"{self.root}/*/*/{'[0-9a-f]' * 32}"
+        parts = files.matches(self.spark, f"{writes}/part=*")
+        divided = {part.rpartition("/")[0] for part in parts}
+        return sorted(parts + [path for path in files.matches(self.spark, writes) if path not in divided])
 
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
@@ -153,9 +160,10 @@ class Warehouse:
         with _COMMIT_LOCK:
             latest = self.snapshot()
             version = latest.version + 1
+            folders = _rebased(base.folders, change.folders, latest.folders)
             manifest = {
                 "version": version,
-                "folders": _rebased(base.folders, change.folders, latest.folders),
+                "folders": _moved(folders, self.root, _OWN_ROOT),
                 "properties": _rebased(base.properties, change.properties, latest.properties),
             }
             path = f"{self.root}/_commits/{version:012d}.json"
@@ -163,6 +171,13 @@ class Warehouse:
                 raise ConcurrentChange(f"another application committed {path} first")
 
 
+def _moved(folders: dict[str, list[str]], old_root: str, new_root: str) -> dict[str, list[str]]:
+    def move(path: str) -> str:
+        return new_root + path.removeprefix(old_root) if path.startswith(f"{old_root}/") else path
+
+    return {name: list(map(move, paths)) for name, paths in folders.items()}
+
+
 def _rebased(base: dict, ours: dict, latest: dict) -> dict:
     """Our changes on top of what other jobs have committed since ``base``."""
     changed = {name: value for name, value in ours.items() if value != base.get(name)}

@@ -8,6 +8,7 @@ from starvault.schemas import SALE_COLUMNS, STAGED_SALES, Table
 from starvault.sources.exports import BATCH_FOLDER, batch_stamp
 from starvault.sources.warehouse import Snapshot, Warehouse, sandbox
 
+# Listed in the warehouse like any table, but its folder holds CSV files and not Parquet.
 CSV_EXPORT = Table(
     "export",
     "sale_csv",
@@ -31,13 +32,13 @@ def export_staging(warehouse: Warehouse) -> str:
         text = _as_text(change.read(STAGED_SALES))
         batches = text.withColumn(BATCH_FOLDER, batch_stamp("load_date")).drop("load_date")
         batches.write.partitionBy(BATCH_FOLDER).options(**RFC_4180).csv(folder, header=True, encoding="UTF-8")
-        change.properties[CSV_EXPORT.name] = folder
+        change.assign(CSV_EXPORT, [folder])
     return folder
 
 
 def current_export(state: Snapshot) -> str | None:
     """The folder of the latest complete export."""
-    return state.properties.get(CSV_EXPORT.name)
+    return state.newest_folder(CSV_EXPORT) if state.has(CSV_EXPORT) else None
 
 
 def _as_text(staged: DataFrame) -> DataFrame:

@@ -65,7 +65,7 @@ def _transaction_versions(staged: DataFrame) -> DataFrame:
 
 def _feed_unseen(change: Transaction, arrived: DataFrame) -> None:
     """Append each transaction version that neither the link nor the feed has yet."""
-    known = stack([change.read(LINK_TRANSACTION), change.read(NEW_TRANSACTIONS)])
+    known = stack(change.read(table) for table in (LINK_TRANSACTION, NEW_TRANSACTIONS) if change.has(table))
     change.append(NEW_TRANSACTIONS, first_seen(arrived, known, "hk_transaction"))
 
 
@@ -75,11 +75,7 @@ STAGE_FILES = StreamJob("stage_files", EXPORT_LINES, _STAGING_TABLES, judge_line
 STAGE_CSV = CsvStreamJob("stage_csv", EXPORT_LINES, _STAGING_TABLES, judge_lines, _stage)
 VAULT_LOAD = StreamJob("vault_load", STAGED_SALES, VAULT_TABLES, with_keys, _load_vault)
 TRANSACTION_FEED = StreamJob(
-    "new_transactions",
-    STAGED_SALES,
-    [LINK_TRANSACTION, NEW_TRANSACTIONS],
-    _transaction_versions,
-    _feed_unseen,
+    "new_transactions", STAGED_SALES, [NEW_TRANSACTIONS], _transaction_versions, _feed_unseen
 )
 
 

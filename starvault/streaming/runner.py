@@ -12,6 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from starvault.plans.maintenance import consolidate
 from starvault.schemas import Table
 from starvault.sources.exports import follow_exports, numbered_lines
 from starvault.sources.warehouse import Transaction, Warehouse
@@ -65,6 +66,7 @@ class StreamJob:
             if epoch > committed:
                 self._process(change, rows)
                 change.properties[marker] = epoch
+        consolidate(warehouse, self.outputs)
 
     def _follow(self, spark: SparkSession, landing: str) -> DataFrame:
         reader = spark.readStream.schema(self.source.schema)

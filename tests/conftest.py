@@ -51,6 +51,11 @@ def data_dir(request) -> str:
     return request.getfixturevalue(f"{request.param}_dir")
 
 
+@pytest.fixture(params=["sample", "odd"])
+def filled_dir(request) -> str:
+    return request.getfixturevalue(f"{request.param}_dir")
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))

@@ -84,9 +84,9 @@ def newton_fit(features: np.ndarray, labels: np.ndarray) -> np.ndarray:
     return weights
 
 
-def test_return_probabilities_are_those_of_the_penalised_fit(spark, sample_dir):
+def test_return_probabilities_are_those_of_the_penalised_fit(spark, filled_dir):
     visits = defaultdict(set)
-    for customer, day in dated(sample_dir, "hk_customer, sale_day"):
+    for customer, day in dated(filled_dir, "hk_customer, sale_day"):
         visits[customer].add(day.toordinal())
     today = max(map(max, visits.values()))
 
@@ -98,7 +98,7 @@ def test_return_probabilities_are_those_of_the_penalised_fit(spark, sample_dir):
     labels = np.array([max(days) > today - 90 for days in trained])
     intercept, *weights = newton_fit(np.log1p([measures(days, today - 90) for days in trained]), labels)
 
-    warehouse = sandbox(spark, sample_dir)
+    warehouse = sandbox(spark, filled_dir)
     scored = returning.predict_returns(warehouse)
     rows = sorted_rows(scored)
     assert [row[0] for row in rows] == sorted(visits)
@@ -141,10 +141,10 @@ def best_spread(points: np.ndarray, groups: int) -> float:
     return min(spreads)
 
 
-def test_segments_are_tight_and_the_stored_model_assigns_them_again(spark, sample_dir):
-    warehouse = sandbox(spark, sample_dir)
+def test_segments_are_tight_and_the_stored_model_assigns_them_again(spark, filled_dir):
+    warehouse = sandbox(spark, filled_dir)
     segmented = segments.segment_customers(warehouse)
-    assert_same(segmented.drop("segment"), run_sql(CUSTOMER_ACTIVITY, sample_dir))
+    assert_same(segmented.drop("segment"), run_sql(CUSTOMER_ACTIVITY, filled_dir))
 
     rows = sorted_rows(segmented)
     logs = np.log1p([[recency, frequency, max(float(spend), 0)] for _, recency, frequency, spend, _ in rows])
@@ -208,6 +208,22 @@ def test_recommendations_beat_best_sellers_on_held_out_purchases(spark):
     assert recall["taste_groups"] > 0.75 and recall["best_sellers"] < 0.3
 
 
+@pytest.mark.parametrize("tables", ["odd_dir", "empty_dir"])
+def test_accuracy_is_measured_on_all_late_purchases_of_known_customers(spark, request, tables):
+    folder = request.getfixturevalue(tables)
+    held_out = f"""
+        WITH bought AS (
+            SELECT hk_customer, max(min(sale_day)) OVER () - min(sale_day) AS age
+            FROM ({CURRENT_SALES}) WHERE coalesce(total_amount, 0) >= 0 GROUP BY hk_customer, hk_product
+        )
+        SELECT * FROM bought
+        WHERE age < 60 AND hk_customer IN (SELECT hk_customer FROM bought WHERE age >= 60)
+    """
+    rows = recommendations.recommendation_accuracy(spark, folder).collect()
+    assert [row.held_out_purchases for row in rows] == [run_sql(held_out, folder).num_rows] * 2
+    assert all(row.hits <= row.held_out_purchases for row in rows)
+
+
 def test_odd_sales_are_never_offered_what_they_bought(spark, odd_dir):
     kept = f"SELECT hk_customer, hk_product FROM ({CURRENT_SALES}) WHERE coalesce(total_amount, 0) >= 0"
     bought = set(sorted_rows(run_sql(kept, odd_dir)))

@@ -81,7 +81,7 @@ def test_a_run_without_accepted_lines_leaves_the_vault_alone(spark, warehouse, t
     assert_same(vault_rows(warehouse.snapshot()), vault_rows(before))
 
 
-def test_housekeeping_keeps_every_row_and_lists_only_what_is_not_needed(spark, warehouse, tmp_path):
+def test_housekeeping_keeps_every_row_and_lists_exactly_what_is_not_needed(spark, warehouse, tmp_path):
     for number in (1, 2, 3):
         folder = write_csv(tmp_path / str(number) / "a.csv", record(total_amount=number))
         refresh.refresh_warehouse(spark, folder, warehouse.root, run(number))
@@ -92,9 +92,11 @@ def test_housekeeping_keeps_every_row_and_lists_only_what_is_not_needed(spark, w
 
     write_csv(tmp_path / "warehouse" / "kept" / "by" / "hand.csv")
     state = warehouse.snapshot()
-    needed = [path for table in catalog.TABLES if state.has(table) for path in state.read(table).inputFiles()]
+    read = (path for table in filter(state.has, catalog.TABLES) for path in state.read(table).inputFiles())
+    needed = {Path(path.removeprefix("file://")) for path in read}
     unused = [Path(folder.removeprefix("file:")) for folder in maintenance.unused_folders(warehouse)]
-    assert unused and not any(folder.name in path for folder in unused for path in needed)
+    listed = {path for folder in unused for path in folder.rglob("*.parquet")}
+    assert listed and listed == set(tmp_path.rglob("*.parquet")) - needed
     assert "hand.csv" not in [folder.name for folder in unused]
 
 
@@ -120,3 +122,8 @@ def test_a_day_on_the_command_line(spark, tmp_path, capsys):
 
     cli.main(["as-of", "2025-03-01T02:30", "--tables", root[1]])
     assert "T2" in capsys.readouterr().out
+
+
+def test_the_command_line_explains_what_is_missing(spark, tmp_path):
+    with pytest.raises(SystemExit, match="no table hub_store"):
+        cli.main(["report", "dim_store", "--tables", str(tmp_path)])

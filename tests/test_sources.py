@@ -2,6 +2,7 @@
 
 import gzip
 import os
+import shutil
 from pathlib import Path
 
 import pytest
@@ -117,6 +118,14 @@ def test_a_sandbox_leaves_the_tables_it_starts_from_alone(spark, tmp_path):
     assert os.listdir(folder) == ["left.parquet"]
 
 
+def test_a_copied_warehouse_reads_its_own_files(spark, warehouse, tmp_path):
+    with warehouse.transaction() as change:
+        change.replace(LEFT, numbers(spark, 1))
+    copy = open_tables(spark, str(shutil.copytree(tmp_path / "warehouse", tmp_path / "backup")))
+    assert content(copy, LEFT) == [1]
+    assert all("/backup/" in path for path in copy.read(LEFT).inputFiles())
+
+
 def test_only_an_empty_warehouse_adopts_tables(spark, warehouse, tmp_path):
     tables = open_tables(spark, write_tables(tmp_path / "tables", {LEFT: []}))
     warehouse.adopt(tables)
@@ -128,5 +137,6 @@ def test_a_half_written_manifest_is_not_a_commit(spark, warehouse):
     with warehouse.transaction() as change:
         change.replace(LEFT, numbers(spark, 1))
     commits = Path(warehouse.root.removeprefix("file:")) / "_commits"
+    # A broken manifest, made up for the test.
     (commits / "000000000002.json.0.draft").write_text("{")
     assert content(warehouse, LEFT) == [1]
