@@ -66,7 +66,7 @@ def _count_pairs(members: DataFrame, min_baskets: int, tile_items: int, giant_it
         ranked = in_giants.withColumn("rank", F.row_number().over(largest_first))
         set_aside = ranked.where(f"rank < {min_baskets}").select("basket", "item")
         candidates = _count_in_tiles(members.join(set_aside, ["basket", "item"], "anti"), tile_items)
-        pairs = _add_set_aside(candidates, set_aside, in_giants)
+        pairs = _add_set_aside(candidates, set_aside, in_giants, min_baskets)
     return pairs.where(f"pair_baskets >= {min_baskets}")
 
 
@@ -95,14 +95,16 @@ def _count_in_tiles(members: DataFrame, tile_items: int) -> DataFrame:
     )
 
 
-def _add_set_aside(pairs: DataFrame, set_aside: DataFrame, in_giants: DataFrame) -> DataFrame:
+def _add_set_aside(pairs: DataFrame, set_aside: DataFrame, in_giants: DataFrame, needed: int) -> DataFrame:
     """Complete each pair's count with the baskets that one item left and the other lies in."""
     left = set_aside.groupBy("item").agg(F.expr("collect_list(basket) AS baskets"))
     for side in ("a", "b"):
         of_side = left.selectExpr(f"item AS item_{side}", f"baskets AS left_by_{side}")
         pairs = lookup(pairs, of_side, [f"item_{side}"])
         pairs = pairs.withColumn(f"left_by_{side}", F.coalesce(f"left_by_{side}", F.array()))
-    probes = pairs.selectExpr(
+    # A pair can have lost no more baskets than either of its items left.
+    hopeful = pairs.where(f"pair_baskets + least(size(left_by_a), size(left_by_b)) >= {needed}")
+    probes = hopeful.selectExpr(
         "item_a",
         "item_b",
         "pair_baskets AS counted",

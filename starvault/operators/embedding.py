@@ -59,8 +59,8 @@ def _whitened(items: DataFrame, axes: Sequence[str]) -> DataFrame:
     variances, directions = np.linalg.eigh([row[1:] for row in sorted(products)])
     kept = variances > _NEGLIGIBLE * variances.max()
     mixing = directions * kept / np.sqrt(np.where(kept, variances, 1))
-    mixed = (
-        " + ".join(f"{weight!r}D * {axis}" for weight, axis in zip(column, axes))
-        for column in mixing.T.tolist()
-    )
-    return items.selectExpr("item", *(f"{value} AS {axis}" for value, axis in zip(mixed, axes)))
+    # Written out term by term, the matrix product would be too much code for the JVM to compile.
+    matrix = ", ".join(f"array({', '.join(f'{x!r}D' for x in weights)})" for weights in mixing.T.tolist())
+    product = " + ".join(f"weights[{index}] * {axis}" for index, axis in enumerate(axes))
+    mixed = items.selectExpr("item", f"transform(array({matrix}), weights -> {product}) AS mixed")
+    return mixed.selectExpr("item", *(f"mixed[{index}] AS {axis}" for index, axis in enumerate(axes)))

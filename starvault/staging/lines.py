@@ -33,12 +33,11 @@ def judge_lines(lines: DataFrame, layout: Sequence[str] = FULL_LAYOUT) -> DataFr
         {name: field_value("fields", position) for position, name in enumerate(SALE_COLUMNS)}
     )
     typed = {
-        "outcome": _outcome(len(layout)),
         "phone": phone_number("phone"),
         "price": amount("price").cast("double"),
         **{name: amount(name).cast("string") for name in AMOUNT_COLUMNS},
     }
-    return values.withColumns(typed).drop("fields")
+    return values.withColumn("outcome", _once(_outcome(len(layout)))).withColumns(typed).drop("fields")
 
 
 def files_with_layout(lines: DataFrame, layout: Sequence[str]) -> DataFrame:
@@ -49,12 +48,19 @@ def files_with_layout(lines: DataFrame, layout: Sequence[str]) -> DataFrame:
 
 def _with_fields(lines: DataFrame) -> DataFrame:
     record = "IF(endswith(line_text, chr(13)), left(line_text, length(line_text) - 1), line_text)"
-    # The one-element explode keeps Spark from copying the split into every filter that follows.
     return lines.withColumn("record", F.expr(record)).select(
-        *EXPORT_LINES.columns, F.explode(F.array(split_record("record"))).alias("fields")
+        *EXPORT_LINES.columns, _once(split_record("record")).alias("fields")
     )
 
 
+def _once(value: Column) -> Column:
+    """The same value, in a form that Spark cannot copy into the filters that follow.
+
+    Such copies repeat the work, and make the generated code too long for the JVM to compile.
+    """
+    return F.explode(F.array(value))
+
+
 def _outcome(width: int) -> Column:
     longest = f"greatest({', '.join(f'length({name})' for name in SALE_COLUMNS)})"
     return (

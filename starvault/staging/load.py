@@ -44,7 +44,7 @@ def stage_lines(change: Transaction, judged: DataFrame, keep_earlier: bool = Fal
     lines are added to the staging table instead of replacing its content. Returns the table.
     """
     # The written rows have the columns of both tables; each table reads only its own.
-    routed = judged.where("line_no <> 1").selectExpr(
+    routed = judged.where(f"NOT {SKIPPED}").selectExpr(
         "file_name",
         "line_no",
         "load_date",
@@ -52,7 +52,7 @@ def stage_lines(change: Transaction, judged: DataFrame, keep_earlier: bool = Fal
         f"IF({REJECTED}, line_text, NULL) AS line_text",
         *(f"IF({ACCEPTED}, {name}, NULL) AS {name}" for name in SALE_COLUMNS),
     )
-    destination = F.expr("IF(line_text IS NULL, reason, 'rejected')")
+    destination = F.expr("IF(line_text IS NULL, 'accepted', 'rejected')")
     parts = {part_of(folder): [folder] for folder in change.write_parts(STAGED_SALES, routed, destination)}
     store = change.attach if keep_earlier else change.assign
     store(STAGED_SALES, parts.get("accepted", []))
