@@ -1,24 +1,16 @@
 """Scratch space that every executor can reach and that outlives any one of them."""
 
-import tempfile
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named in ``spark.checkpoint.dir``.
-
-    Only a local session, where all tasks share one disk, may do without the setting.
-    """
-    context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if configured:
-        return configured.rstrip("/")
-    if not context.master.startswith("local"):
+    """The folder named in ``spark.checkpoint.dir``, or set with ``SparkContext.setCheckpointDir``."""
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not configured:
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="starvault-"))
-    return context.getCheckpointDir()
+    return configured.rstrip("/")
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
