@@ -20,6 +20,9 @@ from starvault.sources.scratch import materialize
 MAX_LENGTH = 2048
 BATCH_TOKENS = 1 << 19
 
+# The encoder looks up each distinct word of a slice once, so it gains from large ones.
+_SLICE_BYTES = 2 << 20
+
 
 def pack_documents(
     docs: DataFrame, tokenizer_path: str, end_id: int, max_length: int = MAX_LENGTH
@@ -49,6 +52,7 @@ def decompose(docs: DataFrame, tokenizer_path: str, end_id: int, max_length: int
     pieces = text_function(
         lambda texts: [cut(ids + end) for ids in load_encoder(tokenizer_path).encode(texts)],
         "array<struct<start bigint, length bigint, doc_tokens bigint, ids binary>>",
+        _SLICE_BYTES,
     )
     return docs.select("doc_id", F.inline_outer(pieces(F.col("text"))))
 

@@ -2,12 +2,14 @@
 
 import json
 import os
+import re
 from collections.abc import Iterable, Sequence
 from functools import cache
-from itertools import compress, count, islice, pairwise, repeat
-from operator import is_
+from itertools import filterfalse, pairwise
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from starvault.llm.workers import decode
@@ -16,10 +18,11 @@ ID_TYPE = np.dtype("<u4")
 CACHED_WORDS = 700_000
 
 _WORDS_PER_CALL = 256
-_SEPARATOR = b" \x01 "
 # The pattern of tokenizers that keep runs of letters, single digits and runs of other signs, and no space.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _WORD_SPLITTER = {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True}
+# Such tokenizers cut here anyway; doing it first spares caching a word once per sign that follows it.
+_SIGN_AFTER_LETTER = re.compile(rb"[!-/:;?](?<=[A-Za-z].)")
 
 
 @cache
@@ -32,9 +35,9 @@ def load_encoder(path: str) -> "Encoder":
 class Encoder:
     """Gives the ids that the tokenizer gives without added special tokens, as ``ID_TYPE`` bytes.
 
-    If a tokenizer discards white space, a text's ids are those of its words, one after another.
-    Most words recur, so their ids are looked up instead of computed, which is several times faster.
-    Any other tokenizer gets the whole texts.
+    If a tokenizer discards white space and marks the ends of words instead, a text's ids are those
+    of its words, one after another. Most words recur, so their ids are looked up and not computed,
+    which is several times faster. Any other tokenizer gets the whole texts.
     """
 
     def __init__(self, tokenizer: Tokenizer, cached_words: int = CACHED_WORDS):
@@ -43,35 +46,39 @@ class Encoder:
         self._tokenizer = tokenizer
         self._cached_words = cached_words
         self._known: dict[bytes, bytes] = {}
-        self._separator = self._ids([_SEPARATOR])[0]
-        self.by_word = _discards_white_space(tokenizer) and len(self._separator) == 1
+        self._ends_word = _word_ends(tokenizer)
+        self.by_word = bool(self._ends_word.any())
 
     def encode(self, texts: Sequence[bytes]) -> list[bytes]:
         if not self.by_word:
             return [ids.tobytes() for ids in self._ids(texts)]
-        texts_words = [text.split() for text in texts]
-        words = [word for text_words in texts_words for word in text_words]
-        encoded = list(map(self._known.get, words))
-        unknown = list(compress(count(), map(is_, encoded, repeat(None))))
-        self._learn(list(dict.fromkeys(words[place] for place in unknown)))
-        for place in unknown:
-            encoded[place] = self._known[words[place]]
+        spaced = [_SIGN_AFTER_LETTER.sub(rb" \g<0>", text) for text in texts]
+        texts_words = pc.ascii_split_whitespace(pa.array(spaced, pa.binary()).view(pa.string()))
+        words = texts_words.flatten().view(pa.binary()).dictionary_encode()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        self._learn(list(filterfalse(self._known.__contains__, distinct)))
+        ids = pa.array(list(map(self._known.get, distinct)), pa.binary()).take(words.indices)
         self._forget_if_full()
-        in_order = iter(encoded)
-        return [b"".join(islice(in_order, len(text_words))) for text_words in texts_words]
+        return pc.binary_join(pa.ListArray.from_arrays(texts_words.offsets, ids), b"").to_pylist()
 
     def _learn(self, words: list[bytes]) -> None:
-        """Encode words in long strings, which costs less than one by one, and cut at a separator's id."""
-        groups = [words[start : start + _WORDS_PER_CALL] for start in range(0, len(words), _WORDS_PER_CALL)]
-        for group, ids in zip(groups, self._ids(map(_SEPARATOR.join, groups))):
-            cuts = np.flatnonzero(ids == self._separator[0])
-            if len(cuts) == len(group) - 1:
-                size, data = ID_TYPE.itemsize, ids.tobytes()
-                bounds = pairwise([-size, *(cuts * size).tolist(), len(data)])
-                encoded = [data[start + size : end] for start, end in bounds]
-            else:
-                encoded = [word_ids.tobytes() for word_ids in self._ids(group)]
-            self._known.update(zip(group, encoded))
+        plain = [word for word in words if decode(word).isalpha()]
+        for start in range(0, len(plain), _WORDS_PER_CALL):
+            self._learn_together(plain[start : start + _WORDS_PER_CALL])
+        self._learn_singly(list(filterfalse(self._known.__contains__, words)))
+
+    def _learn_together(self, words: list[bytes]) -> None:
+        """One long string costs half as much as its words singly. It is cut after the word ends."""
+        (ids,) = self._ids([b" ".join(words)])
+        cuts = (np.flatnonzero(self._ends_word[ids]) + 1) * ID_TYPE.itemsize
+        if len(cuts) == len(words):
+            data = ids.tobytes()
+            self._known.update(zip(words, (data[start:end] for start, end in pairwise([0, *cuts.tolist()]))))
+        else:
+            self._learn_singly(words)
+
+    def _learn_singly(self, words: list[bytes]) -> None:
+        self._known.update(zip(words, (ids.tobytes() for ids in self._ids(words))))
 
     def _forget_if_full(self) -> None:
         """Frequent words are met early, so the latest ones make room."""
@@ -84,7 +91,14 @@ class Encoder:
         return [np.array(encoding.ids, ID_TYPE) for encoding in encodings]
 
 
-def _discards_white_space(tokenizer: Tokenizer) -> bool:
-    splitter = json.loads(tokenizer.to_str())["pre_tokenizer"] or {}
-    first = (splitter.get("pretokenizers") or [splitter])[0]
-    return first == _WORD_SPLITTER
+def _word_ends(tokenizer: Tokenizer) -> np.ndarray:
+    """Which ids end a word; none do unless the tokenizer is known to discard white space."""
+    settings, vocabulary = json.loads(tokenizer.to_str()), tokenizer.get_vocab()
+    splitter, suffix = settings["pre_tokenizer"] or {}, settings["model"].get("end_of_word_suffix")
+    ends = np.zeros(max(vocabulary.values()) + 1, bool)
+    added_are_words = not any(
+        re.search(r"[\s!-/:;?]", token["content"]) for token in settings["added_tokens"]
+    )
+    if suffix and added_are_words and (splitter.get("pretokenizers") or [splitter])[0] == _WORD_SPLITTER:
+        ends[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
+    return ends

@@ -16,11 +16,13 @@ from pyspark.sql.types import DataType
 SLICE_BYTES = 1 << 18
 
 
-def text_function(compute: Callable[..., Sequence], returns: str) -> Callable[..., Column]:
+def text_function(
+    compute: Callable[..., Sequence], returns: str, slice_bytes: int = SLICE_BYTES
+) -> Callable[..., Column]:
     """Turn ``compute`` into a function of a text column and any further columns.
 
     ``compute`` gets a list of texts as UTF-8 bytes, null as empty, and a list per further column.
-    It returns one value of the SQL type ``returns`` per text. A call sees about ``SLICE_BYTES``
+    It returns one value of the SQL type ``returns`` per text. A call sees about ``slice_bytes``
     of text, or one longer text, which bounds its working memory.
     """
     arrow_type = to_arrow_type(DataType.fromDDL(returns))
@@ -28,7 +30,7 @@ def text_function(compute: Callable[..., Sequence], returns: str) -> Callable[..
     def over_batch(*columns: pa.Array) -> pa.Array:
         results = [
             pa.array(compute(*(column[start:end].to_pylist() for column in columns)), arrow_type)
-            for start, end in slices(pc.binary_length(columns[0]).to_numpy(), SLICE_BYTES)
+            for start, end in slices(pc.binary_length(columns[0]).to_numpy(), slice_bytes)
         ]
         return pa.concat_arrays([pa.array([], arrow_type), *results])
 

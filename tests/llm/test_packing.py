@@ -24,7 +24,7 @@ def encoders(request) -> tuple[Tokenizer, Encoder]:
     return tokenizer, encoder
 
 
-SIGNS = st.sampled_from([*" \n\x0b\x01\x1c\x85 ́Σİe'.7", "s", "<|endoftext|>"]) | st.text(max_size=3)
+SIGNS = st.sampled_from([*" \n\x0b\x01\x1c\x85 ́Σİe'.,7s", "<|endoftext|>"]) | st.text(max_size=3)
 
 
 @settings(deadline=None, max_examples=300)
