@@ -132,35 +132,50 @@ FREQUENT_BUNDLES = f"""
 _SALES_WITH_UNITS = f"SELECT *, {quantity('quantity')} AS units FROM ({DATED_SALES})"
 
 MATCHED_RETURNS = f"""
-    WITH sales AS ({_SALES_WITH_UNITS})
+    WITH sales AS (
+        SELECT sale.*, coalesce(bk_customer, hk_customer) AS buyer, coalesce(bk_product, hk_product) AS item
+        FROM ({_SALES_WITH_UNITS}) sale
+        LEFT JOIN hub_customer USING (hk_customer) LEFT JOIN hub_product USING (hk_product)
+    )
     SELECT back.transaction_id, hk_customer, hk_product, hk_store, back.sale_day AS return_day,
            -back.units AS returned_units, -total_amount AS refund, bought.transaction_id AS purchase_id,
            bought.sale_day AS purchase_day, bought.units AS bought_units,
+           (bought.so_far + sum(back.units) FILTER (bought.units > 0) OVER (
+               PARTITION BY buyer, item ORDER BY back.sale_day, back.transaction_id NULLS FIRST,
+                 hk_transaction, back.units, total_amount NULLS FIRST
+               ROWS UNBOUNDED PRECEDING))::BIGINT AS units_left,
            CASE WHEN bought.units IS NULL THEN 'no_purchase'
-                WHEN bought.units < -back.units THEN 'more_than_bought' ELSE 'matched' END AS finding
+                WHEN units_left < 0 THEN 'more_than_bought' ELSE 'matched' END AS finding
     FROM sales back LEFT JOIN LATERAL (
-        SELECT transaction_id, sale_day, units FROM sales
-        WHERE sales.hk_customer = back.hk_customer AND sales.hk_product = back.hk_product
+        SELECT transaction_id, sale_day, units, sum(units) OVER () AS so_far FROM sales
+        WHERE sales.buyer = back.buyer AND sales.item = back.item
           AND sales.sale_day <= back.sale_day AND sales.units > 0
         ORDER BY sale_day DESC, units DESC, transaction_id DESC NULLS LAST LIMIT 1) bought ON true
     WHERE back.units < 0
 """
 
+
+def _known_days(first: int, last: int) -> str:
+    return f"""(SELECT count(*)::INTEGER FROM generate_series({first}, {last}) days(n)
+                WHERE valid_from::DATE + n::INTEGER
+                  BETWEEN (SELECT min(sale_day) FROM sales) AND (SELECT max(sale_day) FROM sales))"""
+
+
 PRICE_EFFECTS = f"""
     WITH sales AS ({_SALES_WITH_UNITS}), compared AS (
         SELECT change.hk_product, valid_from AS changed_at, previous_price, change.price,
                coalesce(sum(units) FILTER (sale_day < valid_from::DATE), 0)::BIGINT AS units_before,
                coalesce(sum(units) FILTER (sale_day >= valid_from::DATE), 0)::BIGINT AS units_after,
                {total("if(sale_day < valid_from::DATE, total_amount, 0)")} AS revenue_before,
-               {total("if(sale_day >= valid_from::DATE, total_amount, 0)")} AS revenue_after
+               {total("if(sale_day >= valid_from::DATE, total_amount, 0)")} AS revenue_after,
+               any_value({_known_days(-28, -1)}) AS days_before, any_value({_known_days(0, 27)}) AS days_after
         FROM ({PRICE_HISTORY}) change LEFT JOIN sales
           ON sales.hk_product = change.hk_product AND sale_day - valid_from::DATE BETWEEN -28 AND 27
         WHERE previous_price IS NOT NULL
-          AND valid_from::DATE - 28 >= (SELECT min(sale_day) FROM sales)
-          AND valid_from::DATE + 27 <= (SELECT max(sale_day) FROM sales)
         GROUP BY ALL
     )
     SELECT *, ((units_after - units_before) / nullif(units_after + units_before, 0))
-              / ((price - previous_price)::DOUBLE / nullif(price + previous_price, 0)::DOUBLE) AS elasticity
+              / ((price - previous_price)::DOUBLE / nullif(price + previous_price, 0)::DOUBLE)
+              * if(days_before + days_after = 56, 1, NULL) AS elasticity
     FROM compared
 """

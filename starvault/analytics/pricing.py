@@ -1,6 +1,6 @@
 """What list price changes did to sales."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starvault.functions.values import quantity, total
@@ -17,9 +17,10 @@ WINDOW_DAYS = 28
 def price_effects(sales: DataFrame, prices: DataFrame, days: int = WINDOW_DAYS) -> DataFrame:
     """Net units and revenue in the ``days`` before each price change and from its day on.
 
-    ``prices`` is a :func:`price_history`, so a change is dated by the load that saw it. Changes
-    whose two windows do not both lie within the days of ``sales`` cannot be judged and are left
-    out. ``elasticity`` is the arc elasticity; it describes the change and does not prove a cause.
+    ``prices`` is a :func:`price_history`, so a change is dated by the load that saw it.
+    ``days_before`` and ``days_after`` say how much of each window lies within the days of ``sales``.
+    ``elasticity`` is the arc elasticity, or null if a window is short; it describes the change and
+    does not prove a cause.
     """
     daily = materialize(
         sales.withColumn("units", quantity("quantity"))
@@ -30,7 +31,7 @@ def price_effects(sales: DataFrame, prices: DataFrame, days: int = WINDOW_DAYS)
         prices.where("previous_price IS NOT NULL")
         .selectExpr("*", "unix_date(date(valid_from)) AS change_day")
         .withColumn("known", daily.selectExpr("struct(min(day) AS first, max(day) AS last)").scalar())
-        .where(f"change_day - {days} >= known.first AND change_day + {days} - 1 <= known.last")
+        .withColumns({"days_before": _known_days(-days, -1), "days_after": _known_days(0, days - 1)})
     )
     # Both windows lie within three blocks of the calendar, which turns the range into a join key.
     block = f"floor(change_day / {days})"
@@ -40,6 +41,7 @@ def price_effects(sales: DataFrame, prices: DataFrame, days: int = WINDOW_DAYS)
         ["hk_product", "block"],
     )
     before, after = f"change_day - day BETWEEN 1 AND {days}", f"day - change_day BETWEEN 0 AND {days - 1}"
+    complete = f"least(days_before, days_after) = {days}"
     unit_change = "try_divide(units_after - units_before, units_after + units_before)"
     price_change = "try_divide(double(price - previous_price), double(price + previous_price))"
     return (
@@ -49,11 +51,18 @@ def price_effects(sales: DataFrame, prices: DataFrame, days: int = WINDOW_DAYS)
             F.expr(f"sum(IF({after}, nvl(units, 0), 0)) AS units_after"),
             total(f"IF({before}, revenue, 0)").alias("revenue_before"),
             total(f"IF({after}, revenue, 0)").alias("revenue_after"),
+            *(F.max(name).alias(name) for name in ("days_before", "days_after")),
         )
-        .selectExpr("*", f"try_divide({unit_change}, {price_change}) AS elasticity")
+        .selectExpr("*", f"IF({complete}, try_divide({unit_change}, {price_change}), NULL) AS elasticity")
     )
 
 
+def _known_days(first: int, last: int) -> Column:
+    """How many days from ``first`` to ``last``, counted from the change, lie in the ``known`` range."""
+    start, end = f"greatest(change_day + {first}, known.first)", f"least(change_day + {last}, known.last)"
+    return F.expr(f"IF(known.first IS NULL, 0, greatest({end} - {start} + 1, 0))")
+
+
 def price_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each product's sales in the four weeks before and after every list price change."""
     vault = open_tables(spark, data_dir)

@@ -1,30 +1,51 @@
 """Tracing returned goods back to their purchase, which the exports do not name."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from starvault.functions.values import quantity
 from starvault.operators.as_of import join_as_of
+from starvault.operators.joins import lookup
+from starvault.schemas import CUSTOMER, PRODUCT
 from starvault.sources.scratch import materialize
-from starvault.sources.warehouse import open_tables
+from starvault.sources.warehouse import Snapshot, open_tables
 from starvault.vault.current import dated_sales
 
-_BUYER_AND_PRODUCT = ["hk_customer", "hk_product"]
+_PAIR = ["bk_customer", "bk_product"]
+_PAIR_AND_DAY = [*_PAIR, "sale_day"]
 
 
 def match_returns(sales: DataFrame) -> DataFrame:
     """Each sale of negative quantity with the customer's latest purchase of that product until then.
 
-    Of several purchases on one day the largest counts. ``finding`` is ``no_purchase``,
-    ``more_than_bought`` or ``matched``. Each return is judged alone, so several can share a purchase.
+    Sales meet by their business keys, so a rename parts nothing. Of several purchases on one day
+    the largest is named. ``units_left`` is all that was bought until the return's day, less the
+    returns since the first purchase up to this one, those of a day in the order of their ids.
+    ``finding`` is ``no_purchase``, ``more_than_bought`` if that is negative, or ``matched``.
     """
     counted = sales.withColumn("units", quantity("quantity"))
-    returns = counted.where("units < 0").select(
-        "transaction_id", *_BUYER_AND_PRODUCT, "hk_store", "sale_day", "units", "total_amount"
+    returns = materialize(counted.where("units < 0"))
+    over_days = Window.partitionBy(*_PAIR).orderBy("sale_day")
+    purchases = (
+        lookup(counted.where("units > 0"), returns.select(*_PAIR).distinct(), _PAIR, "left_semi")
+        .groupBy(*_PAIR_AND_DAY)
+        .agg(F.expr("max(struct(units, transaction_id)) AS largest"), F.expr("sum(units) AS of_day"))
+        .select(*_PAIR_AND_DAY, "largest.*", F.sum("of_day").over(over_days).alias("so_far"))
     )
-    purchases = counted.where("units > 0").select(*_BUYER_AND_PRODUCT, "sale_day", "units", "transaction_id")
-    return join_as_of(materialize(returns), purchases, _BUYER_AND_PRODUCT, "sale_day", "bought").selectExpr(
+    return_days = returns.groupBy(*_PAIR_AND_DAY).agg(F.expr("sum(units) AS of_day"))
+    days = join_as_of(return_days, purchases, _PAIR, "sale_day", "bought")
+    earlier_days = over_days.rowsBetween(Window.unboundedPreceding, -1)
+    earlier = F.sum(F.when(F.isnotnull("bought"), F.col("of_day"))).over(earlier_days)
+    days = days.withColumn("held", F.col("bought.so_far") + F.zeroifnull(earlier))
+
+    in_day = Window.partitionBy(*_PAIR_AND_DAY).rowsBetween(Window.unboundedPreceding, 0)
+    up_to_here = F.sum("units").over(
+        in_day.orderBy("transaction_id", "hk_transaction", "units", "total_amount")
+    )
+    return lookup(returns.withColumn("up_to_here", up_to_here), days, _PAIR_AND_DAY).selectExpr(
         "transaction_id",
-        *_BUYER_AND_PRODUCT,
+        "hk_customer",
+        "hk_product",
         "hk_store",
         "sale_day AS return_day",
         "-units AS returned_units",
@@ -32,11 +53,21 @@ def match_returns(sales: DataFrame) -> DataFrame:
         "bought.transaction_id AS purchase_id",
         "bought.sale_day AS purchase_day",
         "bought.units AS bought_units",
+        "held + up_to_here AS units_left",
         """CASE WHEN bought IS NULL THEN 'no_purchase'
-                WHEN -units > bought.units THEN 'more_than_bought' ELSE 'matched' END AS finding""",
+                WHEN held + up_to_here < 0 THEN 'more_than_bought' ELSE 'matched' END AS finding""",
     )
 
 
+def with_business_keys(vault: Snapshot, sales: DataFrame) -> DataFrame:
+    """Add ``bk_customer`` and ``bk_product``; where a hub has none, the hash key stands in."""
+    for entity in (CUSTOMER, PRODUCT):
+        sales = lookup(sales, vault.read(entity.hub).select(entity.key, entity.business_key), [entity.key])
+        sales = sales.withColumn(entity.business_key, F.coalesce(entity.business_key, entity.key))
+    return sales
+
+
 def matched_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every return with the purchase it most likely undoes, to find refunds without one."""
-    return match_returns(dated_sales(open_tables(spark, data_dir)))
+    vault = open_tables(spark, data_dir)
+    return match_returns(with_business_keys(vault, dated_sales(vault)))

@@ -10,9 +10,10 @@ from starvault.marts.views import FACT_CUSTOMER
 from starvault.operators.joins import lookup, stack, upsert
 from starvault.schemas import HUB_CUSTOMER, LINK_TRANSACTION, SAT_CUSTOMER, SAT_TRANSACTION, Table
 from starvault.sources.scratch import materialize
-from starvault.sources.warehouse import Snapshot, Warehouse, sandbox
+from starvault.sources.warehouse import Snapshot, Transaction, Warehouse, parts_touched, sandbox
 from starvault.staging.batches import finished
 from starvault.staging.keys import keyed_sales
+from starvault.vault.current import current_sales
 from starvault.vault.load import load_vault
 
 CUSTOMER_SPEND = Table(
@@ -27,6 +28,7 @@ CUSTOMER_SPEND = Table(
         "first_transaction_date string",
         "last_transaction_date string",
     ),
+    part="left(md5(hk_customer), 1)",
 )
 CUSTOMER_SPEND_CHANGES = Table(
     "mart", "customer_spend_changes", (*CUSTOMER_SPEND.fields, "change_type string")
@@ -38,8 +40,8 @@ _KEY = ["hk_customer", "customer_name"]
 def refresh_customer_spend(warehouse: Warehouse) -> None:
     """Bring ``customer_spend`` up to the vault's state, building it on the first call.
 
-    Later calls recompute only the customers whom the loads since then have touched, and leave
-    the rows they inserted, updated and deleted in ``customer_spend_changes``.
+    Later calls recompute only the customers whom the loads since then have touched, rewrite only
+    their parts, and leave the inserted, updated and deleted rows in ``customer_spend_changes``.
     """
     with warehouse.transaction() as change:
         loaded = {table.name: finished(change, table) for table in FACT_CUSTOMER.sources}
@@ -50,23 +52,28 @@ def refresh_customer_spend(warehouse: Warehouse) -> None:
         else:
             unseen = [date for name, dates in loaded.items() for date in dates[seen[name] :]]
             if unseen:
-                stored = change.read(CUSTOMER_SPEND)
-                differences = _changes_since(change, stored, min(unseen))
-                changes = change.replace(CUSTOMER_SPEND_CHANGES, differences)
-                change.replace(CUSTOMER_SPEND, apply_changes(stored, changes))
+                touched = materialize(_touched_customers(change, min(unseen)))
+                parts = parts_touched(CUSTOMER_SPEND, touched)
+                stored = change.read_parts(CUSTOMER_SPEND, parts)
+                changes = change.replace(CUSTOMER_SPEND_CHANGES, _changes(change, stored, touched))
+                change.replace_parts(CUSTOMER_SPEND, parts, apply_changes(stored, changes))
         change.properties[CUSTOMER_SPEND.name] = {name: len(dates) for name, dates in loaded.items()}
 
 
+def invalidate_customer_spend(change: Transaction) -> None:
+    """Have the next refresh rebuild the mart, because the vault changed in another way than by a load."""
+    change.properties[CUSTOMER_SPEND.name] = None
+
+
 def apply_changes(mart: DataFrame, changes: DataFrame) -> DataFrame:
     """Merge inserts, updates and deletes into a copy of the mart; doing it twice is harmless."""
     return upsert(mart, changes, _KEY, deleted="change_type = 'delete'")
 
 
-def _changes_since(vault: Snapshot, stored: DataFrame, since: datetime) -> DataFrame:
-    touched = materialize(_touched_customers(vault, since))
-    their_sales = lookup(vault.read(LINK_TRANSACTION), touched, ["hk_customer"], "left_semi")
+def _changes(vault: Snapshot, stored: DataFrame, touched: DataFrame) -> DataFrame:
+    their_sales = lookup(current_sales(vault), touched, ["hk_customer"], "left_semi")
     old = stored.join(touched, "hk_customer", "left_semi")
-    new = FACT_CUSTOMER.read(vault, link_transaction=their_sales)
+    new = FACT_CUSTOMER.read(vault, their_sales)
 
     whole_row = f"struct({', '.join(CUSTOMER_SPEND.columns)})"
     paired = lookup(

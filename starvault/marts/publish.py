@@ -1,12 +1,14 @@
 """Making the marts and the stored tables readable by name in SQL.
 
 Views live in the session's catalog, so with a shared metastore every SQL client sees them.
-Each one names the exact folders of one snapshot: it never shows half a load, and it moves on
-to a later snapshot only when it is published again.
+Each one names the exact folders of one snapshot, so it never shows half a load. The mart views
+move on with every :func:`vault_transaction`. A warehouse's databases carry its own prefix.
 """
 
+import logging
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from functools import partial
 from hashlib import sha256
 
@@ -16,21 +18,76 @@ from starvault.marts.views import MARTS
 from starvault.operators.joins import stack
 from starvault.schemas import VAULT_TABLES, Table
 from starvault.session import run_together
-from starvault.sources.warehouse import Snapshot, Warehouse, sandbox
+from starvault.sources.warehouse import Snapshot, Transaction, Warehouse, sandbox
+from starvault.vault.current import SALE_BRIDGE, has_fresh_bridge, refresh_bridge
+
+log = logging.getLogger(__name__)
+
+_JOINED_SALES = """(
+    SELECT * FROM {link_transaction_sat_detail} JOIN {link_transaction} USING (hk_transaction)
+    WHERE is_actived
+)"""
+
+
+@contextmanager
+def vault_transaction(warehouse: Warehouse) -> Iterator[Transaction]:
+    """A transaction for jobs that may change the vault: its sale bridge and its mart views follow.
+
+    Views that a crash left behind the last commit catch up as well, even if nothing changes now.
+    """
+    with warehouse.transaction() as change:
+        yield change
+        if change.has(SALE_BRIDGE):
+            refresh_bridge(change)
+    owner, shown = _published(warehouse)
+    if owner == warehouse.root and shown != _state_id(warehouse.snapshot()):
+        publish_marts(warehouse)
+
+
+def mart_database(warehouse: Warehouse) -> str:
+    return f"{warehouse.prefix}mart"
+
+
+def publish_marts(warehouse: Warehouse) -> None:
+    """Create or replace the nine mart views in the warehouse's :func:`mart_database`."""
+    vault, database = warehouse.snapshot(), mart_database(warehouse)
+    owner, shown = _published(warehouse)
+    if (owner, shown) == (warehouse.root, _state_id(vault)):
+        if _table_names(vault.spark, database) >= {mart.name for mart in MARTS}:
+            return
+    elif owner not in ("", warehouse.root):
+        log.warning("%s showed %s until now; give each warehouse a prefix of its own", database, owner)
+    sources = _register(warehouse, vault, _mart_sources(vault), f"{database}_sources")
+    sales = sources.get(SALE_BRIDGE.name) or _JOINED_SALES.format(**sources)
+    _replace_views(
+        warehouse, database, {mart.name: mart.sql.format(**sources, sales=sales) for mart in MARTS}
+    )
+    _unregister_others(vault, _mart_sources(vault), f"{database}_sources")
+    comment = _literal(f"{warehouse.root} {_state_id(vault)}")
+    vault.spark.sql(f"COMMENT ON DATABASE {database} IS {comment}")
+
+
+def _mart_sources(vault: Snapshot) -> list[Table]:
+    return [*VAULT_TABLES, SALE_BRIDGE] if has_fresh_bridge(vault) else [*VAULT_TABLES]
+
+
+def _state_id(vault: Snapshot) -> str:
+    return sha256(
+        repr([vault.folders.get(table.name) for table in _mart_sources(vault)]).encode()
+    ).hexdigest()
 
 
-def publish_marts(warehouse: Warehouse, prefix: str = "") -> None:
-    """Create or replace the nine mart views in the database ``<prefix>mart``."""
-    vault = warehouse.snapshot()
-    sources = _register(warehouse, vault, VAULT_TABLES, f"{prefix}mart_sources")
-    definitions = {mart.name: mart.sql.format(**sources) for mart in MARTS}
-    _replace_views(warehouse, f"{prefix}mart", definitions)
-    _unregister_others(vault, VAULT_TABLES, f"{prefix}mart_sources")
+def _published(warehouse: Warehouse) -> tuple[str, str]:
+    """The root and the state that the views under this warehouse's names show, by its database's comment."""
+    catalog, database = warehouse.spark.catalog, mart_database(warehouse)
+    comment = catalog.databaseExists(database) and catalog.getDatabase(database).description
+    owner, _, state = (comment or "").rpartition(" ")
+    return owner, state
 
 
-def publish_tables(warehouse: Warehouse, tables: Sequence[Table], prefix: str = "") -> None:
-    """Create or replace a view ``<prefix><layer>.<name>`` for those of ``tables`` that exist."""
-    state = warehouse.snapshot()
+def publish_tables(warehouse: Warehouse, tables: Sequence[Table]) -> None:
+    """Create or replace a view ``<prefix><layer>.<name>`` on each stored table as it is now."""
+    state, prefix = warehouse.snapshot(), warehouse.prefix
     stored = [table for table in tables if state.has(table)]
     sources = _register(warehouse, state, stored, f"{prefix}table_sources")
     for layer in sorted({table.layer for table in stored}):
@@ -39,10 +96,11 @@ def publish_tables(warehouse: Warehouse, tables: Sequence[Table], prefix: str =
     _unregister_others(state, stored, f"{prefix}table_sources")
 
 
-def control_totals(spark: SparkSession, prefix: str = "") -> DataFrame:
+def control_totals(warehouse: Warehouse) -> DataFrame:
     """The row count and the sum of one audited column of each published mart view."""
+    database = mart_database(warehouse)
     return stack(
-        spark.table(f"{prefix}mart.{mart.name}").selectExpr(
+        warehouse.spark.table(f"{database}.{mart.name}").selectExpr(
             f"'{mart.name}' AS view_name",
             "count(*) AS row_count",
             f"CAST(sum({mart.control_column or 'NULL'}) AS decimal(38,2)) AS control_total",
@@ -112,6 +170,7 @@ def _literal(text: str) -> str:
 
 
 def mart_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the nine views over the vault in the database ``mart`` and return control totals."""
-    publish_marts(sandbox(spark, data_dir))
-    return control_totals(spark)
+    """Publish the nine views over the vault, under names of their own, and return control totals."""
+    warehouse = sandbox(spark, data_dir)
+    publish_marts(warehouse)
+    return control_totals(warehouse)

@@ -13,13 +13,18 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from starvault.functions.values import day_sql
-from starvault.schemas import VAULT_TABLES, Table
+from starvault.schemas import LINK_TRANSACTION, SAT_TRANSACTION, VAULT_TABLES, Table
 from starvault.sources.warehouse import Snapshot
+from starvault.vault.current import current_sales
 
 
 @dataclass(frozen=True)
 class Mart:
-    """A query in which ``{table}`` stands for a vault table, and the column that audits it."""
+    """A query and the column that audits it.
+
+    In the query, ``{table}`` stands for a vault table, and ``{sales}`` for the link joined to its
+    active versions, which a warehouse with a sale bridge has ready.
+    """
 
     name: str
     sql: str
@@ -27,12 +32,18 @@ class Mart:
 
     @property
     def sources(self) -> list[Table]:
+        return [*self._named, *((LINK_TRANSACTION, SAT_TRANSACTION) if "{sales}" in self.sql else ())]
+
+    @property
+    def _named(self) -> list[Table]:
         return [table for table in VAULT_TABLES if f"{{{table.name}}}" in self.sql]
 
-    def read(self, vault: Snapshot, **instead: DataFrame) -> DataFrame:
-        """The mart over a vault; keyword arguments stand in for the tables they name."""
-        tables = {table.name: vault.read(table) for table in self.sources}
-        return vault.spark.sql(self.sql, **{**tables, **instead})
+    def read(self, vault: Snapshot, sales: DataFrame | None = None) -> DataFrame:
+        """The mart over a vault, or over just some of its current ``sales``."""
+        tables = {table.name: vault.read(table) for table in self._named}
+        if "{sales}" in self.sql:
+            tables["sales"] = current_sales(vault) if sales is None else sales
+        return vault.spark.sql(self.sql, **tables)
 
 
 _SALE_DAY = day_sql("transaction_date").replace("{", "{{").replace("}", "}}")
@@ -60,8 +71,7 @@ FACT_TRANSACTION = Mart(
     """
     SELECT transaction_id, hk_transaction, hk_customer, hk_product, hk_store,
            transaction_date, total_amount, cost, profit
-    FROM {link_transaction_sat_detail} JOIN {link_transaction} USING (hk_transaction)
-    WHERE is_actived
+    FROM {sales}
     """,
     "total_amount",
 )

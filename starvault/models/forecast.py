@@ -1,6 +1,6 @@
 """Daily revenue forecasts per store, from a linear trend and a level for each weekday."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starvault.functions.values import total
@@ -12,13 +12,15 @@ HORIZON_DAYS = 14
 MIN_HISTORY_DAYS = 28
 
 
-def revenue_forecast(sales: DataFrame, horizon_days: int = HORIZON_DAYS) -> DataFrame:
+def revenue_forecast(
+    sales: DataFrame, horizon_days: int = HORIZON_DAYS, cut_off: Column | None = None
+) -> DataFrame:
     """The least squares forecast of each store with four weeks of history, for the coming days.
 
-    A store's series runs from its first sale to the last day of all sales, days without sales
-    counting 0. It is never built: the fit needs only each weekday's revenue and the sum of day
-    times revenue, and a weekday's days are evenly spaced, so their mean and spread have closed
-    forms. With one level per weekday, the trend is the pooled slope within weekdays.
+    A store's series runs from its first sale to the day ``cut_off``, by default the last day of all
+    sales; days without sales count 0. It is never built: the fit needs only each weekday's revenue
+    and the sum of day times revenue, and a weekday's days are evenly spaced, so their mean and spread
+    have closed forms. With one level per weekday, the trend is the pooled slope within weekdays.
     """
     by_weekday = ", ".join(f"sum(IF(pmod(day, 7) = {weekday}, amount, 0))" for weekday in range(7))
     stores = materialize(
@@ -32,9 +34,10 @@ def revenue_forecast(sales: DataFrame, horizon_days: int = HORIZON_DAYS) -> Data
             F.expr(f"array({by_weekday}) AS weekdays"),
         )
     )
-    # Time is counted from today, the last day of all sales.
+    # Time is counted from today, the series' last day.
+    today = stores.agg(F.max("last_day")).scalar() if cut_off is None else F.unix_date(cut_off)
     weekdays = (
-        stores.withColumn("today", stores.agg(F.max("last_day")).scalar())
+        stores.withColumn("today", today)
         .selectExpr("*", "today - first_day + 1 AS history_days")
         .where(f"history_days >= {MIN_HISTORY_DAYS}")
         .selectExpr("*", "posexplode(weekdays) AS (weekday, weekday_revenue)")
@@ -71,11 +74,12 @@ def backtest(sales: DataFrame, horizon_days: int = HORIZON_DAYS) -> DataFrame:
     """
     revenue = total("total_amount").alias("total_amount")
     daily = materialize(sales.groupBy("hk_store", "sale_day").agg(revenue))
-    past = daily.where(F.datediff(daily.agg(F.max("sale_day")).scalar(), "sale_day") >= horizon_days)
+    cut_off = F.date_sub(daily.agg(F.max("sale_day")).scalar(), horizon_days)
+    past = daily.where(F.col("sale_day") <= cut_off)
     actual = daily.selectExpr("hk_store", "sale_day AS forecast_day", "double(total_amount) AS actual")
     past_revenue = past.groupBy("hk_store").agg(F.expr("double(sum(total_amount)) AS past_revenue"))
     return (
-        revenue_forecast(past, horizon_days)
+        revenue_forecast(past, horizon_days, cut_off)
         .join(actual, ["hk_store", "forecast_day"], "left")
         .fillna({"actual": 0})
         .join(past_revenue, "hk_store")

@@ -5,7 +5,12 @@ from pyspark.sql import functions as F
 
 
 def first_seen(incoming: DataFrame, known: DataFrame, key: str) -> DataFrame:
-    """One row of ``incoming`` for each ``key`` that ``known`` lacks.
+    """The :func:`earliest` row of ``incoming`` for each ``key`` that ``known`` lacks."""
+    return earliest(incoming, key).join(known.select(key), key, "left_anti").select(*incoming.columns)
+
+
+def earliest(incoming: DataFrame, key: str) -> DataFrame:
+    """One row for each ``key``.
 
     The row comes from the key's earliest ``load_date``; ties go to the smallest values in
     column order, nulls first, so the choice never depends on row order. Any number of batches
@@ -15,7 +20,5 @@ def first_seen(incoming: DataFrame, known: DataFrame, key: str) -> DataFrame:
     return (
         incoming.groupBy(key)
         .agg(F.min(F.struct("load_date", *others)).alias("first"))
-        .join(known.select(key), key, "left_anti")
         .select(key, "first.*")
-        .select(*incoming.columns)
     )

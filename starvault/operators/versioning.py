@@ -47,10 +47,12 @@ def merge_versions(
 
     ``versions`` has the satellite's key, details and ``hash_diff``, and the ``sent_in`` of
     :func:`collapse_batches`. It is read several times, so it should be a stored table. A null
-    ``close_on`` value closes nothing. All stored rows are returned, repeats included.
+    ``close_on`` value closes nothing, nor does a version whose optional column ``closes`` is
+    false. All stored rows are returned, repeats included.
     """
     calendar, batches = _calendar(load_dates), len(load_dates)
-    timeline = _timeline(versions, close_on, batches)
+    closing = versions.where("closes") if "closes" in versions.columns else versions
+    timeline = _timeline(closing, close_on, batches)
     active = stored.where("is_actived")
 
     def with_closers(rows: DataFrame) -> DataFrame:

@@ -1,10 +1,12 @@
 """Housekeeping for a warehouse that has seen many loads."""
 
+from collections import Counter
 from collections.abc import Sequence
 
+from starvault.marts.publish import vault_transaction
 from starvault.schemas import ENTITIES, Table
 from starvault.sources import files
-from starvault.sources.warehouse import Transaction, Warehouse
+from starvault.sources.warehouse import Transaction, Warehouse, part_of
 from starvault.vault.layout import store_satellite
 
 MAX_FOLDERS = 32
@@ -24,24 +26,29 @@ def consolidate(
     """
     folders, gathered = warehouse.snapshot().folders, []
     for table in tables:
-        if len(folders.get(table.name, [])) <= max_folders:
+        if most_per_part(folders.get(table.name, [])) <= max_folders:
             continue
-        with warehouse.transaction() as change:
+        with vault_transaction(warehouse) as change:
             sizes = {folder: files.size(change.spark, folder) for folder in change.folders[table.name]}
             small = [folder for folder, size in sizes.items() if size < small_bytes]
-            if len(small) > max_folders:
+            if most_per_part(small) > max_folders:
                 _gather(change, table, small)
                 gathered.append(table)
     return gathered
 
 
+def most_per_part(folders: Sequence[str]) -> int:
+    """Over how many of these folders the most scattered part is spread."""
+    return max(Counter(map(part_of, folders)).values(), default=0)
+
+
 def _gather(change: Transaction, table: Table, folders: Sequence[str]) -> None:
     others = [folder for folder in change.folders[table.name] if folder not in folders]
     rows = change.read_folders(table, folders).hint("rebalance")
     if any(table == entity.satellite for entity in ENTITIES):
         store_satellite(change, table, rows, others)
     else:
-        change.assign(table, [*others, change.write(table, rows)])
+        change.assign(table, [*others, *change.write(table, rows)])
 
 
 def unused_folders(warehouse: Warehouse) -> list[str]:

@@ -14,7 +14,8 @@ from starvault.vault.current import dated_sales
 
 # The next half-monthly export, a month and a quarter.
 DEADLINE_DAYS = (16, 31, 92)
-MIN_REPEATED_SHARE = 0.5
+# An export repeats the sales of the last 15 weeks.
+EXPORT_DAYS = 105
 
 
 def arrival_lags(sales: DataFrame, link: DataFrame, deadlines: Sequence[int] = DEADLINE_DAYS) -> DataFrame:
@@ -41,24 +42,26 @@ def arrival_lags(sales: DataFrame, link: DataFrame, deadlines: Sequence[int] = D
     )
 
 
-def vanished(sales: DataFrame, keyed: DataFrame, min_share: float = MIN_REPEATED_SHARE) -> DataFrame:
-    """The current sales that the newest staged batch lacks although it covers their day.
+def vanished(sales: DataFrame, keyed: DataFrame, export_days: int = EXPORT_DAYS) -> DataFrame:
+    """Every current sale that the newest staged batch lacks.
 
-    An export does not say which days it covers, and late sales blur its range. A day counts as
-    covered if the batch repeats more than ``min_share`` of that day's sales. Sales without an id
-    cannot be looked for.
+    ``day_covered`` says whether the batch should have had it: whether the sale lies within the
+    ``export_days`` up to the batch's load. ``repeated_share`` is how much of that day's sales the
+    batch does hold, 0 for a day that is missing altogether. Sales without an id cannot be looked for.
     """
-    newest = keyed.where(F.col("load_date") == keyed.agg(F.max("load_date")).scalar())
+    loaded_at = keyed.agg(F.max("load_date")).scalar()
+    newest = keyed.where(F.col("load_date") == loaded_at)
     exported = newest.select("bk_transaction").distinct().withColumn("repeated", F.lit(True))
     columns = ["transaction_id", "hk_transaction", "hk_store", "sale_day", "total_amount"]
     identified = sales.where("bk_transaction IS NOT NULL")
     checked = materialize(lookup(identified, exported, ["bk_transaction"]).select(*columns, "repeated"))
-    covered = (
+    covered = F.datediff(loaded_at, "sale_day").between(0, export_days - 1).eqNullSafe(True)
+    days = (
         checked.groupBy("sale_day")
         .agg(F.expr("count(repeated) / count(*) AS repeated_share"))
-        .where(F.col("repeated_share") > min_share)
+        .withColumn("day_covered", covered)
     )
-    return lookup(checked.where("repeated IS NULL"), covered, ["sale_day"], "inner").drop("repeated")
+    return lookup(checked.where("repeated IS NULL"), days, ["sale_day"], "inner").drop("repeated")
 
 
 def sale_reporting_lag(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,6 +71,6 @@ def sale_reporting_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vanished_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sales that the marts still count although the source has dropped them, as it does voided ones."""
+    """Sales that the marts count and the newest export lacks; on covered days the source has dropped them."""
     tables = open_tables(spark, data_dir)
     return vanished(dated_sales(tables), keyed_sales(tables))

@@ -1,7 +1,7 @@
 """What the quality reports return, in plain DuckDB SQL; the tests compare the two."""
 
 from starvault.functions.duckdb_sql import amount, cents, normalised, quantity, total
-from starvault.schemas import ENTITIES, PARENTS, SALE_COLUMNS, Entity
+from starvault.schemas import AMOUNT_COLUMNS, ENTITIES, PARENTS, SALE_COLUMNS, Entity
 from starvault.staging.duckdb_sql import SALES_WITH_KEYS, keyed
 from starvault.vault.duckdb_sql import DATED_SALES, VERSIONS
 
@@ -198,28 +198,56 @@ VANISHED_SALES = f"""
         FROM ({DATED_SALES}) sale WHERE bk_transaction IS NOT NULL
     )
     SELECT transaction_id, hk_transaction, hk_store, sale_day, total_amount,
-           avg(repeated::INTEGER) OVER (PARTITION BY sale_day) AS repeated_share
-    FROM checked QUALIFY repeated_share > 0.5 AND NOT repeated
+           avg(repeated::INTEGER) OVER (PARTITION BY sale_day) AS repeated_share,
+           ((SELECT max(load_date)::DATE FROM etl_sale_data) - sale_day BETWEEN 0 AND 104) IS TRUE
+             AS day_covered
+    FROM checked QUALIFY NOT repeated
+"""
+
+
+def _staged_again(rows: str) -> str:
+    staged = "SELECT * EXCLUDE (load_date) FROM etl_sale_data WHERE false"
+    return keyed(f"({staged} UNION ALL BY NAME {rows})")
+
+
+def _spellings(money: str) -> str:
+    return rf"unnest([regexp_replace({money}::VARCHAR, zeros, '') FOR zeros IN ['$', '0$', '\.00$']])"
+
+
+_RESPELLED = f"""
+    SELECT version.* REPLACE ({", ".join(f"{name}_text AS {name}" for name in AMOUNT_COLUMNS)})
+    FROM link_transaction_sat_detail version,
+         {", ".join(f"{_spellings(f'version.{name}')} {name}_as({name}_text)" for name in AMOUNT_COLUMNS)}
+    UNION ALL BY NAME SELECT * FROM etl_sale_data
 """
 
 
 def _hash_mismatches(entity: Entity) -> str:
     """Stage the stored rows again; their ``load_date`` carries the stored hashes through."""
-    ids = f"JOIN (SELECT {entity.key}, {entity.id_column} FROM {entity.hub.name}) USING ({entity.key})"
-    staged_again = f"""(
-        SELECT * EXCLUDE (load_date) FROM etl_sale_data WHERE false
-        UNION ALL BY NAME
-        SELECT * EXCLUDE ({entity.key}, load_date),
-               struct_pack(opened := load_date, key := {entity.key}, diff := hash_diff) AS load_date
-        FROM {entity.satellite.name} {ids if entity in PARENTS else ""} WHERE is_actived)"""
+    key, is_parent = entity.key, entity in PARENTS
+    ids = f"JOIN (SELECT {key}, {entity.id_column} FROM {entity.hub.name}) USING ({key})"
+    stored = f"""
+        SELECT * EXCLUDE ({key}, load_date),
+               struct_pack(opened := load_date, key := {key}, diff := hash_diff) AS load_date
+        FROM {entity.satellite.name} {ids if is_parent else ""} WHERE is_actived"""
+    same = (f"sent.{name} IS NOT DISTINCT FROM again.{name}" for name in entity.satellite.columns[:-4])
+    explained = f"""EXISTS (
+        SELECT 1 FROM (WITH keyed AS ({_staged_again(_RESPELLED)}) {VERSIONS[entity]}) sent
+        WHERE sent.hash_diff = again.load_date.diff AND {" AND ".join(same)})"""
     return f"""(
-        WITH keyed AS ({keyed(staged_again)})
+        WITH keyed AS (
+            SELECT * REPLACE (own.load_date.key AS {key},
+                              struct_insert(own.load_date, expected := own.{key}) AS load_date)
+            FROM ({_staged_again(stored)}) own)
         SELECT '{entity.name}' AS entity, again.load_date.opened AS load_date,
-               again.load_date.key AS stored_key, {entity.key} AS expected_key,
+               {key} AS stored_key, again.load_date.expected AS expected_key,
                again.load_date.diff AS stored_hash_diff, hash_diff AS expected_hash_diff,
-               if(stored_key = expected_key, 'new_version', 'new_key') AS effect
+               CASE WHEN stored_key = expected_key THEN 'new_version'
+                    WHEN stored_hash_diff = expected_hash_diff AND {is_parent} THEN 'key_collision'
+                    ELSE 'new_key' END AS effect
         FROM ({VERSIONS[entity]}) again
-        WHERE stored_key <> expected_key OR stored_hash_diff <> expected_hash_diff)"""
+        WHERE (stored_key <> expected_key OR stored_hash_diff <> expected_hash_diff)
+          AND NOT {"false" if is_parent else explained})"""
 
 
 HASH_MISMATCHES = _union(map(_hash_mismatches, ENTITIES))

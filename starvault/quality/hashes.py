@@ -1,48 +1,68 @@
 """Stored hashes that this library would not compute from the stored values.
 
-They come from edits by hand, or from a vault that another loader filled, which may have hashed
-``40`` where staging writes ``40.00``. A load takes such a row for a change when it is exported
-again, so this check belongs before the first load into an adopted vault.
+They come from edits by hand, or from a vault that another loader filled by other rules. A load
+takes such a row for a change when it is exported again, so this check belongs before the first
+load into an adopted vault.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starvault.operators.joins import lookup, stack
-from starvault.schemas import AMOUNT_COLUMNS, ENTITIES, PARENTS, Entity
+from starvault.schemas import AMOUNT_COLUMNS, ENTITIES, PARENTS, STAGED_SALES, TRANSACTION, Entity
+from starvault.sources.scratch import materialize
 from starvault.sources.warehouse import Snapshot, open_tables
-from starvault.vault.versions import versions_of
+from starvault.staging.keys import keys_of
+from starvault.vault.versions import source_columns, under_given_key, versions_of
 
 
 def hash_mismatches(vault: Snapshot, entity: Entity) -> DataFrame:
     """The active satellite rows whose hash key or ``hash_diff`` is not that of their own values.
 
     ``effect`` is what the same values would cause in a load: a ``new_key`` or only a
-    ``new_version``. A parent's id lies in its hub, so rows without a hub row are not checked, and
-    of two (id, name) pairs that collide in one key, the one whose id the hub lacks is reported.
+    ``new_version``. A ``key_collision`` causes nothing: the row is intact, but the hub holds its
+    key under the id of another (id, name) pair. ``expected_hash_diff`` is that under the stored key.
+    A parent's id lies in its hub, so rows without a hub row are not checked.
     """
-    rows = vault.read(entity.satellite).where("is_actived")
+    rows = vault.read(entity.satellite).where("is_actived").withColumnRenamed("hash_diff", "stored_hash_diff")
     if entity in PARENTS:
         ids = vault.read(entity.hub).select(entity.key, entity.id_column)
         rows = lookup(rows, ids, [entity.key], "inner")
     else:
         rows = rows.withColumns({name: F.col(name).cast("string") for name in AMOUNT_COLUMNS})
-    stored = rows.withColumnsRenamed({entity.key: "stored_key", "hash_diff": "stored_hash_diff"})
-    return (
-        versions_of(entity, stored)
-        .selectExpr(
-            f"'{entity.name}' AS entity",
-            "load_date",
-            "stored_key",
-            f"{entity.key} AS expected_key",
-            "stored_hash_diff",
-            "hash_diff AS expected_hash_diff",
-            f"IF(stored_key = {entity.key}, 'new_version', 'new_key') AS effect",
-        )
-        .where("stored_key <> expected_key OR stored_hash_diff <> expected_hash_diff")
+    rehashed = under_given_key(entity, rows.withColumn("expected_key", keys_of(entity)[entity.key]))
+    suspects = rehashed.where(f"{entity.key} <> expected_key OR stored_hash_diff <> hash_diff")
+    if entity not in PARENTS:
+        suspects = _in_no_spelling(materialize(suspects), vault.read_or_empty(STAGED_SALES))
+    return suspects.selectExpr(
+        f"'{entity.name}' AS entity",
+        "load_date",
+        f"{entity.key} AS stored_key",
+        "expected_key",
+        "stored_hash_diff",
+        "hash_diff AS expected_hash_diff",
+        f"""CASE WHEN {entity.key} = expected_key THEN 'new_version'
+                 WHEN stored_hash_diff = hash_diff AND {entity in PARENTS} THEN 'key_collision'
+                 ELSE 'new_key' END AS effect""",
     )
 
 
+def _in_no_spelling(suspects: DataFrame, staged: DataFrame) -> DataFrame:
+    """Loads hash an amount as it was staged, but store only its number.
+
+    So a transaction is cleared if ``40``, ``40.0`` or ``40.00``, or a staged row, gives its hashes.
+    """
+    columns = source_columns(TRANSACTION)
+    respelled = suspects.select(columns)
+    for name in AMOUNT_COLUMNS:
+        texts = (F.regexp_replace(F.col(name).cast("string"), zeros, "") for zeros in ("$", "0$", r"\.00$"))
+        respelled = respelled.withColumn(name, F.explode(F.array_distinct(F.array(*texts))))
+    same_ids = lookup(staged, suspects.select("transaction_id"), ["transaction_id"], "left_semi")
+    possible = versions_of(TRANSACTION, stack([respelled, same_ids.select(columns)]))
+    version = [TRANSACTION.key, *columns, "stored_hash_diff"]
+    return lookup(suspects, possible.withColumnRenamed("hash_diff", "stored_hash_diff"), version, "left_anti")
+
+
 def vault_hash_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active vault rows that would look changed if an export repeated them unchanged."""
     vault = open_tables(spark, data_dir)

@@ -10,13 +10,15 @@ class Table:
     """A table of one warehouse layer. Each field is written as ``"name type"``.
 
     ``name`` is unique among all layers. In SQL the table is ``<layer>.<name>``, or
-    ``<layer>.<sql_name>`` if that is given.
+    ``<layer>.<sql_name>`` if that is given. A table with a ``part``, a SQL expression of few
+    values, is stored in a folder per value, so that jobs can read and replace single parts.
     """
 
     layer: str
     name: str
     fields: tuple[str, ...]
     sql_name: str | None = None
+    part: str | None = None
 
     @property
     def schema(self) -> str:
@@ -68,6 +70,11 @@ _LOAD_DATE = "load_date timestamp_ntz"
 _LINE_ORIGIN = ("file_name string", "line_no bigint", _LOAD_DATE)
 
 EXPORT_LINES = Table("landing", "export_lines", (*_LINE_ORIGIN, "line_text string"))
+CORRECTED_LINES = Table(
+    "landing",
+    "corrected_lines",
+    ("file_name string", "line_no bigint", "corrected_at timestamp_ntz", "line_text string"),
+)
 STAGED_SALES = Table("stg", "etl_sale_data", (*_LINE_ORIGIN, *SALE_FIELDS))
 KEYED_SALES = Table(
     "stg0",
@@ -109,6 +116,21 @@ REJECTED_LINES = Table(
 UNREADABLE_AMOUNTS = Table(
     "quarantine", "unreadable_amounts", ("hk_transaction string", _LOAD_DATE, *SALE_FIELDS)
 )
+UNREADABLE_DATES = Table("quarantine", "unreadable_dates", UNREADABLE_AMOUNTS.fields)
+OVERTAKEN_ROWS = Table("quarantine", "overtaken_rows", KEYED_SALES.fields)
+# Which keys each run has sent. The vault cannot tell, as it ignores what comes again unchanged.
+SENT_KEYS = Table(
+    "state",
+    "sent_keys",
+    (
+        "hk_customer string",
+        "hk_product string",
+        "hk_store string",
+        "transaction_id string",
+        _LOAD_DATE,
+        "replayed_at timestamp_ntz",
+    ),
+)
 
 
 def _hub(entity: str) -> Table:

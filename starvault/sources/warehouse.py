@@ -8,13 +8,14 @@ always sees a complete state and a failed job leaves nothing behind but unlisted
 
 import json
 import threading
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starvault.schemas import Table
 from starvault.sources import files
@@ -23,6 +24,7 @@ from starvault.sources.scratch import new_folder
 _COMMIT_LOCK = threading.Lock()
 # Manifests name the warehouse's own folders relative to its root, so that it can be copied or moved.
 _OWN_ROOT = "."
+_CATALOG_PREFIX = "catalog_prefix"
 
 
 class MissingTable(LookupError):
@@ -60,6 +62,14 @@ class Snapshot:
             return self.spark.read.schema(table.schema).parquet(*folders)
         return self.spark.sql(table.no_rows_sql)
 
+    def read_or_empty(self, table: Table) -> DataFrame:
+        return self.read_folders(table, self.folders.get(table.name, []))
+
+    def read_parts(self, table: Table, parts: Collection[str]) -> DataFrame:
+        """Read some parts of a table, and whatever of it is not divided into parts yet."""
+        folders = self.folders[table.name]
+        return self.read_folders(table, [folder for folder in folders if part_of(folder) in (None, *parts)])
+
 
 class Transaction(Snapshot):
     """A snapshot under change. It reads its own writes; nobody else sees them before the commit."""
@@ -74,12 +84,17 @@ class Transaction(Snapshot):
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the table's whole content and return them as stored."""
-        self.assign(table, [self.write(table, rows)])
+        self.assign(table, self.write(table, rows))
         return self.read(table)
 
+    def replace_parts(self, table: Table, parts: Collection[str], rows: DataFrame) -> None:
+        """Put ``rows`` in the place of what :meth:`read_parts` gives; other parts keep their files."""
+        others = [folder for folder in self.folders[table.name] if part_of(folder) not in (None, *parts)]
+        self.assign(table, [*others, *self.write(table, rows)])
+
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add ``rows`` to the table and return just them, as stored."""
-        folders = [self.write(table, rows)]
+        folders = self.write(table, rows)
         self.attach(table, folders)
         return self.read_folders(table, folders)
 
@@ -94,11 +109,13 @@ class Transaction(Snapshot):
     def new_folder(self, table: Table) -> str:
         return f"{self._root}/{table.layer}/{table.name}/{uuid4().hex}"
 
-    def write(self, table: Table, rows: DataFrame) -> str:
-        """Write rows to a new folder that belongs to no table yet."""
+    def write(self, table: Table, rows: DataFrame) -> list[str]:
+        """Write rows to new folders that belong to no table yet."""
+        if table.part:
+            return self.write_parts(table, table.conform(rows), F.expr(table.part))
         folder = self.new_folder(table)
         table.conform(rows).write.parquet(folder)
-        return folder
+        return [folder]
 
     def write_parts(self, table: Table, rows: DataFrame, part: Column) -> list[str]:
         """Write rows in one pass to a folder per value of ``part``; empty parts are left out."""
@@ -113,6 +130,11 @@ def part_of(folder: str) -> str | None:
     return name.removeprefix("part=") if name.startswith("part=") else None
 
 
+def parts_touched(table: Table, rows: DataFrame) -> list[str]:
+    """The parts of ``table`` to which ``rows`` belong."""
+    return [part for (part,) in rows.selectExpr(table.part).distinct().collect()]
+
+
 class Warehouse:
     """The tables stored under one root folder, which is created by the first commit."""
 
@@ -132,6 +154,15 @@ class Warehouse:
     def read(self, table: Table) -> DataFrame:
         return self.snapshot().read(table)
 
+    @property
+    def prefix(self) -> str:
+        """What the names of this warehouse's SQL databases start with. The setting is stored with it."""
+        return self.snapshot().properties.get(_CATALOG_PREFIX, "")
+
+    def use_prefix(self, prefix: str) -> None:
+        with self.transaction() as change:
+            change.properties[_CATALOG_PREFIX] = prefix
+
     def written_folders(self) -> list[str]:
         """Every folder that a transaction has written here, each part on its own, in use or not."""
         writes = f"{self.root}/*/*/{'[0-9a-f]' * 32}"
@@ -148,14 +179,6 @@ class Warehouse:
         if (change.folders, change.properties) != (base.folders, base.properties):
             self._commit(base, change)
 
-    def adopt(self, tables: Snapshot) -> None:
-        """Start an empty warehouse from existing tables, which are neither copied nor modified."""
-        with self.transaction() as change:
-            if change.version:
-                raise ValueError(f"{self.root} already holds a warehouse")
-            change.folders.update(tables.folders)
-            change.properties.update(tables.properties)
-
     def _commit(self, base: Snapshot, change: Snapshot) -> None:
         with _COMMIT_LOCK:
             latest = self.snapshot()
@@ -204,9 +227,12 @@ def open_tables(spark: SparkSession, location: str) -> Snapshot:
 def sandbox(spark: SparkSession, location: str | None = None) -> Warehouse:
     """A new warehouse in the shared folder, starting from the tables at ``location`` if given.
 
-    Jobs that write can run here on real data without changing it.
+    Jobs that write can run here on real data without changing it: the tables are neither copied
+    nor modified, and views are published under a prefix of the sandbox's own.
     """
     warehouse = Warehouse(spark, new_folder(spark, "warehouse"))
-    if location is not None:
-        warehouse.adopt(open_tables(spark, location))
+    start = Snapshot(spark) if location is None else open_tables(spark, location)
+    with warehouse.transaction() as change:
+        change.folders.update(start.folders)
+        change.properties.update({**start.properties, _CATALOG_PREFIX: f"trial_{uuid4().hex[:12]}_"})
     return warehouse

@@ -46,5 +46,11 @@ def mark_finished(change: Transaction, table: Table, load_dates: Sequence[dateti
     change.properties[_ledger(table)] = [load_date.isoformat() for load_date in done]
 
 
+def forget_batches(change: Transaction, table: Table, after: datetime) -> None:
+    """Let the batches later than ``after`` count as not applied, so that they can be loaded anew."""
+    if done := finished(change, table):
+        change.properties[_ledger(table)] = [date.isoformat() for date in done if date <= after]
+
+
 def _ledger(table: Table) -> str:
     return f"batches:{table.name}"

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starvault.functions.values import instant_sql
@@ -17,8 +17,7 @@ def vault_rows(vault: Snapshot) -> DataFrame:
     and for satellites also ``hash_diff``, ``is_actived`` and ``end_date``."""
 
     def rows_of(table, key, *more):
-        stored = vault.read_folders(table, vault.folders.get(table.name, []))
-        return stored.selectExpr(
+        return vault.read_or_empty(table).selectExpr(
             f"'{table.name}' AS table_name", f"{key} AS hash_key", "load_date", *more
         )
 
@@ -27,13 +26,26 @@ def vault_rows(vault: Snapshot) -> DataFrame:
     return stack(hubs + [rows_of(entity.satellite, entity.key, *period) for entity in ENTITIES])
 
 
+def changed_rows(before: Snapshot, after: Snapshot) -> DataFrame:
+    """The :func:`vault_rows` that were inserted or changed between two snapshots, as they are now."""
+    return vault_rows(_without(after, before)).exceptAll(vault_rows(_without(before, after)))
+
+
+def _without(state: Snapshot, other: Snapshot) -> Snapshot:
+    """The folders of ``state`` that ``other`` lacks. Those that both have hold the same rows."""
+    shared = set().union(*other.folders.values())
+    own = {name: [path for path in paths if path not in shared] for name, paths in state.folders.items()}
+    return Snapshot(state.spark, own)
+
+
 def load_log(before: Snapshot, after: Snapshot, load_dates: Sequence[datetime]) -> DataFrame:
     """Per table and batch loaded between two snapshots: rows inserted and closed, and the
     table's total and active rows afterwards."""
     calendar = f"CAST(array({', '.join(map(instant_sql, load_dates))}) AS array<timestamp_ntz>)"
-    every_batch = _table_names(after.spark).selectExpr("*", f"explode({calendar}) AS load_date")
+    sizes = _table_sizes(before)
+    every_batch = sizes.selectExpr("table_name", f"explode({calendar}) AS load_date")
     per_instant = (
-        stack([_events(before, after), every_batch])
+        stack([_events(before, after), sizes, every_batch])
         .groupBy("table_name", "load_date")
         .agg(*_sums("inserted_rows", "closed_rows", "stored_rows", "stored_active"))
     )
@@ -55,7 +67,7 @@ def churn(before: Snapshot, after: Snapshot, load_date: datetime) -> DataFrame:
     distinct keys among them, and the table's total rows afterwards."""
     changed_key = F.expr(f"IF(load_date = {instant_sql(load_date)}, hash_key, NULL) AS changed_key")
     per_key = (
-        stack([_events(before, after), _table_names(after.spark)])
+        stack([_events(before, after), _table_sizes(before)])
         .groupBy("table_name", changed_key)
         .agg(*_sums("inserted_rows", "closed_rows", "stored_rows"))
     )
@@ -69,13 +81,11 @@ def churn(before: Snapshot, after: Snapshot, load_date: datetime) -> DataFrame:
 def _events(before: Snapshot, after: Snapshot) -> DataFrame:
     """Each row's opening and closing, counted +1 in ``after`` and -1 in ``before``.
 
-    Summed per instant, rows that the loads did not touch cancel out, without joining the two
-    states and even if they happen to carry a batch's load time. ``stored_rows`` and
-    ``stored_active`` add up to the size of ``before``.
+    Only folders that the two states do not share are read. Summed per instant, rows that were
+    merely rewritten cancel out, without a join and even if they carry a batch's load time.
     """
-    signed = stack(
-        vault_rows(state).withColumn("sign", F.lit(sign)) for state, sign in ((before, -1), (after, 1))
-    )
+    sides = {-1: _without(before, after), 1: _without(after, before)}
+    signed = stack(vault_rows(state).withColumn("sign", F.lit(sign)) for sign, state in sides.items())
     return (
         signed.selectExpr("*", "explode(array(false, true)) AS closing")
         .where("NOT closing OR is_actived IS FALSE")
@@ -85,16 +95,21 @@ def _events(before: Snapshot, after: Snapshot) -> DataFrame:
             "IF(closing, end_date, load_date) AS load_date",
             "IF(closing, 0, sign) AS inserted_rows",
             "IF(closing, sign, 0) AS closed_rows",
-            "int(sign < 0 AND NOT closing) AS stored_rows",
-            "int(sign < 0 AND is_actived IS NOT FALSE) AS stored_active",
         )
     )
 
 
-def _table_names(spark: SparkSession) -> DataFrame:
-    """One row per vault table, so that empty and unchanged tables are reported too."""
-    names = F.lit([table.name for table in VAULT_TABLES])
-    return spark.range(1, numPartitions=1).select(F.explode(names).alias("table_name"))
+def _table_sizes(vault: Snapshot) -> DataFrame:
+    """Eight literal rows with each table's ``stored_rows`` and ``stored_active``.
+
+    Counting them reads no column of a hub or the link, and one bit per satellite row.
+    """
+    counted = vault_rows(vault).groupBy("table_name").agg(
+        F.count("*"), F.expr("count_if(is_actived IS NOT FALSE)")
+    )
+    sizes = {table.name: (0, 0) for table in VAULT_TABLES} | {row[0]: row[1:] for row in counted.collect()}
+    values = ", ".join(f"('{name}', {rows}L, {active}L)" for name, (rows, active) in sizes.items())
+    return vault.spark.sql(f"VALUES {values} AS sizes(table_name, stored_rows, stored_active)")
 
 
 def _sums(*columns: str):

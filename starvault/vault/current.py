@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from starvault.functions.values import day
 from starvault.schemas import LINK_TRANSACTION, SAT_PRODUCT, SAT_TRANSACTION, Table
-from starvault.sources.warehouse import Snapshot, Warehouse, sandbox
+from starvault.sources.warehouse import Snapshot, Transaction, Warehouse, part_of, sandbox
+from starvault.vault.layout import CLOSED, active_part
 
 SALE_BRIDGE = Table(
     "vault",
@@ -29,6 +30,8 @@ SALE_BRIDGE = Table(
     ),
 )
 
+_ALL_LINKED = "bridge_sale:all_linked"
+
 
 def current_sales(vault: Snapshot) -> DataFrame:
     """Every active version of a transaction, repeats included, with its three parent keys.
@@ -36,31 +39,55 @@ def current_sales(vault: Snapshot) -> DataFrame:
     ``sale_day`` and ``sale_month`` are null if the date is unreadable. ``loaded_at`` is when the
     link first saw the transaction. The rows come from the bridge table if that is up to date.
     """
-    if _has_fresh_bridge(vault):
+    if has_fresh_bridge(vault):
         return vault.read(SALE_BRIDGE)
-    measures = vault.read(SAT_TRANSACTION).where("is_actived").withColumn("sale_day", day("transaction_date"))
+    return SALE_BRIDGE.conform(_linked(vault, vault.read(SAT_TRANSACTION).where("is_actived")))
+
+
+def _linked(vault: Snapshot, versions: DataFrame) -> DataFrame:
     link = vault.read(LINK_TRANSACTION).withColumnRenamed("load_date", "loaded_at")
-    sales = measures.join(link, "hk_transaction").withColumn("sale_month", F.trunc("sale_day", "MM"))
-    return SALE_BRIDGE.conform(sales)
+    sales = versions.withColumn("sale_day", day("transaction_date")).join(link, "hk_transaction")
+    return sales.withColumn("sale_month", F.trunc("sale_day", "MM"))
 
 
 def store_sale_bridge(warehouse: Warehouse) -> None:
-    """Store the current sales as the table ``bridge_sale``, unless it is up to date.
+    """Store the current sales as the table ``bridge_sale``, which every later load keeps up to date.
 
-    Joining the link to its satellite is the largest shuffle of most reports. After this job
-    they all skip it, until the next load changes one of the two tables.
+    Joining the link to its satellite is the largest shuffle of the fact marts and of most
+    reports. With the bridge they all skip it.
     """
     with warehouse.transaction() as change:
-        if not _has_fresh_bridge(change):
-            change.replace(SALE_BRIDGE, current_sales(change))
-            change.properties[SALE_BRIDGE.name] = _bridged_folders(change)
+        refresh_bridge(change)
+
+
+def refresh_bridge(change: Transaction) -> None:
+    """Join anew those quarters of the satellite that changed since the bridge was built.
+
+    All of them are joined if the link was rewritten, or if some versions lacked their link row.
+    """
+    if has_fresh_bridge(change):
+        return
+    link, satellite = _bridged_folders(change)
+    built = change.properties.get(SALE_BRIDGE.name)
+    intact = set()
+    if built and set(built[0]) <= set(link) and change.properties.get(_ALL_LINKED):
+        changed = set(map(part_of, set(built[1]) ^ set(satellite)))
+        intact = set() if None in changed else set(map(part_of, satellite)) - changed - {None}
+    stale = [folder for folder in satellite if part_of(folder) not in (CLOSED, *intact)]
+    versions = change.read_folders(SAT_TRANSACTION, stale).where("is_actived")
+    sales = _linked(change, versions).select(*SALE_BRIDGE.columns, "load_date")
+    written = change.write_parts(SALE_BRIDGE, sales, active_part(SAT_TRANSACTION))
+    kept = [folder for folder in change.folders.get(SALE_BRIDGE.name, []) if part_of(folder) in intact]
+    change.assign(SALE_BRIDGE, [*kept, *written])
+    change.properties[SALE_BRIDGE.name] = [link, satellite]
+    change.properties[_ALL_LINKED] = change.read_folders(SALE_BRIDGE, written).count() == versions.count()
 
 
 def _bridged_folders(vault: Snapshot) -> list[list[str] | None]:
     return [vault.folders.get(table.name) for table in (LINK_TRANSACTION, SAT_TRANSACTION)]
 
 
-def _has_fresh_bridge(vault: Snapshot) -> bool:
+def has_fresh_bridge(vault: Snapshot) -> bool:
     """Folders are never modified, so the same folders hold the same rows."""
     return vault.properties.get(SALE_BRIDGE.name) == _bridged_folders(vault)
 

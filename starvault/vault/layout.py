@@ -15,14 +15,14 @@ from starvault.operators.joins import lookup
 from starvault.schemas import SAT_TRANSACTION, Entity, Table
 from starvault.sources.warehouse import Snapshot, Transaction, part_of
 
-_CLOSED = "closed"
+CLOSED = "closed"
 
 
 def store_satellite(
     change: Transaction, satellite: Table, rows: DataFrame, settled: Sequence[str] = ()
 ) -> None:
     """Let the satellite consist of ``rows`` and its untouched ``settled`` folders."""
-    part = F.when(F.col("is_actived"), _active_part(satellite)).otherwise(_CLOSED)
+    part = F.when(F.col("is_actived"), active_part(satellite)).otherwise(CLOSED)
     written = change.write_parts(satellite, satellite.conform(rows), part)
     change.assign(satellite, [*settled, *written])
 
@@ -33,19 +33,20 @@ def settled_folders(vault: Snapshot, entity: Entity, versions: DataFrame) -> lis
     Folders adopted from elsewhere are never settled, so that the first load partitions them.
     """
     satellite = entity.satellite
-    closed = [folder for folder in vault.folders[satellite.name] if part_of(folder) == _CLOSED]
-    active = [folder for folder in vault.folders[satellite.name] if part_of(folder) not in (_CLOSED, None)]
+    closed = [folder for folder in vault.folders[satellite.name] if part_of(folder) == CLOSED]
+    active = [folder for folder in vault.folders[satellite.name] if part_of(folder) not in (CLOSED, None)]
     if len(active) < 2:
         return closed
 
     stored = _with_mentions(vault.read_folders(satellite, active), entity)
     sent = _with_mentions(versions, entity).select("mention").distinct()
-    parts = lookup(stored, sent, ["mention"], "left_semi").select(_active_part(satellite)).distinct()
+    parts = lookup(stored, sent, ["mention"], "left_semi").select(active_part(satellite)).distinct()
     touched = {part for (part,) in parts.collect()}
     return closed + [folder for folder in active if part_of(folder) not in touched]
 
 
-def _active_part(satellite: Table) -> Column:
+def active_part(satellite: Table) -> Column:
+    """The part in which an active row of the satellite is stored."""
     if satellite == SAT_TRANSACTION:
         return F.expr("'active-' || year(load_date) || 'Q' || quarter(load_date)")
     return F.lit("active")

@@ -12,6 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starvault.marts.publish import vault_transaction
 from starvault.operators.first_seen import first_seen
 from starvault.operators.versioning import MAX_BATCHES, collapse_batches, merge_versions
 from starvault.schemas import (
@@ -26,6 +27,7 @@ from starvault.schemas import (
     SAT_STORE,
     SAT_TRANSACTION,
     UNREADABLE_AMOUNTS,
+    UNREADABLE_DATES,
     VAULT_TABLES,
     Entity,
     Table,
@@ -33,14 +35,20 @@ from starvault.schemas import (
 from starvault.session import run_together
 from starvault.sources.scratch import materialize
 from starvault.sources.warehouse import Snapshot, Transaction, Warehouse, sandbox
-from starvault.staging.batches import batch_dates, mark_finished, only_batches, unfinished
+from starvault.staging.batches import batch_dates, finished, mark_finished, only_batches, unfinished
 from starvault.staging.keys import KEY_COLUMNS, keyed_sales, keys_of
 from starvault.vault.layout import settled_folders, store_satellite
-from starvault.vault.versions import source_columns, versions_of, with_unreadable_amounts
+from starvault.vault.versions import (
+    source_columns,
+    versions_of,
+    with_unreadable_amounts,
+    with_unreadable_dates,
+)
 
 log = logging.getLogger(__name__)
 
 _ENTITY_OF = {table: entity for entity in ENTITIES for table in (entity.hub, entity.satellite)}
+_REPORTS = {UNREADABLE_AMOUNTS: with_unreadable_amounts, UNREADABLE_DATES: with_unreadable_dates}
 
 
 def load_vault(
@@ -56,12 +64,12 @@ def load_vault(
     ``load_dates`` restricts the load to those batches.
     """
     offered = batch_dates(keyed) if load_dates is None else load_dates
-    with warehouse.transaction() as change:
+    with vault_transaction(warehouse) as change:
         change.create_if_absent(*tables)
 
     pending = pending_batches(warehouse.snapshot(), offered, tables)
     for dates in in_passes(pending):
-        with warehouse.transaction() as change:
+        with vault_transaction(warehouse) as change:
             merge_batches(change, keyed, dates, tables)
     log.info("loaded %d of %d batches; the others were finished before", len(pending), len(offered))
     return pending
@@ -74,6 +82,11 @@ def pending_batches(
     return sorted({date for table in tables for date in unfinished(state, table, load_dates)})
 
 
+def newest_batch(state: Snapshot) -> datetime:
+    """The latest batch that any vault table has finished; the earliest possible time if there is none."""
+    return max((date for table in VAULT_TABLES for date in finished(state, table)), default=datetime.min)
+
+
 def in_passes(load_dates: Sequence[datetime]) -> list[Sequence[datetime]]:
     """Consecutive groups of as many batches as one :func:`merge_batches` can take."""
     return [load_dates[start : start + MAX_BATCHES] for start in range(0, len(load_dates), MAX_BATCHES)]
@@ -85,7 +98,10 @@ def merge_batches(
     load_dates: Sequence[datetime],
     tables: Sequence[Table] = VAULT_TABLES,
 ) -> None:
-    """Write the next state of each table for the batches it still needs, all tables at once."""
+    """Write the next state of each table for the batches it still needs, all tables at once.
+
+    Rows for which an optional column ``closes`` is false may add versions, but close none.
+    """
     change.create_if_absent(*tables)
     writes = []
     for table in tables:
@@ -98,8 +114,8 @@ def merge_batches(
         else:
             writes.append(partial(_add_versions, change, entity, batches, pending))
         if table == SAT_TRANSACTION:
-            unreadable = with_unreadable_amounts(batches).hint("rebalance")
-            writes.append(partial(change.append, UNREADABLE_AMOUNTS, unreadable))
+            for report, faulty in _REPORTS.items():
+                writes.append(partial(change.append, report, faulty(batches).hint("rebalance")))
         mark_finished(change, table, pending)
     run_together(change.spark, writes)
 
@@ -117,7 +133,8 @@ def _add_versions(
     change: Transaction, entity: Entity, batches: DataFrame, load_dates: Sequence[datetime]
 ) -> None:
     satellite = entity.satellite
-    sent = collapse_batches(batches.select(*source_columns(entity), "load_date"), load_dates)
+    columns = [*source_columns(entity), "load_date", *({"closes"} & set(batches.columns))]
+    sent = collapse_batches(batches.select(columns), load_dates)
     versions = materialize(versions_of(entity, sent))
     settled = settled_folders(change, entity, versions)
     unsettled = [folder for folder in change.folders[satellite.name] if folder not in settled]

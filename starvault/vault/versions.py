@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starvault.functions.text import digest, normalised
-from starvault.functions.values import amount, cents, has_unreadable_amount, shortest_text
+from starvault.functions.values import amount, cents, day, has_unreadable_amount, shortest_text
 from starvault.schemas import AMOUNT_COLUMNS, CUSTOMER, PRODUCT, SALE_COLUMNS, STORE, TRANSACTION, Entity
 from starvault.staging.keys import keys_of
 
@@ -60,7 +60,17 @@ def versions_of(entity: Entity, sales: DataFrame) -> DataFrame:
     Other columns pass through. A transaction with unreadable amounts has no version. Hashing is
     the costly part of a load, so callers reduce the sales to distinct values first.
     """
-    return _DETAILS[entity](sales.withColumn(entity.key, keys_of(entity)[entity.key]))
+    return under_given_key(entity, sales.withColumn(entity.key, keys_of(entity)[entity.key]))
+
+
+def under_given_key(entity: Entity, keyed: DataFrame) -> DataFrame:
+    """Like :func:`versions_of`, but with the hash key that the rows bring along."""
+    return _DETAILS[entity](keyed)
+
+
+def with_unreadable_dates(keyed: DataFrame) -> DataFrame:
+    """The sales that the vault takes but that monthly marts have to leave out."""
+    return keyed.where(F.isnotnull("transaction_date") & F.isnull(day("transaction_date")))
 
 
 def with_unreadable_amounts(keyed: DataFrame) -> DataFrame:

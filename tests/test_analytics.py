@@ -40,16 +40,29 @@ def test_a_class_ends_exactly_at_its_share(spark):
 
 
 def test_a_return_meets_the_latest_purchase_until_its_day(spark, tmp_path):
-    movements = {"too early": (1, -1), "old": (2, 9), "new": (5, 2), "same day": (5, -2), "too many": (6, -3)}
+    movements = {"too early": (1, -1), "old": (2, 9), "new": (5, 2), "same day": (5, -2), "excess": (6, -10)}
     sales = [
         sale(transaction_id=name, transaction_date=f"1/{day}/2025", quantity=str(units))
         for name, (day, units) in movements.items()
     ]
     matched = returns.matched_returns(spark, write_tables(tmp_path, vault_of(sales)))
     assert sorted_rows(matched.select("transaction_id", "purchase_id", "finding")) == [
+        ("excess", "new", "more_than_bought"),
         ("same day", "new", "matched"),
         ("too early", None, "no_purchase"),
-        ("too many", "new", "more_than_bought"),
+    ]
+
+
+def test_a_renamed_customer_gets_one_refund_for_one_unit(spark, tmp_path):
+    refunds = [
+        sale(transaction_id=f"R{n}", quantity="-1", customer_name="Ada Stone", transaction_date=day)
+        for n, day in enumerate(["1/10/2025", "1/10/2025", "1/11/2025"])
+    ]
+    matched = returns.matched_returns(spark, write_tables(tmp_path, vault_of([sale(quantity="1"), *refunds])))
+    assert sorted_rows(matched.select("transaction_id", "purchase_id", "units_left", "finding")) == [
+        ("R0", "T1", 0, "matched"),
+        ("R1", "T1", -1, "more_than_bought"),
+        ("R2", "T1", -2, "more_than_bought"),
     ]
 
 
@@ -58,8 +71,8 @@ def test_a_price_change_is_judged_on_exactly_four_weeks_to_each_side(spark, tmp_
     sales = [sale(transaction_id=day, transaction_date=day, quantity=str(n)) for day, n in units.items()]
     sales += [sale(price=60.0, load_date=run(2)), sale(price=10.0, load_date=run(4))]
     effects = pricing.price_change_impact(spark, write_tables(tmp_path, vault_of(sales)))
-    measured = effects.select("changed_at", "units_before", "units_after", "elasticity")
-    assert sorted_rows(measured) == [(run(2), 6, 2, -1.0)]
+    measured = effects.select("changed_at", "units_before", "units_after", "days_after", "elasticity")
+    assert sorted_rows(measured) == [(run(2), 6, 2, 28, -1.0), (run(4), 3, 101, 27, None)]
 
 
 def test_equal_values_get_equal_scores(spark):

@@ -14,12 +14,13 @@ from starvault.marts.customer_spend import (
     refresh_customer_spend,
 )
 from starvault.marts.publish import mart_publish, publish_marts
-from starvault.schemas import STAGED_SALES
+from starvault.schemas import STAGED_SALES, UNREADABLE_DATES
 from starvault.sources.warehouse import sandbox
 from starvault.staging.batches import batch_dates
 from starvault.staging.keys import keyed_sales, with_keys
+from starvault.vault.current import store_sale_bridge
 from starvault.vault.load import load_vault
-from tests.compare import assert_same, run_sql, sorted_rows, statements
+from tests.compare import assert_same, plan_of, run_sql, sorted_rows, statements
 from tests.plain_vault import vault_of
 from tests.rows import frame, run, sale, write_tables
 
@@ -67,20 +68,24 @@ def test_monthly_store_customers_come_in_order_with_nulls_last(spark, odd_dir):
     assert keys == sorted(keys) and keys[-1][0] == (True, None)
 
 
-def test_views_show_a_load_only_once_they_are_published_again(spark, warehouse):
+def test_views_follow_their_own_warehouse_and_no_other(spark, warehouse, odd_dir):
     def load(*sales):
         load_vault(warehouse, with_keys(frame(spark, STAGED_SALES, sales)))
 
     def spent():
-        return sorted_rows(spark.sql("SELECT total_spent FROM trial_mart.fact_customer_view"))
+        return sorted_rows(spark.sql("SELECT total_spent FROM north_mart.fact_customer_view"))
 
     load(sale())
-    publish_marts(warehouse, prefix="trial_")
-    load(sale(total_amount="35.00", load_date=run(2)))
+    warehouse.use_prefix("north_")
+    publish_marts(warehouse)
+    store_sale_bridge(warehouse)
     assert spent() == [(40,)]
-    publish_marts(warehouse, prefix="trial_")
+    load(sale(total_amount="35.00", transaction_date="soon", load_date=run(2)))
+    mart_publish(spark, odd_dir)
+    mart_publish(spark, warehouse.root)
     assert spent() == [(35,)]
-    assert {table.name for table in spark.catalog.listTables("trial_mart")} >= {m.name for m in views.MARTS}
+    assert "Exchange" not in plan_of(spark.table("north_mart.fact_transaction_view"))
+    assert sorted_rows(warehouse.read(UNREADABLE_DATES).select("transaction_date")) == [("soon",)]
 
 
 def test_the_stored_mart_follows_each_load_and_its_changes_can_be_applied_twice(spark, odd_dir):

@@ -71,6 +71,14 @@ def test_a_steady_weekly_pattern_is_forecast_without_error_and_a_break_is_not(sp
     assert errors["steady"].flat_error == pytest.approx(float(flat_error))
 
 
+def test_the_backtest_scores_the_last_two_weeks_even_after_days_without_sales(spark):
+    days = [(day, 100) for day in range(50)] + [(day, 500) for day in range(56, 70)]
+    rows = [("store", date(2025, 1, 1) + timedelta(days=day), Decimal(amount)) for day, amount in days]
+    sales = tuples(spark, "hk_store string, sale_day date, total_amount decimal(18,2)", rows)
+    errors = forecast.backtest(sales).first()
+    assert (errors.mean_revenue, errors.flat_error) == pytest.approx((500, 500 - 5000 / 56))
+
+
 def newton_fit(features: np.ndarray, labels: np.ndarray) -> np.ndarray:
     """The intercept and weights of the penalised logistic regression."""
     inputs = np.column_stack([np.ones(len(labels)), features])

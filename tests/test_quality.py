@@ -6,7 +6,7 @@ from collections import Counter
 from starvault.quality import batches, completeness, hashes, identity, integrity, reconciliation
 from starvault.quality import duckdb_sql as sql
 from starvault.quality.heavy_keys import approx_heavy_keys, heavy_keys
-from starvault.schemas import PARENTS, SAT_STORE, STAGED_SALES
+from starvault.schemas import PARENTS, SAT_STORE, SAT_TRANSACTION, STAGED_SALES
 from starvault.staging.keys import with_keys
 from tests.compare import assert_same, run_sql, sorted_rows, statements
 from tests.plain_vault import vault_of
@@ -57,20 +57,36 @@ def test_a_cleanly_loaded_vault_passes_all_checks(spark, tmp_path):
     assert [check.violations for check in checks] == [0] * 31
 
 
-def test_edited_rows_and_amounts_hashed_in_another_spelling_do_not_match_their_hashes(spark, tmp_path):
-    vault = vault_of([sale(), sale(transaction_id="T2", total_amount="40")])
+def test_edited_rows_do_not_match_their_hashes_and_amounts_in_any_spelling_do(spark, tmp_path):
+    spellings = [sale(transaction_id=text, total_amount=text, cost="25.0") for text in ("40", "40.5", "040")]
+    colliding = [sale(product_id=id_, product_name=name) for id_, name in (("1", "23"), ("12", "3"))]
+    vault = vault_of([*colliding, *spellings])
     vault[SAT_STORE][0]["location"] = "edited by hand"
-    found = hashes.vault_hash_mismatches(spark, write_tables(tmp_path, vault)).select("entity", "effect")
-    assert sorted_rows(found) == [("store", "new_version"), ("transaction", "new_key")]
+    vault[SAT_TRANSACTION][0]["cost"] += 1
+    found = hashes.vault_hash_mismatches(
+        spark, write_tables(tmp_path, {**vault, STAGED_SALES: spellings[2:]})
+    )
+    assert sorted_rows(found.select("entity", "effect")) == [
+        ("product", "key_collision"),
+        ("store", "new_version"),
+        ("transaction", "new_key"),
+    ]
 
 
-def test_a_sale_has_vanished_only_if_the_newest_export_covers_its_day(spark, tmp_path):
-    days = {"old": "1/2/2025", "recent": "2/2/2025"}
-    stored = [sale(transaction_id=f"{age} {n}", transaction_date=days[age]) for age in days for n in range(3)]
-    repeated = [sale(transaction_id=name, load_date=run(3)) for name in ("old 0", "recent 0", " RECENT 1")]
-    staged = [*repeated, sale(transaction_id="recent 2", load_date=run(2))]
-    folder = write_tables(tmp_path, {**vault_of(stored), STAGED_SALES: staged})
-    assert sorted_rows(completeness.vanished_sales(spark, folder).select("transaction_id")) == [("recent 2",)]
+def test_every_absent_sale_is_reported_however_much_of_its_day_is_lost(spark, tmp_path):
+    days = {"old": "1/2/2024", "thinned": "2/1/2025", "lost": "2/2/2025"}
+    stored = [sale(transaction_id=f"{age} {n}", transaction_date=days[age]) for age in days for n in range(2)]
+    staged = [sale(transaction_id=" THINNED 0", load_date=run(3)), sale(transaction_id="lost 0")]
+    found = completeness.vanished_sales(
+        spark, write_tables(tmp_path, {**vault_of(stored), STAGED_SALES: staged})
+    )
+    assert sorted_rows(found.select("transaction_id", "repeated_share", "day_covered")) == [
+        ("lost 0", 0, True),
+        ("lost 1", 0, True),
+        ("old 0", 0, False),
+        ("old 1", 0, False),
+        ("thinned 1", 0.5, True),
+    ]
 
 
 def test_an_amendment_does_not_make_a_sale_late(spark, tmp_path):

@@ -5,6 +5,7 @@ from datetime import datetime, timedelta
 
 import pytest
 
+from starvault.marts.views import FACT_TRANSACTION
 from starvault.plans import duckdb_sql as runs_sql
 from starvault.plans import vault_runs
 from starvault.schemas import (
@@ -22,6 +23,7 @@ from starvault.staging.batches import LateBatch, batch_dates
 from starvault.staging.keys import keyed_sales, with_keys
 from starvault.vault import current, load
 from starvault.vault import duckdb_sql as sql
+from starvault.vault.changes import load_log
 from tests import plain_vault
 from tests.compare import assert_same, run_sql, sorted_rows, statements
 from tests.odd_tables import odd_tables
@@ -183,14 +185,30 @@ def test_staged_rows_that_give_the_same_version_are_inserted_once(warehouse):
     assert history(warehouse, SAT_PRODUCT, "price") == Counter([(1, run(1), None)])
 
 
-def test_the_bridge_stands_in_for_the_join_only_while_it_is_up_to_date(warehouse):
-    def totals_and_source():
-        sales = current.current_sales(warehouse.snapshot())
-        bridged = all(current.SALE_BRIDGE.name in path for path in sales.inputFiles())
-        return sorted_rows(sales.select("total_amount")), "bridge" if bridged else "join"
+def test_a_load_renews_only_its_quarters_of_the_bridge_and_a_stale_bridge_is_not_used(warehouse):
+    def totals_and_files():
+        sales = FACT_TRANSACTION.read(warehouse.snapshot())
+        bridged = {path for path in sales.inputFiles() if f"/{current.SALE_BRIDGE.name}/" in path}
+        return sorted_rows(sales.select("total_amount")), bridged
 
-    load_sales(warehouse, [sale()], LINK_TRANSACTION, SAT_TRANSACTION)
+    old = sale(transaction_id="old", total_amount="10", load_date=datetime(2024, 4, 1))
+    load_sales(warehouse, [old, sale()], LINK_TRANSACTION, SAT_TRANSACTION)
     current.store_sale_bridge(warehouse)
-    assert totals_and_source() == ([(40,)], "bridge")
+    totals, before = totals_and_files()
+    assert totals == [(10,), (40,)]
     load_sales(warehouse, [sale(total_amount="35", load_date=run(2))], LINK_TRANSACTION, SAT_TRANSACTION)
-    assert totals_and_source() == ([(35,)], "join")
+    totals, after = totals_and_files()
+    assert totals == [(10,), (35,)] and ["2024Q2" in path for path in before & after] == [True]
+
+    with warehouse.transaction() as by_hand:
+        by_hand.replace(SAT_TRANSACTION, by_hand.read(SAT_TRANSACTION).where("total_amount = 10"))
+    assert totals_and_files() == ([(10,)], set())
+
+
+def test_the_load_log_compares_only_the_folders_that_changed(warehouse):
+    load_sales(warehouse, [sale()], LINK_TRANSACTION)
+    before = warehouse.snapshot()
+    load_sales(warehouse, [sale(transaction_id="T2", load_date=run(2))], LINK_TRANSACTION)
+    log = load_log(before, warehouse.snapshot(), [run(2)])
+    assert set(log.inputFiles()).isdisjoint(before.read(LINK_TRANSACTION).inputFiles())
+    assert sorted_rows(log.where("total_rows > 0")) == [(LINK_TRANSACTION.name, run(2), 1, 0, 2, 2)]
