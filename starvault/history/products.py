@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starvault.marts.publish import vault_transaction
+from starvault.operators.as_of import join_as_of
 from starvault.operators.joins import lookup
-from starvault.operators.periods import merge_periods
+from starvault.operators.periods import greatest_over_time, merge_periods
 from starvault.schemas import HUB_PRODUCT, LINK_TRANSACTION, SAT_PRODUCT, Table
 from starvault.sources.scratch import materialize
 from starvault.sources.warehouse import Snapshot, Warehouse, open_tables, sandbox
@@ -41,23 +43,13 @@ def price_history(hub: DataFrame, satellite: DataFrame) -> DataFrame:
 def list_prices_at_load(vault: Snapshot) -> DataFrame:
     """Each current sale with the greatest list price valid when it was loaded, and today's.
 
-    Periods are matched once per product and load, not once per sale, so the range condition
-    never sees a best seller's many sales.
+    The periods become change points, which meet each product's loads in an as-of join. So neither
+    a best seller's many sales nor a price that changes with every load multiplies anything.
     """
-    periods = (
-        vault.read(SAT_PRODUCT)
-        .where("price IS NOT NULL")
-        .groupBy("hk_product", "load_date", "end_date")
-        .agg(F.expr("max(price) AS price"))
-    )
-    at_load = (
-        vault.read(LINK_TRANSACTION)
-        .selectExpr("hk_product", "load_date AS loaded_at")
-        .distinct()
-        .join(periods, "hk_product")
-        .where("load_date <= loaded_at AND (end_date IS NULL OR end_date > loaded_at)")
-        .groupBy("hk_product", "loaded_at")
-        .agg(F.expr("max(price) AS price_at_load"))
+    prices = greatest_over_time(vault.read(SAT_PRODUCT), "hk_product", "price")
+    loads = vault.read(LINK_TRANSACTION).selectExpr("hk_product", "load_date AS moment").distinct()
+    at_load = join_as_of(materialize(loads), prices, ["hk_product"], "moment", "listed").selectExpr(
+        "hk_product", "moment AS loaded_at", "listed.price AS price_at_load"
     )
     sales = lookup(current_sales(vault), at_load, ["hk_product", "loaded_at"])
     return lookup(sales, current_products(vault), ["hk_product"]).selectExpr(
@@ -79,7 +71,7 @@ def compact_satellite(warehouse: Warehouse, satellite: Table = SAT_PRODUCT) -> D
     the old table until the new one is complete.
     """
     version = [c for c in satellite.columns if c not in ("is_actived", "load_date", "end_date")]
-    with warehouse.transaction() as change:
+    with vault_transaction(warehouse) as change:
         merged = materialize(
             merge_periods(change.read(satellite), version)
             .withColumn("is_actived", F.isnull("end_date"))

@@ -13,6 +13,8 @@ from starvault.sources.scratch import materialize
 TILE_ITEMS = 256
 GIANT_BASKET_ITEMS = 1024
 
+_WHOLE_SET = "array_append(prefix, item)"
+
 
 def frequent_items(members: DataFrame, min_baskets: int) -> DataFrame:
     """Each ``item`` that lies in at least ``min_baskets`` baskets, with their number."""
@@ -37,23 +39,36 @@ def frequent_pairs(
       found elsewhere are looked up in them afterwards.
     * What remains of a basket is paired in tiles of about ``tile_items``, spread over tasks.
     """
-    # Pairs far outnumber items, so they are counted under integer codes instead of long keys.
-    code = F.monotonically_increasing_id()
-    items = materialize(frequent_items(members, min_baskets).withColumn("code", code))
-    coded = lookup(members, items, ["item"], "inner").selectExpr("basket", "code AS item")
+    items, coded = _coded(members, min_baskets)
     pairs = _count_pairs(coded, min_baskets, tile_items, giant_items)
-    for side in ("a", "b"):
-        decoded = items.selectExpr(f"code AS item_{side}", f"struct(item, baskets) AS {side}")
-        pairs = lookup(pairs, decoded, [f"item_{side}"], "inner")
-    return pairs.selectExpr(
-        "least(a, b).item AS item_a",
-        "greatest(a, b).item AS item_b",
+    return _described(pairs, items, "item, baskets").selectExpr(
+        "a.item AS item_a",
+        "b.item AS item_b",
         "pair_baskets",
-        "least(a, b).baskets AS baskets_a",
-        "greatest(a, b).baskets AS baskets_b",
+        "a.baskets AS baskets_a",
+        "b.baskets AS baskets_b",
     )
 
 
+def _coded(members: DataFrame, min_baskets: int) -> tuple[DataFrame, DataFrame]:
+    """The frequent items with an integer ``code``, and their memberships under those codes.
+
+    Pairs and sets far outnumber items, so they are counted under codes instead of long keys.
+    """
+    items = materialize(
+        frequent_items(members, min_baskets).withColumn("code", F.monotonically_increasing_id())
+    )
+    return items, lookup(members, items, ["item"], "inner").selectExpr("basket", "code AS item")
+
+
+def _described(pairs: DataFrame, items: DataFrame, fields: str) -> DataFrame:
+    """Coded pairs as two structs ``a`` < ``b`` of their items' ``fields``."""
+    for side in ("a", "b"):
+        decoded = items.selectExpr(f"code AS item_{side}", f"struct({fields}) AS {side}")
+        pairs = lookup(pairs, decoded, [f"item_{side}"], "inner")
+    return pairs.selectExpr("least(a, b) AS a", "greatest(a, b) AS b", "pair_baskets")
+
+
 def _count_pairs(members: DataFrame, min_baskets: int, tile_items: int, giant_items: int) -> DataFrame:
     sizes = members.groupBy("basket").agg(F.expr("count(*) AS size")).where("size > 1")
     members = materialize(lookup(members, sizes, ["basket"], "inner"))
@@ -123,59 +138,48 @@ def _add_set_aside(pairs: DataFrame, set_aside: DataFrame, in_giants: DataFrame,
 def frequent_sets(members: DataFrame, min_baskets: int) -> DataFrame:
     """Every set of ``items`` (sorted) that at least ``min_baskets`` ``baskets`` contain.
 
-    This is pattern growth, one set size per pass: a row holds a frequent ``prefix``, the
-    ``tail`` of items that can still extend it, and how many baskets look like that. Baskets are
-    reduced to their frequent items before they become arrays. With a threshold of one basket in
-    n there are at most n times the mean basket size of those, however large the data grows.
-    Spark's own FP-growth overflows the stack on a basket of a few thousand frequent items.
+    Pairs are counted as in :func:`frequent_pairs`. Larger sets grow one item per pass, and only
+    along frequent pairs: a set is a ``prefix`` and a last ``item``, and two sets with one prefix
+    make a candidate if their last items are such a pair. Candidates are then looked up in the
+    baskets that hold their prefix. No basket is ever gathered in one row or one task.
     """
-    # Rare items come first, so that best sellers head only short tails.
-    level = materialize(
-        lookup(members, frequent_items(members, min_baskets), ["item"], "inner")
-        .groupBy("basket")
-        .agg(F.expr("sort_array(collect_list(struct(baskets, item))).item AS tail"))
-        .groupBy("tail")
-        .agg(F.expr("count(*) AS baskets"))
-        .selectExpr("slice(tail, 1, 0) AS prefix", "tail", "baskets")
-    )
-    levels = [level]
-    while not level.where("size(tail) > 1").isEmpty():
-        level = materialize(_grow(level, min_baskets))
-        levels.append(level)
-    return _extensions(stack(levels)).selectExpr(
-        "sort_array(array_append(prefix, item)) AS items", "baskets"
+    items, coded = _coded(members, min_baskets)
+    coded = materialize(coded)
+    pairs = _count_pairs(coded, min_baskets, TILE_ITEMS, GIANT_BASKET_ITEMS)
+    # The rarer item comes first, so that the many baskets of a best seller have little to look up.
+    pairs = materialize(
+        _described(pairs, items, "baskets, code").selectExpr(
+            "a.code AS last", "b.code AS item", "pair_baskets"
+        )
     )
+    sets = pairs.selectExpr("array(last) AS prefix", "item", "pair_baskets AS baskets")
+    holders = coded.selectExpr("basket", "array(item) AS prefix")
+    levels = [sets]
+    while not (candidates := materialize(_candidates(sets, pairs))).isEmpty():
+        growing = sets.join(candidates.selectExpr("prefix AS grown"), F.expr(f"{_WHOLE_SET} = grown"), "semi")
+        holders = materialize(_held(growing, holders, coded).selectExpr("basket", f"{_WHOLE_SET} AS prefix"))
+        counts = _held(candidates, holders, coded).groupBy("prefix", "item").agg(
+            F.count("*").alias("baskets")
+        )
+        sets = materialize(counts.where(f"baskets >= {min_baskets}"))
+        levels.append(sets)
 
+    found = stack(levels).selectExpr(
+        f"{_WHOLE_SET} AS codes", "baskets"
+    ).withColumn("code", F.explode("codes"))
+    decoded = lookup(found, items.select("code", "item"), ["code"], "inner").groupBy("codes", "baskets")
+    larger = decoded.agg(F.sort_array(F.collect_list("item")).alias("items")).select("items", "baskets")
+    return items.selectExpr("array(item) AS items", "baskets").union(larger)
 
-def _extensions(level: DataFrame) -> DataFrame:
-    return (
-        level.selectExpr("prefix", "explode(tail) AS item", "baskets")
-        .groupBy("prefix", "item")
-        .agg(F.expr("sum(baskets) AS baskets"))
+
+def _candidates(sets: DataFrame, pairs: DataFrame) -> DataFrame:
+    longer = lookup(sets.selectExpr("prefix", "item AS last"), pairs, ["last"], "inner")
+    return longer.join(sets, ["prefix", "item"], "semi").selectExpr(
+        "array_append(prefix, last) AS prefix", "item"
     )
 
 
-def _grow(level: DataFrame, min_baskets: int) -> DataFrame:
-    """Move each tail item into the prefix, and keep of the rest what still extends it."""
-    longer = (
-        level.selectExpr("prefix", "tail", "baskets", "posexplode(tail) AS (position, item)")
-        .where("position + 1 < size(tail)")
-        .selectExpr(
-            "array_append(prefix, item) AS prefix",
-            "slice(tail, position + 2, size(tail)) AS tail",
-            "baskets",
-        )
-        .groupBy("prefix", "tail")
-        .agg(F.expr("sum(baskets) AS baskets"))
-    )
-    viable = (
-        _extensions(longer)
-        .where(f"baskets >= {min_baskets}")
-        .groupBy("prefix")
-        .agg(F.expr("collect_list(item) AS viable"))
-    )
-    return (
-        lookup(longer, viable, ["prefix"], "inner")
-        .selectExpr("prefix", "array_intersect(tail, viable) AS tail", "baskets")
-        .where("size(tail) > 0")
-    )
+def _held(sets: DataFrame, holders: DataFrame, members: DataFrame) -> DataFrame:
+    """Each set with every ``basket`` among the ``holders`` of its prefix that has its item too."""
+    probes = lookup(holders, sets.select("prefix", "item"), ["prefix"], "inner")
+    return probes.join(members, ["basket", "item"], "semi")

@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starvault.operators.joins import lookup
+from starvault.sources.scratch import materialize
+
 # An end that sorts endless periods last, so that a plain max finds the latest one.
 _END = "struct(end_date IS NULL AS endless, greatest(end_date, load_date) AS instant)"
 
@@ -51,3 +54,36 @@ def overlapping_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         .select(*keys)
         .distinct()
     )
+
+
+def greatest_over_time(periods: DataFrame, key: str, value: str) -> DataFrame:
+    """Per ``key`` and ``moment`` at which a period starts or ends, the greatest ``value`` from then on.
+
+    It is null where no period is open. The moments are numbered, and each period is covered by a
+    few aligned blocks of 1, 2, 4, ... moments, as in a segment tree. A moment then looks at one
+    block per size, so n periods cost n log n however they overlap.
+    """
+    in_time = Window.partitionBy(key).orderBy(F.asc_nulls_last("moment"))
+    ends = materialize(
+        periods.where("end_date IS NULL OR end_date > load_date")
+        .groupBy(key, "load_date", "end_date")
+        .agg(F.max(value).alias(value))
+        .withColumn("moment", F.explode(F.array("load_date", "end_date")))
+        .withColumn("step", F.dense_rank().over(in_time))
+    )
+    blocks = materialize(
+        ends.groupBy(key, "load_date", "end_date", value)
+        .agg(F.min("step").alias("low"), F.max("step").alias("high"))
+        .selectExpr("*", "explode(sequence(0, length(bin(high - low)) - 1)) AS level")
+        .selectExpr("*", "shiftright(low - 1, level) + 1 AS first", "shiftright(high, level) - 1 AS last")
+        .where("first <= last")
+        .selectExpr(key, "level", "explode(array(first, last)) AS block", value)
+        .groupBy(key, "level", "block")
+        .agg(F.max(value).alias(value))
+    )
+    moments = ends.where("moment IS NOT NULL").select(key, "moment", "step").distinct()
+    visits = lookup(moments, blocks.select(key, "level").distinct(), [key], "inner")
+    visits = visits.withColumn("block", F.expr("shiftright(step, level)"))
+    return lookup(
+        visits, blocks, [key, "level", "block"]
+    ).groupBy(key, "moment").agg(F.max(value).alias(value))

@@ -15,7 +15,7 @@ from starvault.operators.cooccurrence import frequent_pairs, frequent_sets
 from starvault.operators.embedding import embed_owners
 from starvault.operators.first_seen import first_seen
 from starvault.operators.joins import lookup, upsert
-from starvault.operators.periods import merge_periods, overlapping_groups
+from starvault.operators.periods import greatest_over_time, merge_periods, overlapping_groups
 from starvault.operators.ranking import running_totals
 from starvault.operators.versioning import MAX_BATCHES, collapse_batches, merge_versions
 from starvault.schemas import Table
@@ -209,6 +209,26 @@ def test_one_giant_basket_of_frequent_items_is_counted_exactly(spark):
     assert sorted_rows(found.where("size(items) > 1")) == [([7, 2900], 3)]
 
 
+def test_the_greatest_value_is_found_under_any_overlap(spark):
+    rng = random.Random(0)
+    times = [run(day) for day in range(1, 31)]
+    periods = [
+        (key, rng.choice(times), rng.choice([*times, None]), rng.choice([None, *range(50)]))
+        for key in range(20)
+        for _ in range(2 * key)
+    ]
+    periods = [period for period in periods if period[2] is None or period[2] > period[1]]
+
+    def greatest(key, moment):
+        open_then = (v for k, start, end, v in periods if k == key and start <= moment < (end or run(31)))
+        return max((value for value in open_then if value is not None), default=None)
+
+    expected = {(key, at, greatest(key, at)) for key, *ends, _ in periods for at in ends if at}
+    schema = "key int, load_date timestamp_ntz, end_date timestamp_ntz, price int"
+    found = greatest_over_time(tuples(spark, schema, [*periods, (1, run(9), run(2), 99)]), "key", "price")
+    assert Counter(sorted_rows(found)) == Counter(expected)
+
+
 def test_centres_are_the_means_of_separate_clouds(spark):
     points = [(10.0 * cloud + offset,) for cloud in range(3) for offset in (-1, 0, 0, 1)]
     rows = tuples(spark, "x double", points).withColumn("point", F.array("x"))
