@@ -7,36 +7,65 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starvault.marts.publish import publish_marts
+from starvault.functions.values import instant_sql
+from starvault.marts.publish import publish_marts, vault_transaction
 from starvault.plans.maintenance import consolidate
-from starvault.schemas import KEYED_SALES, REJECTED_LINES, UNREADABLE_AMOUNTS, VAULT_TABLES
+from starvault.schemas import (
+    KEYED_SALES,
+    REJECTED_LINES,
+    SENT_KEYS,
+    STAGED_SALES,
+    UNREADABLE_AMOUNTS,
+    UNREADABLE_DATES,
+    VAULT_TABLES,
+)
 from starvault.sources.exports import Delivery, find_deliveries, read_exports
-from starvault.sources.warehouse import Warehouse
+from starvault.sources.warehouse import Snapshot, Transaction, Warehouse
 from starvault.staging.keys import store_keyed_sales
 from starvault.staging.lines import judge_lines
 from starvault.staging.load import stage_lines
-from starvault.vault.load import in_passes, merge_batches, pending_batches
+from starvault.vault.load import in_passes, merge_batches, newest_batch, pending_batches
 
 log = logging.getLogger(__name__)
 
+_OPEN_RUNS = "open_runs"
+
 
 def refresh_warehouse(
-    spark: SparkSession, input_folder: str, warehouse_root: str, load_time: datetime | None = None
+    spark: SparkSession,
+    input_folder: str,
+    warehouse_root: str,
+    load_time: datetime | None = None,
+    prefix: str | None = None,
+    multiline: bool = False,
 ) -> list[datetime]:
     """Load CSV exports into the warehouse and publish the mart views.
 
     With a ``load_time``, the exports in ``input_folder`` are one run. Without one, each folder
-    ``batch=<stamp>`` under it is the run of that time. Returns the runs that were not finished
-    before; starting finished runs again only publishes the views.
+    ``batch=<stamp>`` under it is the run of that time. Returns the runs that it loaded, which are
+    neither those finished before nor the :func:`open_runs`. A ``prefix`` for the views' database
+    is remembered. With ``multiline``, quoted fields may hold line breaks.
     """
     deliveries = [Delivery(load_time, input_folder)] if load_time else find_deliveries(spark, input_folder)
     if not deliveries:
         raise FileNotFoundError(f"no batch=<stamp> folder under {input_folder}, and no load time given")
 
     def lines_of(run: datetime) -> AbstractContextManager[DataFrame]:
-        return read_exports(spark, [each for each in deliveries if each.load_date == run])
+        return read_exports(spark, [each for each in deliveries if each.load_date == run], multiline)
+
+    warehouse = Warehouse(spark, warehouse_root)
+    if prefix is not None:
+        warehouse.use_prefix(prefix)
+    return load_runs(warehouse, [each.load_date for each in deliveries], lines_of)
+
+
+def open_runs(state: Snapshot) -> list[datetime]:
+    """The runs in which no line was accepted.
 
-    return load_runs(Warehouse(spark, warehouse_root), [each.load_date for each in deliveries], lines_of)
+    They changed nothing but the quarantine. Until a newer run is loaded, a corrected delivery
+    loads under the same time; after that, their lines can only be replayed.
+    """
+    return [datetime.fromisoformat(text) for text in state.properties.get(_OPEN_RUNS, [])]
 
 
 def load_runs(
@@ -51,19 +80,38 @@ def load_runs(
     single commit: if a step fails, its error is raised and readers keep the previous state.
     """
     with warehouse.transaction() as change:
-        change.create_if_absent(*VAULT_TABLES)
-
-    pending = pending_batches(warehouse.snapshot(), load_times)
-    for runs in in_passes(pending):
-        with warehouse.transaction() as change:
-            keyed_folders = []
+        change.create_if_absent(STAGED_SALES, *VAULT_TABLES)
+    passed_by = {run for run in open_runs(change) if run <= newest_batch(change)}
+    loaded = []
+    for runs in in_passes(pending_batches(change, [run for run in load_times if run not in passed_by])):
+        with vault_transaction(warehouse) as change:
+            keyed_folders = {}
             for run in runs:
                 with lines_of(run) as lines:
-                    staged = stage_lines(change, judge_lines(lines))
-                store_keyed_sales(change, staged)
-                keyed_folders += change.folders[KEYED_SALES.name]
-            merge_batches(change, change.read_folders(KEYED_SALES, keyed_folders), runs)
-        log.info("loaded the runs %s", ", ".join(map(str, runs)))
-    consolidate(warehouse, [*VAULT_TABLES, REJECTED_LINES, UNREADABLE_AMOUNTS])
+                    if _stage_run(change, run, lines):
+                        keyed_folders[run] = change.newest_folder(KEYED_SALES)
+            folders = list(keyed_folders.values())
+            change.attach(SENT_KEYS, folders)
+            merge_batches(change, change.read_folders(KEYED_SALES, folders), list(keyed_folders))
+        loaded += keyed_folders
+    log.info("loaded %d of %d runs", len(loaded), len(load_times))
+    consolidate(warehouse, [*VAULT_TABLES, REJECTED_LINES, UNREADABLE_AMOUNTS, UNREADABLE_DATES, SENT_KEYS])
     publish_marts(warehouse)
-    return pending
+    return loaded
+
+
+def _stage_run(change: Transaction, run: datetime, lines: DataFrame) -> bool:
+    """Stage and key a run's lines, or leave the run open and staging as it is if none is accepted."""
+    still_open, previous = set(open_runs(change)), change.folders[STAGED_SALES.name]
+    if run in still_open:
+        change.replace(REJECTED_LINES, change.read(REJECTED_LINES).where(f"load_date <> {instant_sql(run)}"))
+    staged = stage_lines(change, judge_lines(lines))
+    if accepted := bool(change.folders[STAGED_SALES.name]):
+        store_keyed_sales(change, staged)
+        still_open.discard(run)
+    else:
+        log.warning("run %s has no acceptable line; it stays open for a corrected delivery", run)
+        change.assign(STAGED_SALES, previous)
+        still_open.add(run)
+    change.properties[_OPEN_RUNS] = [each.isoformat() for each in sorted(still_open)]
+    return accepted

@@ -1,7 +1,7 @@
 """Reading delivered CSV exports as numbered lines."""
 
 from collections.abc import Iterator, Sequence
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime
 from functools import reduce
@@ -12,11 +12,19 @@ from pyspark.sql import functions as F
 from starvault.functions.values import instant
 from starvault.schemas import EXPORT_LINES
 from starvault.sources import files
+from starvault.sources.multiline import join_quoted_lines
 from starvault.sources.scratch import materialize
 
 BATCH_FOLDER = "batch"
 
-_SPLIT = ["load_date", "file_path", "file_block_start"]
+# By default a stream ignores a file that is over a week older than the newest it has seen, and a
+# renamed upload keeps its time. So the age limit is set where it cannot apply.
+FOLLOW_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "365000d"}
+# At 128 MB a split, this covers a delivery of 128 TB.
+MAX_BROADCAST_SPLITS = 1_000_000
+
+_SPLIT = ["load_date", "file_path", "file_block_start", "file_block_length"]
+_LEAST_PARTITIONS = "spark.sql.files.minPartitionNum"
 
 
 @dataclass(frozen=True, order=True)
@@ -46,15 +54,25 @@ def find_deliveries(spark: SparkSession, landing: str) -> list[Delivery]:
     )
 
 
-def read_exports(spark: SparkSession, deliveries: Sequence[Delivery]) -> AbstractContextManager[DataFrame]:
-    """The :func:`numbered_lines` of one or more deliveries of UTF-8 files, for a ``with`` block."""
+@contextmanager
+def read_exports(
+    spark: SparkSession, deliveries: Sequence[Delivery], multiline: bool = False
+) -> Iterator[DataFrame]:
+    """The :func:`numbered_lines` of deliveries of UTF-8 files, for a ``with`` block.
+
+    With ``multiline``, a quoted field may hold line breaks, and a row is a whole record.
+    """
 
     def scan(delivery: Delivery) -> DataFrame:
         folder = files.qualified(spark, delivery.folder)
         text = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
         return _located(text, instant(delivery.load_date), _depth(folder))
 
-    return numbered_lines(reduce(DataFrame.unionByName, map(scan, deliveries)))
+    if not deliveries:
+        yield spark.sql(EXPORT_LINES.no_rows_sql)
+        return
+    with numbered_lines(reduce(DataFrame.unionByName, map(scan, deliveries))) as lines:
+        yield join_quoted_lines(lines) if multiline else lines
 
 
 def follow_exports(spark: SparkSession, landing: str) -> DataFrame:
@@ -63,7 +81,7 @@ def follow_exports(spark: SparkSession, landing: str) -> DataFrame:
     Here an export has to be a single file that appears whole, as it does when it is renamed.
     """
     folder = files.qualified(spark, landing)
-    text = spark.readStream.text(f"{folder}/{BATCH_FOLDER}=*", lineSep="\n", recursiveFileLookup=True)
+    text = spark.readStream.options(**FOLLOW_OPTIONS).text(f"{folder}/{BATCH_FOLDER}=*", lineSep="\n")
     stamp = F.regexp_extract("_metadata.file_path", f"/{BATCH_FOLDER}=([^/]+)/[^/]+$", 1)
     load_date = F.to_timestamp_ntz(stamp, F.lit("yyyyMMdd'T'HHmmss[.SSSSSS]"))
     return _located(text, load_date, _depth(folder) + 1)
@@ -74,16 +92,29 @@ def numbered_lines(text: DataFrame) -> Iterator[DataFrame]:
     """Scanned text as rows of ``export_lines``, each with its file's name and its place in it.
 
     Large files are read in parallel splits. A line's number is its position in its split plus
-    the lines of the splits before, which takes two looks at the text; it stays cached inside
-    the ``with`` block so that both see the same splits. A lost executor's share is read again.
+    the lines of the splits before. A first scan only counts those; the text is neither cached nor
+    shuffled. Should the second scan ever be cut differently, it fails instead of misnumbering.
     """
-    text = text.withColumn("position", F.monotonically_increasing_id()).persist()
+    text = text.withColumn("position", F.monotonically_increasing_id())
+    with _steady_splits(text.sparkSession):
+        ends = materialize(_split_ends(text))
+        lines = text.join(F.broadcast(ends) if ends.count() <= MAX_BROADCAST_SPLITS else ends, _SPLIT, "left")
+        line_no = """IF(last_position - position BETWEEN 0 AND lines - 1, last_no - last_position + position,
+                        raise_error('the exports changed while they were read'))"""
+        yield EXPORT_LINES.conform(lines.withColumn("line_no", F.expr(line_no)))
+
+
+@contextmanager
+def _steady_splits(spark: SparkSession) -> Iterator[None]:
+    """Unless told otherwise, Spark sizes splits by the cores it has, and executors come and go."""
+    if spark.conf.get(_LEAST_PARTITIONS, None):
+        yield
+        return
+    spark.conf.set(_LEAST_PARTITIONS, spark.sparkContext.defaultParallelism)
     try:
-        # With one stored row per split, Spark sees that it can broadcast these and leave the text put.
-        lines = text.join(materialize(_split_ends(text)), _SPLIT)
-        yield EXPORT_LINES.conform(lines.selectExpr("*", "last_no - (last_position - position) AS line_no"))
+        yield
     finally:
-        text.unpersist()
+        spark.conf.unset(_LEAST_PARTITIONS)
 
 
 def _depth(folder: str) -> int:
@@ -96,6 +127,7 @@ def _located(text: DataFrame, load_date: Column, folder_depth: int) -> DataFrame
         F.lit(folder_depth).alias("folder_depth"),
         "_metadata.file_path",
         "_metadata.file_block_start",
+        "_metadata.file_block_length",
         F.col("value").alias("line_text"),
     )
 
@@ -108,5 +140,5 @@ def _split_ends(text: DataFrame) -> DataFrame:
         text.groupBy(*_SPLIT, "folder_depth")
         .agg(F.expr("count(*) AS lines"), F.expr("max(position) AS last_position"))
         .withColumn("file_name", F.expr(f"url_decode(replace({entry}, '+', '%2B'))"))
-        .select(*_SPLIT, "file_name", "last_position", F.sum("lines").over(so_far).alias("last_no"))
+        .select(*_SPLIT, "file_name", "lines", "last_position", F.sum("lines").over(so_far).alias("last_no"))
     )

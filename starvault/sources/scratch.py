@@ -4,6 +4,8 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starvault.sources import files
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``, or set with ``SparkContext.setCheckpointDir``."""
@@ -19,6 +21,11 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/starvault/{application}/{purpose}-{uuid4().hex}"
 
 
+def scratch_folders(spark: SparkSession) -> list[str]:
+    """The scratch folder of every application so far. Each is needed only until its jobs have ended."""
+    return files.matches(spark, f"{shared_folder(spark)}/starvault/*")
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder and read them back.
 

@@ -62,9 +62,9 @@ def stage_lines(change: Transaction, judged: DataFrame, keep_earlier: bool = Fal
     return change.read(STAGED_SALES)
 
 
-def stage_deliveries(warehouse: Warehouse, deliveries: Sequence[Delivery]) -> None:
+def stage_deliveries(warehouse: Warehouse, deliveries: Sequence[Delivery], multiline: bool = False) -> None:
     """Replace the staging table by the accepted lines of the CSV files in the delivered folders."""
-    with read_exports(warehouse.spark, deliveries) as lines, warehouse.transaction() as change:
+    with read_exports(warehouse.spark, deliveries, multiline) as lines, warehouse.transaction() as change:
         stage_lines(change, judge_lines(lines))
 
 

@@ -74,11 +74,29 @@ def test_a_folder_that_names_no_run_needs_a_load_time(spark, warehouse, tmp_path
         refresh.refresh_warehouse(spark, write_csv(tmp_path / "in" / "a.csv", record()), warehouse.root)
 
 
-def test_a_run_without_accepted_lines_leaves_the_vault_alone(spark, warehouse, tmp_path):
-    refresh.refresh_warehouse(spark, write_csv(tmp_path / "1" / "a.csv", record()), warehouse.root, run(1))
+def test_a_run_without_accepted_lines_stays_open_and_blocks_nothing(spark, warehouse, tmp_path):
+    def deliver(number: int, *records: str) -> list:
+        write_csv(tmp_path / "in" / f"batch={run(number):%Y%m%dT%H%M%S}" / "a.csv", *records)
+        return refresh.refresh_warehouse(spark, str(tmp_path / "in"), warehouse.root)
+
+    deliver(1, record())
     before = warehouse.snapshot()
-    refresh.refresh_warehouse(spark, write_csv(tmp_path / "2" / "a.csv", "cut"), warehouse.root, run(2))
-    assert_same(vault_rows(warehouse.snapshot()), vault_rows(before))
+    assert deliver(2, "cut") == [] and refresh.open_runs(warehouse.snapshot()) == [run(2)]
+    for table in (STAGED_SALES, KEYED_SALES, *VAULT_TABLES):
+        assert warehouse.snapshot().folders[table.name] == before.folders[table.name]
+    assert deliver(2, record(total_amount="35")) == [run(2)] and spend(spark) == [("C1", 35)]
+
+    deliver(3, "cut")
+    assert deliver(4, record(total_amount="30")) == [run(4)]
+    assert deliver(4, record(total_amount="30")) == []
+    assert sorted_rows(warehouse.read(REJECTED_LINES).select("load_date")) == [(run(3),)]
+
+
+def test_a_name_with_a_line_feed_reaches_the_marts_of_a_named_warehouse(spark, warehouse, tmp_path):
+    exports = write_csv(tmp_path / "in" / "a.csv", record(customer_name='"Ada\nQuill"'), '"cut\nshort"')
+    cli.main(["refresh", "--input", exports, "--warehouse", warehouse.root, "--multiline", "--prefix", "b_"])
+    assert sorted_rows(spark.sql("SELECT customer_name FROM b_mart.dim_customer_view")) == [("Ada\nQuill",)]
+    assert warehouse.read(REJECTED_LINES).first().line_text == '"cut\nshort"\r'
 
 
 def test_housekeeping_keeps_every_row_and_lists_exactly_what_is_not_needed(spark, warehouse, tmp_path):

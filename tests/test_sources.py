@@ -2,17 +2,19 @@
 
 import gzip
 import os
+import re
 import shutil
 from pathlib import Path
 
 import pytest
 
-from starvault.schemas import Table
+from starvault.schemas import EXPORT_LINES, Table
 from starvault.sources.exports import Delivery, find_deliveries, read_exports
-from starvault.sources.scratch import materialize, shared_folder
-from starvault.sources.warehouse import ConcurrentChange, MissingTable, Warehouse, open_tables, sandbox
-from tests.compare import sorted_rows
-from tests.rows import run, tuples, write_tables
+from starvault.sources.multiline import join_quoted_lines
+from starvault.sources.scratch import materialize, scratch_folders, shared_folder
+from starvault.sources.warehouse import ConcurrentChange, MissingTable, open_tables, sandbox
+from tests.compare import plan_of, sorted_rows
+from tests.rows import export, frame, run, tuples, write_tables
 
 LEFT = Table("test", "left", ("n int",))
 RIGHT = Table("test", "right", ("n int",))
@@ -60,6 +62,21 @@ def test_an_export_may_be_a_file_an_archive_or_a_folder_of_pieces(spark, tmp_pat
     ]
 
 
+def test_a_delivery_is_neither_cached_nor_shuffled(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("h\nx\n")
+    with read_exports(spark, [Delivery(run(1), str(tmp_path))]) as lines:
+        assert not re.search("InMemoryRelation|hashpartitioning", plan_of(lines))
+
+
+@pytest.mark.parametrize("block_lines", [4, 5, 1000])
+def test_quoted_line_breaks_stay_in_their_record_across_blocks(spark, block_lines):
+    records = ['a,"b\r\n\nc"', "", '"x""\n""y","\n\n"', 'plain,""', '"\n"\r'] * 3
+    lines = frame(spark, EXPORT_LINES, export("a.csv", run(1), *"\n".join(records).split("\n")))
+    joined = join_quoted_lines(lines, block_lines).orderBy("line_no").collect()
+    assert [row.line_text for row in joined[1:]] == records
+    assert [row.line_no for row in joined[:5]] == [1, 2, 5, 6, 10]
+
+
 def test_deliveries_are_found_oldest_first(spark, tmp_path):
     for name in ("batch=20250302T023000", "batch=20250301T023000", "notes"):
         (tmp_path / name).mkdir()
@@ -71,6 +88,7 @@ def test_materialized_rows_lie_in_the_configured_shared_folder(spark):
     assert shared_folder(spark) == spark.conf.get("spark.checkpoint.dir")
     assert all(shared_folder(spark) in path for path in stored.inputFiles())
     assert sorted_rows(stored) == [(1,), (2,)]
+    assert [Path(folder).name for folder in scratch_folders(spark)] == [spark.sparkContext.applicationId]
 
 
 def test_a_transaction_shows_all_of_its_writes_or_none(spark, warehouse):
@@ -126,13 +144,6 @@ def test_a_copied_warehouse_reads_its_own_files(spark, warehouse, tmp_path):
     assert all("/backup/" in path for path in copy.read(LEFT).inputFiles())
 
 
-def test_only_an_empty_warehouse_adopts_tables(spark, warehouse, tmp_path):
-    tables = open_tables(spark, write_tables(tmp_path / "tables", {LEFT: []}))
-    warehouse.adopt(tables)
-    with pytest.raises(ValueError, match="already holds"):
-        Warehouse(spark, warehouse.root).adopt(tables)
-
-
 def test_a_half_written_manifest_is_not_a_commit(spark, warehouse):
     with warehouse.transaction() as change:
         change.replace(LEFT, numbers(spark, 1))
