@@ -8,7 +8,7 @@ from starvault.history import transactions as transaction_history
 from starvault.marts import customer_spend
 from starvault.marts import queries as marts
 from starvault.models import anomalies, costs, forecast, recommendations, returning, segments
-from starvault.plans import vault_runs
+from starvault.plans import adoption, replay, rollback, vault_runs
 from starvault.quality import batches, completeness, hashes, heavy_keys, identity, integrity, reconciliation
 from starvault.staging import export, load, measures
 from starvault.streaming import loads, spend, store_days
@@ -36,6 +36,7 @@ REPORTS = _by_name(
     vault_runs.vault_incremental_load,
     vault_runs.vault_load_restart,
     vault_runs.vault_rerun_last_batch,
+    replay.quarantine_replay,
     batches.staging_column_profile,
     batches.sale_amount_checks,
     batches.batch_version_conflicts,
@@ -113,6 +114,14 @@ TABLES = (
     current.SALE_BRIDGE,
     schemas.REJECTED_LINES,
     schemas.UNREADABLE_AMOUNTS,
+    schemas.UNREADABLE_DATES,
+    schemas.OVERTAKEN_ROWS,
+    schemas.SENT_KEYS,
+    replay.REPLAYED_LINES,
+    replay.REPLAYED_ROWS,
+    replay.UNUSED_CORRECTIONS,
+    rollback.ROLLBACK_LOG,
+    adoption.FAULTY_KEYS,
     load.REFUSED_FILES,
     marts.MISDATED_SALES,
     customer_spend.CUSTOMER_SPEND,
@@ -122,7 +131,6 @@ TABLES = (
     anomalies.PRODUCT_NORMS,
     anomalies.STORE_SHIFTS,
     loads.NEW_TRANSACTIONS,
-    loads.OVERTAKEN_ROWS,
     *store_days.STORE_DAYS.outputs,
     *spend.CUSTOMER_SPEND.outputs,
 )

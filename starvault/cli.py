@@ -11,11 +11,14 @@ from starvault import catalog
 from starvault.history.transactions import transactions_as_of
 from starvault.marts.publish import publish_marts, publish_tables
 from starvault.plans import maintenance
-from starvault.plans.refresh import refresh_warehouse
-from starvault.schemas import VAULT_TABLES
+from starvault.plans.adoption import VaultRefused, adopt_vault
+from starvault.plans.refresh import open_runs, refresh_warehouse
+from starvault.plans.replay import replay_corrections, replay_overtaken
+from starvault.plans.rollback import roll_back
+from starvault.schemas import CORRECTED_LINES, VAULT_TABLES
 from starvault.session import build_session
 from starvault.sources.exports import Delivery, read_exports
-from starvault.sources.scratch import materialize
+from starvault.sources.scratch import materialize, scratch_folders
 from starvault.sources.warehouse import ConcurrentChange, MissingTable, Warehouse, open_tables
 from starvault.staging.batches import LateBatch
 from starvault.staging.keys import keyed_sales
@@ -26,24 +29,27 @@ from starvault.vault.load import load_vault
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> list[datetime]:
     """Load a folder of CSV exports into staging and the vault, and publish the marts."""
-    return refresh_warehouse(spark, args.input, args.warehouse, args.load_time)
+    loaded = refresh_warehouse(spark, args.input, args.warehouse, args.load_time, args.prefix, args.multiline)
+    if args.load_time in open_runs(Warehouse(spark, args.warehouse).snapshot()):
+        raise SystemExit(f"starvault: run {args.load_time} has loaded no line; see quarantine.rejected_lines")
+    return loaded
 
 
 def _catch_up(spark: SparkSession, args: argparse.Namespace) -> list[datetime]:
     """Do the refresh for every batch=<stamp> folder that is not loaded yet."""
-    return refresh_warehouse(spark, args.landing, args.warehouse)
+    return refresh_warehouse(spark, args.landing, args.warehouse, None, args.prefix, args.multiline)
 
 
 def _validate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Say for each CSV export whether a strict load would take it, without loading anything."""
-    with read_exports(spark, [Delivery(args.load_time, args.input)]) as lines:
+    with read_exports(spark, [Delivery(args.load_time, args.input)], args.multiline) as lines:
         return materialize(file_verdicts(judge_lines(lines)))
 
 
 def _stage(spark: SparkSession, args: argparse.Namespace) -> None:
     """Replace the staging table by a folder of CSV exports, leaving the vault alone."""
     warehouse = Warehouse(spark, args.warehouse)
-    with read_exports(spark, [Delivery(args.load_time, args.input)]) as lines:
+    with read_exports(spark, [Delivery(args.load_time, args.input)], args.multiline) as lines:
         if args.take == "whole-files":
             refresh_strictly(warehouse, lines)
             return
@@ -63,8 +69,23 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> list[datetime]:
 
 
 def _adopt(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Start a warehouse from a folder of existing <table>.parquet entries, without copying them."""
-    Warehouse(spark, args.warehouse).adopt(open_tables(spark, args.tables))
+    """Check the eight vault tables of a folder and make them the warehouse's vault, without copying them."""
+    adopt_vault(Warehouse(spark, args.warehouse), open_tables(spark, args.tables))
+
+
+def _replay(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load corrected quarantine lines or, without corrections, the rows that came too late for the stream."""
+    warehouse = Warehouse(spark, args.warehouse)
+    if args.corrections:
+        corrections = spark.read.schema(CORRECTED_LINES.schema).parquet(args.corrections)
+        replay_corrections(warehouse, corrections, args.load_time)
+    else:
+        replay_overtaken(warehouse, args.load_time)
+
+
+def _roll_back(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Undo all loads after a past time."""
+    roll_back(Warehouse(spark, args.warehouse), args.time)
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -91,6 +112,8 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Point the catalog's views of all stored tables and marts at the latest state."""
     warehouse = Warehouse(spark, args.warehouse)
+    if args.prefix is not None:
+        warehouse.use_prefix(args.prefix)
     publish_tables(warehouse, catalog.TABLES)
     if all(map(warehouse.snapshot().has, VAULT_TABLES)):
         publish_marts(warehouse)
@@ -103,10 +126,10 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _tidy(spark: SparkSession, args: argparse.Namespace) -> list[str]:
-    """Gather scattered tables into fewer files, and list the folders that are no longer needed."""
+    """Gather scattered tables into fewer files, and list the folders that only running jobs may need."""
     warehouse = Warehouse(spark, args.warehouse)
     maintenance.consolidate(warehouse, catalog.TABLES)
-    return maintenance.unused_folders(warehouse)
+    return maintenance.unused_folders(warehouse) + scratch_folders(spark)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -121,6 +144,9 @@ def _parser() -> argparse.ArgumentParser:
             "default": now,
             "help": "the run's time stamp (default: now, in UTC); repeat it to retry a run",
         },
+        "--multiline": {"action": "store_true", "help": "let quoted fields hold line breaks"},
+        "--prefix": {"help": "start of the names of the warehouse's SQL databases; it is remembered"},
+        "--scratch": {"help": "shared folder for intermediate tables (default: spark.checkpoint.dir)"},
         "--output": {"help": "new folder for the result as Parquet (default: print its start)"},
         "--conf": {"action": "append", "default": [], "help": "a Spark setting, as KEY=VALUE"},
     }
@@ -129,27 +155,30 @@ def _parser() -> argparse.ArgumentParser:
 
     def command(name: str, run: Callable, *options: str) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        added.set_defaults(run=run, output=None)
-        for option in (*options, "--conf"):
+        added.set_defaults(run=run, output=None, prefix=None)
+        for option in (*options, "--scratch", "--conf"):
             added.add_argument(option, **shared[option])
         return added
 
-    command("refresh", _refresh, "--input", "--warehouse", "--load-time")
-    command("catch-up", _catch_up, "--landing", "--warehouse")
-    command("validate", _validate, "--input", "--load-time", "--output")
-    stage = command("stage", _stage, "--input", "--warehouse", "--load-time")
+    command("refresh", _refresh, "--input", "--warehouse", "--load-time", "--prefix", "--multiline")
+    command("catch-up", _catch_up, "--landing", "--warehouse", "--prefix", "--multiline")
+    command("validate", _validate, "--input", "--load-time", "--multiline", "--output")
+    stage = command("stage", _stage, "--input", "--warehouse", "--load-time", "--multiline")
     stage.add_argument(
         "--take", choices=("good-lines", "whole-files", "short-files"), default="good-lines"
     )
     command("load", _load, "--warehouse")
     command("adopt", _adopt, "--tables", "--warehouse")
+    replay = command("replay", _replay, "--warehouse", "--load-time")
+    replay.add_argument("--corrections", help="Parquet with file_name, line_no, corrected_at and line_text")
+    command("roll-back", _roll_back, "--warehouse").add_argument("time", type=datetime.fromisoformat)
     command("report", _report, "--tables", "--output").add_argument("name", choices=catalog.REPORTS)
     command("as-of", _as_of, "--tables", "--output").add_argument("time", type=datetime.fromisoformat)
     command("job", _job, "--warehouse", "--output").add_argument("name", choices=catalog.JOBS)
     stream = command("stream", _stream, "--landing", "--warehouse")
     stream.add_argument("name", choices=catalog.STREAMS)
     stream.add_argument("--every", help='keep running at this interval, such as "30 minutes"')
-    command("publish", _publish, "--warehouse")
+    command("publish", _publish, "--warehouse", "--prefix")
     command("sql", _sql, "--warehouse", "--output").add_argument("statement")
     command("tidy", _tidy, "--warehouse")
     return parser
@@ -159,11 +188,12 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("starvault").setLevel(logging.INFO)
-    spark = build_session(dict(setting.split("=", 1) for setting in args.conf))
+    scratch = {"spark.checkpoint.dir": args.scratch} if args.scratch else {}
+    spark = build_session(scratch | dict(setting.split("=", 1) for setting in args.conf))
 
     try:
         result = args.run(spark, args)
-    except (FileNotFoundError, MissingTable, LateBatch, ConcurrentChange) as problem:
+    except (FileNotFoundError, MissingTable, LateBatch, ConcurrentChange, VaultRefused) as problem:
         raise SystemExit(f"starvault: {problem}") from problem
 
     if isinstance(result, DataFrame) and args.output:

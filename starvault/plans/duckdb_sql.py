@@ -1,9 +1,9 @@
 """What the end-to-end runs return, in plain DuckDB SQL; the tests compare the two."""
 
 from starvault.marts.duckdb_sql import CUSTOMER_SPEND, TRANSACTIONS
-from starvault.schemas import VAULT_TABLES
-from starvault.staging.duckdb_sql import ACCEPTED_SALES, keyed
-from starvault.vault.duckdb_sql import VAULT_ROWS, after_load
+from starvault.schemas import ENTITIES, VAULT_TABLES, Entity
+from starvault.staging.duckdb_sql import ACCEPTED_SALES, REJECTED_LINES, keyed
+from starvault.vault.duckdb_sql import VAULT_ROWS, VERSIONS, after_load
 
 CUSTOMER_SPEND_AFTER_EXPORTS = after_load(CUSTOMER_SPEND, keyed(f"({ACCEPTED_SALES})"))
 BACKFILLED_TRANSACTIONS = after_load(TRANSACTIONS, from_nothing=True)
@@ -50,3 +50,57 @@ RERUN_CHURN = f"""
            (SELECT count(*) FROM after WHERE table_name = run.table_name) AS total_rows
     FROM (SELECT unnest({_TABLE_NAMES}) AS table_name, {_NEWEST} + INTERVAL 30 MINUTE AS load_date) run
 """
+
+_RESTORE_TO = "TIMESTAMP '2024-11-01 02:00:14'"
+
+RESTORED_VAULT_ROWS = f"""
+    SELECT * REPLACE (if(end_date > {_RESTORE_TO}, true, is_actived) AS is_actived,
+                      if(end_date > {_RESTORE_TO}, NULL, end_date) AS end_date)
+    FROM ({VAULT_ROWS}) WHERE load_date <= {_RESTORE_TO}
+"""
+
+
+def _replayed(entity: Entity) -> str:
+    key, on, hub, satellite = entity.key, entity.close_on, entity.hub.name, entity.satellite.name
+    return f"""(
+        WITH keyed AS (
+            SELECT * FROM fixes WHERE NOT EXISTS (
+                SELECT 1 FROM (SELECT * FROM accepted UNION ALL SELECT * FROM fixes) later
+                WHERE later.{on} = fixes.{on} AND later.load_date > fixes.load_date)
+        ), sent AS ({VERSIONS[entity]}),
+        closing AS (SELECT * FROM sent ANTI JOIN accepted USING ({on}, load_date)),
+        active AS (
+            SELECT *, EXISTS (SELECT 1 FROM closing
+                              WHERE closing.{on} = old.{on} AND closing.hash_diff <> old.hash_diff) AS closed
+            FROM {satellite} old WHERE is_actived
+        )
+        SELECT '{satellite}' AS table_name, {key} AS hash_key, load_date, hash_diff,
+               false AS is_actived, stamp AS end_date
+        FROM active, replay WHERE closed
+        UNION ALL
+        SELECT '{satellite}', {key}, (SELECT stamp FROM replay), hash_diff, true, NULL
+        FROM (SELECT DISTINCT * EXCLUDE (load_date) FROM sent) version
+        ANTI JOIN (SELECT * FROM active WHERE NOT closed) USING ({key}, hash_diff)
+        UNION ALL
+        SELECT DISTINCT '{hub}', {key}, stamp, NULL, NULL, NULL
+        FROM fixes, replay WHERE {key} NOT IN (SELECT {key} FROM {hub}))"""
+
+
+_KEYED_EXPORTS = keyed(f"({ACCEPTED_SALES})")
+
+REPLAYED_VAULT_ROWS = after_load(
+    f"""
+    WITH accepted AS ({_KEYED_EXPORTS}), corrected AS (
+        SELECT file_name, line_no, load_date, correction.line_text
+        FROM ({REJECTED_LINES}) JOIN corrected_lines correction USING (file_name, line_no)
+        QUALIFY 1 = row_number() OVER (PARTITION BY file_name, line_no
+                                       ORDER BY corrected_at DESC, correction.line_text DESC)
+    ), fixes AS (WITH export_lines AS (SELECT * FROM corrected) {_KEYED_EXPORTS}),
+    replay AS (
+        SELECT greatest((SELECT max(load_date) FROM export_lines),
+                        (SELECT max(corrected_at) FROM corrected_lines)) + INTERVAL 30 MINUTE AS stamp
+    )
+    {" UNION ALL ".join(map(_replayed, ENTITIES))}
+    """,
+    _KEYED_EXPORTS,
+)

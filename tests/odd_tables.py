@@ -3,7 +3,7 @@
 import random
 from datetime import datetime, timedelta
 
-from starvault.schemas import ENTITIES, EXPORT_LINES, SALE_COLUMNS, STAGED_SALES, Table
+from starvault.schemas import CORRECTED_LINES, ENTITIES, EXPORT_LINES, SALE_COLUMNS, STAGED_SALES, Table
 from tests import plain_vault
 from tests.rows import HEADER, export, run
 
@@ -125,6 +125,21 @@ def _exports(rng: random.Random) -> list[dict]:
     return lines
 
 
+def _corrections(rng: random.Random, lines: list[dict]) -> list[dict]:
+    """Several attempts per line, sound or not and often at one instant, and one for an unknown file."""
+    sales = _sales(rng, [run(20)], first_id=110)
+    targets = [*rng.choices(lines, k=len(lines)), {"file_name": "DIRTY_20.csv", "line_no": 2}]
+    return [
+        {
+            "file_name": line["file_name"],
+            "line_no": line["line_no"],
+            "corrected_at": run(rng.choice([21, 25])),
+            "line_text": _line(rng, rng.choice(sales), 17, rng.random() < 0.3) * (rng.random() < 0.9),
+        }
+        for line in targets
+    ]
+
+
 def odd_tables(seed: int) -> dict[Table, list[dict]]:
     """Export lines, staged batches and a damaged vault that overlap as real ones do."""
     rng = random.Random(seed)
@@ -132,4 +147,5 @@ def odd_tables(seed: int) -> dict[Table, list[dict]]:
     plain_vault.load(vault, _sales(rng, _PAST_RUNS, first_id=0))
     _damage(rng, vault)
     load_dates = [run(7), run(8), run(9), run(10).replace(microsecond=250)]
-    return {EXPORT_LINES: _exports(rng), STAGED_SALES: _sales(rng, load_dates, first_id=100), **vault}
+    lines, staged = _exports(rng), _sales(rng, load_dates, first_id=100)
+    return {EXPORT_LINES: lines, CORRECTED_LINES: _corrections(rng, lines), STAGED_SALES: staged, **vault}

@@ -8,9 +8,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from starvault.schemas import EXPORT_LINES, SALE_COLUMNS, STAGED_SALES, VAULT_TABLES, Table
+from starvault.schemas import CORRECTED_LINES, EXPORT_LINES, SALE_COLUMNS, STAGED_SALES, VAULT_TABLES, Table
 
-INPUT_TABLES = (EXPORT_LINES, STAGED_SALES, *VAULT_TABLES)
+INPUT_TABLES = (EXPORT_LINES, CORRECTED_LINES, STAGED_SALES, *VAULT_TABLES)
 HEADER = ",".join(SALE_COLUMNS)
 
 _ARROW_TYPES = {
