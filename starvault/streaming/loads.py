@@ -5,24 +5,30 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starvault.operators.first_seen import first_seen
+from starvault.functions.values import instant
+from starvault.operators.first_seen import earliest
 from starvault.operators.joins import stack
 from starvault.schemas import (
     EXPORT_LINES,
     KEYED_SALES,
     LINK_TRANSACTION,
+    OVERTAKEN_ROWS,
     REJECTED_LINES,
+    SENT_KEYS,
     STAGED_SALES,
+    UNREADABLE_AMOUNTS,
+    UNREADABLE_DATES,
     VAULT_TABLES,
     Table,
 )
-from starvault.sources.warehouse import Snapshot, Transaction
-from starvault.staging.batches import batch_dates, finished, only_batches
+from starvault.sources.scratch import materialize
+from starvault.sources.warehouse import Snapshot, Transaction, parts_touched
+from starvault.staging.batches import batch_dates, only_batches
 from starvault.staging.keys import KEY_COLUMNS, with_keys
 from starvault.staging.lines import judge_lines
 from starvault.staging.load import stage_lines
 from starvault.streaming.runner import CsvStreamJob, StreamJob
-from starvault.vault.load import in_passes, merge_batches
+from starvault.vault.load import in_passes, merge_batches, newest_batch
 
 log = logging.getLogger(__name__)
 
@@ -33,9 +39,10 @@ NEW_TRANSACTIONS = Table(
         "hk_transaction string",
         *(f"{name} string" for name in KEY_COLUMNS["transaction"]),
         "load_date timestamp_ntz",
+        "arrival bigint",
     ),
+    part="left(hk_transaction, 1)",
 )
-OVERTAKEN_ROWS = Table("quarantine", "overtaken_rows", KEYED_SALES.fields)
 
 
 def _stage(change: Transaction, judged: DataFrame) -> None:
@@ -45,35 +52,59 @@ def _stage(change: Transaction, judged: DataFrame) -> None:
 def _load_vault(change: Transaction, arrived: DataFrame) -> None:
     """Batches must arrive whole and oldest first; those arriving together stay separate loads.
 
-    Rows that come after their own or a newer batch was finished go to ``overtaken_rows``. Loading
-    them would rewrite history, and failing would block the stream on their file for good.
+    Rows that come after their own or a newer batch was finished go to ``overtaken_rows``, to be
+    replayed. Loading them here would rewrite history, and failing would block the stream for good.
     """
     keyed = change.replace(KEYED_SALES, arrived)
     load_dates = batch_dates(keyed)
-    reached = max((date for table in VAULT_TABLES for date in finished(change, table)), default=None)
-    overtaken = [date for date in load_dates if reached and date <= reached]
+    reached = newest_batch(change)
+    overtaken = [date for date in load_dates if date <= reached]
     if overtaken:
         change.append(OVERTAKEN_ROWS, only_batches(keyed, overtaken))
         log.warning("rows of past batches were set aside in %s", change.newest_folder(OVERTAKEN_ROWS))
+        change.append(SENT_KEYS, keyed.where(F.col("load_date") > instant(reached)))
+    else:
+        change.attach(SENT_KEYS, change.folders[KEYED_SALES.name])
     for dates in in_passes(load_dates[len(overtaken) :]):
         merge_batches(change, keyed, dates)
 
 
 def _transaction_versions(staged: DataFrame) -> DataFrame:
-    return NEW_TRANSACTIONS.conform(with_keys(staged))
+    return with_keys(staged).select("hk_transaction", *KEY_COLUMNS["transaction"], "load_date")
 
 
 def _feed_unseen(change: Transaction, arrived: DataFrame) -> None:
-    """Append each transaction version that neither the link nor the feed has yet."""
-    known = stack(change.read(table) for table in (LINK_TRANSACTION, NEW_TRANSACTIONS) if change.has(table))
-    change.append(NEW_TRANSACTIONS, first_seen(arrived, known, "hk_transaction"))
+    """Append, under the next arrival number, each version that neither the link nor the feed has yet."""
+    versions = materialize(earliest(arrived, "hk_transaction"))
+    fed = change.read_parts(NEW_TRANSACTIONS, parts_touched(NEW_TRANSACTIONS, versions))
+    known = stack(rows.select("hk_transaction") for rows in (change.read_or_empty(LINK_TRANSACTION), fed))
+    # A small arrival is broadcast here, so that the known keys are filtered where they lie.
+    repeated = known.join(versions, "hk_transaction", "left_semi")
+    arrival = change.properties[NEW_TRANSACTIONS.name] = last_arrival(change) + 1
+    unseen = versions.join(repeated, "hk_transaction", "left_anti")
+    change.append(NEW_TRANSACTIONS, unseen.withColumn("arrival", F.lit(arrival)))
+
+
+def last_arrival(state: Snapshot) -> int:
+    """How far the feed has come. Arrivals count from 1."""
+    return state.properties.get(NEW_TRANSACTIONS.name, 0)
+
+
+def read_feed(state: Snapshot, after: int = 0) -> DataFrame:
+    """What the feed has gained since the arrival ``after``.
+
+    A reader that remembers each snapshot's :func:`last_arrival` gets every key once, also when
+    the feed's files are gathered in between.
+    """
+    return state.read(NEW_TRANSACTIONS).where(F.col("arrival") > after).drop("arrival")
 
 
 _STAGING_TABLES = [STAGED_SALES, REJECTED_LINES]
+_LOADED_TABLES = [*VAULT_TABLES, UNREADABLE_AMOUNTS, UNREADABLE_DATES, SENT_KEYS]
 
 STAGE_FILES = StreamJob("stage_files", EXPORT_LINES, _STAGING_TABLES, judge_lines, _stage)
 STAGE_CSV = CsvStreamJob("stage_csv", EXPORT_LINES, _STAGING_TABLES, judge_lines, _stage)
-VAULT_LOAD = StreamJob("vault_load", STAGED_SALES, VAULT_TABLES, with_keys, _load_vault)
+VAULT_LOAD = StreamJob("vault_load", STAGED_SALES, _LOADED_TABLES, with_keys, _load_vault)
 TRANSACTION_FEED = StreamJob(
     "new_transactions", STAGED_SALES, [NEW_TRANSACTIONS], _transaction_versions, _feed_unseen
 )

@@ -12,9 +12,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from starvault.marts.publish import vault_transaction
 from starvault.plans.maintenance import consolidate
 from starvault.schemas import Table
-from starvault.sources.exports import follow_exports, numbered_lines
+from starvault.sources.exports import FOLLOW_OPTIONS, follow_exports, numbered_lines
 from starvault.sources.warehouse import Transaction, Warehouse
 
 
@@ -56,7 +57,7 @@ class StreamJob:
     def commit(self, warehouse: Warehouse, rows: DataFrame, epoch: int) -> None:
         """Apply one micro-batch, unless Spark replays it after a crash that followed its commit."""
         marker = f"stream:{self.name}"
-        with warehouse.transaction() as change:
+        with vault_transaction(warehouse) as change:
             committed = change.properties.get(marker, -1)
             if epoch < committed:
                 raise RuntimeError(
@@ -69,8 +70,8 @@ class StreamJob:
         consolidate(warehouse, self.outputs)
 
     def _follow(self, spark: SparkSession, landing: str) -> DataFrame:
-        reader = spark.readStream.schema(self.source.schema)
-        return self.prepare(reader.parquet(landing, recursiveFileLookup=True))
+        reader = spark.readStream.schema(self.source.schema).options(**FOLLOW_OPTIONS)
+        return self.prepare(reader.parquet(landing))
 
     def _process(self, change: Transaction, rows: DataFrame) -> None:
         self.apply(change, rows)

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starvault.functions.values import amount, has_unreadable_amount, total
+from starvault.plans.maintenance import MAX_FOLDERS, most_per_part
 from starvault.schemas import STAGED_SALES, Table
 from starvault.sources.scratch import materialize
-from starvault.sources.warehouse import Transaction
+from starvault.sources.warehouse import Transaction, parts_touched
 from starvault.staging.keys import with_keys
 from starvault.streaming.runner import StreamJob
 from starvault.streaming.totals import add_increments
@@ -18,11 +19,13 @@ LIVE_CUSTOMER_SPEND = Table(
     "mart",
     "live_customer_spend",
     ("hk_customer string", "transaction_count bigint", "total_spent decimal(38,2)"),
+    part="left(hk_customer, 1)",
 )
 WINNING_CLAIMS = Table(
     "state",
     "winning_claims",
     ("bk_transaction string", f"winner {_CLAIM}", f"beaten {_CLAIM}"),
+    part="left(bk_transaction, 1)",
 )
 
 
@@ -38,11 +41,15 @@ def _claims(staged: DataFrame) -> DataFrame:
 def _apply_claims(change: Transaction, claims: DataFrame) -> None:
     """Log every change of a transaction's winning row, and move its amount accordingly.
 
-    The winner is a maximum, so the log only ever grows and arrival order does not matter.
+    The winner is a maximum, so arrival order does not matter, and an arrival only appends to
+    the log. Once that is scattered over many folders, it is reduced to the standing winners.
     """
+    if most_per_part(change.folders[WINNING_CLAIMS.name]) >= MAX_FOLDERS:
+        winners = change.read(WINNING_CLAIMS).groupBy("bk_transaction").agg(F.expr("max(winner) AS winner"))
+        change.replace(WINNING_CLAIMS, winners.withColumn("beaten", F.lit(None)))
     arrived = materialize(claims.groupBy("bk_transaction").agg(F.expr("max(claim) AS winner")))
     standing = (
-        change.read(WINNING_CLAIMS)
+        change.read_parts(WINNING_CLAIMS, parts_touched(WINNING_CLAIMS, arrived))
         .join(arrived, "bk_transaction", "left_semi")
         .groupBy("bk_transaction")
         .agg(F.expr("max(winner) AS beaten"))

@@ -10,12 +10,13 @@ from starvault.operators.joins import lookup, stack
 from starvault.schemas import STAGED_SALES, Table
 from starvault.session import run_together
 from starvault.sources.scratch import materialize
-from starvault.sources.warehouse import Transaction
+from starvault.sources.warehouse import Transaction, parts_touched
 from starvault.staging.keys import with_keys
 from starvault.streaming.runner import StreamJob
 from starvault.streaming.totals import add_increments
 
 _STORE_DAY = ("hk_store string", "sale_day date")
+_MONTH = "left(string(sale_day), 7)"
 
 STORE_DAILY_CUSTOMERS = Table(
     "mart",
@@ -26,9 +27,10 @@ STORE_DAILY_CUSTOMERS = Table(
         "transaction_count bigint",
         "last_load_date timestamp_ntz",
     ),
+    part=_MONTH,
 )
 COUNTED_MEMBERS = Table(
-    "state", "store_day_members", (*_STORE_DAY, "is_customer boolean", "member string")
+    "state", "store_day_members", (*_STORE_DAY, "is_customer boolean", "member string"), part=_MONTH
 )
 UNDATED_ROWS = Table(
     "quarantine",
@@ -71,7 +73,8 @@ def _count_members(change: Transaction, dated: DataFrame) -> None:
     )
     # An arrival touches few store days, which keeps most of the stored members out of the shuffle.
     days = arrived.groupBy(_KEY).agg(F.expr("max(last_load_date) AS last_load_date"))
-    counted = lookup(change.read(COUNTED_MEMBERS), days, _KEY, "left_semi")
+    same_months = change.read_parts(COUNTED_MEMBERS, parts_touched(COUNTED_MEMBERS, arrived))
+    counted = lookup(same_months, days, _KEY, "left_semi")
     added = change.append(COUNTED_MEMBERS, arrived.join(counted, COUNTED_MEMBERS.columns, "left_anti"))
 
     counts = added.selectExpr(

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from starvault.operators.joins import stack, upsert
 from starvault.schemas import Table
 from starvault.sources.scratch import materialize
-from starvault.sources.warehouse import Transaction
+from starvault.sources.warehouse import Transaction, parts_touched
 
 
 def add_increments(
@@ -21,9 +21,10 @@ def add_increments(
     """Fold ``increments`` into the table's row for each of their ``keys``.
 
     ``combine`` aggregates a stored row with its increments. Results for which the SQL condition
-    ``deleted`` holds leave the table. Rows without an increment are copied, not aggregated.
+    ``deleted`` holds leave the table. Only the parts with an increment are read and written.
     """
-    stored = change.read(table)
+    parts = parts_touched(table, increments)
+    stored = change.read_parts(table, parts)
     affected = stored.join(increments.select(keys).distinct(), keys, "left_semi")
     changed = materialize(stack([affected, increments]).groupBy(keys).agg(*combine))
-    change.replace(table, upsert(stored, changed, keys, deleted))
+    change.replace_parts(table, parts, upsert(stored, changed, keys, deleted))

@@ -3,16 +3,22 @@
 Broken lines are made up for the tests.
 """
 
+import os
 import random
+import time
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from starvault import catalog
+from starvault.marts.publish import publish_marts
 from starvault.marts.views import FACT_PRODUCT_COST_PROFIT
 from starvault.plans.duckdb_sql import LOADED_VAULT_ROWS
-from starvault.schemas import EXPORT_LINES, LINK_TRANSACTION, REJECTED_LINES, STAGED_SALES
+from starvault.plans.maintenance import consolidate
+from starvault.plans.replay import replay_overtaken
+from starvault.schemas import EXPORT_LINES, LINK_TRANSACTION, OVERTAKEN_ROWS, REJECTED_LINES, STAGED_SALES
 from starvault.sources.warehouse import Warehouse, sandbox
 from starvault.streaming import duckdb_sql as sql
 from starvault.streaming import loads, spend, store_days
@@ -20,7 +26,7 @@ from starvault.vault.changes import vault_rows
 from tests import plain_vault
 from tests.compare import assert_same, run_sql, sorted_rows
 from tests.odd_tables import odd_tables
-from tests.rows import record, run, sale, to_arrow, write_csv
+from tests.rows import export, record, run, sale, to_arrow, write_csv
 
 TABLES = odd_tables(seed=1)
 
@@ -75,20 +81,33 @@ def test_batches_that_arrive_together_are_separate_loads(spark, odd_dir, tmp_pat
     assert_same(FACT_PRODUCT_COST_PROFIT.read(vault), run_sql(sql.LOADED_COST_AND_PROFIT, odd_dir))
 
 
-def test_rows_of_past_batches_are_set_aside_and_the_stream_goes_on(warehouse, tmp_path):
-    later = [sale(transaction_id=f"later {n}", load_date=run(n)) for n in (1, 2, 3)]
-    vault = stream(loads.VAULT_LOAD, warehouse, tmp_path / "in", [[sale(load_date=run(2))], later])
-    assert sorted_rows(vault.read(LINK_TRANSACTION).select("load_date")) == [(run(2),), (run(3),)]
-    assert sorted_rows(vault.read(loads.OVERTAKEN_ROWS).select("load_date")) == [(run(1),), (run(2),)]
+def test_views_follow_the_stream_and_overtaken_rows_are_replayed_once(spark, warehouse, tmp_path):
+    def totals():
+        return sorted_rows(
+            spark.sql("SELECT transaction_id, total_amount FROM live_mart.fact_transaction_view")
+        )
+
+    stream(loads.VAULT_LOAD, warehouse, tmp_path / "in", [[sale(load_date=run(2))]])
+    warehouse.use_prefix("live_")
+    publish_marts(warehouse)
+    late = [sale(total_amount="10"), sale(transaction_id="T2", load_date=run(2))]
+    stream(loads.VAULT_LOAD, warehouse, tmp_path / "in", [[*late, sale(total_amount="35", load_date=run(3))]])
+    assert totals() == [("T1", 35)]
+    assert sorted_rows(warehouse.read(OVERTAKEN_ROWS).select("load_date")) == [(run(1),), (run(2),)]
+
+    replay_overtaken(warehouse, run(4))
+    replayed = warehouse.snapshot()
+    replay_overtaken(warehouse, run(5))
+    assert totals() == [("T1", 35), ("T2", 40)] and warehouse.snapshot() == replayed
 
 
 def test_the_feed_sends_one_staged_row_of_each_unseen_key(spark, odd_dir, tmp_path):
     arrivals = scattered(TABLES[STAGED_SALES])
     state = stream(loads.TRANSACTION_FEED, sandbox(spark, odd_dir), tmp_path / "in", arrivals)
-    feed = sorted_rows(state.read(loads.NEW_TRANSACTIONS))
+    feed = sorted_rows(loads.read_feed(state))
 
     keyed = map(plain_vault.with_keys, TABLES[STAGED_SALES])
-    staged = {tuple(row[name] for name in loads.NEW_TRANSACTIONS.columns) for row in keyed}
+    staged = {tuple(row[name] for name in loads.NEW_TRANSACTIONS.columns[:-1]) for row in keyed}
     linked = {row["hk_transaction"] for row in TABLES[LINK_TRANSACTION]}
     assert [row[0] for row in feed] == sorted({row[0] for row in staged} - linked)
     assert staged.issuperset(feed)
@@ -106,11 +125,60 @@ def test_spend_does_not_depend_on_the_order_of_arrival(warehouse, odd_dir, tmp_p
     assert_same(state.read(spend.LIVE_CUSTOMER_SPEND), run_sql(sql.WINNING_SPEND, odd_dir))
 
 
-def test_a_customer_whose_only_sale_is_reassigned_disappears(warehouse, tmp_path):
+def test_a_customer_whose_only_sale_is_reassigned_disappears(warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr(spend, "MAX_FOLDERS", 2)
     moved = sale(customer_id="C2", total_amount="35", load_date=run(2))
     state = stream(spend.CUSTOMER_SPEND, warehouse, tmp_path / "in", [[sale()], [moved], [sale()]])
     new_owner = plain_vault.with_keys(moved)["hk_customer"]
     assert sorted_rows(state.read(spend.LIVE_CUSTOMER_SPEND)) == [(new_owner, 1, 35)]
+    assert state.read(spend.WINNING_CLAIMS).count() == 1
+
+
+@pytest.mark.parametrize(
+    "name, table, measure",
+    [
+        ("stage_csv", STAGED_SALES, "count(*)"),
+        ("stage_files", STAGED_SALES, "count(*)"),
+        ("vault_load", LINK_TRANSACTION, "count(*)"),
+        ("new_transactions", loads.NEW_TRANSACTIONS, "count(*)"),
+        ("store_daily_customers", store_days.STORE_DAILY_CUSTOMERS, "sum(transaction_count)"),
+        ("customer_spend", spend.LIVE_CUSTOMER_SPEND, "sum(transaction_count)"),
+    ],
+)
+def test_a_file_dated_a_month_back_is_loaded_once(warehouse, tmp_path, name, table, measure):
+    job, landing = catalog.STREAMS[name], tmp_path / "in"
+    for number, age_days in ((1, 0), (2, 30)):
+        path = landing / f"batch={run(number):%Y%m%dT%H%M%S}" / "export"
+        line = record(transaction_id=f"T{number}")
+        write_csv(path, line)
+        if job is not loads.STAGE_CSV:
+            staged = [sale(transaction_id=f"T{number}", load_date=run(number))]
+            rows = export("a.csv", run(number), line) if job.source == EXPORT_LINES else staged
+            pq.write_table(to_arrow(job.source, rows), path)
+        os.utime(path, (time.time() - age_days * 86_400,) * 2)
+        job.catch_up(warehouse, str(landing))
+    job.catch_up(warehouse, str(landing))
+    assert warehouse.read(table).selectExpr(measure).first()[0] == 2
+
+
+def test_a_reader_of_the_feed_gets_each_key_once_across_a_consolidation(warehouse, tmp_path):
+    sales = [sale(transaction_id=f"T{number}") for number in range(2)]
+    reached = loads.last_arrival(stream(loads.TRANSACTION_FEED, warehouse, tmp_path / "in", [sales[:1]]))
+    stream(loads.TRANSACTION_FEED, warehouse, tmp_path / "in", [sales])
+    assert consolidate(warehouse, [loads.NEW_TRANSACTIONS], max_folders=0)
+    assert sorted_rows(loads.read_feed(warehouse.snapshot(), reached).select("transaction_id")) == [("T1",)]
+
+
+@pytest.mark.parametrize("job", [store_days.STORE_DAYS, spend.CUSTOMER_SPEND], ids=lambda job: job.name)
+def test_a_small_arrival_replaces_one_part_of_the_result(warehouse, tmp_path, job):
+    sales = [
+        sale(transaction_id=f"T{n}", customer_id=f"C{n}", transaction_date=f"{n}/9/2025") for n in range(1, 7)
+    ]
+    before = stream(job, warehouse, tmp_path / "in", [sales]).folders
+    after = stream(job, warehouse, tmp_path / "in", [[sale(transaction_id="another")]]).folders
+    result, state = (table.name for table in job.outputs[:2])
+    assert len(before[result]) > 3 and len(set(before[result]) - set(after[result])) == 1
+    assert set(before[state]) < set(after[state])
 
 
 @pytest.mark.parametrize("committed", [False, True])
