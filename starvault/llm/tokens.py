@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 from starvault.llm.workers import decode
 
 ID_TYPE = np.dtype("<u4")
-CACHED_WORDS = 700_000
+CACHED_WORDS = 500_000
 
 _WORDS_PER_CALL = 256
 # The pattern of tokenizers that keep runs of letters, single digits and runs of other signs, and no space.

@@ -13,8 +13,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+BATCH_BYTES = 4 << 20
 SLICE_BYTES = 1 << 18
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def text_function(
     compute: Callable[..., Sequence], returns: str, slice_bytes: int = SLICE_BYTES
@@ -40,7 +43,7 @@ def text_function(
 
 def array_function(compute: Callable[..., pa.Array], returns: str) -> Callable[..., Column]:
     """An Arrow UDF that may call into this library."""
-    _expose_library()
+    _prepare_workers()
     return F.arrow_udf(compute, returns)
 
 
@@ -48,7 +51,7 @@ def map_batches(
     rows: DataFrame, compute: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str
 ) -> DataFrame:
     """Replace each Arrow batch by what ``compute``, which may call into this library, makes of it."""
-    _expose_library()
+    _prepare_workers()
     return rows.mapInArrow(lambda batches: map(compute, batches), schema)
 
 
@@ -63,9 +66,16 @@ def decode(text: bytes) -> str:
     return text.decode(errors="replace")
 
 
-def _expose_library() -> None:
-    """Let Python workers import the library from a checkout too, not only where it is installed."""
-    environment = SparkSession.active().sparkContext.environment
+def _prepare_workers() -> None:
+    """Keep Arrow batches small, and let workers import the library from a checkout too.
+
+    A batch is held several times over outside the heap, in the JVM and in Python, so Spark's
+    default size would cost an executor hundreds of megabytes. A session's own setting is respected.
+    """
+    spark = SparkSession.active()
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+    environment = spark.sparkContext.environment
     paths = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
     root = str(Path(__file__).resolve().parents[2])
     if root not in paths:
