@@ -147,10 +147,11 @@ def _with_a_good_block(blocks: list[Block], labels: list[Label]) -> list[Label]:
 
 
 def _marked_article(blocks: list[Block], elements: list[Element]) -> set[Element]:
-    """The elements within the article, if markup names one with a headline or a third of the text."""
+    """The elements within the article, if markup shows one with a headline or a third of the text."""
     content = [block for block in blocks if not block.element.furniture]
     weights = [len(block.text) * (1 - block.link_density) for block in content]
-    for is_marked in _ARTICLE_MARKS:
+    headed = _headline_container(elements)
+    for is_marked in (*_ARTICLE_MARKS, lambda element: element is headed):
         inside: set[Element] = set()
         for element in elements:
             if element.parent in inside or (is_marked(element) and not element.furniture):
@@ -162,6 +163,14 @@ def _marked_article(blocks: list[Block], elements: list[Element]) -> set[Element
     return set()
 
 
+def _headline_container(elements: list[Element]) -> Element | None:
+    """The innermost element with a headline and most of the page's text, unless it is the whole page."""
+    page = elements[0]
+    holders = (each for each in reversed(elements) if each.holds_headline and 2 * each.chars > page.chars)
+    innermost = next((holder for holder in holders if holder.tag != "h1"), page)
+    return innermost if innermost.chars < page.chars else None
+
+
 def _article_blocks(blocks: list[Block], article: set[Element]) -> list[Block]:
     """The article's own blocks and its headline, which may stand in a header or just before it."""
     own = [

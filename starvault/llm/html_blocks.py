@@ -38,6 +38,11 @@ _ARTICLE_NAMES = _words("article content entry main post story")
 # Python refuses to read a number of thousands of digits, and no character has such a number.
 _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Class names that say what an element has or is about, not what it is.
+_QUALIFIER = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S+")
+_COMMENTS_TITLE = re.compile(
+    r"(?i)\W*\d* ?(?:comments?|replies|kommentare?|commentaires?|comentarios?)[\W\d]*"
+)
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -182,6 +187,9 @@ class _BlockParser(HTMLParser):
             text = " ".join(words)
             self.blocks.append(Block(text, self._link_chars / (len(text) - len(words) + 1), element))
             element.chars += len(text)
+            opens_parent = element.tag in HEADINGS - {"h1"} and self.elements[-2] is element.parent
+            if opens_parent and len(text) < 40 and _COMMENTS_TITLE.fullmatch(text):
+                element.parent.names |= {"comments"}
         self._pieces, self._link_chars = [], 0
 
     def _close_from(self, depth: int) -> None:
@@ -194,7 +202,7 @@ class _BlockParser(HTMLParser):
 def _names(tag: str, attributes: dict[str, str]) -> frozenset[str]:
     """The words in an element's class and id. A heading's id only repeats its text."""
     label = f"{attributes.get('class', '')} {'' if tag in HEADINGS else attributes.get('id', '')}"
-    return frozenset(map(str.lower, _NAME_PARTS.findall(label)))
+    return frozenset(map(str.lower, _NAME_PARTS.findall(_QUALIFIER.sub("", label))))
 
 
 def _is_hidden(attributes: dict[str, str]) -> bool:

@@ -31,10 +31,11 @@ def test_first_pass_uses_length_stop_words_and_links(markup, label):
     assert classify(block, BlockRules()) is label
 
 
-def test_short_blocks_inherit_from_their_neighbours_without_any_hint_in_the_markup():
+@pytest.mark.parametrize("title", ["h1", "h2", "p"])
+def test_short_blocks_inherit_from_their_neighbours_without_any_hint_in_the_markup(title):
     page = (
         f"{LINKS}<div>Log in</div>{LINKS}"
-        f"<div><h1>Title</h1><p>{FIRST}<p>Indeed.<p>{SECOND}<p>The end.</div>"
+        f"<div><{title}>Title</{title}><p>{FIRST}<p>Indeed.<p>{SECOND}<p>The end.</div>"
         f"<div><h3>More to read</h3>{LINKS}</div><div>Est. 1999</div>"
     )
     assert main_text(page) == f"Title {FIRST} Indeed. {SECOND} The end."
@@ -75,8 +76,11 @@ def test_furniture_goes_around_and_inside_the_article(furniture, container):
         (f"<title>T</title>{LINKS}<footer>{OTHER}</footer>", ""),
         ("<div>" * 20_000 + "deep", "deep"),
         (f"a&#{'9' * 5000};<![odd]>b", "a\ufffdb"),
+        (f"<article><h1>T</h1><div class='body has-ads'>{FIRST}</div></article>", f"T {FIRST}"),
+        (f"<article><p>{FIRST}<div><h3>Comments (1)</h3><p>{OTHER}</div></article>", FIRST),
+        (f"<div>{OTHER}</div><div><h1>T</h1><p>{FIRST}<p>{SECOND}</div>", f"T {FIRST} {SECOND}"),
     ],
-    ids=range(10),
+    ids=range(13),
 )
 def test_main_text(page, text):
     assert main_text(page) == text
