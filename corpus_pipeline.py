@@ -33,7 +33,7 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """A sample in which content domains and sources have their target weights."""
+    """A sample in which content domains and each ``source`` have their target weights; no row is repeated."""
     return resample(docs, recipe.mixture(spark, docs, sf_dir))
 
 
