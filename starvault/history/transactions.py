@@ -42,13 +42,8 @@ def transactions_as_of(vault: Snapshot, as_of: datetime) -> DataFrame:
     then = instant_sql(as_of)
     opened = f"load_date <= {then}"
     still_open = F.expr(f"end_date IS NULL OR end_date > {then}")
-    return FACT_TRANSACTION.read(
-        vault,
-        link_transaction=vault.read(LINK_TRANSACTION).where(opened),
-        link_transaction_sat_detail=(
-            vault.read(SAT_TRANSACTION).where(opened).withColumn("is_actived", still_open)
-        ),
-    )
+    link, versions = (vault.read(table).where(opened) for table in (LINK_TRANSACTION, SAT_TRANSACTION))
+    return FACT_TRANSACTION.read(vault, versions.where(still_open).join(link, "hk_transaction"))
 
 
 def restatements(satellite: DataFrame) -> DataFrame:

@@ -45,8 +45,8 @@ def arrival_lags(sales: DataFrame, link: DataFrame, deadlines: Sequence[int] = D
 def vanished(sales: DataFrame, keyed: DataFrame, export_days: int = EXPORT_DAYS) -> DataFrame:
     """Every current sale that the newest staged batch lacks.
 
-    ``day_covered`` says whether the batch should have had it: whether the sale lies within the
-    ``export_days`` up to the batch's load. ``repeated_share`` is how much of that day's sales the
+    ``day_covered`` says whether the batch should have had it: whether the sale is at most
+    ``export_days`` older than the batch. ``repeated_share`` is how much of that day's sales the
     batch does hold, 0 for a day that is missing altogether. Sales without an id cannot be looked for.
     """
     loaded_at = keyed.agg(F.max("load_date")).scalar()
@@ -55,7 +55,7 @@ def vanished(sales: DataFrame, keyed: DataFrame, export_days: int = EXPORT_DAYS)
     columns = ["transaction_id", "hk_transaction", "hk_store", "sale_day", "total_amount"]
     identified = sales.where("bk_transaction IS NOT NULL")
     checked = materialize(lookup(identified, exported, ["bk_transaction"]).select(*columns, "repeated"))
-    covered = F.datediff(loaded_at, "sale_day").between(0, export_days - 1).eqNullSafe(True)
+    covered = F.datediff(loaded_at, "sale_day").between(0, export_days).eqNullSafe(True)
     days = (
         checked.groupBy("sale_day")
         .agg(F.expr("count(repeated) / count(*) AS repeated_share"))

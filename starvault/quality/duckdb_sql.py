@@ -199,7 +199,7 @@ VANISHED_SALES = f"""
     )
     SELECT transaction_id, hk_transaction, hk_store, sale_day, total_amount,
            avg(repeated::INTEGER) OVER (PARTITION BY sale_day) AS repeated_share,
-           ((SELECT max(load_date)::DATE FROM etl_sale_data) - sale_day BETWEEN 0 AND 104) IS TRUE
+           ((SELECT max(load_date)::DATE FROM etl_sale_data) - sale_day BETWEEN 0 AND 105) IS TRUE
              AS day_covered
     FROM checked QUALIFY NOT repeated
 """

@@ -62,7 +62,8 @@ def _load_vault(change: Transaction, arrived: DataFrame) -> None:
     if overtaken:
         change.append(OVERTAKEN_ROWS, only_batches(keyed, overtaken))
         log.warning("rows of past batches were set aside in %s", change.newest_folder(OVERTAKEN_ROWS))
-        change.append(SENT_KEYS, keyed.where(F.col("load_date") > instant(reached)))
+        on_time = keyed.where(F.col("load_date") > instant(reached))
+        change.append(SENT_KEYS, on_time.withColumn("replayed_at", F.lit(None)))
     else:
         change.attach(SENT_KEYS, change.folders[KEYED_SALES.name])
     for dates in in_passes(load_dates[len(overtaken) :]):

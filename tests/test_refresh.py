@@ -33,7 +33,8 @@ def test_delivered_files_reach_the_customer_mart(spark, sample_dir, tmp_path):
     warehouse = sandbox(spark, sample_dir)
     runs = sorted({line["load_date"] for line in lines})
     assert refresh.refresh_warehouse(spark, str(tmp_path), warehouse.root) == runs
-    assert_same(spark.table("mart.fact_customer_view"), run_sql(CUSTOMER_SPEND_AFTER_EXPORTS, sample_dir))
+    mart = spark.table(f"{warehouse.prefix}mart.fact_customer_view")
+    assert_same(mart, run_sql(CUSTOMER_SPEND_AFTER_EXPORTS, sample_dir))
     assert refresh.refresh_warehouse(spark, str(tmp_path), warehouse.root) == []
 
 
