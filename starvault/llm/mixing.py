@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from starvault.llm.corpus import KEY, same_document, side_table
 from starvault.llm.workers import array_function, map_batches
 
-MAX_DOMAINS = 1_000
+MAX_DOMAINS = 10_000
 
 _log = logging.getLogger(__name__)
 
@@ -33,10 +33,16 @@ class Mixture:
 
 
 def domain_tokens(members: DataFrame, max_domains: int = MAX_DOMAINS) -> dict[str, float]:
-    """The expected tokens of the ``max_domains`` largest domains, counted over all rows."""
+    """The expected tokens of every domain that has any, counted over all rows.
+
+    A fit holds one number per domain in memory, so more than ``max_domains`` of them are refused.
+    """
     shares = members.select("n_tokens", F.explode("memberships").alias("domain", "share"))
     totals = shares.groupBy("domain").agg(F.expr("sum(n_tokens * share) AS tokens")).where("tokens > 0")
-    return dict(totals.orderBy(F.desc("tokens"), "domain").limit(max_domains).collect())
+    found = totals.orderBy("domain").take(max_domains + 1)
+    if len(found) > max_domains:
+        raise ValueError(f"there are more than {max_domains} domains; pool the small ones first")
+    return dict(found)
 
 
 def token_targets(

@@ -2,11 +2,12 @@
 
 import logging
 import os
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starvault.llm.corpus import read_table
+from starvault.llm.corpus import attach, read_table
 from starvault.llm.domains import fit_domains, predict_domains
 from starvault.llm.mixing import domain_tokens, draw_copies, fit_rates, token_targets
 from starvault.llm.toxicity import ToxicityModel, fit_toxicity
@@ -25,7 +26,9 @@ SIZE_EXPONENT = 0.5
 LOW_QUALITY, LOW_QUALITY_WEIGHT = "low quality", 0.4
 # No target takes more than this share of its domain, which leaves room to meet the other grouping's.
 MAX_USE = 0.9
-SOURCE_PREFIX = "source:"
+# This many sources get a target of their own. Smaller ones share one with the sources of their size.
+OWN_TARGETS = 1_000
+SOURCE_PREFIX, POOL_PREFIX = "source:", "sources under 2^"
 
 _log = logging.getLogger(__name__)
 
@@ -54,30 +57,55 @@ def toxicity_model(spark: SparkSession, folder: str) -> ToxicityModel:
     return fit_toxicity(read_table(spark, folder, "documents"), labels)
 
 
-def mixture(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+def mixture(spark: SparkSession, docs: DataFrame, folder: str, own_targets: int = OWN_TARGETS) -> DataFrame:
     """Each row's ``memberships``, ``rate`` and ``copies`` in a mixture balanced by content and by source.
 
     The content domains are the languages of good text, and poor text. A classifier learns them
     from the folder's labelled documents. A row's source is known, so that membership is certain;
-    null sources form one source.
+    null sources form one source. Every source is under a target, see :func:`source_domains`.
     """
     labelled = read_table(spark, folder, "documents")
     quality = read_table(spark, folder, "labels").select("doc_id", "quality").dropna()
     domain = F.when(F.col("quality") == 0, LOW_QUALITY).otherwise(F.col("lang"))
     labels = quality.join(labelled.select("doc_id", "lang"), "doc_id").withColumn("domain", domain)
-    members = predict_domains(docs, fit_domains(labelled, labels), F.col("source"))
-    source = F.create_map(F.concat_ws("", F.lit(SOURCE_PREFIX), "source"), F.lit(1.0))
-    members = materialize(members.withColumn("memberships", F.map_concat("memberships", source)))
-    return draw_copies(fit_rates(members, mixture_targets(domain_tokens(members)), max_rate=1.0).rates)
+    members = materialize(predict_domains(docs, fit_domains(labelled, labels), F.col("source")))
 
+    sources = source_domains(members, own_targets)
+    memberships = F.map_concat("memberships", F.create_map("domain", F.lit(1.0)))
+    members = attach(members, sources, ["source"]).withColumn("memberships", memberships)
+    members = materialize(members.drop("domain"))
+    targets = mixture_targets(domain_tokens(members), dict(sources.groupBy("domain").count().collect()))
+    return draw_copies(fit_rates(members, targets, max_rate=1.0).rates)
 
-def mixture_targets(available: dict[str, float]) -> dict[str, float]:
-    """The tokens wanted from each content domain and from each source, given what they have."""
-    sources = {name: size for name, size in available.items() if name.startswith(SOURCE_PREFIX)}
+
+def source_domains(members: DataFrame, own_targets: int = OWN_TARGETS) -> DataFrame:
+    """The ``domain`` under whose target each ``source`` falls.
+
+    Up to ``own_targets`` of the largest are domains by themselves. The others are pooled by the
+    power of two above their tokens, so any number of them adds fewer than 64 domains.
+    """
+    sizes = members.groupBy("source").agg(F.sum("n_tokens").alias("tokens"))
+    largest = sizes.select("tokens").orderBy(F.desc("tokens")).take(own_targets + 1)
+    pooled_up_to = largest[-1].tokens if len(largest) > own_targets else -1
+    own = F.concat_ws("", F.lit(SOURCE_PREFIX), "source")
+    pool = F.concat_ws("", F.lit(POOL_PREFIX), F.length(F.bin("tokens")))
+    return sizes.select("source", F.when(F.col("tokens") > pooled_up_to, own).otherwise(pool).alias("domain"))
+
+
+def mixture_targets(
+    available: Mapping[str, float], n_sources: Mapping[str, int] | None = None
+) -> dict[str, float]:
+    """The tokens wanted from each content domain and from each source, given what they have.
+
+    A pool of ``n_sources`` weighs as much as that many sources of its mean size.
+    """
+    prefixes = SOURCE_PREFIX, POOL_PREFIX
+    counts = dict.fromkeys(available, 1) | dict(n_sources or {})
+    sources = {name: size for name, size in available.items() if name.startswith(prefixes)}
     contents = {name: size for name, size in available.items() if name not in sources}
     targets = {}
     for sizes in (contents, sources):
-        weights = {name: size**SIZE_EXPONENT for name, size in sizes.items()}
+        weights = {name: counts[name] * (sizes[name] / counts[name]) ** SIZE_EXPONENT for name in sizes}
         if LOW_QUALITY in weights:
             weights[LOW_QUALITY] *= LOW_QUALITY_WEIGHT
         targets |= token_targets(sizes, weights, TOKEN_SHARE * sum(sizes.values()), MAX_USE)

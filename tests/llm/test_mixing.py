@@ -4,11 +4,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from starvault.llm import recipe
 from starvault.llm.corpus import identified
 from starvault.llm.domains import fit_domains, predict_domains
 from starvault.llm.mixing import domain_tokens, draw_copies, fit_rates, resample, token_targets
 from starvault.llm.queries import mixture_rates
-from starvault.llm.recipe import LOW_QUALITY, mixture_targets
+from starvault.llm.recipe import LOW_QUALITY, POOL_PREFIX, SOURCE_PREFIX, mixture_targets
 from starvault.llm.samples import draw, fetch_examples
 from starvault.sources.scratch import materialize
 from tests.llm.texts import documents, odd_rows, prose
@@ -56,7 +57,9 @@ def test_soft_memberships_meet_the_targets_with_the_least_change(spark):
     odd = [(700, None, {"a": 1.0}), (701, 50, None), (702, 50, {}), (None, 50, {"free": 1.0, "a": None})]
     members = materialize(documents(spark, rows + odd, MEMBERS))
     available = tokens @ shares
-    assert domain_tokens(members, max_domains=3) == pytest.approx(dict(zip("abc", available)))
+    assert domain_tokens(members) == pytest.approx(dict(zip("abc", available)) | {"free": 50})
+    with pytest.raises(ValueError, match="more than 3 domains"):
+        domain_tokens(members, max_domains=3)
 
     targets = dict(zip("abc", available * [0.9, 1.1, 1.3]))
     mixture = fit_rates(members, targets)
@@ -95,3 +98,21 @@ def test_sample_meets_its_content_and_source_targets(spark, sample_dir):
     assert expected_tokens(rows) == pytest.approx(targets, rel=0.002)
     assert all(0 <= row.rate <= 1 for row in rows)
     assert targets[LOW_QUALITY] / available[LOW_QUALITY] < targets["es"] / available["es"]
+
+
+def test_pooled_sources_get_what_their_own_targets_would_give(spark, tmp_path):
+    sizes = {"hot": 300, None: 100, **{f"mid{i}": 20 for i in range(5)}, **{f"low{i}": 2 for i in range(40)}}
+    sources = [source for source, size in sizes.items() for _ in range(size)]
+    rows = [(number, prose(number, 10), "en", source) for number, source in enumerate(sources)]
+    docs = documents(spark, rows, "doc_id bigint, text string, lang string, source string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    docs.selectExpr("doc_id", "1 AS quality").write.parquet(f"{tmp_path}/labels.parquet")
+
+    found = recipe.mixture(spark, docs, str(tmp_path), own_targets=3).collect()
+    pools = {f"{POOL_PREFIX}{bits}" for bits in (5, 8)}
+    assert set(expected_tokens(found)) == {"en", f"{SOURCE_PREFIX}hot", SOURCE_PREFIX, *pools}
+    available, drawn = Counter(), Counter()
+    for row in found:
+        available[SOURCE_PREFIX + (row.source or "")] += row.n_tokens
+        drawn[SOURCE_PREFIX + (row.source or "")] += row.n_tokens * row.rate
+    assert drawn == pytest.approx(mixture_targets(available), rel=0.002)
