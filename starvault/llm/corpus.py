@@ -12,6 +12,7 @@ from starvault.sources.scratch import new_folder
 # What tells documents apart once their texts are left behind.
 KEY = ("doc_id", "text_hash")
 BROADCAST_BYTES = 48 << 20
+COPIES_PER_BLOCK = 100_000
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -53,6 +54,21 @@ def same_document(docs: DataFrame, notes: DataFrame) -> Column:
     return docs["doc_id"].eqNullSafe(notes["doc_id"]) & (F.xxhash64(_text(docs)) == notes["text_hash"])
 
 
+def per_row(verdicts: DataFrame, block: int = COPIES_PER_BLOCK) -> DataFrame:
+    """Each document's verdict once for each of its ``copies``, of which only one can be ``kept``.
+
+    The copies are made in blocks that go to different tasks, since one row may fill much of a table.
+    """
+    partitions = int(verdicts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        verdicts.selectExpr("*", f"explode(sequence(0L, copies - 1, {block:d}L)) AS first_copy")
+        .repartition(partitions, *KEY, "first_copy")
+        .selectExpr("*", f"explode(sequence(first_copy, least(first_copy + {block:d}, copies) - 1)) AS copy")
+        .withColumn("kept", F.expr("kept AND copy = 0"))
+        .select(*verdicts.columns)
+    )
+
+
 def keep_once(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """One unchanged row of each document that ``verdicts`` marks as ``kept``.
 

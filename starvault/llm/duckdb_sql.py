@@ -7,9 +7,10 @@ WITH normalised AS (
     FROM documents
 )
 SELECT doc_id,
-    first_value(doc_id) OVER (PARTITION BY form ORDER BY n_chars DESC, doc_id) AS keep_id,
+    first_value(doc_id) OVER ranked AS keep_id,
     count(*) OVER (PARTITION BY form) AS group_size,
-    doc_id = keep_id AS kept,
+    row_number() OVER ranked = 1 AS kept,
     sha256(form) AS text_sha256
 FROM normalised
+WINDOW ranked AS (PARTITION BY form ORDER BY n_chars DESC, doc_id NULLS LAST)
 """

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starvault.llm import recipe
-from starvault.llm.corpus import read_table
+from starvault.llm.corpus import per_row, read_table
 from starvault.llm.exact_dedup import exact_duplicates
 from starvault.llm.extraction import extract_main_text
 from starvault.llm.hamming import as_hex
@@ -34,8 +34,8 @@ def pseudonymised_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's group of texts that are equal but for white space, and which of them stays."""
-    groups = exact_duplicates(read_table(spark, folder, "documents"))
+    """Each row's group of texts that are equal but for white space, and which one row of it stays."""
+    groups = per_row(exact_duplicates(read_table(spark, folder, "documents")))
     return groups.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 
@@ -86,6 +86,6 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's shingle fingerprint and its group of near duplicates."""
-    groups = near_duplicates(read_table(spark, folder, "documents"))
+    """Each row's shingle fingerprint and its group of near duplicates; repeated rows stay repeated."""
+    groups = per_row(near_duplicates(read_table(spark, folder, "documents")))
     return groups.select("doc_id", as_hex(F.col("fingerprint")).alias("fingerprint"), "component_id")

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starvault.llm import exact_dedup
+from starvault.llm.corpus import KEY, per_row
 from starvault.llm.duckdb_sql import EXACT_COPIES
 from starvault.llm.exact_dedup import MAX_CHUNK, chunk_corpus, drop_exact_duplicates, exact_duplicates
 from starvault.llm.queries import exact_copies
@@ -69,6 +70,22 @@ def test_one_whole_row_of_each_group_stays(spark):
     assert drop_exact_duplicates(docs.limit(0)).collect() == []
 
 
+def test_repeated_and_odd_rows_each_get_a_row_as_in_sql(spark, tmp_path):
+    documents(spark, ROWS).write.parquet(f"{tmp_path}/documents.parquet")
+    found = Counter(map(tuple, exact_copies(spark, str(tmp_path)).collect()))
+    with duckdb.connect() as database:
+        database.read_parquet(f"{tmp_path}/documents.parquet/*.parquet").create_view("documents")
+        assert found == Counter(database.sql(EXACT_COPIES).fetchall())
+    assert sorted(row[1:4] for row in found.elements() if row[0] == 905) == [(905, 2, False), (905, 2, True)]
+
+
+def test_the_copies_of_a_hot_row_are_spread_over_tasks(spark):
+    verdicts = spark.createDataFrame([(1, 0, True, 1005), (2, 0, False, 10)], [*KEY, "kept", "copies"])
+    rows = per_row(verdicts, block=10).select("doc_id", "kept", F.spark_partition_id()).collect()
+    assert Counter(row[:2] for row in rows) == {(1, True): 1, (1, False): 1004, (2, False): 10}
+    assert max(Counter(row[2] for row in rows).values()) < len(rows) / 3
+
+
 def test_sample_matches_sql_and_runs_no_python(spark, sample_dir, monkeypatch):
     steps = []
     monkeypatch.setattr(exact_dedup, "materialize", lambda rows: steps.append(rows) or materialize(rows))

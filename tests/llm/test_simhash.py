@@ -12,6 +12,7 @@ from xxhash import xxh64_intdigest
 from starvault.llm.fingerprints import fingerprint, likeness, near_fingerprints, with_neighbours
 from starvault.llm.hamming import as_hex, simhash
 from starvault.llm.near_dedup import drop_near_duplicates, near_duplicates, spanning_links
+from starvault.llm.queries import near_copies
 from starvault.llm.words import Words, scramble
 from tests.llm.texts import documents, odd_rows, prose
 
@@ -139,3 +140,10 @@ def test_likeness_falls_with_the_share_of_text_replaced(spark):
     alike = likeness(fingerprint(F.col("text")), fingerprint(F.col("other")))
     mean = dict(pairs.groupBy("kept").agg(F.avg(alike)).collect())
     assert 1 == mean[400] > mean[390] > 0.9 > mean[200] > 0.62 and abs(mean[0] - 0.5) < 0.04
+
+
+def test_repeated_and_odd_rows_each_get_their_fingerprint(spark, tmp_path):
+    documents(spark, odd_rows()).write.parquet(f"{tmp_path}/documents.parquet")
+    found = near_copies(spark, str(tmp_path)).collect()
+    expected = [(doc_id, f"{plain_shingle_fingerprint(text) & ALL_BITS:016x}") for doc_id, text in odd_rows()]
+    assert Counter(row[:2] for row in found) == Counter(expected)
