@@ -7,6 +7,7 @@ from starvault.marts.publish import vault_transaction
 from starvault.schemas import ENTITIES, Table
 from starvault.sources import files
 from starvault.sources.warehouse import Transaction, Warehouse, part_of
+from starvault.vault.current import keeping_bridge
 from starvault.vault.layout import store_satellite
 
 MAX_FOLDERS = 32
@@ -28,7 +29,7 @@ def consolidate(
     for table in tables:
         if most_per_part(folders.get(table.name, [])) <= max_folders:
             continue
-        with vault_transaction(warehouse) as change:
+        with vault_transaction(warehouse) as change, keeping_bridge(change):
             sizes = {folder: files.size(change.spark, folder) for folder in change.folders[table.name]}
             small = [folder for folder, size in sizes.items() if size < small_bytes]
             if most_per_part(small) > max_folders:

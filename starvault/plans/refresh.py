@@ -24,7 +24,7 @@ from starvault.sources.warehouse import Snapshot, Transaction, Warehouse
 from starvault.staging.keys import store_keyed_sales
 from starvault.staging.lines import judge_lines
 from starvault.staging.load import stage_lines
-from starvault.vault.load import in_passes, merge_batches, newest_batch, pending_batches
+from starvault.vault.load import create_tables, in_passes, merge_batches, newest_batch, pending_batches
 
 log = logging.getLogger(__name__)
 
@@ -80,7 +80,7 @@ def load_runs(
     single commit: if a step fails, its error is raised and readers keep the previous state.
     """
     with warehouse.transaction() as change:
-        change.create_if_absent(STAGED_SALES, *VAULT_TABLES)
+        create_tables(change, STAGED_SALES, *VAULT_TABLES)
     passed_by = {run for run in open_runs(change) if run <= newest_batch(change)}
     loaded = []
     for runs in in_passes(pending_batches(change, [run for run in load_times if run not in passed_by])):

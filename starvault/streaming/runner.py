@@ -17,6 +17,7 @@ from starvault.plans.maintenance import consolidate
 from starvault.schemas import Table
 from starvault.sources.exports import FOLLOW_OPTIONS, follow_exports, numbered_lines
 from starvault.sources.warehouse import Transaction, Warehouse
+from starvault.vault.load import create_tables
 
 
 @dataclass(frozen=True)
@@ -40,7 +41,7 @@ class StreamJob:
         once it has processed what is there.
         """
         with warehouse.transaction() as change:
-            change.create_if_absent(*self.outputs)
+            create_tables(change, *self.outputs)
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self._follow(warehouse.spark, landing)

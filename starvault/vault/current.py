@@ -1,5 +1,8 @@
 """The vault's present state, in the shapes that reports and models start from."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -83,6 +86,15 @@ def refresh_bridge(change: Transaction) -> None:
     change.properties[_ALL_LINKED] = change.read_folders(SALE_BRIDGE, written).count() == versions.count()
 
 
+@contextmanager
+def keeping_bridge(change: Transaction) -> Iterator[None]:
+    """For a block that only moves rows into other folders: a fresh bridge needs no new join."""
+    was_fresh = has_fresh_bridge(change)
+    yield
+    if was_fresh:
+        change.properties[SALE_BRIDGE.name] = _bridged_folders(change)
+
+
 def _bridged_folders(vault: Snapshot) -> list[list[str] | None]:
     return [vault.folders.get(table.name) for table in (LINK_TRANSACTION, SAT_TRANSACTION)]
 

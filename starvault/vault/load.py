@@ -37,6 +37,7 @@ from starvault.sources.scratch import materialize
 from starvault.sources.warehouse import Snapshot, Transaction, Warehouse, sandbox
 from starvault.staging.batches import batch_dates, finished, mark_finished, only_batches, unfinished
 from starvault.staging.keys import KEY_COLUMNS, keyed_sales, keys_of
+from starvault.vault.current import SALE_BRIDGE
 from starvault.vault.layout import settled_folders, store_satellite
 from starvault.vault.versions import (
     source_columns,
@@ -65,7 +66,7 @@ def load_vault(
     """
     offered = batch_dates(keyed) if load_dates is None else load_dates
     with vault_transaction(warehouse) as change:
-        change.create_if_absent(*tables)
+        create_tables(change, *tables)
 
     pending = pending_batches(warehouse.snapshot(), offered, tables)
     for dates in in_passes(pending):
@@ -75,6 +76,16 @@ def load_vault(
     return pending
 
 
+def create_tables(change: Transaction, *tables: Table) -> None:
+    """Create the tables that are missing. A wholly new vault starts with a sale bridge.
+
+    An existing vault gets none by itself, as that takes a join of all its sales at once.
+    """
+    if all(table in tables and not change.has(table) for table in VAULT_TABLES):
+        change.create_if_absent(SALE_BRIDGE)
+    change.create_if_absent(*tables)
+
+
 def pending_batches(
     state: Snapshot, load_dates: Sequence[datetime], tables: Sequence[Table] = VAULT_TABLES
 ) -> list[datetime]:

@@ -11,9 +11,11 @@ import pytest
 from starvault import catalog, cli
 from starvault.plans import maintenance, refresh
 from starvault.plans.duckdb_sql import CUSTOMER_SPEND_AFTER_EXPORTS
+from starvault.plans.rollback import roll_back
 from starvault.schemas import EXPORT_LINES, KEYED_SALES, REJECTED_LINES, STAGED_SALES, VAULT_TABLES
 from starvault.sources.warehouse import Warehouse, sandbox
 from starvault.vault.changes import vault_rows
+from starvault.vault.current import SALE_BRIDGE, has_fresh_bridge
 from tests.compare import assert_same, run_sql, sorted_rows
 from tests.rows import record, run, write_csv
 
@@ -59,6 +61,21 @@ def test_a_failed_run_keeps_the_last_state_and_a_retry_loads_once(spark, warehou
         assert sorted_rows(warehouse.read(table).select("load_date")) == [(run(2),)]
 
 
+def test_a_new_warehouse_serves_its_transactions_without_a_shuffle(spark, warehouse, tmp_path):
+    def totals() -> list[tuple]:
+        sales = spark.table("mart.fact_transaction_view")
+        plan = sales._jdf.queryExecution().executedPlan().toString()
+        assert "Exchange" not in plan and "Join" not in plan
+        return sorted_rows(sales.select("total_amount"))
+
+    for number in (1, 2):
+        folder = write_csv(tmp_path / str(number) / "a.csv", record(total_amount=number))
+        refresh.refresh_warehouse(spark, folder, warehouse.root, run(number))
+        assert totals() == [(number,)]
+    roll_back(warehouse, run(1))
+    assert totals() == [(1,)]
+
+
 def test_a_backlog_ends_like_its_runs_one_by_one(spark, warehouse, tmp_path):
     one_by_one = Warehouse(spark, str(tmp_path / "one by one"))
     for number, email in ((1, "x"), (2, "y")):
@@ -107,6 +124,8 @@ def test_housekeeping_keeps_every_row_and_lists_exactly_what_is_not_needed(spark
     before = warehouse.snapshot()
     assert maintenance.consolidate(warehouse, catalog.TABLES, max_folders=2)
     assert_same(vault_rows(warehouse.snapshot()), vault_rows(before))
+    assert has_fresh_bridge(warehouse.snapshot())
+    assert warehouse.snapshot().folders[SALE_BRIDGE.name] == before.folders[SALE_BRIDGE.name]
     assert not maintenance.consolidate(warehouse, catalog.TABLES, max_folders=0, small_bytes=1)
 
     write_csv(tmp_path / "warehouse" / "kept" / "by" / "hand.csv")
