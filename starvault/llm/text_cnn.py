@@ -85,7 +85,7 @@ class TextCnn:
         """
         peaks, places = zip(*map(self._pool, texts))
         rows = np.array([text[:, place[..., None] + np.arange(_SPAN)] for text, place in zip(texts, places)])
-        windows = self.embeddings[rows].sum(axis=1).reshape(len(texts), PEAKS, *self.filters.shape)
+        windows = self.embeddings.take(rows, 0).sum(axis=1).reshape(len(texts), PEAKS, *self.filters.shape)
         hidden, logits = self._head(np.array(peaks))
         errors = sigmoid(logits) - labels
         by_peak = errors[:, None, None] * self.output * (hidden > 0)
@@ -132,7 +132,10 @@ def train_cnn(
             moments[name] = mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient**2
             direction = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-6)
             getattr(network, name)[...] -= rate * slowdown * direction
-        np.subtract.at(network.embeddings, rows, (embedding_rate * slowdown * by_row).astype(np.float32))
+        # Scattering into a flat array is several times faster than into rows.
+        cells = (rows[..., None] * DIMENSIONS + np.arange(DIMENSIONS)).ravel()
+        moves = (embedding_rate * slowdown * by_row).astype(np.float32).ravel()
+        np.subtract.at(network.embeddings.ravel(), cells, moves)
         network.embeddings[_PADDING] = 0
     return network
 

@@ -1,14 +1,17 @@
 """Scoring documents for toxicity with a convolutional classifier and a threshold per language."""
 
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from hashlib import sha256
+from itertools import compress
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starvault.llm.corpus import attach
+from starvault.llm.corpus import attach, identified
 from starvault.llm.languages import detect_languages
 from starvault.llm.samples import draw, fetch_examples, usable_labels
 from starvault.llm.text_cnn import TextCnn, encode, sigmoid, train_cnn
@@ -17,6 +20,7 @@ from starvault.llm.workers import text_function
 from starvault.sources.scratch import materialize
 
 REJECT_SCORE = 0.3
+FOLDS = 3
 
 _NEUTRAL_THRESHOLD = math.log(REJECT_SCORE / (1 - REJECT_SCORE))
 # Thresholds are chosen from a grid of logits around the neutral one.
@@ -48,17 +52,41 @@ def fit_toxicity(
 
     The network trains on a sample of at most ``max_examples`` whole texts, up to half of them
     from each class, and ``max_bytes`` of text. The thresholds are then calibrated on all labelled
-    documents. Null labels and labels without a document are ignored; a document labelled both
-    ways is toxic. Without labels, the model finds nothing toxic.
+    documents, each scored by a network that has not seen its text. Null labels and labels without
+    a document are ignored; a document labelled both ways is toxic. Without labels, the model finds
+    nothing toxic.
     """
     flags = labels.select("doc_id", (F.col("toxic").cast("int") > 0).alias("toxic"))
     known = materialize(usable_labels(docs, flags, "toxic"))
     toxic, clean = (draw(known.where(side), max_examples // 2) for side in ("label", "NOT label"))
     texts, targets = fetch_examples(docs, toxic.union(clean), max_bytes)
-    network = train_cnn([encode(Words([text]))[0] for text in texts], targets)
-    labelled = attach(docs.select("doc_id", "text"), known, ["doc_id"], "inner")
-    assessed = labelled.select("label", _assessment(labelled, ToxicityModel(network)).alias("result"))
-    return ToxicityModel(network, calibrate(assessed.select("label", "result.*")))
+    network, unseen = cross_fit(texts, targets)
+    labelled = attach(identified(docs), known, ["doc_id"], "inner")
+    result = _assessment(labelled, ToxicityModel(network))
+    assessed = (
+        labelled.select("label", F.sha2("text", 256).alias("digest"), result.alias("result"))
+        .join(F.broadcast(docs.sparkSession.createDataFrame(unseen)), "digest", "left")
+        .select("label", "result.language", F.coalesce("logit", "result.logit").alias("logit"))
+    )
+    return ToxicityModel(network, calibrate(assessed))
+
+
+def cross_fit(texts: Sequence[bytes], labels: Sequence[int]) -> tuple[TextCnn, pa.Table]:
+    """A network trained on all the texts, and each distinct text's ``digest`` and out-of-fold ``logit``.
+
+    A network separates its own examples almost perfectly, so its logits for them say nothing about
+    where a threshold belongs. Each of ``FOLDS`` folds is therefore scored by a network trained on the
+    others. Copies of a text share a fold.
+    """
+    encoded = [encode(Words([text]))[0] for text in texts]
+    digests = [sha256(text).hexdigest() for text in texts]
+    folds = np.array([int(digest, 16) % FOLDS for digest in digests])
+    unseen: dict[str, float] = {}
+    for inside in (folds == fold for fold in np.unique(folds)):
+        network = train_cnn(list(compress(encoded, ~inside)), list(compress(labels, ~inside)))
+        unseen.update(zip(compress(digests, inside), network.logits(list(compress(encoded, inside)))))
+    columns = [pa.array(unseen.keys(), pa.string()), pa.array(unseen.values(), pa.float64())]
+    return train_cnn(encoded, labels), pa.table(columns, ["digest", "logit"])
 
 
 def calibrate(assessed: DataFrame) -> dict[str, float]:

@@ -2,12 +2,13 @@
 
 import math
 import random
+from hashlib import sha256
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from starvault.llm import text_cnn
+from starvault.llm import text_cnn, toxicity
 from starvault.llm.corpus import read_table
 from starvault.llm.languages import detect_languages
 from starvault.llm.queries import toxicity_scores
@@ -17,6 +18,7 @@ from starvault.llm.toxicity import (
     REJECT_SCORE,
     ToxicityModel,
     calibrate,
+    cross_fit,
     drop_toxic,
     fit_toxicity,
     score_toxicity,
@@ -93,6 +95,32 @@ def test_each_language_gets_the_threshold_that_separates_its_labels(spark):
     assert thresholds["en"] == thresholds["es"] == math.log(REJECT_SCORE / (1 - REJECT_SCORE))
 
 
+def test_labels_that_can_only_be_memorised_do_not_show_in_the_out_of_fold_logits():
+    texts = [prose(number, 30).encode() for number in range(200)]
+    labels = np.arange(200) % 2 == 1
+    network, unseen = cross_fit(texts * 2, [*labels] * 2)
+    by_digest = dict(zip(*unseen.to_pydict().values()))
+    logits = np.array([by_digest[sha256(text).hexdigest()] for text in texts])
+    assert unseen.num_rows == 200
+    assert ((network.logits(encode(Words(texts))) > 0) == labels).mean() > 0.95
+    assert ((logits > 0) == labels).mean() < 0.65
+
+
+def test_calibration_gets_every_label_and_out_of_fold_logits_for_the_training_texts(spark, monkeypatch):
+    def counting_network(texts, labels):
+        """Gives every text the number of its examples as its logit."""
+        network = train_cnn([], [])
+        network.output_bias[:] = len(texts)
+        return network
+
+    seen = []
+    monkeypatch.setattr(toxicity, "train_cnn", counting_network)
+    monkeypatch.setattr(toxicity, "calibrate", lambda assessed: seen.extend(assessed.collect()) or {})
+    labels = spark.range(50).selectExpr("id AS doc_id", "id % 2 AS toxic")
+    fit_toxicity(documents(spark, [(0, None), *map(example, range(1, 50))]), labels, max_examples=20)
+    assert len(seen) == 50 and sum(row.logit < 20 for row in seen) == 20
+
+
 def test_a_threshold_moves_the_scores_of_its_detected_language_only(model):
     texts = [prose(1, 50, language).encode() for language in ("en", "de", "fr")] + [b"", b"xyz"]
     assert detect_languages(Words(texts)) == ["en", "de", "fr", "unknown", "unknown"]
