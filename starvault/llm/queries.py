@@ -7,6 +7,7 @@ from starvault.llm import recipe
 from starvault.llm.corpus import per_row, read_table
 from starvault.llm.exact_dedup import exact_duplicates
 from starvault.llm.extraction import extract_main_text
+from starvault.llm.fingerprints import fingerprint, with_neighbours
 from starvault.llm.hamming import as_hex
 from starvault.llm.line_dedup import remove_repeats
 from starvault.llm.near_dedup import near_duplicates
@@ -14,6 +15,7 @@ from starvault.llm.packing import bucket_pieces, decompose, with_checksum
 from starvault.llm.pii import replace_personal_data
 from starvault.llm.secret_scan import CERTAIN_KINDS, scan_secrets
 from starvault.llm.toxicity import score_toxicity
+from starvault.sources.scratch import materialize
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,6 +87,14 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select("doc_id", held_out, "score", predicted, "detected_language")
 
 
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Each row's weighted SimHash, with the number of equal and of close ones, and the nearest of those."""
+    docs = read_table(spark, folder, "documents")
+    prints = materialize(docs.select("doc_id", fingerprint(F.col("text")).alias("fingerprint")))
+    readable = {name: as_hex(F.col(name)) for name in ("fingerprint", "nearest")}
+    return with_neighbours(prints).withColumns(readable)
+
+
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Each row's shingle fingerprint and its group of near duplicates; repeated rows stay repeated."""
     groups = per_row(near_duplicates(read_table(spark, folder, "documents")))

@@ -1,14 +1,16 @@
 """Scoring documents for toxicity with a convolutional classifier and a threshold per language."""
 
+import json
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from hashlib import sha256
+from io import BytesIO
 from itertools import compress
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starvault.llm.corpus import attach, identified
@@ -105,6 +107,20 @@ def calibrate(assessed: DataFrame) -> dict[str, float]:
     return {name: _NEUTRAL_THRESHOLD + _GRID_STEP * int(grid[cost.argmin()]) for name, cost in costs.items()}
 
 
+def save_toxicity(spark: SparkSession, model: ToxicityModel, folder: str) -> None:
+    """Store a model in a new ``folder``, so that later deliveries are judged by the very same one."""
+    weights = BytesIO()
+    np.savez_compressed(weights, **vars(model.network))
+    row = pa.table({"weights": [weights.getvalue()], "thresholds": [json.dumps(dict(model.thresholds))]})
+    spark.createDataFrame(row).write.parquet(folder)
+
+
+def load_toxicity(spark: SparkSession, folder: str) -> ToxicityModel:
+    """The model that :func:`save_toxicity` stored."""
+    row = spark.read.parquet(folder).first()
+    return ToxicityModel(TextCnn(**np.load(BytesIO(row.weights))), json.loads(row.thresholds))
+
+
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Per row: ``doc_id``, ``score`` from 0 to 1, ``toxic`` and ``detected_language``.
 

@@ -21,6 +21,8 @@ from starvault.llm.toxicity import (
     cross_fit,
     drop_toxic,
     fit_toxicity,
+    load_toxicity,
+    save_toxicity,
     score_toxicity,
 )
 from starvault.llm.words import Words
@@ -59,6 +61,13 @@ def test_unseen_texts_are_told_apart_to_their_very_end(spark, model):
     assert [row.doc_id for row in kept.collect()] == [row.doc_id for row in scores if not row.toxic]
 
 
+def test_a_stored_model_gives_the_same_scores(spark, tmp_path):
+    texts = [example(number)[1].encode() for number in range(8)]
+    model = ToxicityModel(train_cnn(encode(Words(texts)), [1, 0, 0, 0] * 2, steps=5), {"de": 1.5})
+    save_toxicity(spark, model, f"{tmp_path}/model")
+    assert load_toxicity(spark, f"{tmp_path}/model").assess(texts) == model.assess(texts)
+
+
 def test_pooling_in_blocks_changes_nothing(model, monkeypatch):
     texts = encode(Words([example(number)[1].encode() for number in range(8)]))
     whole = model.network.logits(texts)
