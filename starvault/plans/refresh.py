@@ -4,6 +4,7 @@ import logging
 from collections.abc import Callable, Sequence
 from contextlib import AbstractContextManager
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,7 +20,8 @@ from starvault.schemas import (
     UNREADABLE_DATES,
     VAULT_TABLES,
 )
-from starvault.sources.exports import Delivery, find_deliveries, read_exports
+from starvault.session import run_together
+from starvault.sources.exports import Delivery, find_deliveries, read_exports, steady_splits
 from starvault.sources.warehouse import Snapshot, Transaction, Warehouse
 from starvault.staging.keys import store_keyed_sales
 from starvault.staging.lines import judge_lines
@@ -76,8 +78,9 @@ def load_runs(
     """Stage, key and merge the export lines of each unfinished run, oldest first, then publish.
 
     Every run replaces both staging tables and is a batch of its own, but the runs of a backlog
-    share one pass over the vault. Staging, quarantine and the eight vault tables change in a
-    single commit: if a step fails, its error is raised and readers keep the previous state.
+    are staged side by side and share one pass over the vault. Staging, quarantine and the eight
+    vault tables change in a single commit: if a step fails, its error is raised and readers keep
+    the previous state.
     """
     with warehouse.transaction() as change:
         create_tables(change, STAGED_SALES, *VAULT_TABLES)
@@ -85,11 +88,14 @@ def load_runs(
     loaded = []
     for runs in in_passes(pending_batches(change, [run for run in load_times if run not in passed_by])):
         with vault_transaction(warehouse) as change:
+            stagings = [partial(_stage_run, change.draft(), lines_of, run) for run in runs]
+            with steady_splits(change.spark):
+                drafts = run_together(change.spark, stagings)
             keyed_folders = {}
-            for run in runs:
-                with lines_of(run) as lines:
-                    if _stage_run(change, run, lines):
-                        keyed_folders[run] = change.newest_folder(KEYED_SALES)
+            for run, staged in zip(runs, drafts):
+                _take_over(change, run, staged)
+                if staged.has(KEYED_SALES):
+                    keyed_folders[run] = staged.newest_folder(KEYED_SALES)
             folders = list(keyed_folders.values())
             change.attach(SENT_KEYS, folders)
             merge_batches(change, change.read_folders(KEYED_SALES, folders), list(keyed_folders))
@@ -100,18 +106,28 @@ def load_runs(
     return loaded
 
 
-def _stage_run(change: Transaction, run: datetime, lines: DataFrame) -> bool:
-    """Stage and key a run's lines, or leave the run open and staging as it is if none is accepted."""
-    still_open, previous = set(open_runs(change)), change.folders[STAGED_SALES.name]
+def _stage_run(
+    draft: Transaction, lines_of: Callable[[datetime], AbstractContextManager[DataFrame]], run: datetime
+) -> Snapshot:
+    """The staged and the rejected lines of one run, and its keyed sales if any line is accepted."""
+    with lines_of(run) as lines:
+        staged = stage_lines(draft, judge_lines(lines))
+    if draft.folders[STAGED_SALES.name]:
+        store_keyed_sales(draft, staged)
+    return draft
+
+
+def _take_over(change: Transaction, run: datetime, staged: Snapshot) -> None:
+    """Let a run replace both staging tables, or leave it open and them as they are if it has no sales."""
+    still_open = set(open_runs(change))
     if run in still_open:
         change.replace(REJECTED_LINES, change.read(REJECTED_LINES).where(f"load_date <> {instant_sql(run)}"))
-    staged = stage_lines(change, judge_lines(lines))
-    if accepted := bool(change.folders[STAGED_SALES.name]):
-        store_keyed_sales(change, staged)
+    change.attach(REJECTED_LINES, staged.folders[REJECTED_LINES.name])
+    if staged.has(KEYED_SALES):
+        for table in (STAGED_SALES, KEYED_SALES):
+            change.assign(table, staged.folders[table.name])
         still_open.discard(run)
     else:
         log.warning("run %s has no acceptable line; it stays open for a corrected delivery", run)
-        change.assign(STAGED_SALES, previous)
         still_open.add(run)
     change.properties[_OPEN_RUNS] = [each.isoformat() for each in sorted(still_open)]
-    return accepted

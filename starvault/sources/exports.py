@@ -96,7 +96,7 @@ def numbered_lines(text: DataFrame) -> Iterator[DataFrame]:
     shuffled. Should the second scan ever be cut differently, it fails instead of misnumbering.
     """
     text = text.withColumn("position", F.monotonically_increasing_id())
-    with _steady_splits(text.sparkSession):
+    with steady_splits(text.sparkSession):
         ends = materialize(_split_ends(text))
         lines = text.join(F.broadcast(ends) if ends.count() <= MAX_BROADCAST_SPLITS else ends, _SPLIT, "left")
         line_no = """IF(last_position - position BETWEEN 0 AND lines - 1, last_no - last_position + position,
@@ -105,8 +105,11 @@ def numbered_lines(text: DataFrame) -> Iterator[DataFrame]:
 
 
 @contextmanager
-def _steady_splits(spark: SparkSession) -> Iterator[None]:
-    """Unless told otherwise, Spark sizes splits by the cores it has, and executors come and go."""
+def steady_splits(spark: SparkSession) -> Iterator[None]:
+    """Unless told otherwise, Spark sizes splits by the cores it has, and executors come and go.
+
+    The setting belongs to the session, so readers that run side by side need one block around them all.
+    """
     if spark.conf.get(_LEAST_PARTITIONS, None):
         yield
         return

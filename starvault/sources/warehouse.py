@@ -78,6 +78,10 @@ class Transaction(Snapshot):
         super().__init__(base.spark, dict(base.folders), dict(base.properties), base.version)
         self._root = root
 
+    def draft(self) -> "Transaction":
+        """A place without tables for work that runs beside other work; its folders can be taken over."""
+        return Transaction(self._root, Snapshot(self.spark))
+
     def create_if_absent(self, *tables: Table) -> None:
         for table in tables:
             self.folders.setdefault(table.name, [])
