@@ -1,14 +1,35 @@
 """Insert-if-absent, the load rule of hubs and links."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starvault.sources.scratch import materialize
+
+# As 64-bit hashes in a join's hash table, this many keys take a few hundred megabytes.
+MAX_BROADCAST_KEYS = 4_000_000
+
 
 def first_seen(incoming: DataFrame, known: DataFrame, key: str) -> DataFrame:
     """The :func:`earliest` row of ``incoming`` for each ``key`` that ``known`` lacks."""
     return earliest(incoming, key).join(known.select(key), key, "left_anti").select(*incoming.columns)
 
 
+def first_seen_in_history(
+    incoming: DataFrame, known: DataFrame, key: str, recent: Column, max_broadcast: int = MAX_BROADCAST_KEYS
+) -> DataFrame:
+    """The rows of :func:`first_seen`, for a ``known`` that is far larger than ``incoming``.
+
+    Most incoming keys are found among the ``recent`` known rows. If at most ``max_broadcast`` are
+    left, their hashes filter the older rows where they lie, so that the history is not shuffled.
+    """
+    left = materialize(first_seen(incoming, known.where(recent), key))
+    older = known.where(~recent | recent.isNull()).select(key)
+    if left.count() <= max_broadcast:
+        sought = F.broadcast(left.select(F.xxhash64(key).alias("sought")))
+        older = older.join(sought, F.xxhash64(older[key]) == sought["sought"], "left_semi")
+    return left.join(older, key, "left_anti").select(*incoming.columns)
+
+
 def earliest(incoming: DataFrame, key: str) -> DataFrame:
     """One row for each ``key``.
 

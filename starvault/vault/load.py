@@ -6,14 +6,15 @@ the partitions that the batches can change; see :mod:`starvault.vault.layout`.
 
 import logging
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starvault.functions.values import instant
 from starvault.marts.publish import vault_transaction
-from starvault.operators.first_seen import first_seen
+from starvault.operators.first_seen import first_seen, first_seen_in_history
 from starvault.operators.versioning import MAX_BATCHES, collapse_batches, merge_versions
 from starvault.schemas import (
     ENTITIES,
@@ -33,6 +34,7 @@ from starvault.schemas import (
     Table,
 )
 from starvault.session import run_together
+from starvault.sources import files
 from starvault.sources.scratch import materialize
 from starvault.sources.warehouse import Snapshot, Transaction, Warehouse, sandbox
 from starvault.staging.batches import batch_dates, finished, mark_finished, only_batches, unfinished
@@ -48,6 +50,11 @@ from starvault.vault.versions import (
 
 log = logging.getLogger(__name__)
 
+# Beyond this size, it pays to look for a batch's keys among a hub's or the link's recent rows first.
+LARGE_HUB_BYTES = 1 << 30
+# Somewhat more than the weeks of sales that an export repeats. It affects only the cost of a load.
+EXPORT_REACH = timedelta(weeks=18)
+
 _ENTITY_OF = {table: entity for entity in ENTITIES for table in (entity.hub, entity.satellite)}
 _REPORTS = {UNREADABLE_AMOUNTS: with_unreadable_amounts, UNREADABLE_DATES: with_unreadable_dates}
 
@@ -121,7 +128,7 @@ def merge_batches(
             continue
         entity, batches = _ENTITY_OF[table], only_batches(keyed, pending)
         if table == entity.hub:
-            writes.append(partial(_add_unseen_keys, change, entity, batches))
+            writes.append(partial(_add_unseen_keys, change, entity, batches, pending[0]))
         else:
             writes.append(partial(_add_versions, change, entity, batches, pending))
         if table == SAT_TRANSACTION:
@@ -131,13 +138,18 @@ def merge_batches(
     run_together(change.spark, writes)
 
 
-def _add_unseen_keys(change: Transaction, entity: Entity, batches: DataFrame) -> None:
+def _add_unseen_keys(change: Transaction, entity: Entity, batches: DataFrame, oldest: datetime) -> None:
     if entity in PARENTS:
         # A customer, product or store is in many sales but has few spellings; only those are hashed.
         spellings = batches.groupBy(*KEY_COLUMNS[entity.name]).agg(F.expr("min(load_date) AS load_date"))
         batches = spellings.withColumns(keys_of(entity))
     hub = entity.hub
-    change.append(hub, first_seen(hub.conform(batches), change.read(hub), entity.key))
+    incoming, known = hub.conform(batches), change.read(hub)
+    if sum(files.size(change.spark, folder) for folder in change.folders[hub.name]) > LARGE_HUB_BYTES:
+        recent = F.col("load_date") >= instant(oldest) - EXPORT_REACH
+        change.append(hub, first_seen_in_history(incoming, known, entity.key, recent))
+    else:
+        change.append(hub, first_seen(incoming, known, entity.key))
 
 
 def _add_versions(

@@ -13,7 +13,7 @@ from starvault.operators.clustering import fit_centres, nearest_centre
 from starvault.operators.components import connected_components
 from starvault.operators.cooccurrence import frequent_pairs, frequent_sets
 from starvault.operators.embedding import embed_owners
-from starvault.operators.first_seen import first_seen
+from starvault.operators.first_seen import first_seen, first_seen_in_history
 from starvault.operators.joins import lookup, upsert
 from starvault.operators.periods import greatest_over_time, merge_periods, overlapping_groups
 from starvault.operators.ranking import running_totals
@@ -85,6 +85,16 @@ def test_first_seen_prefers_the_earliest_batch_and_then_the_smallest_row(spark):
     assert sorted_rows(added) == [("a", "z", run(1)), ("b", None, run(2))]
 
 
+@pytest.mark.parametrize(("max_broadcast", "filtered"), [(3, True), (2, False)])
+def test_old_keys_are_filtered_in_place_if_few_are_left_to_look_for(spark, max_broadcast, filtered):
+    schema = "key string, load_date timestamp_ntz"
+    known = tuples(spark, schema, [("old", run(1)), ("idle", run(1)), ("undated", None), ("recent", run(3))])
+    incoming = tuples(spark, schema, [(key, run(4)) for key in ("old", "undated", "recent", "new", "new")])
+    added = first_seen_in_history(incoming, known, "key", F.dayofmonth("load_date") > 2, max_broadcast)
+    assert sorted_rows(added) == [("new", run(4))]
+    assert ("LeftSemi, BuildRight" in added._jdf.queryExecution().executedPlan().toString()) == filtered
+
+
 @pytest.mark.parametrize("close_on", ["key", "id"])
 @pytest.mark.parametrize("batches", [1, 2, 5, MAX_BATCHES])
 def test_one_pass_over_a_backlog_equals_a_load_per_batch(spark, close_on, batches):

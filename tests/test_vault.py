@@ -71,6 +71,11 @@ def test_the_stored_vault_equals_a_row_by_row_load(spark, tmp_path, seed, split)
         assert_same(warehouse.read(table), to_arrow(table, tables[table]))
 
 
+def test_a_large_link_gains_the_same_rows_by_looking_at_recent_keys_first(spark, filled_dir, monkeypatch):
+    monkeypatch.setattr(load, "LARGE_HUB_BYTES", 0)
+    assert_same(load.load_link_transaction(spark, filled_dir), run_sql(sql.LOADED_LINK, filled_dir))
+
+
 def test_a_returning_value_gets_a_new_version_and_an_absent_key_stays_active(warehouse):
     sales = [sale(email=email, load_date=run(n)) for n, email in enumerate("xyx", start=1)]
     load_sales(warehouse, [*sales, sale(customer_id="C2", email="z", load_date=run(4))], SAT_CUSTOMER)
