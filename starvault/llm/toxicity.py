@@ -2,7 +2,7 @@
 
 import json
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from hashlib import sha256
 from io import BytesIO
@@ -83,10 +83,12 @@ def cross_fit(texts: Sequence[bytes], labels: Sequence[int]) -> tuple[TextCnn, p
     encoded = [encode(Words([text]))[0] for text in texts]
     digests = [sha256(text).hexdigest() for text in texts]
     folds = np.array([int(digest, 16) % FOLDS for digest in digests])
-    unseen: dict[str, float] = {}
-    for inside in (folds == fold for fold in np.unique(folds)):
+
+    def scored(inside: np.ndarray) -> Iterator[tuple[str, float]]:
         network = train_cnn(list(compress(encoded, ~inside)), list(compress(labels, ~inside)))
-        unseen.update(zip(compress(digests, inside), network.logits(list(compress(encoded, inside)))))
+        return zip(compress(digests, inside), network.logits(list(compress(encoded, inside))))
+
+    unseen = {digest: logit for fold in np.unique(folds) for digest, logit in scored(folds == fold)}
     columns = [pa.array(unseen.keys(), pa.string()), pa.array(unseen.values(), pa.float64())]
     return train_cnn(encoded, labels), pa.table(columns, ["digest", "logit"])
 
