@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starvault.llm.corpus import attach, identified
+from starvault.llm.corpus import attach
 from starvault.llm.languages import detect_languages
 from starvault.llm.samples import draw, fetch_examples, usable_labels
 from starvault.llm.text_cnn import TextCnn, encode, sigmoid, train_cnn
@@ -22,7 +22,6 @@ from starvault.llm.workers import text_function
 from starvault.sources.scratch import materialize
 
 REJECT_SCORE = 0.3
-FOLDS = 3
 
 _NEUTRAL_THRESHOLD = math.log(REJECT_SCORE / (1 - REJECT_SCORE))
 # Thresholds are chosen from a grid of logits around the neutral one.
@@ -48,49 +47,51 @@ class ToxicityModel:
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 8_000, max_bytes: int = 32 << 20
+    docs: DataFrame, labels: DataFrame, max_examples: int = 8_000, max_bytes: int = 32 << 20, folds: int = 1
 ) -> ToxicityModel:
     """Learn from ``labels`` (``doc_id``, ``toxic`` 0 or 1) what toxic documents look like.
 
     The network trains on a sample of at most ``max_examples`` whole texts, up to half of them
     from each class, and ``max_bytes`` of text. The thresholds are then calibrated on all labelled
-    documents, each scored by a network that has not seen its text. Null labels and labels without
-    a document are ignored; a document labelled both ways is toxic. Without labels, the model finds
-    nothing toxic.
+    documents. Null labels and labels without a document are ignored; a document labelled both
+    ways is toxic. Without labels, the model finds nothing toxic.
+
+    With two or more ``folds``, the sample's texts enter the calibration by :func:`cross_fit`. That
+    costs a training per fold, and helps where most labelled documents are in the sample.
     """
     flags = labels.select("doc_id", (F.col("toxic").cast("int") > 0).alias("toxic"))
     known = materialize(usable_labels(docs, flags, "toxic"))
     toxic, clean = (draw(known.where(side), max_examples // 2) for side in ("label", "NOT label"))
     texts, targets = fetch_examples(docs, toxic.union(clean), max_bytes)
-    network, unseen = cross_fit(texts, targets)
-    labelled = attach(identified(docs), known, ["doc_id"], "inner")
-    result = _assessment(labelled, ToxicityModel(network))
-    assessed = (
-        labelled.select("label", F.sha2("text", 256).alias("digest"), result.alias("result"))
-        .join(F.broadcast(docs.sparkSession.createDataFrame(unseen)), "digest", "left")
-        .select("label", "result.language", F.coalesce("logit", "result.logit").alias("logit"))
-    )
+    network = train_cnn([encode(Words([text]))[0] for text in texts], targets)
+    labelled = attach(docs.select("doc_id", "text"), known, ["doc_id"], "inner")
+    assessed = labelled.withColumn("result", _assessment(labelled, ToxicityModel(network)))
+    assessed = assessed.select("label", "text", "result.*")
+    if folds > 1:
+        unseen = F.broadcast(docs.sparkSession.createDataFrame(cross_fit(texts, targets, folds)))
+        assessed = assessed.join(unseen, F.expr("sha2(coalesce(text, ''), 256) = digest"), "left")
+        assessed = assessed.withColumn("logit", F.coalesce("unseen_logit", "logit"))
     return ToxicityModel(network, calibrate(assessed))
 
 
-def cross_fit(texts: Sequence[bytes], labels: Sequence[int]) -> tuple[TextCnn, pa.Table]:
-    """A network trained on all the texts, and each distinct text's ``digest`` and out-of-fold ``logit``.
+def cross_fit(texts: Sequence[bytes], labels: Sequence[int], folds: int) -> pa.Table:
+    """Each distinct text's ``digest`` and its ``unseen_logit``, by a network that did not train on it.
 
     A network separates its own examples almost perfectly, so its logits for them say nothing about
-    where a threshold belongs. Each of ``FOLDS`` folds is therefore scored by a network trained on the
+    where a threshold belongs. Each of the ``folds`` is therefore scored by a network trained on the
     others. Copies of a text share a fold.
     """
     encoded = [encode(Words([text]))[0] for text in texts]
     digests = [sha256(text).hexdigest() for text in texts]
-    folds = np.array([int(digest, 16) % FOLDS for digest in digests])
+    fold_of = np.array([int(digest, 16) % folds for digest in digests])
 
     def scored(inside: np.ndarray) -> Iterator[tuple[str, float]]:
         network = train_cnn(list(compress(encoded, ~inside)), list(compress(labels, ~inside)))
         return zip(compress(digests, inside), network.logits(list(compress(encoded, inside))))
 
-    unseen = {digest: logit for fold in np.unique(folds) for digest, logit in scored(folds == fold)}
+    unseen = {digest: logit for fold in np.unique(fold_of) for digest, logit in scored(fold_of == fold)}
     columns = [pa.array(unseen.keys(), pa.string()), pa.array(unseen.values(), pa.float64())]
-    return train_cnn(encoded, labels), pa.table(columns, ["digest", "logit"])
+    return pa.table(columns, ["digest", "unseen_logit"])
 
 
 def calibrate(assessed: DataFrame) -> dict[str, float]:

@@ -107,7 +107,7 @@ def test_each_language_gets_the_threshold_that_separates_its_labels(spark):
 def test_labels_that_can_only_be_memorised_do_not_show_in_the_out_of_fold_logits():
     texts = [prose(number, 30).encode() for number in range(200)]
     labels = np.arange(200) % 2 == 1
-    network, unseen = cross_fit(texts * 2, [*labels] * 2)
+    network, unseen = train_cnn(encode(Words(texts)), labels), cross_fit(texts * 2, [*labels] * 2, folds=3)
     by_digest = dict(zip(*unseen.to_pydict().values()))
     logits = np.array([by_digest[sha256(text).hexdigest()] for text in texts])
     assert unseen.num_rows == 200
@@ -126,7 +126,8 @@ def test_calibration_gets_every_label_and_out_of_fold_logits_for_the_training_te
     monkeypatch.setattr(toxicity, "train_cnn", counting_network)
     monkeypatch.setattr(toxicity, "calibrate", lambda assessed: seen.extend(assessed.collect()) or {})
     labels = spark.range(50).selectExpr("id AS doc_id", "id % 2 AS toxic")
-    fit_toxicity(documents(spark, [(0, None), *map(example, range(1, 50))]), labels, max_examples=20)
+    docs = documents(spark, [(0, None), *map(example, range(1, 50))])
+    fit_toxicity(docs, labels, max_examples=20, folds=3)
     assert len(seen) == 50 and sum(row.logit < 20 for row in seen) == 20
 
 
