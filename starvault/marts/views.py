@@ -5,13 +5,15 @@ each side distinct *before* joining: a key may have many active satellite rows,
 not be multiplied by them only to be deduplicated again. Joins from sales to their parents use
 ``<=>`` although these keys are never null, for the reason given in
 :func:`starvault.operators.joins.lookup`: it lets Spark split the partition of a catch-all
-customer, a best seller or a flagship store.
+customer, a best seller or a flagship store. Sales are shuffled with their customer and product
+keys packed; see :mod:`starvault.functions.digests`.
 """
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from starvault.functions.digests import packed_sql
 from starvault.functions.values import day_sql
 from starvault.schemas import LINK_TRANSACTION, SAT_TRANSACTION, VAULT_TABLES, Table
 from starvault.sources.warehouse import Snapshot
@@ -42,7 +44,7 @@ class Mart:
         """The mart over a vault, or over just some of its current ``sales``."""
         tables = {table.name: vault.read(table) for table in self._named}
         if "{sales}" in self.sql:
-            tables["sales"] = current_sales(vault) if sales is None else sales
+            tables["sales"] = current_sales(vault, packed=True) if sales is None else sales
         return vault.spark.sql(self.sql, **tables)
 
 
@@ -60,6 +62,17 @@ def _dimension(entity: str, details: str) -> str:
     """
 
 
+def _names(entity: str) -> str:
+    """The dimension's names. With a semi join, the planner knows that they are as few as the satellite's."""
+    names = _active(entity, f"{entity}_name")
+    return f"SELECT * FROM ({names}) LEFT SEMI JOIN {{hub_{entity}}} USING (hk_{entity})"
+
+
+def _with_packed(query: str, *entities: str) -> str:
+    keys = ", ".join(f"{packed_sql(f'hk_{entity}')} AS {entity}_key" for entity in entities)
+    return f"SELECT *, {keys} FROM ({query})"
+
+
 DIM_CUSTOMER = Mart("dim_customer_view", _dimension("customer", "customer_name"))
 DIM_STORE = Mart("dim_store_view", _dimension("store", "store_name"))
 DIM_PRODUCT = Mart(
@@ -75,23 +88,26 @@ FACT_TRANSACTION = Mart(
     """,
     "total_amount",
 )
+_SALES = _with_packed(FACT_TRANSACTION.sql, "customer", "product")
+_CUSTOMERS = _with_packed(DIM_CUSTOMER.sql, "customer")
 
 
 def _customer_spend(date: str, more: str = "") -> str:
     return f"""
         WITH purchases AS (
-            SELECT DISTINCT hk_customer, transaction_id, total_amount, transaction_date
-            FROM ({FACT_TRANSACTION.sql})
+            SELECT DISTINCT customer_key, transaction_id, total_amount, transaction_date
+            FROM ({_SALES})
         ), spend AS (
-            SELECT hk_customer,
+            SELECT customer_key,
                    count(transaction_id) AS transaction_count,
                    CAST(sum(total_amount) AS decimal(38,2)) AS total_spent,
                    min(bought_on) AS first_transaction_date,
                    max(bought_on) AS last_transaction_date {more}
             FROM (SELECT *, {date} AS bought_on FROM purchases)
-            GROUP BY hk_customer
+            GROUP BY customer_key
         )
-        SELECT * FROM ({DIM_CUSTOMER.sql}) JOIN spend USING (hk_customer)
+        SELECT hk_customer, customer_id, customer_name, spend.* EXCEPT (customer_key)
+        FROM ({_CUSTOMERS}) customer JOIN spend ON customer.customer_key <=> spend.customer_key
     """
 
 
@@ -106,8 +122,8 @@ FACT_CUSTOMER_STORE = Mart(
     "fact_customer_store_view",
     f"""
     WITH visits AS (
-        SELECT hk_store, transaction_date, count(DISTINCT hk_customer) AS customer_count
-        FROM ({FACT_TRANSACTION.sql})
+        SELECT hk_store, transaction_date, count(DISTINCT customer_key) AS customer_count
+        FROM ({_SALES})
         GROUP BY hk_store, transaction_date
     )
     SELECT visits.hk_store, store_name, transaction_date, customer_count
@@ -120,31 +136,35 @@ FACT_PRODUCT_COST_PROFIT = Mart(
     "fact_product_cost_profit",
     f"""
     WITH sale AS (
-        SELECT DISTINCT transaction_id, hk_store, hk_product, total_amount, cost, profit
-        FROM ({FACT_TRANSACTION.sql})
+        SELECT DISTINCT transaction_id, hk_store, product_key, total_amount, cost, profit
+        FROM ({_SALES})
     )
-    SELECT transaction_id, sale.hk_store, sale.hk_product, store_name, product_name, category,
+    SELECT transaction_id, sale.hk_store, hk_product, store_name, product_name, category,
            total_amount, cost, profit
     FROM sale
     JOIN ({_active("store", "store_name")}) store ON sale.hk_store <=> store.hk_store
-    JOIN ({_active("product", "product_name, category")}) product
-      ON sale.hk_product <=> product.hk_product
+    JOIN ({_with_packed(_active("product", "product_name, category"), "product")}) product
+      ON sale.product_key <=> product.product_key
     """,
     "profit",
 )
 
+# A customer's month lies in one partition, so counting it once per store name takes no second shuffle.
 TRACK_STORE_CUSTOMER = Mart(
     "track_store_customer",
     f"""
-    WITH visits AS (
-        SELECT DISTINCT hk_store, hk_customer,
-               CAST(trunc(sale_day, 'MM') AS timestamp_ntz) AS transaction_month
-        FROM (SELECT *, {_SALE_DAY} AS sale_day FROM ({FACT_TRANSACTION.sql}))
+    WITH customer_months AS (
+        SELECT customer_key, CAST(trunc(sale_day, 'MM') AS timestamp_ntz) AS transaction_month,
+               collect_set(struct(hk_store)) AS stores
+        FROM (SELECT *, {_SALE_DAY} AS sale_day FROM ({_SALES}))
         WHERE transaction_date IS NULL OR sale_day IS NOT NULL
+        GROUP BY customer_key, transaction_month
+    ), visits AS (
+        SELECT customer_key, transaction_month, inline(stores) FROM customer_months
     ), names_ever AS (
         SELECT DISTINCT hk_store, store_name FROM {{hub_store_sat_detail}}
     )
-    SELECT store_name, transaction_month, count(DISTINCT hk_customer) AS monthly_customer_count
+    SELECT store_name, transaction_month, count(DISTINCT customer_key) AS monthly_customer_count
     FROM visits JOIN names_ever ON visits.hk_store <=> names_ever.hk_store
     GROUP BY store_name, transaction_month
     ORDER BY store_name NULLS LAST, transaction_month NULLS LAST
@@ -156,15 +176,15 @@ FACT_CUSTOMER_BEHAVIOR = Mart(
     "fact_customer_behavior",
     f"""
     WITH bought AS (
-        SELECT DISTINCT transaction_id, hk_customer, store_name, product_name, total_amount
-        FROM ({FACT_TRANSACTION.sql}) sale
-        JOIN ({DIM_STORE.sql}) store ON sale.hk_store <=> store.hk_store
-        JOIN ({_dimension("product", "product_name")}) product
-          ON sale.hk_product <=> product.hk_product
+        SELECT DISTINCT transaction_id, customer_key, store_name, product_name, total_amount
+        FROM ({_SALES}) sale
+        JOIN ({_with_packed(_names("product"), "product")}) product
+          ON sale.product_key <=> product.product_key
+        JOIN ({_names("store")}) store ON sale.hk_store <=> store.hk_store
     )
-    SELECT transaction_id, bought.hk_customer, customer_id, customer_name,
+    SELECT transaction_id, hk_customer, customer_id, customer_name,
            store_name, product_name, total_amount
-    FROM bought JOIN ({DIM_CUSTOMER.sql}) customer ON bought.hk_customer <=> customer.hk_customer
+    FROM bought JOIN ({_CUSTOMERS}) customer ON bought.customer_key <=> customer.customer_key
     """,
     "total_amount",
 )

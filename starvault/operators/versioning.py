@@ -19,8 +19,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starvault.functions.digests import pack, unpack
 from starvault.functions.values import instant_sql
 from starvault.operators.joins import lookup, stack
+from starvault.sources.scratch import materialize
 
 # Each batch of a pass takes one bit of an integer and three aggregates per key.
 MAX_BATCHES = 16
@@ -51,9 +53,17 @@ def merge_versions(
     false. All stored rows are returned, repeats included.
     """
     calendar, batches = _calendar(load_dates), len(load_dates)
-    closing = versions.where("closes") if "closes" in versions.columns else versions
-    timeline = _timeline(closing, close_on, batches)
-    active = stored.where("is_actived")
+    identity = [key, "hash_diff"]
+    active, versions = pack(stored.where("is_actived"), identity), pack(versions, identity)
+    closes = "closes" if "closes" in versions.columns else "true"
+    narrow = dict.fromkeys([*identity, close_on])
+    contenders = stack(
+        [
+            active.selectExpr(*narrow, "1 AS sent_in", "0 AS closes_in"),
+            versions.selectExpr(*narrow, "sent_in", f"IF({closes}, sent_in, 0) AS closes_in"),
+        ]
+    )
+    timeline = materialize(_timeline(contenders, close_on, batches))
 
     def with_closers(rows: DataFrame) -> DataFrame:
         # An imagined batch after the last one closes everything, so that every row has a closer.
@@ -70,22 +80,21 @@ def merge_versions(
             "end_date": F.expr(f"coalesce({closed_at('0')}, end_date)"),
         }
     )
-    sent_again = (
-        lookup(active, versions, [key, "hash_diff"], "left_semi")
-        .select(*dict.fromkeys([key, close_on, "hash_diff"]))
-        .distinct()
-        .withColumn("sent_in", F.lit(1))
+    openings = _openings(with_closers(contenders), key, batches)
+    opened = (
+        with_closers(lookup(versions, openings, identity, "inner"))
+        .withColumn("opened", F.expr(f"explode(sequence(1, {batches}))"))
+        .where("bit_get(sent_in & open_in, opened) = 1")
     )
-    inserted = _openings(with_closers(stack([versions, sent_again])), key, batches).selectExpr(
+    inserted = opened.selectExpr(
         "*",
         f"{closed_at('opened')} IS NULL AS is_actived",
         f"element_at({calendar}, opened) AS load_date",
         f"{closed_at('opened')} AS end_date",
     )
     columns = stored.columns
-    return stack(
-        [stored.where("is_actived IS NOT TRUE"), carried.select(columns), inserted.select(columns).distinct()]
-    )
+    changed = stack([carried.select(columns), inserted.select(columns).distinct()])
+    return stack([stored.where("is_actived IS NOT TRUE"), unpack(changed, identity)])
 
 
 def _calendar(load_dates: Sequence[datetime]) -> str:
@@ -94,18 +103,29 @@ def _calendar(load_dates: Sequence[datetime]) -> str:
     return f"array({', '.join(map(instant_sql, sorted(load_dates)))})"
 
 
-def _timeline(versions: DataFrame, close_on: str, batches: int) -> DataFrame:
+def _timeline(contenders: DataFrame, close_on: str, batches: int) -> DataFrame:
     """Per ``close_on`` value, the hash each batch sent: null for none, ``several`` for several.
 
     This is all that closing needs, and its size is fixed however many versions a value has.
+    Values whose stored and sent rows all have one hash close nothing and are left out. So the
+    result is as small as the changes are few, and rows can usually consult it where they lie.
     """
 
     def sole_hash(batch: int) -> str:
-        sent = f"IF(bit_get(sent_in, {batch}) = 1, hash_diff, NULL)"
-        return f"IF(min({sent}) < max({sent}), 'several', min({sent}))"
+        sent = f"IF(bit_get(closes_in, {batch}) = 1, hash_diff, NULL)"
+        return f"IF(min({sent}) < max({sent}), binary('several'), min({sent}))"
 
     hashes = ", ".join(sole_hash(batch) for batch in range(1, batches + 1))
-    return versions.dropna(subset=[close_on]).groupBy(close_on).agg(F.expr(f"array({hashes}) AS timeline"))
+    return (
+        contenders.dropna(subset=[close_on])
+        .groupBy(close_on)
+        .agg(
+            F.expr(f"array({hashes}) AS timeline"),
+            F.expr("min(hash_diff) < max(hash_diff) AND max(closes_in) > 0 AS contested"),
+        )
+        .where("contested")
+        .drop("contested")
+    )
 
 
 def _survived(opened: str) -> str:
@@ -117,24 +137,27 @@ def _survived(opened: str) -> str:
 
 
 def _openings(contenders: DataFrame, key: str, batches: int) -> DataFrame:
-    """Each row once per batch (``opened``) that sends it and that no equal row survives.
+    """Per version, the set of batches (``open_in``) that send it and that no equal row survives, if any.
 
     Rows block each other when they share ``key`` and ``hash_diff``, even under different
-    ``close_on`` values. Copies are gone by now, so such a group is the spellings of one version.
-    A blocked row was never inserted and blocks nothing itself, so the batches are folded in order.
+    ``close_on`` values. A blocked row was never inserted and blocks nothing itself, so the batches
+    are folded in order.
     """
 
     def of_equals(batch: int) -> str:
         own = f"IF(bit_get(sent_in, {batch}) = 1, {_survived(str(batch))}, 0)"
-        return f"struct({batch} AS batch, bit_or({own}) OVER (PARTITION BY {key}, hash_diff) AS survived)"
+        return f"struct({batch} AS batch, bit_or({own}) AS survived)"
 
-    blocked = f"""
-        aggregate(array({", ".join(map(of_equals, range(batches)))}), 0,
+    blocked = """
+        aggregate(sendings, 0,
                   (so_far, sent) -> IF(bit_get(so_far, sent.batch) = 1, so_far, so_far | sent.survived))
     """
-    # The result is never null; saying so keeps Spark from repeating the fold in a null check.
     return (
-        contenders.withColumn("opened_in", F.expr(f"coalesce(sent_in & ~{blocked}, 0)"))
-        .withColumn("opened", F.expr(f"explode(sequence(1, {batches}))"))
-        .where("bit_get(opened_in, opened) = 1")
+        contenders.groupBy(key, "hash_diff")
+        .agg(
+            F.expr(f"array({', '.join(map(of_equals, range(batches)))}) AS sendings"),
+            F.expr("bit_or(sent_in) & ~1 AS sent_in"),
+        )
+        .selectExpr(key, "hash_diff", f"IF(sent_in = 0, 0, sent_in & ~{blocked}) AS open_in")
+        .where("open_in <> 0")
     )

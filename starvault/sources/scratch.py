@@ -26,12 +26,13 @@ def scratch_folders(spark: SparkSession) -> list[str]:
     return files.matches(spark, f"{shared_folder(spark)}/starvault/*")
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, codec: str | None = None) -> DataFrame:
     """Compute ``rows`` once into the shared folder and read them back.
 
     This cuts the lineage, survives lost executors and tells the planner the rows' true size.
+    ``codec`` replaces the session's Parquet compression.
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "step")
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, compression=codec)
     return spark.read.schema(rows.schema).parquet(folder)

@@ -17,6 +17,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starvault.functions.digests import DIGEST_CODEC
 from starvault.schemas import Table
 from starvault.sources import files
 from starvault.sources.scratch import new_folder
@@ -118,13 +119,13 @@ class Transaction(Snapshot):
         if table.part:
             return self.write_parts(table, table.conform(rows), F.expr(table.part))
         folder = self.new_folder(table)
-        table.conform(rows).write.parquet(folder)
+        table.conform(rows).write.parquet(folder, compression=DIGEST_CODEC)
         return [folder]
 
     def write_parts(self, table: Table, rows: DataFrame, part: Column) -> list[str]:
         """Write rows in one pass to a folder per value of ``part``; empty parts are left out."""
         folder = self.new_folder(table)
-        rows.withColumn("part", part).write.partitionBy("part").parquet(folder)
+        rows.withColumn("part", part).write.partitionBy("part").parquet(folder, compression=DIGEST_CODEC)
         return [path for name in files.names_in(self.spark, folder) if part_of(path := f"{folder}/{name}")]
 
 

@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starvault.functions.digests import pack, unpack
 from starvault.functions.values import day
 from starvault.schemas import LINK_TRANSACTION, SAT_PRODUCT, SAT_TRANSACTION, Table
 from starvault.sources.warehouse import Snapshot, Transaction, Warehouse, part_of, sandbox
@@ -33,23 +34,32 @@ SALE_BRIDGE = Table(
     ),
 )
 
+# The link's keys that are packed for its join to the satellite. Stores are few, so theirs compress anyway.
+SALE_KEYS = ("hk_transaction", "bk_transaction", "hk_customer", "hk_product")
+
 _ALL_LINKED = "bridge_sale:all_linked"
 
 
-def current_sales(vault: Snapshot) -> DataFrame:
+def current_sales(vault: Snapshot, packed: bool = False) -> DataFrame:
     """Every active version of a transaction, repeats included, with its three parent keys.
 
     ``sale_day`` and ``sale_month`` are null if the date is unreadable. ``loaded_at`` is when the
     link first saw the transaction. The rows come from the bridge table if that is up to date.
+    Otherwise ``packed`` has the join shuffle its keys in half the space; the rows are the same.
     """
     if has_fresh_bridge(vault):
         return vault.read(SALE_BRIDGE)
-    return SALE_BRIDGE.conform(_linked(vault, vault.read(SAT_TRANSACTION).where("is_actived")))
+    return SALE_BRIDGE.conform(_linked(vault, vault.read(SAT_TRANSACTION).where("is_actived"), packed))
 
 
-def _linked(vault: Snapshot, versions: DataFrame) -> DataFrame:
+def _linked(vault: Snapshot, versions: DataFrame, packed: bool = False) -> DataFrame:
     link = vault.read(LINK_TRANSACTION).withColumnRenamed("load_date", "loaded_at")
-    sales = versions.withColumn("sale_day", day("transaction_date")).join(link, "hk_transaction")
+    dated = versions.withColumn("sale_day", day("transaction_date"))
+    if packed:
+        joined = pack(dated, ["hk_transaction"]).join(pack(link, SALE_KEYS), "hk_transaction")
+        sales = unpack(joined, SALE_KEYS)
+    else:
+        sales = dated.join(link, "hk_transaction")
     return sales.withColumn("sale_month", F.trunc("sale_day", "MM"))
 
 

@@ -12,6 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starvault.functions.digests import DIGEST_CODEC, pack, unpack
 from starvault.functions.values import instant
 from starvault.marts.publish import vault_transaction
 from starvault.operators.first_seen import first_seen, first_seen_in_history
@@ -144,12 +145,14 @@ def _add_unseen_keys(change: Transaction, entity: Entity, batches: DataFrame, ol
         spellings = batches.groupBy(*KEY_COLUMNS[entity.name]).agg(F.expr("min(load_date) AS load_date"))
         batches = spellings.withColumns(keys_of(entity))
     hub = entity.hub
-    incoming, known = hub.conform(batches), change.read(hub)
+    digests = [name for name in hub.columns if name.startswith(("hk_", "bk_"))]
+    incoming, known = pack(hub.conform(batches), digests), pack(change.read(hub), digests)
     if sum(files.size(change.spark, folder) for folder in change.folders[hub.name]) > LARGE_HUB_BYTES:
         recent = F.col("load_date") >= instant(oldest) - EXPORT_REACH
-        change.append(hub, first_seen_in_history(incoming, known, entity.key, recent))
+        unseen = first_seen_in_history(incoming, known, entity.key, recent)
     else:
-        change.append(hub, first_seen(incoming, known, entity.key))
+        unseen = first_seen(incoming, known, entity.key)
+    change.append(hub, unpack(unseen, digests))
 
 
 def _add_versions(
@@ -158,7 +161,7 @@ def _add_versions(
     satellite = entity.satellite
     columns = [*source_columns(entity), "load_date", *({"closes"} & set(batches.columns))]
     sent = collapse_batches(batches.select(columns), load_dates)
-    versions = materialize(versions_of(entity, sent))
+    versions = materialize(versions_of(entity, sent), DIGEST_CODEC)
     settled = settled_folders(change, entity, versions)
     unsettled = [folder for folder in change.folders[satellite.name] if folder not in settled]
     stored = change.read_folders(satellite, unsettled)

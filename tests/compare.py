@@ -57,6 +57,22 @@ def plan_of(result: DataFrame) -> str:
     return printed.getvalue()
 
 
+def shuffled_bytes(result: DataFrame) -> int:
+    """Compute ``result`` and add up what the exchanges of its plan wrote."""
+
+    def written(node) -> int:
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            return written(node.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return written(node.plan())
+        own = node.metrics().apply("shuffleBytesWritten").value() if kind == "ShuffleExchangeExec" else 0
+        return own + sum(written(node.children().apply(n)) for n in range(node.children().size()))
+
+    result.collect()
+    return written(result._jdf.queryExecution().executedPlan())
+
+
 def assert_same(result: DataFrame, expected: pa.Table | DataFrame) -> None:
     """Equal column names, column types and rows, in any row order, from a plan that scales."""
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(result))

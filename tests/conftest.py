@@ -30,6 +30,14 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture(scope="session")
+def shuffling(spark):
+    """A session that broadcasts so little that a few thousand rows are joined like a large table."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "8k")
+    return session
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Realistic tables: about 7,000 staged sales and a vault with a year of history."""
