@@ -14,18 +14,26 @@ from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starvault.marts.views import MARTS
-from starvault.operators.joins import stack
+from starvault.functions.digests import packed_sql, unpacked_sql
+from starvault.marts.views import FACT_TRANSACTION, MARTS
 from starvault.schemas import VAULT_TABLES, Table
 from starvault.session import run_together
+from starvault.sources.scratch import materialize
 from starvault.sources.warehouse import Snapshot, Transaction, Warehouse, sandbox
-from starvault.vault.current import SALE_BRIDGE, has_fresh_bridge, refresh_bridge
+from starvault.vault.current import SALE_BRIDGE, SALE_KEYS, has_fresh_bridge, refresh_bridge
 
 log = logging.getLogger(__name__)
 
-_JOINED_SALES = """(
-    SELECT * FROM {link_transaction_sat_detail} JOIN {link_transaction} USING (hk_transaction)
-    WHERE is_actived
+_MEASURES = "transaction_id, transaction_date, total_amount, cost, profit"
+_JOINED_SALES = f"""(
+    SELECT {", ".join(f"{unpacked_sql(key)} AS {key}" for key in SALE_KEYS)}, hk_store, {_MEASURES}
+    FROM (
+        SELECT {packed_sql("hk_transaction")} AS hk_transaction, {_MEASURES}
+        FROM {{link_transaction_sat_detail}} WHERE is_actived
+    ) JOIN (
+        SELECT {", ".join(f"{packed_sql(key)} AS {key}" for key in SALE_KEYS)}, hk_store
+        FROM {{link_transaction}}
+    ) USING (hk_transaction)
 )"""
 
 
@@ -97,16 +105,39 @@ def publish_tables(warehouse: Warehouse, tables: Sequence[Table]) -> None:
 
 
 def control_totals(warehouse: Warehouse) -> DataFrame:
-    """The row count and the sum of one audited column of each published mart view."""
-    database = mart_database(warehouse)
-    return stack(
-        warehouse.spark.table(f"{database}.{mart.name}").selectExpr(
-            f"'{mart.name}' AS view_name",
-            "count(*) AS row_count",
-            f"CAST(sum({mart.control_column or 'NULL'}) AS decimal(38,2)) AS control_total",
-        )
+    """The row count and the sum of one audited column of each published mart view, as they are now.
+
+    All fact views start from the transaction fact. It is cached while they are read, so that the
+    link meets its satellite once and not once per view.
+    """
+    spark, database = warehouse.spark, mart_database(warehouse)
+    # One statement, as DataFrame.union would rearrange the unions inside the views and so miss the cache.
+    totals = " UNION ALL ".join(
+        f"""
+        SELECT '{mart.name}' AS view_name, count(*) AS row_count,
+               CAST(sum({mart.control_column or "NULL"}) AS decimal(38,2)) AS control_total
+        FROM {database}.{mart.name}
+        """
         for mart in MARTS
     )
+    if has_fresh_bridge(warehouse.snapshot()):
+        return materialize(spark.sql(totals))
+    with _cached(spark, f"{database}.{FACT_TRANSACTION.name}"):
+        return materialize(spark.sql(totals))
+
+
+@contextmanager
+def _cached(spark: SparkSession, view: str) -> Iterator[None]:
+    """Cache a view for the block. One that was cached before stays so."""
+    if spark.catalog.isCached(view):
+        yield
+        return
+    rows = spark.table(view).persist()
+    try:
+        rows.count()
+        yield
+    finally:
+        rows.unpersist()
 
 
 def _create_database(warehouse: Warehouse, database: str) -> None:
