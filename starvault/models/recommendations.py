@@ -9,6 +9,7 @@ linear in the purchases.
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starvault.functions.digests import DIGEST_CODEC, pack, unpack
 from starvault.operators.clustering import fit_centres, nearest_centre
 from starvault.operators.embedding import embed_owners
 from starvault.operators.joins import lookup, stack
@@ -49,9 +50,15 @@ def recommend(purchases: DataFrame, members: DataFrame, offers: int = OFFERS) ->
 
     ``score`` is the chance that a purchase in the customer's group is of that product.
     """
+    purchases, members = pack(purchases, ["hk_customer"]), pack(members, ["hk_customer"])
     sizes = purchases.groupBy("hk_customer").agg(F.expr("count(*) AS products_owned"))
-    purchases = lookup(purchases, members.join(sizes, "hk_customer"), ["hk_customer"], "inner")
-    ranking = materialize(_rank_catalogue(purchases))
+    buyers = members.join(sizes, "hk_customer")
+    placed = lookup(purchases.select("hk_customer", "hk_product"), buyers, ["hk_customer"], "inner")
+    purchases = materialize(placed, DIGEST_CODEC)
+    # Nobody in a group gets further down its ranking than the member who owns the most.
+    reaches = purchases.groupBy("taste_group").agg(F.expr(f"max(products_owned) + {offers} AS reach"))
+    ranked = lookup(_rank_catalogue(purchases), materialize(reaches), ["taste_group"], "inner")
+    ranking = materialize(ranked.where("place <= reach").drop("reach"), DIGEST_CODEC)
     owned = lookup(purchases, ranking, ["taste_group", "hk_product"], "inner")
 
     # The offers of a customer with n products lie within the first n + offers places, each right
@@ -66,15 +73,14 @@ def recommend(purchases: DataFrame, members: DataFrame, offers: int = OFFERS) ->
         .withColumn("offer_rank", F.row_number().over(best_first))
         .where(f"offer_rank <= {offers}")
     )
-    return lookup(free, ranking, ["taste_group", "place"], "inner").select(
-        "hk_customer", "offer_rank", "hk_product", "score", "taste_group"
-    )
+    offered = unpack(lookup(free, ranking, ["taste_group", "place"], "inner"), ["hk_customer"])
+    return offered.select("hk_customer", "offer_rank", "hk_product", "score", "taste_group")
 
 
 def _rank_catalogue(purchases: DataFrame) -> DataFrame:
     """The ``score`` and ``place`` (from 1) of every product in every taste group."""
     counts = materialize(
-        purchases.groupBy("taste_group", "hk_product").agg(F.expr("count(*) AS buyers"))
+        purchases.groupBy("taste_group", "hk_product").agg(F.expr("count(*) AS buyers")), DIGEST_CODEC
     )
     sizes = counts.groupBy("taste_group").agg(F.expr("sum(buyers) AS size"))
     listed = sizes.agg(F.expr("sort_array(collect_list(struct(taste_group, size)))"))

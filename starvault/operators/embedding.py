@@ -10,29 +10,55 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starvault.functions.digests import DIGEST_CODEC
 from starvault.operators.joins import lookup
 from starvault.sources.scratch import materialize
 
+# Up to this size the passes can broadcast a side of their joins, so numbering the nodes would not pay.
+MAX_NAMED_EDGES = 100_000
+
 # Added to every degree, so that nodes with one or two edges do not dominate the directions.
 _DEGREE_PRIOR = 10
 _NEGLIGIBLE = 1e-10
+_WEIGHT = "1 / sqrt(owner_degree * item_degree) AS weight"
 
 
-def embed_owners(edges: DataFrame, dimensions: int = 16, passes: int = 3) -> DataFrame:
+def embed_owners(
+    edges: DataFrame, dimensions: int = 16, passes: int = 3, max_named: int = MAX_NAMED_EDGES
+) -> DataFrame:
     """Give each ``owner`` of the distinct (``owner``, ``item``) edges a unit-length ``point``.
 
     Owners of related items get nearby points even if they share no item. Every pass is linear
     in the edges, and only a ``dimensions`` by ``dimensions`` matrix leaves the executors.
+    Beyond ``max_named`` edges, the passes shuffle numbers in place of the nodes' names. The points
+    are the same up to the rounding of their sums.
     """
-    for side in ("owner", "item"):
-        degrees = edges.groupBy(side).agg(F.expr(f"count(*) + {_DEGREE_PRIOR}D AS {side}_degree"))
-        edges = lookup(edges, degrees, [side], "inner")
-    edges = materialize(
-        edges.selectExpr("owner", "item", "1 / sqrt(owner_degree * item_degree) AS weight")
-    )
+    if edges.count() <= max_named:
+        for side in ("owner", "item"):
+            edges = lookup(edges, _degrees(edges, side), [side], "inner")
+        return _points(materialize(edges.selectExpr("owner", "item", _WEIGHT)), "item", dimensions, passes)
+
+    owners, items = _numbered(edges, "owner"), _numbered(edges, "item")
+    edges = lookup(lookup(edges, items, ["item"], "inner"), owners, ["owner"], "inner")
+    edges = edges.selectExpr("owner_id AS owner", "item_id AS item", "item AS item_name", _WEIGHT)
+    points = _points(materialize(edges, DIGEST_CODEC), "item_name", dimensions, passes)
+    return points.toDF("owner_id", "point").join(owners, "owner_id").select("owner", "point")
+
+
+def _degrees(edges: DataFrame, side: str) -> DataFrame:
+    return edges.groupBy(side).agg(F.expr(f"count(*) + {_DEGREE_PRIOR}D AS {side}_degree"))
+
+
+def _numbered(edges: DataFrame, side: str) -> DataFrame:
+    """The nodes of one side with their degree and an id, which is stored so that it stays the same."""
+    nodes = _degrees(edges, side).withColumn(f"{side}_id", F.monotonically_increasing_id())
+    return materialize(nodes, DIGEST_CODEC)
+
 
+def _points(edges: DataFrame, seed: str, dimensions: int, passes: int) -> DataFrame:
+    """Iterate over weighted edges, from a start that the column ``seed`` determines for each item."""
     axes = [f"x{index}" for index in range(dimensions)]
-    random_start = [f"xxhash64(item, '{axis}') / pow(2, 63) AS {axis}" for axis in axes]
+    random_start = [f"xxhash64({seed}, '{axis}') / pow(2, 63) AS {axis}" for axis in axes]
     owners = _gather(edges.selectExpr("*", *random_start), "owner", axes)
     for _ in range(passes):
         items = materialize(_gather(lookup(edges, owners, ["owner"], "inner"), "item", axes))
