@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starvault.sources.scratch import materialize
 
-# As 64-bit hashes in a join's hash table, this many keys take a few hundred megabytes.
+# Beyond this many keys, their 64-bit hashes are too large for a join's hash table on every executor.
 MAX_BROADCAST_KEYS = 4_000_000
 
 
@@ -20,12 +20,13 @@ def first_seen_in_history(
     """The rows of :func:`first_seen`, for a ``known`` that is far larger than ``incoming``.
 
     Most incoming keys are found among the ``recent`` known rows. If at most ``max_broadcast`` are
-    left, their hashes filter the older rows where they lie, so that the history is not shuffled.
+    left, their hashes are stored and filter the older rows. Where they measure less than the
+    session's broadcast threshold, that happens in place and the history is not shuffled.
     """
     left = materialize(first_seen(incoming, known.where(recent), key))
     older = known.where(~recent | recent.isNull()).select(key)
     if left.count() <= max_broadcast:
-        sought = F.broadcast(left.select(F.xxhash64(key).alias("sought")))
+        sought = materialize(left.select(F.xxhash64(key).alias("sought")))
         older = older.join(sought, F.xxhash64(older[key]) == sought["sought"], "left_semi")
     return left.join(older, key, "left_anti").select(*incoming.columns)
 
